@@ -30,11 +30,11 @@ def block_of(order_value: Column | str, block_rows: int = DEFAULT_BLOCK_ROWS) ->
 
 
 def _join_offsets(ranked: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
+    renamed = offsets.select(*[F.col(k).alias(f"_ord_o_{k}") for k in keys],
                              *[c for c in offsets.columns if c not in keys])
     cond = reduce(lambda a, b: a & b,
-                  [ranked[k].eqNullSafe(renamed[f"_o_{k}"]) for k in keys])
-    return ranked.join(renamed, cond, "inner").drop(*[f"_o_{k}" for k in keys])
+                  [ranked[k].eqNullSafe(renamed[f"_ord_o_{k}"]) for k in keys])
+    return ranked.join(renamed, cond, "inner").drop(*[f"_ord_o_{k}" for k in keys])
 
 
 def sequence_number(df: DataFrame, partition_by: list[str], order_by: list[str],
@@ -45,15 +45,16 @@ def sequence_number(df: DataFrame, partition_by: list[str], order_by: list[str],
     :func:`block_of` the leading order column); the combined order must be
     unique within a group. Numbers are dense and do not depend on partitioning.
     """
-    keys = list(partition_by) + ["_blk"]
-    d = df.withColumn("_blk", block)
-    ranked = d.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    sizes = ranked.groupBy(*keys).agg(F.max("_r").alias("_n"))
-    before = Window.partitionBy(*partition_by).orderBy("_blk").rowsBetween(
+    keys = list(partition_by) + ["_ord_blk"]
+    d = df.withColumn("_ord_blk", block)
+    ranked = d.withColumn("_ord_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
+    sizes = ranked.groupBy(*keys).agg(F.max("_ord_r").alias("_ord_n"))
+    before = Window.partitionBy(*partition_by).orderBy("_ord_blk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_off"))
     out = _join_offsets(ranked, offsets, keys)
-    return out.withColumn(name, (F.col("_r") + F.col("_off")).cast("bigint")).drop("_blk", "_r", "_off")
+    numbered = out.withColumn(name, (F.col("_ord_r") + F.col("_ord_off")).cast("bigint"))
+    return numbered.drop("_ord_blk", "_ord_r", "_ord_off")
 
 
 def running_sums(df: DataFrame, partition_by: list[str], order_by: list[str],
@@ -64,26 +65,26 @@ def running_sums(df: DataFrame, partition_by: list[str], order_by: list[str],
     ``partition_by`` group; ``block`` is as for :func:`sequence_number`. Sums of
     DECIMAL expressions are exact.
     """
-    keys = list(partition_by) + ["_blk"]
-    d = df.withColumn("_blk", block)
+    keys = list(partition_by) + ["_ord_blk"]
+    d = df.withColumn("_ord_blk", block)
     for name, expr in sums.items():
-        d = d.withColumn(f"_v_{name}", expr)
+        d = d.withColumn(f"_ord_v_{name}", expr)
     upto = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = d
     for name in sums:
-        ranked = ranked.withColumn(f"_in_{name}", F.coalesce(F.sum(f"_v_{name}").over(upto),
-                                                             F.lit(0).cast(d.schema[f"_v_{name}"].dataType)))
-    totals = ranked.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
-    before = Window.partitionBy(*partition_by).orderBy("_blk").rowsBetween(
+        ranked = ranked.withColumn(f"_ord_in_{name}", F.coalesce(F.sum(f"_ord_v_{name}").over(upto),
+                                                             F.lit(0).cast(d.schema[f"_ord_v_{name}"].dataType)))
+    totals = ranked.groupBy(*keys).agg(*[F.sum(f"_ord_v_{n}").alias(f"_ord_t_{n}") for n in sums])
+    before = Window.partitionBy(*partition_by).orderBy("_ord_blk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *[
-        F.coalesce(F.sum(f"_t_{n}").over(before),
-                   F.lit(0).cast(totals.schema[f"_t_{n}"].dataType)).alias(f"_off_{n}")
+        F.coalesce(F.sum(f"_ord_t_{n}").over(before),
+                   F.lit(0).cast(totals.schema[f"_ord_t_{n}"].dataType)).alias(f"_ord_off_{n}")
         for n in sums])
     out = _join_offsets(ranked, offsets, keys)
     for name in sums:
-        out = out.withColumn(name, (F.col(f"_in_{name}") + F.col(f"_off_{name}"))
-                             .cast(d.schema[f"_v_{name}"].dataType))
-    drop = ["_blk"] + [f"_{p}_{n}" for n in sums for p in ("v", "in", "off")]
+        out = out.withColumn(name, (F.col(f"_ord_in_{name}") + F.col(f"_ord_off_{name}"))
+                             .cast(d.schema[f"_ord_v_{name}"].dataType))
+    drop = ["_ord_blk"] + [f"_ord_{p}_{n}" for n in sums for p in ("v", "in", "off")]
     return out.drop(*drop)

@@ -51,20 +51,40 @@ def sliding_forecasts(series: DataFrame, series_keys: list[str], order_by: list[
     """Least-squares line over the last ``window`` positions, forecast ``horizon`` steps.
 
     Rows of each series (``series_keys``) are numbered ``x = 1, 2, ...`` in
-    ``order_by`` order. For each row and metric the line of value on position is
-    fitted over positions ``x - window + 1 ... x`` (fewer at the start; nothing
-    below 2 points) and evaluated at ``x + 1 ... x + horizon``. Output columns:
-    ``series_keys, carried, metric, step, forecast``.
-
-    The fit is computed in blocks of positions: each block also receives the
-    last ``window - 1`` rows of the block before it, so every frame is complete
-    and a block is one bounded task.
+    ``order_by`` order (``order_block`` as for
+    :func:`sensorium.operators.ordering.sequence_number`); then
+    :func:`positioned_forecasts` fits and evaluates the lines.
     """
     numbered = sequence_number(series, series_keys, order_by, order_block, "_x")
-    long = numbered.unpivot([*series_keys, *carried, "_x"], metrics, "metric", "_y")
+    return positioned_forecasts(numbered, series_keys, metrics, carried, window=window,
+                                horizon=horizon, block_rows=block_rows)
+
+
+def positioned_forecasts(rows: DataFrame, series_keys: list[str], metrics: list[str],
+                         carried: list[str], window: int = 10, horizon: int = 10,
+                         block_rows: int = DEFAULT_BLOCK_ROWS,
+                         context: str | None = None) -> DataFrame:
+    """Forecasts for rows that already carry their series position ``_x``.
+
+    For each row and metric the line of value on position is fitted over
+    positions ``x - window + 1 ... x`` (fewer at the start of a series; nothing
+    below 2 points) and evaluated at ``x + 1 ... x + horizon``. Positions must
+    be consecutive within a series. Rows flagged by the boolean column
+    ``context`` only serve as earlier points (for example the tail of a series
+    kept from an earlier micro-batch) and get no forecast of their own. Output
+    columns: ``series_keys, carried, metric, step, forecast``.
+
+    The fit runs in blocks of positions: each block also receives the last
+    ``window - 1`` rows of the block before it, so every frame is complete and
+    a block is one bounded task.
+    """
+    ctx = F.col(context) if context else F.lit(False)
+    base = rows.select(*series_keys, *carried, "_x", ctx.alias("_ctx"), *metrics)
+    long = base.unpivot([*series_keys, *carried, "_x", "_ctx"], metrics, "metric", "_y")
     reach = window - 1
+    own_block = F.floor((F.col("_x") - 1) / F.lit(block_rows))
     spread = (long.withColumn("_xb", F.explode(_halo_blocks(F.col("_x"), block_rows, reach)))
-              .withColumn("_halo", F.col("_xb") != F.floor((F.col("_x") - 1) / F.lit(block_rows))))
+              .withColumn("_halo", (F.col("_xb") != own_block) | F.col("_ctx")))
     w = Window.partitionBy(*series_keys, "metric", "_xb").orderBy("_x")
     lags = [F.col("_y")] + [F.lag("_y", k).over(w) for k in range(1, window)]
     # Frame positions relative to the current row: u = 0, -1, ..., -(window - 1).

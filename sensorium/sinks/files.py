@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -54,13 +55,42 @@ def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet")
     return True
 
 
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the committed batches under ``path``, in ascending order."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest committed batch id under ``path`` (below ``before`` when given)."""
+    ids = [i for i in committed_batches(spark, path) if before is None or i < before]
+    return ids[-1] if ids else None
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int | None, schema: StructType,
+               fmt: str = "parquet") -> DataFrame:
+    """One committed batch's rows, or an empty frame when ``batch_id`` is None."""
+    if batch_id is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(batch_path(path, batch_id))
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """All committed batches under ``path`` as one table, with a ``batch_id`` column."""
-    if not path_exists(spark, path):
+    ids = committed_batches(spark, path)
+    if not ids:
         return spark.createDataFrame([], StructType(schema.fields).add("batch_id", "bigint"))
-    return (spark.read.format(fmt).option("basePath", path)
-            .load(f"{path.rstrip('/')}/batch_id=*")
-            .select(*schema.fieldNames(), "batch_id"))
+    paths = [batch_path(path, i) for i in ids]
+    return (spark.read.schema(schema).format(fmt).option("basePath", path).load(paths)
+            .select(*schema.fieldNames(), F.col("batch_id").cast("bigint")))
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType,

@@ -1,0 +1,77 @@
+"""Order-dependent results that continue across micro-batches.
+
+Per-file message numbers, running totals and sliding forecasts depend on
+everything that came before. Inside ``foreachBatch`` each batch is computed
+with the distributed batch operators, then continued from a small snapshot of
+the previous batch's end state: counts per file, totals, or the tail of each
+series. The snapshot of batch ``N`` is written once under ``batch_id=N``; a
+replayed batch reads the same snapshot ``N - 1`` and so recomputes the same
+rows, which the repeat-safe sinks then skip.
+
+Order assumption: a stream delivers each file's lines in line order and the
+readings in arrival order, so every batch continues the one before it (copies
+of earlier messages are removed upstream by the stream's deduplication).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sensorium.functions.text import split_fields
+from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, running_sums, sequence_number
+from sensorium.operators.series import positioned_forecasts
+from sensorium.sinks.files import append_batch, latest_batch, read_batch
+from sensorium.sources.raw_lines import message_lines
+
+FILE_COUNTS = T.StructType([T.StructField("file", T.StringType()),
+                            T.StructField("messages", T.LongType())])
+
+
+def previous_snapshot(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    return read_batch(spark, path, latest_batch(spark, path, before=batch_id), schema)
+
+
+def frame_batch_messages(batch: DataFrame, batch_id: int, state_path: str,
+                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Messages of one batch of raw lines, numbered after the file's earlier messages.
+
+    Writes the batch's per-file message counts as the next snapshot.
+    """
+    spark = batch.sparkSession
+    prev = previous_snapshot(spark, state_path, batch_id, FILE_COUNTS)
+    msgs = message_lines(batch)
+    numbered = sequence_number(msgs, ["file"], ["line_no"], block_of("line_no", block_rows), "_r")
+    framed = (numbered.join(prev, "file", "left")
+              .withColumn("msg_id", F.col("_r") + F.coalesce(F.col("messages"), F.lit(0)))
+              .drop("_r", "messages")
+              .withColumn("fields", split_fields("payload")))
+    added = msgs.groupBy("file").agg(F.count(F.lit(1)).alias("_added"))
+    counts = (prev.join(added, "file", "full_outer")
+              .select("file", (F.coalesce(F.col("messages"), F.lit(0))
+                               + F.coalesce(F.col("_added"), F.lit(0))).alias("messages")))
+    append_batch(counts, state_path, batch_id)
+    return framed
+
+
+def continue_running_sums(rows: DataFrame, batch_id: int, state_path: str, order_col: str,
+                          sums: dict[str, F.Column], money_type: str,
+                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Running totals of one batch, continued from the previous batch's totals.
+
+    The previous totals are one snapshot row, read as literals. Writes this
+    batch's closing totals as the next snapshot.
+    """
+    spark = rows.sparkSession
+    schema = T.StructType([T.StructField(n, T.DecimalType(38, 2)) for n in sums])
+    prev_row = previous_snapshot(spark, state_path, batch_id, schema).first()
+    prev = {n: F.lit(prev_row[n] if prev_row is not None else 0).cast("decimal(38,2)") for n in sums}
+    within = running_sums(rows, [], [order_col], block_of(order_col, block_rows), sums)
+    out = within
+    for n in sums:
+        out = out.withColumn(n, (F.col(n) + prev[n]).cast(money_type))
+    totals = rows.agg(*[(F.coalesce(F.sum(expr), F.lit(0)) + prev[n]).cast("decimal(38,2)").alias(n)
+                        for n, expr in sums.items()])
+    append_batch(totals, state_path, batch_id)
+    return out

@@ -1,0 +1,159 @@
+"""Sliding forecasts over a bucket series that grows micro-batch by micro-batch.
+
+The series of a stream is the same as in the batch job: valid readings, and
+after the real rows of each bucket of five ids, the bucket's mean row. A
+bucket is complete once a later bucket has been seen; since readings arrive
+in id order, every bucket below the newest one seen is complete. Each batch
+
+1. closes the complete buckets (members kept from earlier batches included),
+2. numbers its new real rows and closed bucket rows after the series' earlier
+   rows (counts per series come from the previous snapshot),
+3. fits the forecasts with the last ``window - 1`` rows of each series from the
+   previous snapshot as context, and
+4. writes its forecasts and bucket means, then the new snapshot: open-bucket
+   members, counts, tail rows and the newest bucket.
+
+The snapshot tables are bounded by the number of series, not by the data.
+:meth:`BucketForecaster.final_forecasts` adds what closing the last open
+bucket would add, so the result equals the batch job once the input is
+consumed, without writing anything a later batch might contradict.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, sequence_number
+from sensorium.operators.series import positioned_forecasts
+from sensorium.sinks.files import append_batch, latest_batch, read_batch, read_batches
+
+_ONE_SERIES = "_series"
+
+
+@dataclass
+class BucketForecaster:
+    """Incremental bucket series with sliding least-squares forecasts."""
+
+    out: str                          # folder for outputs and snapshots
+    series_keys: list[str]            # one series per key combination ([] = one series)
+    measures: list[str]               # forecast metrics
+    member_schema: T.StructType       # columns of a valid member row (with ``bucket``)
+    bucket_rows: Callable[[DataFrame], DataFrame]   # members -> bucket mean rows
+    bucket_schema: T.StructType       # columns of a bucket mean row
+    output_columns: list[str]         # forecast columns to keep
+    window: int = 10
+    horizon: int = 10
+    block_rows: int = DEFAULT_BLOCK_ROWS
+
+    # ------------------------------------------------------------ layout
+    def _path(self, name: str) -> str:
+        return f"{self.out}/{name}"
+
+    @property
+    def _keys(self) -> list[str]:
+        return self.series_keys or [_ONE_SERIES]
+
+    def _with_key(self, df: DataFrame) -> DataFrame:
+        return df if self.series_keys else df.withColumn(_ONE_SERIES, F.lit(0))
+
+    def _key_fields(self) -> list[T.StructField]:
+        if not self.series_keys:
+            return [T.StructField(_ONE_SERIES, T.IntegerType())]
+        return [self.member_schema[k] for k in self.series_keys]
+
+    def _series_schema(self) -> T.StructType:
+        return T.StructType(self._key_fields() + [
+            T.StructField("msg_id", T.LongType()), T.StructField("is_interpolated", T.BooleanType()),
+            T.StructField("_x", T.LongType())] + [T.StructField(m, T.DoubleType()) for m in self.measures])
+
+    def _counts_schema(self) -> T.StructType:
+        return T.StructType(self._key_fields() + [T.StructField("positions", T.LongType())])
+
+    def _snapshot(self, spark: SparkSession, name: str, schema: T.StructType, before: int | None):
+        path = self._path(f"state/{name}")
+        return read_batch(spark, path, latest_batch(spark, path, before=before), schema)
+
+    # ------------------------------------------------------------ one step
+    def _advance(self, spark: SparkSession, members: DataFrame, newest_bucket: int | None,
+                 before: int | None, close_all: bool = False):
+        """Close buckets, position and forecast; returns the new outputs and snapshots."""
+        pending = self._snapshot(spark, "pending", self.member_schema, before)
+        counts = self._snapshot(spark, "counts", self._counts_schema(), before)
+        tail = self._snapshot(spark, "tail", self._series_schema(), before)
+        everyone = pending.unionByName(members)
+        if close_all:
+            closing, still_open = everyone, everyone.limit(0)
+        else:
+            closing = everyone.where(F.col("bucket") < F.lit(newest_bucket))
+            still_open = everyone.where(F.col("bucket") >= F.lit(newest_bucket))
+        buckets = self.bucket_rows(closing)
+        real = members.select(*self.series_keys, "msg_id", "bucket",
+                              F.lit(False).alias("is_interpolated"), *self.measures)
+        means = buckets.select(*self.series_keys, "msg_id", "bucket",
+                               F.lit(True).alias("is_interpolated"), *self.measures)
+        positioned = self._with_key(real.unionByName(means))
+        numbered = sequence_number(positioned, self._keys, ["bucket", "is_interpolated", "msg_id"],
+                                   block_of("bucket", max(self.block_rows // 6, 1)), "_r")
+        # The counts snapshot has one row per series, so broadcasting it is bounded.
+        placed = (numbered.join(F.broadcast(counts), self._keys, "left")
+                  .withColumn("_x", F.col("_r") + F.coalesce(F.col("positions"), F.lit(0)))
+                  .drop("_r", "positions", "bucket"))
+        context = tail.withColumn("_ctx", F.lit(True))
+        rows = placed.withColumn("_ctx", F.lit(False)).unionByName(context)
+        carried = ["msg_id", "is_interpolated"]
+        forecasts = positioned_forecasts(rows, self._keys, self.measures, carried,
+                                         window=self.window, horizon=self.horizon,
+                                         block_rows=self.block_rows, context="_ctx")
+        added = placed.groupBy(*self._keys).agg(F.count(F.lit(1)).alias("_added"))
+        new_counts = (counts.join(added, self._keys, "full_outer")
+                      .select(*self._keys, (F.coalesce(F.col("positions"), F.lit(0))
+                                            + F.coalesce(F.col("_added"), F.lit(0))).alias("positions")))
+        new_tail = (rows.drop("_ctx").join(F.broadcast(new_counts), self._keys)
+                    .where(F.col("_x") > F.col("positions") - F.lit(self.window - 1))
+                    .drop("positions"))
+        return (forecasts.select(*self.output_columns), buckets, still_open, new_counts,
+                new_tail.select(*self._series_schema().fieldNames()))
+
+    def step(self, members: DataFrame, newest_bucket: int, batch_id: int) -> None:
+        """Process one micro-batch of new valid members; ``newest_bucket`` is the
+        largest bucket of any message seen so far in the stream."""
+        spark = members.sparkSession
+        prev = self._snapshot(spark, "newest", T.StructType([T.StructField("bucket", T.LongType())]),
+                              batch_id).first()
+        if prev is not None and prev["bucket"] is not None:
+            newest_bucket = max(newest_bucket, prev["bucket"]) if newest_bucket is not None else prev["bucket"]
+        if newest_bucket is None:
+            return
+        forecasts, buckets, still_open, counts, tail = self._advance(
+            spark, members.select(*self.member_schema.fieldNames()), newest_bucket, batch_id)
+        append_batch(forecasts, self._path("forecasts"), batch_id)
+        append_batch(buckets, self._path("bucket_means"), batch_id)
+        append_batch(still_open, self._path("state/pending"), batch_id)
+        append_batch(counts, self._path("state/counts"), batch_id)
+        append_batch(tail, self._path("state/tail"), batch_id)
+        append_batch(spark.createDataFrame([(int(newest_bucket),)], "bucket bigint"),
+                     self._path("state/newest"), batch_id)
+
+    # ------------------------------------------------------------ results
+    def _closing_all(self, spark: SparkSession):
+        empty = spark.createDataFrame([], self.member_schema)
+        return self._advance(spark, empty, None, None, close_all=True)
+
+    def final_forecasts(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Committed forecasts plus those of the still-open last bucket."""
+        done = read_batches(spark, self._path("forecasts"), schema).drop("batch_id")
+        if latest_batch(spark, self._path("state/counts")) is None:
+            return done
+        pending = self._closing_all(spark)[0]
+        return done.unionByName(pending.select(*schema.fieldNames()))
+
+    def final_bucket_means(self, spark: SparkSession) -> DataFrame:
+        done = read_batches(spark, self._path("bucket_means"), self.bucket_schema).drop("batch_id")
+        if latest_batch(spark, self._path("state/counts")) is None:
+            return done
+        return done.unionByName(self._closing_all(spark)[1].select(*self.bucket_schema.fieldNames()))
