@@ -20,11 +20,20 @@ one half (values and lengths far beyond the test data).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorium.operators.ordering import sequence_number
+
+# The grouped transforms below run in Python workers; shipping this module's
+# functions by value lets workers run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _KEY = "_key"
 
 
@@ -85,8 +94,6 @@ def circular_autocorrelation(series: DataFrame, key: str, order_by: list[str],
     ``series`` holds one row per point; points are ordered by ``order_by``
     within each ``key`` (ties must not occur) and ``value`` must be integral.
     """
-    from sensorium.operators.ordering import sequence_number
-
     # Positions 0..n-1, in blocks of the leading order column.
     lead = F.col(order_by[0])
     numbered = sequence_number(series.withColumn(_KEY, F.col(key).cast("string")), [_KEY], order_by,

@@ -6,9 +6,12 @@ These operators cut the order into blocks, number or sum inside each
 ``(partition, block)`` window, and add the totals of all earlier blocks from a
 small per-block table (one row per block, so its size is rows / block size).
 
-The big side is shuffled once, by ``(partition, block)``; the per-block table
-is derived from that same exchange and joined back on the same keys, so the
-join reuses the partitioning and only the small table moves again.
+The big side is shuffled once, by ``(partition, block)``, and joined back to
+the per-block table on those same keys, so the join reuses that partitioning
+and only the small table moves again. The per-block sizes or totals are a
+map-side partial aggregate of the input; an expensive input should therefore
+be materialized first (see :func:`sensorium.session.materialize`), since it
+is read by both branches.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows per block. A block is sorted inside one task; a million rows sort in memory
+#: Rows per block. A block is sorted inside one task; this many rows sort in memory
 #: or spill gracefully, and the per-block table stays tiny at any scale.
-DEFAULT_BLOCK_ROWS = 1_000_000
+DEFAULT_BLOCK_ROWS = 100_000
 
 
 def block_of(order_value: Column | str, block_rows: int = DEFAULT_BLOCK_ROWS) -> Column:
@@ -48,7 +51,9 @@ def sequence_number(df: DataFrame, partition_by: list[str], order_by: list[str],
     keys = list(partition_by) + ["_ord_blk"]
     d = df.withColumn("_ord_blk", block)
     ranked = d.withColumn("_ord_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    sizes = ranked.groupBy(*keys).agg(F.max("_ord_r").alias("_ord_n"))
+    # Block sizes come from a map-side partial count, not from the ranked rows,
+    # so this branch moves one small row per block and task.
+    sizes = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ord_n"))
     before = Window.partitionBy(*partition_by).orderBy("_ord_blk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_off"))
@@ -75,7 +80,7 @@ def running_sums(df: DataFrame, partition_by: list[str], order_by: list[str],
     for name in sums:
         ranked = ranked.withColumn(f"_ord_in_{name}", F.coalesce(F.sum(f"_ord_v_{name}").over(upto),
                                                              F.lit(0).cast(d.schema[f"_ord_v_{name}"].dataType)))
-    totals = ranked.groupBy(*keys).agg(*[F.sum(f"_ord_v_{n}").alias(f"_ord_t_{n}") for n in sums])
+    totals = d.groupBy(*keys).agg(*[F.sum(f"_ord_v_{n}").alias(f"_ord_t_{n}") for n in sums])
     before = Window.partitionBy(*partition_by).orderBy("_ord_blk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *[

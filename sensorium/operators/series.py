@@ -36,6 +36,26 @@ def bucket_means(rows: DataFrame, keys: list[str], measures: list[str], carried:
                           *measures)
 
 
+def bucket_series(rows: DataFrame, keys: list[str], measures: list[str], bucket: str = "bucket",
+                  id_col: str = "msg_id") -> DataFrame:
+    """The forecast series of a bucketed table: each bucket's real rows, then its mean row.
+
+    Returns ``keys, bucket, msg_id, is_interpolated, measures``; the mean row
+    carries the lowest member id. One aggregation per bucket collects its (at
+    most a handful of) members and one generator emits them with the mean, so
+    the series costs a single pass over the rows.
+    """
+    members = F.collect_list(F.struct(F.col(id_col).alias("msg_id"), *[F.col(m) for m in measures]))
+    grouped = rows.groupBy(*keys, bucket).agg(members.alias("_members"), F.min(id_col).alias("_first"),
+                                              *[F.avg(m).alias(m) for m in measures])
+    real = F.transform("_members", lambda r: F.struct(
+        r["msg_id"].alias("msg_id"), F.lit(False).alias("is_interpolated"),
+        *[r[m].cast("double").alias(m) for m in measures]))
+    mean = F.array(F.struct(F.col("_first").alias("msg_id"), F.lit(True).alias("is_interpolated"),
+                            *[F.col(m).alias(m) for m in measures]))
+    return grouped.select(*keys, bucket, F.inline(F.concat(real, mean)))
+
+
 def _halo_blocks(x: Column, block_rows: int, reach: int) -> Column:
     """Blocks that need the row at position ``x``: its own, and the next one when the
     row is among the last ``reach`` of its block."""

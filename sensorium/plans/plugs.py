@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from sensorium.operators.aggregates import windowed_average
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of
-from sensorium.operators.series import bucket_means, bucket_of, run_means, sliding_forecasts
+from sensorium.operators.series import (bucket_means, bucket_of, bucket_series, run_means,
+                                        sliding_forecasts)
 from sensorium.operators.validation import plug_is_valid, split_valid
 from sensorium.plans.sensors import acknowledgements, routed
 from sensorium.schemas import PLUG_DEVICE_KEY, PLUG_READINGS
-from sensorium.session import workspace_dir
+from sensorium.session import materialize, workspace_dir
 from sensorium.sinks.files import write_table
 from sensorium.sources.tables import distinct_messages, read_table
 
@@ -177,15 +178,13 @@ def interpolate_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plug_forecast_series(valid: DataFrame) -> DataFrame:
-    buckets = interpolate_plug_buckets(valid)
-    real = valid.select("property", "msg_id", "bucket", F.lit(False).alias("is_interpolated"), "value")
-    interp = buckets.select("property", "msg_id", "bucket", F.lit(True).alias("is_interpolated"), "value")
-    return real.unionByName(interp)
+    """Per property: valid rows plus one interpolated row per bucket."""
+    return bucket_series(valid, ["property"], ["value"])
 
 
 def plug_forecasts_from_series(series: DataFrame, window: int = 10, horizon: int = 10,
                                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    out = sliding_forecasts(series, ["property"], ["bucket", "is_interpolated", "msg_id"],
+    out = sliding_forecasts(materialize(series), ["property"], ["bucket", "is_interpolated", "msg_id"],
                             block_of("bucket", max(block_rows // 6, 1)), ["value"],
                             ["msg_id", "is_interpolated"], window=window, horizon=horizon,
                             block_rows=block_rows)

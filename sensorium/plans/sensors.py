@@ -15,11 +15,11 @@ from sensorium.functions.times import parse_iso8601
 from sensorium.operators.aggregates import (population_correlation, tumbling_start,
                                             unpivot_measures, windowed_average)
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, sequence_number
-from sensorium.operators.series import bucket_means, bucket_of, sliding_forecasts
+from sensorium.operators.series import bucket_means, bucket_of, bucket_series, sliding_forecasts
 from sensorium.operators.validation import sensor_is_valid, split_valid
 from sensorium.schemas import (SENSOR_BOUNDS_BY_NAME, SENSOR_BOUNDS_POSITIONAL, SENSOR_COLUMNS,
                                SENSOR_MEASURES)
-from sensorium.session import workspace_dir
+from sensorium.session import materialize, workspace_dir
 from sensorium.sinks.files import write_table
 from sensorium.sources.tables import distinct_messages, read_table
 
@@ -181,18 +181,19 @@ def interpolate_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_forecast_series(valid: DataFrame) -> DataFrame:
     """Valid rows plus one interpolated row per bucket, each with its bucket."""
-    buckets = interpolate_sensor_buckets(valid)
-    real = valid.select("msg_id", "bucket", F.lit(False).alias("is_interpolated"), *SENSOR_MEASURES)
-    interp = buckets.select("msg_id", "bucket", F.lit(True).alias("is_interpolated"), *SENSOR_MEASURES)
-    return real.unionByName(interp)
+    return bucket_series(valid, [], SENSOR_MEASURES)
 
 
 def forecast_from_series(series: DataFrame, keys: list[str], window: int = 10, horizon: int = 10,
                          measures: list[str] = SENSOR_MEASURES,
                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Sliding forecasts over a bucket series: real rows of a bucket, then its mean."""
+    """Sliding forecasts over a bucket series: real rows of a bucket, then its mean.
+
+    The series is materialized first: it is numbered in two branches (block
+    sizes and ranks) and should be computed once.
+    """
     return sliding_forecasts(
-        series, keys, ["bucket", "is_interpolated", "msg_id"],
+        materialize(series), keys, ["bucket", "is_interpolated", "msg_id"],
         block_of("bucket", max(block_rows // 6, 1)), measures, ["msg_id", "is_interpolated"],
         window=window, horizon=horizon, block_rows=block_rows)
 

@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -66,3 +67,14 @@ def workspace_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/sensorium/{job}/{key}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where an expensive intermediate feeds several branches of a plan; the
+    written copy also cuts the lineage, so a lost executor does not force the
+    whole upstream plan to rerun.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
