@@ -74,6 +74,22 @@ def outbox_rows(readings: DataFrame, seconds: int = WINDOW_SECONDS, topic: str =
     return raw.unionByName(agg)
 
 
+AIRSPEED_MONITOR_SQL = """
+WITH m AS (SELECT DISTINCT * FROM airspeed_readings WHERE air_speed IS NOT NULL),
+w AS (SELECT (epoch_s // 7) * 7 AS ws, count(*) AS n, sum(air_speed) AS total, max(msg_id) AS msg_id
+      FROM m GROUP BY 1),
+c AS (SELECT *, (abs(total) * 200 + n) // (2 * n) AS cents FROM w)
+SELECT 'inputstream' AS topic, 1 AS kind, msg_id, epoch_s,
+       CAST(epoch_s AS VARCHAR) || ',1,' || CAST(air_speed AS VARCHAR) AS payload
+FROM m
+UNION ALL
+SELECT 'inputstream', 2, msg_id, ws,
+       CAST(ws AS VARCHAR) || ',2,' || CASE WHEN total < 0 AND cents > 0 THEN '-' ELSE '' END
+       || CAST(cents // 100 AS VARCHAR) || '.' || lpad(CAST(cents % 100 AS VARCHAR), 2, '0')
+FROM c
+"""
+
+
 def airspeed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every reading and every 7-second mean to the outbox topic folder."""
     rows = outbox_rows(airspeed_messages(spark, tables_dir))
@@ -88,6 +104,24 @@ def station_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _autocorrelation(series, "station", ["epoch_s", "msg_id"], "air_speed")
 
 
+# All-pairs statement of the circular autocorrelation (quadratic; for checking only).
+CIRCULAR_AUTOCORRELATION_SQL = """
+WITH m AS (SELECT DISTINCT * FROM airspeed_readings WHERE air_speed IS NOT NULL),
+s AS (SELECT station, air_speed AS x, row_number() OVER (PARTITION BY station ORDER BY epoch_s, msg_id) - 1 AS i,
+             count(*) OVER (PARTITION BY station) AS n FROM m)
+SELECT l.station, l.i AS lag, CAST(sum(a.x * b.x) AS BIGINT) AS ac
+FROM s l JOIN s a ON a.station = l.station
+         JOIN s b ON b.station = l.station AND b.i = (a.i - l.i + l.n) % l.n
+GROUP BY l.station, l.i
+"""
+
+NORMALIZED_AUTOCORRELATION_SQL = f"""
+WITH ac AS ({CIRCULAR_AUTOCORRELATION_SQL})
+SELECT a.station, a.lag, CASE WHEN z.ac <> 0 THEN CAST(a.ac AS DOUBLE) / z.ac END AS r
+FROM ac a JOIN ac z ON z.station = a.station AND z.lag = 0
+"""
+
+
 def circular_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circular autocorrelation at every lag of each station's air-speed series."""
     return station_autocorrelation(spark, tables_dir)

@@ -25,6 +25,104 @@ from sensorium.sources.tables import distinct_messages, read_table
 
 PLUG_COLUMNS = PLUG_READINGS.fieldNames()
 
+# DuckDB statements of the jobs' results, over views named after the tables.
+_VALID_SQL = "((property = 0 AND value BETWEEN 0 AND 10000) OR (property = 1 AND value BETWEEN 0 AND 1000))"
+_KEY_SQL = "house_id, household_id, plug_id, property"
+
+VALIDATE_PLUGS_SQL = f"SELECT DISTINCT * FROM plug_readings WHERE {_VALID_SQL}"
+
+CONVERT_PLUG_UNITS_SQL = """
+SELECT DISTINCT msg_id, property, CASE WHEN property = 0 THEN value * 3600.0 ELSE value / 1000.0 END AS value
+FROM plug_readings
+"""
+
+FETCH_STORED_PLUGS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM plug_readings WHERE {_VALID_SQL})
+SELECT v.msg_id, v.house_id, v.household_id, v.plug_id, v.property, s.epoch_s AS stored_epoch_s,
+       s.value AS stored_value
+FROM v LEFT JOIN plug_store s USING ({_KEY_SQL})
+"""
+
+ROUTE_BY_EXISTENCE_PLUGS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM plug_readings WHERE {_VALID_SQL})
+SELECT v.msg_id, CASE WHEN s.epoch_s IS NOT NULL THEN 'update' ELSE 'insert' END AS action
+FROM v LEFT JOIN plug_store s USING ({_KEY_SQL})
+"""
+
+STORE_INSERTS_PLUGS_SQL = f"""
+SELECT DISTINCT * FROM plug_readings
+WHERE {_VALID_SQL} AND md5('insert:' || CAST(msg_id AS VARCHAR)) < '8'
+"""
+
+STORE_UPDATES_PLUGS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM plug_readings
+           WHERE {_VALID_SQL} AND md5('update:' || CAST(msg_id AS VARCHAR)) < '8')
+SELECT v.msg_id, v.house_id, v.household_id, v.plug_id, v.property, s.epoch_s IS NOT NULL AS found,
+       s.epoch_s AS stored_epoch_s, s.value AS stored_value
+FROM v LEFT JOIN plug_store s USING ({_KEY_SQL})
+"""
+
+INTERPOLATE_PLUGS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM plug_readings WHERE {_VALID_SQL})
+SELECT property, msg_id // 5 AS bucket, count(*) AS n, min(msg_id) AS msg_id, arg_min(id, msg_id) AS id,
+       arg_min(epoch_s, msg_id) + 1 AS epoch_s, avg(value) AS value, arg_min(plug_id, msg_id) AS plug_id,
+       arg_min(household_id, msg_id) AS household_id, arg_min(house_id, msg_id) AS house_id
+FROM v GROUP BY property, msg_id // 5
+"""
+
+FORECAST_PLUGS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM plug_readings WHERE {_VALID_SQL}),
+b AS (SELECT property, msg_id // 5 AS bucket, min(msg_id) AS msg_id, avg(value) AS value FROM v GROUP BY 1, 2),
+s AS (SELECT property, msg_id // 5 AS bucket, msg_id, false AS is_interpolated, value FROM v
+      UNION ALL SELECT property, bucket, msg_id, true, value FROM b),
+x AS (SELECT *, row_number() OVER (PARTITION BY property ORDER BY bucket, is_interpolated, msg_id) AS x FROM s),
+f AS (SELECT property, msg_id, is_interpolated, x, count(*) OVER w AS n,
+             regr_slope(value, x) OVER w AS b, regr_intercept(value, x) OVER w AS a
+      FROM x WINDOW w AS (PARTITION BY property ORDER BY x ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT property, msg_id, is_interpolated, CAST(h AS INTEGER) AS step, a + b * (x + h) AS forecast
+FROM f, range(1, 11) t(h) WHERE n >= 2
+"""
+
+COUNT_WINDOW_AVERAGE_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM plug_readings WHERE value IS NOT NULL AND NOT isnan(value)),
+x AS (SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY msg_id) AS x FROM m)
+SELECT house_id, household_id, plug_id, property, (x - 1) // 60 AS run, avg(value) AS mean,
+       max(msg_id) AS last_msg_id
+FROM x GROUP BY house_id, household_id, plug_id, property, (x - 1) // 60 HAVING count(*) = 60
+"""
+
+RESCALE_TIME_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, epoch_s FROM plug_readings)
+SELECT msg_id, epoch_s,
+       CAST(trunc((epoch_s - (SELECT min(epoch_s) FROM m)) * 0.01 * 1000) AS BIGINT) AS offset_ms
+FROM m
+"""
+
+TIME_HORIZON_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, epoch_s FROM plug_readings)
+SELECT msg_id, epoch_s FROM m WHERE epoch_s <= (SELECT min(epoch_s) FROM m) + 72000
+"""
+
+UPSERT_PLUG_STORE_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM plug_readings WHERE {_VALID_SQL}),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL}
+                                                  ORDER BY epoch_s DESC, msg_id DESC) AS rn FROM v)
+      WHERE rn = 1),
+j AS (SELECT {_KEY_SQL}, n.epoch_s AS r_epoch_s, n.value AS r_value, n.msg_id,
+             s.epoch_s AS s_epoch_s, s.value AS s_value
+      FROM n FULL OUTER JOIN plug_store s USING ({_KEY_SQL})),
+t AS (SELECT *, msg_id IS NOT NULL AND (s_epoch_s IS NULL OR r_epoch_s >= s_epoch_s) AS take FROM j)
+SELECT {_KEY_SQL}, CASE WHEN take THEN r_epoch_s ELSE s_epoch_s END AS epoch_s,
+       CASE WHEN take THEN r_value ELSE s_value END AS value, CASE WHEN take THEN msg_id END AS source_msg_id
+FROM t
+"""
+
+FORECAST_STORE_PLUGS_SQL = f"""
+WITH v AS (SELECT DISTINCT msg_id FROM plug_readings WHERE {_VALID_SQL})
+SELECT msg_id, r AS action FROM v, (VALUES ('insert'), ('update')) t(r)
+WHERE md5(r || ':' || CAST(msg_id AS VARCHAR)) < '8'
+"""
+
 
 def plug_messages(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """``plug_readings`` with one row per message, keeping ``columns`` (all by default)."""

@@ -21,6 +21,23 @@ from sensorium.sources.csv_ingest import ingest_lines
 from sensorium.sources.tables import read_table
 
 
+# DuckDB statements of the framing jobs, over the csv_lines view.
+_MESSAGES_SQL = """
+WITH l AS (SELECT file, line_no, CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS payload
+           FROM csv_lines WHERE line_no > 1)
+SELECT file, line_no, row_number() OVER (PARTITION BY file ORDER BY line_no) AS msg_id, payload
+FROM l WHERE payload <> ''
+"""
+
+ASSIGN_MESSAGE_IDS_SQL = f"SELECT file, line_no, msg_id FROM ({_MESSAGES_SQL})"
+
+IDENTITY_MESSAGES_SQL = f"SELECT file, msg_id, payload || '!!!!!!' AS payload FROM ({_MESSAGES_SQL})"
+
+BATCH_PREVIEW_SQL = f"SELECT file, msg_id, payload FROM ({_MESSAGES_SQL}) WHERE msg_id <= 10"
+
+READ_RAW_LINES_SQL = "SELECT file, line_no, line FROM csv_lines WHERE line_no <= 5000"
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "csv_lines")
 

@@ -25,6 +25,133 @@ from sensorium.sources.tables import distinct_messages, read_table
 
 ROUTES = ("update", "insert")
 
+# DuckDB statements of the jobs' results, over views named after the tables.
+_VALID_SQL = ("longitude BETWEEN -90 AND 90 AND latitude BETWEEN -180 AND 180"
+              " AND temperature BETWEEN -40 AND 50 AND humidity BETWEEN 0 AND 100"
+              " AND light BETWEEN 0 AND 3000 AND dust BETWEEN 0 AND 2000"
+              " AND airquality_raw BETWEEN 0 AND 300")
+
+VALIDATE_SENSORS_SQL = f"SELECT DISTINCT * FROM sensor_readings WHERE {_VALID_SQL}"
+
+VALIDATE_SENSORS_BY_NAME_SQL = (
+    "SELECT DISTINCT * FROM sensor_readings WHERE longitude BETWEEN -180 AND 180"
+    " AND latitude BETWEEN -90 AND 90 AND temperature BETWEEN -40 AND 50"
+    " AND humidity BETWEEN 0 AND 100 AND light BETWEEN 0 AND 3000 AND dust BETWEEN 0 AND 2000"
+    " AND airquality_raw BETWEEN 0 AND 300")
+
+CONVERT_SENSOR_UNITS_SQL = """
+SELECT DISTINCT msg_id, source, (9.0 / 5.0) * temperature + 32 AS temperature_f FROM sensor_readings
+"""
+
+LOWERCASE_FIELDS_SQL = """
+SELECT DISTINCT msg_id, lower(timestamp) AS timestamp, lower(source) AS source, longitude, latitude,
+       temperature, humidity, light, dust, airquality_raw
+FROM sensor_readings
+"""
+
+SAMPLE_ROUTES_SQL = """
+WITH m AS (SELECT DISTINCT msg_id FROM sensor_readings)
+SELECT msg_id, r AS route FROM m, (VALUES ('update'), ('insert')) t(r)
+WHERE md5(r || ':' || CAST(msg_id AS VARCHAR)) < '8'
+"""
+
+UNPIVOT_MEASURES_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, temperature, humidity, light, dust, airquality_raw FROM sensor_readings)
+SELECT msg_id, metric, value
+FROM (UNPIVOT m ON temperature, humidity, light, dust, airquality_raw INTO NAME metric VALUE value)
+WHERE value IS NOT NULL
+"""
+
+ROUTE_BY_EXISTENCE_SENSORS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM sensor_readings WHERE {_VALID_SQL})
+SELECT msg_id, CASE WHEN lower(trim(v.source)) IN (SELECT source FROM sensor_store)
+                    THEN 'update' ELSE 'insert' END AS action
+FROM v
+"""
+
+STORE_INSERTS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM sensor_readings WHERE {_VALID_SQL})
+SELECT msg_id, lower(timestamp) AS timestamp, lower(source) AS source, longitude, latitude,
+       temperature, humidity, light, dust, airquality_raw
+FROM v WHERE md5('insert:' || CAST(msg_id AS VARCHAR)) < '8'
+"""
+
+STORE_UPDATES_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM sensor_readings WHERE {_VALID_SQL}),
+u AS (SELECT msg_id, lower(trim(source)) AS source_key FROM v
+      WHERE md5('update:' || CAST(msg_id AS VARCHAR)) < '8')
+SELECT u.msg_id, u.source_key, s.source IS NOT NULL AS found, s.timestamp AS stored_timestamp,
+       s.updated_at AT TIME ZONE 'UTC' AS stored_updated_at
+FROM u LEFT JOIN sensor_store s ON s.source = u.source_key
+"""
+
+INTERPOLATE_SENSORS_SQL = f"""
+WITH v AS (SELECT DISTINCT msg_id, lower(timestamp) AS timestamp, lower(source) AS source, longitude,
+                  latitude, temperature, humidity, light, dust, airquality_raw
+           FROM sensor_readings WHERE {_VALID_SQL})
+SELECT bucket, n, msg_id, f.timestamp, f.source, f.longitude, f.latitude, temperature, humidity, light,
+       dust, airquality_raw
+FROM (SELECT msg_id // 5 AS bucket, count(*) AS n, min(msg_id) AS msg_id,
+             arg_min(struct_pack(timestamp := timestamp, source := source, longitude := longitude,
+                                 latitude := latitude), msg_id) AS f,
+             avg(temperature) AS temperature, avg(humidity) AS humidity, avg(light) AS light,
+             avg(dust) AS dust, avg(airquality_raw) AS airquality_raw
+      FROM v GROUP BY msg_id // 5)
+"""
+
+FORECAST_SENSORS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM sensor_readings WHERE {_VALID_SQL}),
+b AS (SELECT msg_id // 5 AS bucket, min(msg_id) AS msg_id, avg(temperature) AS temperature,
+             avg(humidity) AS humidity, avg(light) AS light, avg(dust) AS dust,
+             avg(airquality_raw) AS airquality_raw FROM v GROUP BY 1),
+s AS (SELECT msg_id // 5 AS bucket, msg_id, false AS is_interpolated, temperature, humidity, light,
+             dust, airquality_raw FROM v
+      UNION ALL SELECT bucket, msg_id, true, temperature, humidity, light, dust, airquality_raw FROM b),
+x AS (SELECT *, row_number() OVER (ORDER BY bucket, is_interpolated, msg_id) AS x FROM s),
+u AS (UNPIVOT x ON temperature, humidity, light, dust, airquality_raw INTO NAME metric VALUE value),
+f AS (SELECT msg_id, is_interpolated, metric, x, count(*) OVER w AS n,
+             regr_slope(value, x) OVER w AS b, regr_intercept(value, x) OVER w AS a
+      FROM u WINDOW w AS (PARTITION BY metric ORDER BY x ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT msg_id, is_interpolated, metric, CAST(h AS INTEGER) AS step, a + b * (x + h) AS forecast
+FROM f, range(1, 11) t(h) WHERE n >= 2
+"""
+
+UPSERT_SENSOR_STORE_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM sensor_readings WHERE {_VALID_SQL}
+             AND regexp_matches(timestamp, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+             AND TRY_CAST(timestamp AS TIMESTAMPTZ) IS NOT NULL AND source IS NOT NULL),
+k AS (SELECT *, lower(trim(source)) AS key, CAST(timestamp AS TIMESTAMPTZ) AS ts FROM v),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY ts DESC, msg_id DESC) AS rn
+                     FROM k) WHERE rn = 1),
+j AS (SELECT n.*, s.source AS s_source, s.timestamp AS s_timestamp, s.longitude AS s_longitude,
+             s.latitude AS s_latitude, s.temperature AS s_temperature, s.humidity AS s_humidity,
+             s.light AS s_light, s.dust AS s_dust, s.airquality_raw AS s_airquality_raw,
+             CAST(s.timestamp AS TIMESTAMPTZ) AS s_ts
+      FROM n FULL OUTER JOIN sensor_store s ON n.key = s.source),
+t AS (SELECT *, msg_id IS NOT NULL AND (s_source IS NULL OR ts >= s_ts) AS take FROM j)
+SELECT CASE WHEN take THEN timestamp ELSE s_timestamp END AS timestamp, coalesce(key, s_source) AS source,
+       CASE WHEN take THEN longitude ELSE s_longitude END AS longitude,
+       CASE WHEN take THEN latitude ELSE s_latitude END AS latitude,
+       CASE WHEN take THEN temperature ELSE s_temperature END AS temperature,
+       CASE WHEN take THEN humidity ELSE s_humidity END AS humidity,
+       CASE WHEN take THEN light ELSE s_light END AS light,
+       CASE WHEN take THEN dust ELSE s_dust END AS dust,
+       CASE WHEN take THEN airquality_raw ELSE s_airquality_raw END AS airquality_raw,
+       CASE WHEN take THEN msg_id END AS source_msg_id
+FROM t
+"""
+
+SHARD_ROUND_ROBIN_SQL = """
+SELECT msg_id, CAST((row_number() OVER (ORDER BY msg_id) - 1) % 4 AS INTEGER) AS shard
+FROM (SELECT DISTINCT msg_id FROM sensor_readings)
+"""
+
+FORECAST_STORE_SENSORS_SQL = f"""
+WITH v AS (SELECT DISTINCT msg_id FROM sensor_readings WHERE {_VALID_SQL})
+SELECT msg_id, r AS action FROM v, (VALUES ('insert'), ('update')) t(r)
+WHERE md5(r || ':' || CAST(msg_id AS VARCHAR)) < '8'
+"""
+
 
 def sensor_messages(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """``sensor_readings`` with one row per message, keeping ``columns`` (all by default)."""

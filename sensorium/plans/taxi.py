@@ -222,6 +222,44 @@ def toll_branches(trips: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Dat
     return merged.select(*TOLLS_COLUMNS)
 
 
+UNDERPAYMENT_ALERTS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM taxi_trips),
+r AS (SELECT msg_id, taxi_id, CASE WHEN total_amount <> 0 THEN (mta_tax + tolls_amount) / total_amount END AS tax_rate
+      FROM m)
+SELECT * FROM r WHERE tax_rate < 0.05
+"""
+
+SPLIT_BY_PARITY_SQL = """
+SELECT DISTINCT msg_id, CASE WHEN msg_id % 2 = 0 THEN 'even' ELSE 'odd' END AS output FROM taxi_trips
+"""
+
+TAXI_TOLLS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM taxi_trips),
+t AS (SELECT msg_id, lower(taxi_id) AS taxi_id, dropoff_datetime, dropoff_latitude, dropoff_longitude,
+             mta_tax, tolls_amount,
+             CASE WHEN total_amount <> 0 THEN (mta_tax + tolls_amount) / total_amount END AS tax_rate
+      FROM m),
+c AS (SELECT msg_id, strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS ts,
+             CAST(3 * trunc(trunc((dropoff_latitude - 40) * 100 - 70) / 5)
+                  + trunc(trunc((-dropoff_longitude - 73) * 100 - 92) / 5) AS INTEGER) AS grid_id
+      FROM t WHERE regexp_matches(dropoff_datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+        AND try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT 'alert' AS branch, msg_id, taxi_id, tax_rate, CAST(NULL AS DOUBLE) AS tolls_amount,
+       CAST(NULL AS DECIMAL(18,2)) AS running_mta_tax, CAST(NULL AS TIMESTAMP) AS window_start,
+       CAST(NULL AS INTEGER) AS grid_id, CAST(NULL AS BIGINT) AS trips
+FROM t WHERE tax_rate < 0.05
+UNION ALL
+SELECT 'tax', msg_id, taxi_id, tax_rate, tolls_amount,
+       CAST(sum(coalesce(CAST(mta_tax AS DECIMAL(18,2)), 0)) OVER (ORDER BY msg_id) AS DECIMAL(18,2)),
+       NULL, NULL, NULL
+FROM t
+UNION ALL
+SELECT 'cell', max(msg_id), NULL, NULL, NULL, NULL,
+       time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMP '1970-01-01'), grid_id, count(*)
+FROM c WHERE grid_id IS NOT NULL GROUP BY time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMP '1970-01-01'), grid_id
+"""
+
+
 def taxi_tolls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxi application: underpayment alerts, per-minute cell counts and running tax."""
     trips = lowercase_trips(taxi_messages(spark, tables_dir, [

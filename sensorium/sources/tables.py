@@ -24,14 +24,25 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table as a stream of its Parquet files.
 
-    The folder is read with a glob filter, so new files named after the table
-    are picked up as they land; each file is read once across restarts.
+    A table written by Spark is a folder ``<name>.parquet/`` of part files; new
+    part files are picked up as they land. A table stored as one file
+    ``<name>.parquet`` is read from its folder with a name filter. Each file is
+    read once across restarts; ``max_files_per_trigger`` bounds a micro-batch.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    path = table_path(tables_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def distinct_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -44,24 +44,26 @@ def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 # ----------------------------------------------------------------- deduplication
 
-def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                             max_files: int | None = None) -> DataFrame:
     """One row per distinct sensor message, however late a copy arrives.
 
     The deduplication state keeps every id seen (no watermark), so a copy is
     dropped whenever it comes; the file sink commits each batch exactly once.
     """
     ws = workspace_dir(spark, "stream_dedupe_deliveries", tables_dir)
-    src = read_table_stream(spark, tables_dir, "sensor_readings")
+    src = read_table_stream(spark, tables_dir, "sensor_readings", max_files)
     writer = src.dropDuplicates(["msg_id"]).writeStream.format("parquet").option("path", f"{ws}/table")
     start(writer, f"{ws}/checkpoint", trigger)
     return spark.read.schema(SENSOR_READINGS).parquet(f"{ws}/table")
 
 
-def stream_ingest_plugs(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_ingest_plugs(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Ingest plug readings into a table with one row per message, and log every
     received row to the source log."""
     ws = workspace_dir(spark, "stream_ingest_plugs", tables_dir)
-    src = read_table_stream(spark, tables_dir, "plug_readings")
+    src = read_table_stream(spark, tables_dir, "plug_readings", max_files)
     table = src.dropDuplicates(["msg_id"]).writeStream.format("parquet").option("path", f"{ws}/table")
     audit = (sensors.audit_lines(src, "spout").writeStream.format("parquet")
              .option("path", f"{ws}/source_log"))
@@ -73,9 +75,9 @@ def stream_ingest_plugs(spark: SparkSession, tables_dir: str, trigger: dict | No
 # ----------------------------------------------------------------- raw message streams
 
 def _raw_stream(spark: SparkSession, tables_dir: str, job: str, transform, schema: T.StructType,
-                trigger: dict | None, extra=None) -> DataFrame:
+                trigger: dict | None, extra=None, max_files: int | None = None) -> DataFrame:
     ws = workspace_dir(spark, job, tables_dir)
-    src = read_table_stream(spark, tables_dir, "csv_lines")
+    src = read_table_stream(spark, tables_dir, "csv_lines", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         msgs = frame_batch_messages(batch, batch_id, f"{ws}/state/file_counts")
@@ -92,21 +94,27 @@ _MSG = T.StructType([T.StructField("file", T.StringType()), T.StructField("msg_i
                      T.StructField("payload", T.StringType())])
 
 
-def stream_quality_check(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_quality_check(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Streaming last-character grep over raw message files."""
-    return _raw_stream(spark, tables_dir, "stream_quality_check", ops.quality_check, _MSG, trigger)
+    return _raw_stream(spark, tables_dir, "stream_quality_check", ops.quality_check, _MSG, trigger,
+                       max_files=max_files)
 
 
-def stream_split_merge(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_split_merge(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Streaming three-way routing by the key's last character."""
     schema = T.StructType(_MSG.fields + [T.StructField("route", T.IntegerType())])
-    return _raw_stream(spark, tables_dir, "stream_split_merge", ops.split_merge, schema, trigger)
+    return _raw_stream(spark, tables_dir, "stream_split_merge", ops.split_merge, schema, trigger,
+                       max_files=max_files)
 
 
-def stream_fork_merge(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_fork_merge(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                      max_files: int | None = None) -> DataFrame:
     """Streaming fork into reversed, converted and sized branches."""
     schema = T.StructType(_MSG.fields + [T.StructField("branch", T.StringType())])
-    return _raw_stream(spark, tables_dir, "stream_fork_merge", ops.fork_merge, schema, trigger)
+    return _raw_stream(spark, tables_dir, "stream_fork_merge", ops.fork_merge, schema, trigger,
+                       max_files=max_files)
 
 
 SINK_LOG = T.StructType([T.StructField("role", T.StringType()), T.StructField("file", T.StringType()),
@@ -114,7 +122,8 @@ SINK_LOG = T.StructType([T.StructField("role", T.StringType()), T.StructField("f
                          T.StructField("epoch_ms", T.LongType())])
 
 
-def sink_audit(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def sink_audit(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+               max_files: int | None = None) -> DataFrame:
     """Run the identity micro-pattern as a stream and log each output message as it
     leaves: role, file, id, micro-batch and one wall-clock reading per batch."""
     import time
@@ -127,7 +136,8 @@ def sink_audit(spark: SparkSession, tables_dir: str, trigger: dict | None = None
         append_batch(lines.drop("batch_id"), f"{ws}/sink_log", batch_id)
 
     ws = workspace_dir(spark, "sink_audit", tables_dir)
-    _raw_stream(spark, tables_dir, "sink_audit", ops.identity, _MSG, trigger, extra=log)
+    _raw_stream(spark, tables_dir, "sink_audit", ops.identity, _MSG, trigger, extra=log,
+                max_files=max_files)
     schema = T.StructType([f for f in SINK_LOG.fields if f.name != "batch_id"])
     logged = read_batches(spark, f"{ws}/sink_log", schema)
     return logged.select(*SINK_LOG.fieldNames())
@@ -148,13 +158,14 @@ def _updated_windows(spark: SparkSession, agg: DataFrame, ws: str, keys: list[st
     return latest_rows(read_batches(spark, f"{ws}/updates", agg.schema), keys)
 
 
-def stream_sensor_average(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_sensor_average(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Streaming per-second count, sum and mean of each sensor measure.
 
     No watermark: a late reading still updates its window, whatever its delay.
     """
     ws = workspace_dir(spark, "stream_sensor_average", tables_dir)
-    src = read_table_stream(spark, tables_dir, "sensor_readings").dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "sensor_readings", max_files).dropDuplicates(["msg_id"])
     timed = (src.select("msg_id", parse_iso8601("timestamp").alias("ts"), *SENSOR_MEASURES)
              .where(F.col("ts").isNotNull()))
     long = unpivot_measures(timed, ["msg_id", "ts"], SENSOR_MEASURES).where(~F.isnan("value"))
@@ -165,20 +176,22 @@ def stream_sensor_average(spark: SparkSession, tables_dir: str, trigger: dict |
                          (F.col("total") / F.col("n")).alias("mean"), "msg_id")
 
 
-def stream_taxi_grid_counts(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_taxi_grid_counts(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                            max_files: int | None = None) -> DataFrame:
     """Streaming trips per grid cell per minute of drop-off time."""
     ws = workspace_dir(spark, "stream_taxi_grid_counts", tables_dir)
-    src = read_table_stream(spark, tables_dir, "taxi_trips").dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "taxi_trips", max_files).dropDuplicates(["msg_id"])
     agg = taxi.grid_counts(src)
     result = _updated_windows(spark, agg, ws, ["window_start", "grid_id"], trigger)
     return result.select("window_start", "grid_id", "trips", "msg_id")
 
 
-def stream_airspeed_means(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_airspeed_means(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Streaming mean air speed per 7-second window; each batch publishes the means
     of the windows it changed to the outbox (the newest mean per window wins)."""
     ws = workspace_dir(spark, "stream_airspeed_means", tables_dir)
-    src = (read_table_stream(spark, tables_dir, "airspeed_readings").dropDuplicates(["msg_id"])
+    src = (read_table_stream(spark, tables_dir, "airspeed_readings", max_files).dropDuplicates(["msg_id"])
            .where(F.col("air_speed").isNotNull()))
     agg = airspeed.window_means(src).drop("mean_air_speed")
 
@@ -212,10 +225,11 @@ def _tax_rows(trips: DataFrame, batch_id: int, ws: str) -> DataFrame:
                        "running_mta_tax", "running_tolls")
 
 
-def stream_running_tax(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_running_tax(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Streaming running totals of MTA tax and tolls in id order, carried across batches."""
     ws = workspace_dir(spark, "stream_running_tax", tables_dir)
-    src = read_table_stream(spark, tables_dir, "taxi_trips").dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "taxi_trips", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(_tax_rows(batch, batch_id, ws), f"{ws}/output", batch_id)
@@ -231,12 +245,13 @@ ALERTS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("tax
                        T.StructField("tax_rate", T.DoubleType())])
 
 
-def stream_taxi_tolls(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_taxi_tolls(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                      max_files: int | None = None) -> DataFrame:
     """The taxi application as one stream: one read feeds alerts, running tax and
     per-batch partial cell counts; the cell branch merges the partials, so a late
     trip still counts in its minute."""
     ws = workspace_dir(spark, "stream_taxi_tolls", tables_dir)
-    src = read_table_stream(spark, tables_dir, "taxi_trips").dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "taxi_trips", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         trips = taxi.lowercase_trips(batch)
@@ -306,12 +321,13 @@ def _newest_bucket(batch: DataFrame):
     return batch.agg(F.max(bucket_of("msg_id")).alias("b")).first()["b"]
 
 
-def stream_plug_forecasts(spark: SparkSession, tables_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_plug_forecasts(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Streaming ten-step forecasts of plug values per property; buckets and
     windows continue across batches through the forecaster's snapshots."""
     ws = workspace_dir(spark, "stream_plug_forecasts", tables_dir)
     forecaster = plug_forecaster(f"{ws}/series")
-    src = read_table_stream(spark, tables_dir, "plug_readings").dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "plug_readings", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(plug_is_valid()).withColumn("bucket", bucket_of("msg_id"))
@@ -325,14 +341,15 @@ ACKS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("actio
 
 
 def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str,
-                                trigger: dict | None = None) -> DataFrame:
+                                trigger: dict | None = None,
+                                max_files: int | None = None) -> DataFrame:
     """The plug forecast-and-store application as one stream: a single read feeds
     forecasts, bucket means, the insert table, the change log and the
     acknowledgements; each is written once per batch."""
     ws = workspace_dir(spark, "stream_forecast_store_plugs", tables_dir)
     forecaster = plug_forecaster(f"{ws}/series")
     store = read_table(spark, tables_dir, "plug_store")
-    src = read_table_stream(spark, tables_dir, "plug_readings").dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "plug_readings", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(plug_is_valid()).withColumn("bucket", bucket_of("msg_id"))
@@ -350,12 +367,13 @@ def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str,
 
 
 def stream_forecast_store_sensors(spark: SparkSession, tables_dir: str,
-                                  trigger: dict | None = None) -> DataFrame:
+                                  trigger: dict | None = None,
+                                max_files: int | None = None) -> DataFrame:
     """The city-sensor forecast-and-store application as one stream."""
     ws = workspace_dir(spark, "stream_forecast_store_sensors", tables_dir)
     forecaster = sensor_forecaster(f"{ws}/series")
     store = read_table(spark, tables_dir, "sensor_store")
-    src = read_table_stream(spark, tables_dir, "sensor_readings").dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "sensor_readings", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = (sensors.lowercase_text(batch).where(sensor_is_valid())
