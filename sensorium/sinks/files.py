@@ -36,6 +36,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if header:
         writer = writer.option("header", "true")
     writer.save(path)
+    # Readers opened after this write must list the new files, not cached old ones.
+    df.sparkSession.catalog.refreshByPath(path)
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -52,6 +54,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet")
     if batch_committed(spark, path, batch_id):
         return False
     df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
+    spark.catalog.refreshByPath(path)
     return True
 
 
