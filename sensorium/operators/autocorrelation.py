@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.operators.ordering import sequence_number
+from sensorium.session import materialize
 
 # The grouped transforms below run in Python workers; shipping this module's
 # functions by value lets workers run them without the package installed.
@@ -98,17 +99,17 @@ def circular_autocorrelation(series: DataFrame, key: str, order_by: list[str],
     lead = F.col(order_by[0])
     numbered = sequence_number(series.withColumn(_KEY, F.col(key).cast("string")), [_KEY], order_by,
                                F.floor(lead / F.lit(1 << 20)).cast("bigint"), "_pos")
-    points = numbered.select(_KEY, (F.col("_pos") - 1).alias("idx"),
-                             F.col(value).cast("double").alias("re"), F.lit(0.0).alias("im"))
+    points = materialize(numbered.select(_KEY, (F.col("_pos") - 1).alias("idx"),
+                                         F.col(value).cast("double").alias("re"), F.lit(0.0).alias("im")))
     sizes = _plan_sizes(points.groupBy(_KEY).agg(F.count(F.lit(1)).alias("n")))
     spectrum = four_step_dft(points.join(sizes.select(_KEY, "n1", "n2"), _KEY))
     power = spectrum.select(_KEY, "idx", (F.col("re") * F.col("re") + F.col("im") * F.col("im")).alias("re"),
                             F.lit(0.0).alias("im"), "n1", "n2")
     linear = four_step_dft(power).join(sizes.select(_KEY, "n"), _KEY)
     # r[j] = Re(DFT(|X|^2))[j] / m, kept for j < n (r[n] = 0 by the padding).
-    r = (linear.where(F.col("idx") < F.col("n"))
-         .select(_KEY, "n", F.col("idx").alias("lag"),
-                 F.round(F.col("re") / (F.col("n1") * F.col("n2"))).cast("bigint").alias("r")))
+    r = materialize(linear.where(F.col("idx") < F.col("n"))
+                    .select(_KEY, "n", F.col("idx").alias("lag"),
+                            F.round(F.col("re") / (F.col("n1") * F.col("n2"))).cast("bigint").alias("r")))
     mirrored = r.where(F.col("lag") >= 1).select(_KEY, (F.col("n") - F.col("lag")).alias("lag"),
                                                  F.col("r").alias("r_back"))
     ac = r.join(mirrored, [_KEY, "lag"], "left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators.autocorrelation import circular_autocorrelation as _autocorrelation
-from sensorium.session import workspace_dir
+from sensorium.session import materialize, workspace_dir
 from sensorium.sinks.files import write_table
 from sensorium.sources.tables import distinct_messages, read_table
 
@@ -101,7 +101,7 @@ def airspeed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``station, lag, ac``: circular autocorrelation of each station's series."""
     series = airspeed_messages(spark, tables_dir).select("station", "epoch_s", "msg_id", "air_speed")
-    return _autocorrelation(series, "station", ["epoch_s", "msg_id"], "air_speed")
+    return _autocorrelation(materialize(series), "station", ["epoch_s", "msg_id"], "air_speed")
 
 
 # All-pairs statement of the circular autocorrelation (quadratic; for checking only).
@@ -129,7 +129,7 @@ def circular_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circular autocorrelation divided by its lag-0 value (NULL when that is 0)."""
-    ac = station_autocorrelation(spark, tables_dir)
+    ac = materialize(station_autocorrelation(spark, tables_dir))
     zero = ac.where(F.col("lag") == 0).select("station", F.col("ac").alias("ac0"))
     return ac.join(zero, "station").select(
         "station", "lag", F.try_divide(F.col("ac").cast("double"), F.col("ac0").cast("double"))

@@ -299,7 +299,7 @@ def count_window_average(spark: SparkSession, tables_dir: str, run_length: int =
     """Mean of each complete run of 60 consecutive values per plug series."""
     msgs = plug_messages(spark, tables_dir, ["msg_id", *PLUG_DEVICE_KEY, "value"])
     values = msgs.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return run_means(values, PLUG_DEVICE_KEY, "msg_id", "value", run_length)
+    return run_means(materialize(values), PLUG_DEVICE_KEY, "msg_id", "value", run_length)
 
 
 def _first_epoch(msgs: DataFrame):

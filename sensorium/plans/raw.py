@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.text import split_fields, strip_cr
 from sensorium.functions.times import parse_epoch_seconds, parse_iso8601, parse_taxi_time
 from sensorium.operators import messages as ops
 from sensorium.session import workspace_dir

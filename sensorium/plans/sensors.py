@@ -16,7 +16,7 @@ from sensorium.operators.aggregates import (population_correlation, tumbling_sta
                                             unpivot_measures, windowed_average)
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, sequence_number
 from sensorium.operators.series import bucket_means, bucket_of, bucket_series, sliding_forecasts
-from sensorium.operators.validation import sensor_is_valid, split_valid
+from sensorium.operators.validation import sensor_is_valid, split_valid, within
 from sensorium.schemas import (SENSOR_BOUNDS_BY_NAME, SENSOR_BOUNDS_POSITIONAL, SENSOR_COLUMNS,
                                SENSOR_MEASURES)
 from sensorium.session import materialize, workspace_dir
@@ -470,12 +470,51 @@ def shard_messages(msgs: DataFrame, shards: int = 4, block_rows: int = DEFAULT_B
 
 def shard_round_robin(spark: SparkSession, tables_dir: str, shards: int = 4) -> DataFrame:
     """Shard assignment of every message; each shard is written as CSV with a header."""
-    dealt = shard_messages(sensor_messages(spark, tables_dir), shards)
+    dealt = materialize(shard_messages(materialize(sensor_messages(spark, tables_dir)), shards))
     write_table(dealt, f"{workspace_dir(spark, 'shard_round_robin', tables_dir)}/shards",
                 fmt="csv", partition_by=["shard"], header=True)
     return dealt.select("msg_id", "shard")
 
 
+SENSOR_QUALITY_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT * FROM sensor_readings),
+t AS (SELECT *, lower(trim(source)) AS key,
+             CASE WHEN regexp_matches(timestamp, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
+                  THEN TRY_CAST(timestamp AS TIMESTAMPTZ) END AS ts FROM m)
+SELECT key AS source, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour_start, count(*) AS messages,
+       count(*) FILTER (WHERE coalesce(longitude BETWEEN -90 AND 90 AND latitude BETWEEN -180 AND 180
+            AND temperature BETWEEN -40 AND 50 AND humidity BETWEEN 0 AND 100 AND light BETWEEN 0 AND 3000
+            AND dust BETWEEN 0 AND 2000 AND airquality_raw BETWEEN 0 AND 300, false)) AS valid,
+       count(*) FILTER (WHERE ts IS NULL) AS bad_timestamp,
+       count(*) FILTER (WHERE NOT coalesce(longitude BETWEEN -90 AND 90, false)) AS failed_longitude,
+       count(*) FILTER (WHERE NOT coalesce(latitude BETWEEN -180 AND 180, false)) AS failed_latitude,
+       count(*) FILTER (WHERE NOT coalesce(temperature BETWEEN -40 AND 50, false)) AS failed_temperature,
+       count(*) FILTER (WHERE NOT coalesce(humidity BETWEEN 0 AND 100, false)) AS failed_humidity,
+       count(*) FILTER (WHERE NOT coalesce(light BETWEEN 0 AND 3000, false)) AS failed_light,
+       count(*) FILTER (WHERE NOT coalesce(dust BETWEEN 0 AND 2000, false)) AS failed_dust,
+       count(*) FILTER (WHERE NOT coalesce(airquality_raw BETWEEN 0 AND 300, false)) AS failed_airquality_raw
+FROM t GROUP BY 1, 2
+"""
+
+
+def sensor_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and hour of event time: messages, valid ones, unreadable
+    timestamps and failures of each range rule (positional bounds).
+
+    The source key is lower-cased and trimmed; messages without a readable
+    timestamp are counted under a NULL hour. A partial aggregate per task
+    keeps a busy sensor from landing on one reducer with all its rows.
+    """
+    msgs = sensor_messages(spark, tables_dir)
+    ts = parse_iso8601("timestamp")
+    rules = [F.count_if(~within(c, lo, hi)).alias(f"failed_{c}")
+             for c, (lo, hi) in SENSOR_BOUNDS_POSITIONAL.items()]
+    return (msgs.groupBy(source_key().alias("source"),
+                         tumbling_start(ts, 3600).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(sensor_is_valid()).alias("valid"),
+                 F.count_if(ts.isNull()).alias("bad_timestamp"), *rules))
+
+
 def audit_lines(df: DataFrame, role: str, clock: Column | None = None) -> DataFrame:
     """One audit line per row: role, wall-clock epoch millis and message id."""
     clock = F.current_timestamp() if clock is None else clock

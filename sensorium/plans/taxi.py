@@ -9,7 +9,7 @@ from sensorium.functions.times import parse_taxi_time
 from sensorium.operators.aggregates import tumbling_start, unpivot_measures, windowed_average
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, running_sums
 from sensorium.schemas import TAXI_MEASURES
-from sensorium.session import workspace_dir
+from sensorium.session import materialize, workspace_dir
 from sensorium.sinks.files import write_table
 from sensorium.sources.tables import distinct_messages, read_table
 
@@ -161,8 +161,10 @@ FROM m
 
 def running_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals of MTA tax and tolls over all trips in arrival (id) order."""
-    return running_tax_rows(taxi_messages(spark, tables_dir, [
-        "msg_id", "taxi_id", "mta_tax", "tolls_amount", "total_amount"]))
+    trips = taxi_messages(spark, tables_dir, ["msg_id", "taxi_id", "mta_tax", "tolls_amount",
+                                              "total_amount"])
+    # Both ordering branches read the deduplicated trips; compute them once.
+    return running_tax_rows(materialize(trips))
 
 
 def split_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +202,36 @@ def taxi_average_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windowed_average(unpivot_measures(timed, ["msg_id", "ts"], TAXI_MEASURES), "ts", 1, ["metric"])
 
 
+TAXI_CELL_HOURLY_SQL = """
+WITH m AS (SELECT DISTINCT * FROM taxi_trips),
+c AS (SELECT msg_id, strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS ts,
+             CAST(3 * trunc(trunc((dropoff_latitude - 40) * 100 - 70) / 5)
+                  + trunc(trunc((-dropoff_longitude - 73) * 100 - 92) / 5) AS INTEGER) AS grid_id,
+             CASE WHEN total_amount <> 0 THEN (mta_tax + tolls_amount) / total_amount END AS tax_rate,
+             fare_amount
+      FROM m WHERE regexp_matches(dropoff_datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+        AND try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT date_trunc('hour', ts) AS hour_start, grid_id, count(*) AS trips, sum(fare_amount) AS fares,
+       avg(tax_rate) AS mean_tax_rate, count(*) FILTER (WHERE tax_rate < 0.05) AS alerts
+FROM c WHERE grid_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def taxi_cell_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop-off grid cell and hour: trips, summed fares, mean tax share and
+    underpayment alerts, for spotting cells where tolls go unpaid."""
+    trips = taxi_messages(spark, tables_dir, ["msg_id", "dropoff_datetime", "dropoff_latitude",
+                                              "dropoff_longitude", "fare_amount", "mta_tax",
+                                              "tolls_amount", "total_amount"])
+    cells = (trips.select(parse_taxi_time("dropoff_datetime").alias("ts"), grid_id().alias("grid_id"),
+                          tax_rate().alias("tax_rate"), "fare_amount")
+             .where(F.col("ts").isNotNull() & F.col("grid_id").isNotNull()))
+    return (cells.groupBy(tumbling_start("ts", 3600).alias("hour_start"), "grid_id")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fares"),
+                 F.avg("tax_rate").alias("mean_tax_rate"),
+                 F.count_if(F.col("tax_rate") < F.lit(ALERT_THRESHOLD)).alias("alerts")))
+
+
 TOLLS_COLUMNS = ["branch", "msg_id", "taxi_id", "tax_rate", "tolls_amount", "running_mta_tax",
                  "window_start", "grid_id", "trips"]
 
@@ -265,4 +297,5 @@ def taxi_tolls(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = lowercase_trips(taxi_messages(spark, tables_dir, [
         "msg_id", "taxi_id", "dropoff_datetime", "dropoff_latitude", "dropoff_longitude",
         "mta_tax", "tolls_amount", "total_amount"]))
-    return toll_branches(trips)
+    # One read and one deduplication feed all three branches.
+    return toll_branches(materialize(trips))

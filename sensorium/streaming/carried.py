@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from sensorium.functions.text import split_fields
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, running_sums, sequence_number
-from sensorium.operators.series import positioned_forecasts
 from sensorium.sinks.files import append_batch, latest_batch, read_batch
 from sensorium.sources.raw_lines import message_lines
 

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, sequence_number
 from sensorium.operators.series import positioned_forecasts
+from sensorium.session import materialize
 from sensorium.sinks.files import append_batch, latest_batch, read_batch, read_batches
 
 _ONE_SERIES = "_series"
@@ -100,9 +101,10 @@ class BucketForecaster:
         numbered = sequence_number(positioned, self._keys, ["bucket", "is_interpolated", "msg_id"],
                                    block_of("bucket", max(self.block_rows // 6, 1)), "_r")
         # The counts snapshot has one row per series, so broadcasting it is bounded.
-        placed = (numbered.join(F.broadcast(counts), self._keys, "left")
-                  .withColumn("_x", F.col("_r") + F.coalesce(F.col("positions"), F.lit(0)))
-                  .drop("_r", "positions", "bucket"))
+        # Forecasts, counts and the tail all start from the placed rows: compute them once.
+        placed = materialize(numbered.join(F.broadcast(counts), self._keys, "left")
+                             .withColumn("_x", F.col("_r") + F.coalesce(F.col("positions"), F.lit(0)))
+                             .drop("_r", "positions", "bucket"))
         context = tail.withColumn("_ctx", F.lit(True))
         rows = placed.withColumn("_ctx", F.lit(False)).unionByName(context)
         carried = ["msg_id", "is_interpolated"]

@@ -30,7 +30,7 @@ from sensorium.sinks.files import append_batch, read_batches
 from sensorium.sources.tables import read_table, read_table_stream
 from sensorium.streaming.carried import continue_running_sums, frame_batch_messages
 from sensorium.streaming.forecasting import BucketForecaster
-from sensorium.streaming.runner import CATCH_UP, each_batch, start
+from sensorium.streaming.runner import each_batch, start
 
 MONEY = taxi.MONEY
 

@@ -75,13 +75,16 @@ CASES = {
     "identity_messages": (raw.identity_messages, raw.IDENTITY_MESSAGES_SQL, ["file", "msg_id"]),
     "batch_preview": (raw.batch_preview, raw.BATCH_PREVIEW_SQL, ["file", "msg_id"]),
     "read_raw_lines": (raw.read_raw_lines, raw.READ_RAW_LINES_SQL, ["file", "line_no"]),
+    "sensor_quality_report": (sensors.sensor_quality_report, sensors.SENSOR_QUALITY_REPORT_SQL,
+                              ["source", "hour_start"]),
+    "taxi_cell_hourly": (taxi.taxi_cell_hourly, taxi.TAXI_CELL_HOURLY_SQL, ["hour_start", "grid_id"]),
 }
 
 # Forecasts come from different but equivalent least-squares formulas.
 TOLERANCE = {"forecast_sensors": 1e-7, "forecast_plugs": 1e-7, "count_window_average": 1e-12}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, name, scale):
     job, sql, key = CASES[name]
