@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.functions.numbers import format_double, parse_double
+from sensorium.functions.numbers import parse_double, with_plain_numbers
 from sensorium.functions.text import byte_length, last_char
 from sensorium.schemas import KINDS
 
@@ -45,47 +45,48 @@ def in_route(route: int) -> Column:
                       F.lit(False))
 
 
-def convert_value(kind: str, text: Column, plug_property: Column | None = None) -> Column:
-    """Unit conversion of one measure, printed as a plain decimal.
-
-    sys: degrees Celsius to Fahrenheit; plug: kWh to kJ when the property is
-    exactly ``"0"``, else W to kW; taxi: seconds to minutes. NULL when the text
-    is missing or not a number.
-    """
+def _converted_number(kind: str, text: Column, plug_property: Column | None = None) -> Column:
+    """Unit conversion of one measure as a DOUBLE; NULL when the text is missing or
+    not a number. sys: degrees Celsius to Fahrenheit; plug: kWh to kJ when the
+    property is exactly ``"0"``, else W to kW; taxi: seconds to minutes."""
     v = parse_double(text)
     if kind == "sys":
-        out = F.lit(9.0 / 5.0) * v + F.lit(32.0)
-    elif kind == "plug":
-        out = F.when(plug_property == F.lit("0"), v * F.lit(3600.0)).otherwise(v / F.lit(1000.0))
-    else:
-        out = v / F.lit(60.0)
-    return format_double(out)
-
-
-def _replace_at(fields: Column, index: int, new_value: Column) -> Column:
-    return F.transform(fields, lambda x, i: F.when((i == index) & new_value.isNotNull(), new_value)
-                       .otherwise(x))
-
-
-def converted_fields(fields: Column | None = None, mirrored: bool = False) -> Column:
-    """The field list with the kind's measure unit-converted.
-
-    With ``mirrored`` the list has already been reversed, and the converted
-    position (and the plug property it depends on) are counted from the end of
-    a well-formed message.
+        return F.lit(9.0 / 5.0) * v + F.lit(32.0)
+    if kind == "plug":
+        return F.when(plug_property == F.lit("0"), v * F.lit(3600.0)).otherwise(v / F.lit(1000.0))
+    return v / F.lit(60.0)
+
+
+def _replace_at(fields: Column, index: Column, new_value: Column) -> Column:
+    """The list with element ``index`` replaced by ``new_value`` (unchanged when that
+    is NULL or the list is too short). Built from slices, so it stays in generated
+    code instead of a per-element lambda."""
+    n = F.size(fields)
+    replaced = F.concat(F.slice(fields, F.lit(1), index), F.array(new_value),
+                        F.slice(fields, index + F.lit(2), F.greatest(n - index - F.lit(1), F.lit(0))))
+    return F.when(new_value.isNotNull() & (n > index), replaced).otherwise(fields)
+
+
+def with_converted(msgs: DataFrame, mirrored: bool = False) -> DataFrame:
+    """Add ``converted``: the field list with the kind's measure unit-converted and
+    printed as a plain decimal (sys field 4, plug field 2, taxi field 4).
+
+    With ``mirrored`` the list is first reversed and the converted position (and
+    the plug property it depends on) are counted on the reversed list of a
+    well-formed message. The number is parsed, converted and printed once per
+    message, in its own projection, before the list is rebuilt.
     """
-    fields = F.col("fields") if fields is None else fields
-    out = {}
-    for kind, p in KINDS.items():
-        idx = p.convert_index
-        prop_idx = 3
-        if mirrored:
-            idx = 4 if kind == "sys" else p.width - 1 - p.convert_index
-            prop_idx = 3 if kind == "plug" else prop_idx
-        prop = F.get(fields, prop_idx) if kind == "plug" else None
-        new_value = convert_value(kind, F.get(fields, idx), prop)
-        out[kind] = _replace_at(fields, idx, new_value)
-    return _by_kind(out)
+    base = F.reverse(F.col("fields")) if mirrored else F.col("fields")
+    index = {k: (4 if k == "sys" else p.width - 1 - p.convert_index) if mirrored else p.convert_index
+             for k, p in KINDS.items()}
+    staged = msgs.select("*", base.alias("_base"), _by_kind({k: F.lit(i) for k, i in index.items()})
+                         .alias("_conv_i"))
+    value = _by_kind({k: _converted_number(k, F.get(F.col("_base"), i), F.get(F.col("_base"), 3))
+                      for k, i in index.items()})
+    staged = with_plain_numbers(staged, {"_conv_t": value})
+    return (staged.withColumn("converted", F.coalesce(
+                _replace_at(F.col("_base"), F.col("_conv_i"), F.col("_conv_t")), F.col("_base")))
+            .drop("_base", "_conv_i", "_conv_t"))
 
 
 def join_fields(fields: Column) -> Column:
@@ -109,9 +110,8 @@ def project_field(msgs: DataFrame, index: int = 4) -> DataFrame:
 
 def sequence_transform(msgs: DataFrame) -> DataFrame:
     """Reverse the fields, convert the mirrored measure, append the byte size."""
-    reversed_fields = F.reverse(F.col("fields"))
-    joined = join_fields(converted_fields(reversed_fields, mirrored=True))
-    return msgs.select("file", "msg_id", with_byte_size(joined).alias("payload"))
+    converted = with_converted(msgs, mirrored=True).withColumn("_joined", join_fields(F.col("converted")))
+    return converted.select("file", "msg_id", with_byte_size(F.col("_joined")).alias("payload"))
 
 
 def quality_check(msgs: DataFrame) -> DataFrame:
@@ -130,10 +130,10 @@ def fork_merge(msgs: DataFrame) -> DataFrame:
         F.struct(F.lit("reversed").alias("branch"),
                  join_fields(F.reverse(F.col("fields"))).alias("payload")),
         F.struct(F.lit("converted").alias("branch"),
-                 join_fields(converted_fields()).alias("payload")),
+                 join_fields(F.col("converted")).alias("payload")),
         F.struct(F.lit("sized").alias("branch"), with_byte_size(F.col("payload")).alias("payload")),
     )
-    return (msgs.select("file", "msg_id", F.inline(branches))
+    return (with_converted(msgs).select("file", "msg_id", F.inline(branches))
             .select("file", "msg_id", "payload", "branch"))
 
 
@@ -147,10 +147,10 @@ def split_merge(msgs: DataFrame) -> DataFrame:
     payload = (
         F.when(F.col("route") == 1, F.concat(join_fields(F.reverse(F.col("fields"))),
                                              F.lit(ROUTE_SUFFIXES[1])))
-        .when(F.col("route") == 2, F.concat(join_fields(converted_fields()),
+        .when(F.col("route") == 2, F.concat(join_fields(F.col("converted")),
                                             F.lit(ROUTE_SUFFIXES[2])))
         .otherwise(F.concat(with_byte_size(F.col("payload")), F.lit(ROUTE_SUFFIXES[3])))
     )
-    return (msgs.select("file", "msg_id", "kind", "payload", "fields",
-                        F.explode(routes).alias("route"))
+    return (with_converted(msgs).select("file", "msg_id", "kind", "payload", "fields", "converted",
+                                        F.explode(routes).alias("route"))
             .select("file", "msg_id", payload.alias("payload"), F.col("route").cast("int")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.functions.hashing import route_coin
-from sensorium.functions.numbers import format_double
+from sensorium.functions.numbers import with_plain_numbers
 from sensorium.functions.times import parse_iso8601
 from sensorium.operators.aggregates import (population_correlation, tumbling_start,
                                             unpivot_measures, windowed_average)
@@ -433,10 +433,12 @@ def encode_lines(msgs: DataFrame) -> DataFrame:
 
     NULL becomes an empty field; doubles print as plain shortest decimals.
     """
-    parts = [F.coalesce(F.col(c), F.lit("")) if c in ("timestamp", "source")
-             else F.coalesce(format_double(c), F.lit("")) for c in SENSOR_COLUMNS]
-    return msgs.select("msg_id", F.concat(F.col("msg_id").cast("string"), F.lit("@"),
-                                          F.concat_ws(",", *parts)).alias("line"))
+    numbers = [c for c in SENSOR_COLUMNS if c not in ("timestamp", "source")]
+    printed = with_plain_numbers(msgs, {f"_txt_{c}": F.col(c) for c in numbers})
+    parts = [F.coalesce(F.col(c) if c in ("timestamp", "source") else F.col(f"_txt_{c}"), F.lit(""))
+             for c in SENSOR_COLUMNS]
+    return printed.select("msg_id", F.concat(F.col("msg_id").cast("string"), F.lit("@"),
+                                             F.concat_ws(",", *parts)).alias("line"))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,7 +459,7 @@ def decode_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parts = F.split(F.col(line_col), "@", 2)
     fields = F.split(F.get(parts, 1), ",", -1)
     cells = [F.nullif(F.get(fields, i), F.lit("")) for i in range(len(SENSOR_COLUMNS))]
-    typed = [cells[i].alias(c) if c in ("timestamp", "source") else cells[i].cast("double").alias(c)
+    typed = [cells[i].alias(c) if c in ("timestamp", "source") else cells[i].try_cast("double").alias(c)
              for i, c in enumerate(SENSOR_COLUMNS)]
     return lines.select(F.get(parts, 0).try_cast("bigint").alias("msg_id"), *typed)
 

@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import reference_impl as ref
-from sensorium.functions import (format_double, parse_double, parse_integer, parse_iso8601,
-                                 parse_taxi_time, route_coin)
+from sensorium.functions import (parse_double, parse_integer, parse_iso8601, parse_taxi_time,
+                                 route_coin, with_plain_numbers)
 from sensorium.operators.autocorrelation import circular_autocorrelation
 from sensorium.operators.ordering import block_of, running_sums, sequence_number
 from sensorium.operators.series import bucket_series, run_means, sliding_forecasts
 
 
-def test_format_double_matches_shortest_repr(spark):
+def test_plain_numbers_match_shortest_repr(spark):
     rng = random.Random(7)
     values = [0.0, -0.0, 1.0, 1e7, 1e-3, 9.999e-4, 1.25e-4, 123456789.123, 1e22, -2.5e-7, 1e15, 1e16,
               63874.799999999996, 0.017743, 17.743 * 3600.0, 0.1 + 0.2]
@@ -27,12 +27,12 @@ def test_format_double_matches_shortest_repr(spark):
                for _ in range(300) for f in (1.0, 3600.0, 1 / 1000.0, 1 / 60.0)]
     values += [10.0 ** rng.randint(-12, 20) * rng.random() for _ in range(200)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = [r[0] for r in df.select(format_double("v")).collect()]
+    got = [r.s for r in with_plain_numbers(df, {"s": "v"}).collect()]
     want = [ref.plain(v) for v in values]
     bad = [(v, g, w) for v, g, w in zip(values, got, want) if g != w and not (v == 0 and g in ("0.0", "-0.0"))]
     assert not bad, bad[:5]
     special = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,)], "v double")
-    assert [r[0] for r in special.select(format_double("v")).collect()] == ["NaN", "Infinity", None]
+    assert [r.s for r in with_plain_numbers(special, {"s": "v"}).collect()] == ["NaN", "Infinity", None]
 
 
 def test_parsers(spark):
