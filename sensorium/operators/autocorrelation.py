@@ -9,7 +9,9 @@ pairs is quadratic, so instead:
    the linear autocorrelation ``r[j] = sum_t x[t] * x[t + j]``;
 3. the circular lags fold the linear ones: ``ac[j] = r[j] + r[n - j]``.
 
-Each DFT of length ``m = n1 * n2`` is computed in four steps: ``n2`` DFTs of
+A series of at most :data:`DIRECT_MAX_POINTS` points is transformed inside one
+grouped task (a group of bounded size); a longer one is never gathered: each
+DFT of length ``m = n1 * n2`` is computed in four steps: ``n2`` DFTs of
 length ``n1`` (grouped by ``t mod n2``), a twiddle multiplication, then ``n1``
 DFTs of length ``n2`` (grouped by ``k1``). Every group holds about ``sqrt(2n)``
 points, so a series of any length is spread over many tasks; numpy does the
@@ -37,6 +39,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _KEY = "_key"
 
+#: Longest series transformed in one grouped task; longer series take the four-step path.
+DIRECT_MAX_POINTS = 1 << 16
+
 
 def _plan_sizes(lengths: DataFrame) -> DataFrame:
     """Per series: ``n``, padded length ``m = n1 * n2`` (powers of two, m >= 2n - 1)."""
@@ -76,6 +81,21 @@ def _outer_dft(pdf: pd.DataFrame) -> pd.DataFrame:
                          "im": y.imag, "n1": n1, "n2": n2})
 
 
+_AC_SCHEMA = f"{_KEY} string, lag bigint, ac bigint"
+
+
+def _direct_autocorrelation(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Group ``key``: every circular lag of one bounded series by a padded real FFT."""
+    x = np.zeros(int(pdf["n"].iat[0]))
+    x[pdf["idx"].to_numpy()] = pdf["re"].to_numpy()
+    n = len(x)
+    m = 1 << max(0, (2 * n - 1 - 1).bit_length())
+    spectrum = np.fft.rfft(x, m)
+    r = np.rint(np.fft.irfft(spectrum * np.conj(spectrum), m)[:n]).astype(np.int64)
+    back = np.concatenate([[0], r[1:][::-1]])
+    return pd.DataFrame({_KEY: pdf[_KEY].iat[0], "lag": np.arange(n, dtype=np.int64), "ac": r + back})
+
+
 def four_step_dft(points: DataFrame) -> DataFrame:
     """DFT of every series in ``points`` (``_key, idx, re, im, n1, n2``; missing idx are 0).
 
@@ -88,8 +108,8 @@ def four_step_dft(points: DataFrame) -> DataFrame:
     return outer.select(_KEY, F.col("a").alias("idx"), "re", "im", "n1", "n2")
 
 
-def circular_autocorrelation(series: DataFrame, key: str, order_by: list[str],
-                             value: str) -> DataFrame:
+def circular_autocorrelation(series: DataFrame, key: str, order_by: list[str], value: str,
+                             direct_max_points: int = DIRECT_MAX_POINTS) -> DataFrame:
     """``key, lag, ac`` for every lag ``0 .. n-1`` of each series.
 
     ``series`` holds one row per point; points are ordered by ``order_by``
@@ -102,18 +122,19 @@ def circular_autocorrelation(series: DataFrame, key: str, order_by: list[str],
     points = materialize(numbered.select(_KEY, (F.col("_pos") - 1).alias("idx"),
                                          F.col(value).cast("double").alias("re"), F.lit(0.0).alias("im")))
     sizes = _plan_sizes(points.groupBy(_KEY).agg(F.count(F.lit(1)).alias("n")))
-    spectrum = four_step_dft(points.join(sizes.select(_KEY, "n1", "n2"), _KEY))
+    direct = (points.join(sizes.where(F.col("n") <= direct_max_points).select(_KEY, "n"), _KEY)
+              .groupBy(_KEY).applyInPandas(_direct_autocorrelation, _AC_SCHEMA))
+    long = sizes.where(F.col("n") > direct_max_points)
+    spectrum = four_step_dft(points.join(long.select(_KEY, "n1", "n2"), _KEY))
     power = spectrum.select(_KEY, "idx", (F.col("re") * F.col("re") + F.col("im") * F.col("im")).alias("re"),
                             F.lit(0.0).alias("im"), "n1", "n2")
-    linear = four_step_dft(power).join(sizes.select(_KEY, "n"), _KEY)
+    linear = four_step_dft(power).join(long.select(_KEY, "n"), _KEY)
     # r[j] = Re(DFT(|X|^2))[j] / m, kept for j < n (r[n] = 0 by the padding).
     r = materialize(linear.where(F.col("idx") < F.col("n"))
                     .select(_KEY, "n", F.col("idx").alias("lag"),
                             F.round(F.col("re") / (F.col("n1") * F.col("n2"))).cast("bigint").alias("r")))
     mirrored = r.where(F.col("lag") >= 1).select(_KEY, (F.col("n") - F.col("lag")).alias("lag"),
                                                  F.col("r").alias("r_back"))
-    ac = r.join(mirrored, [_KEY, "lag"], "left").select(
-        F.col(_KEY).alias(key), "lag",
-        (F.col("r") + F.when(F.col("lag") == 0, F.lit(0))
-         .otherwise(F.coalesce(F.col("r_back"), F.lit(0)))).alias("ac"))
-    return ac
+    folded = r.join(mirrored, [_KEY, "lag"], "left").select(
+        _KEY, "lag", (F.col("r") + F.coalesce(F.col("r_back"), F.lit(0))).alias("ac"))
+    return direct.unionByName(folded).withColumnRenamed(_KEY, key)

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, sequence_number
 
+#: Positions per forecast block. Fitting needs no per-block table, so blocks can
+#: be small: each adds only ``window - 1`` copied rows and one more parallel task.
+FIT_BLOCK_ROWS = 16_384
+
 
 def bucket_of(msg_id: Column | str, size: int = 5) -> Column:
     """Bucket of consecutive message ids: ``msg_id div size``."""
@@ -67,7 +71,7 @@ def _halo_blocks(x: Column, block_rows: int, reach: int) -> Column:
 def sliding_forecasts(series: DataFrame, series_keys: list[str], order_by: list[str],
                       order_block: Column, metrics: list[str], carried: list[str],
                       window: int = 10, horizon: int = 10,
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                      block_rows: int = FIT_BLOCK_ROWS) -> DataFrame:
     """Least-squares line over the last ``window`` positions, forecast ``horizon`` steps.
 
     Rows of each series (``series_keys``) are numbered ``x = 1, 2, ...`` in
@@ -82,7 +86,7 @@ def sliding_forecasts(series: DataFrame, series_keys: list[str], order_by: list[
 
 def positioned_forecasts(rows: DataFrame, series_keys: list[str], metrics: list[str],
                          carried: list[str], window: int = 10, horizon: int = 10,
-                         block_rows: int = DEFAULT_BLOCK_ROWS,
+                         block_rows: int = FIT_BLOCK_ROWS,
                          context: str | None = None) -> DataFrame:
     """Forecasts for rows that already carry their series position ``_x``.
 

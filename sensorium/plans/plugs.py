@@ -284,8 +284,7 @@ def plug_forecasts_from_series(series: DataFrame, window: int = 10, horizon: int
                                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     out = sliding_forecasts(materialize(series), ["property"], ["bucket", "is_interpolated", "msg_id"],
                             block_of("bucket", max(block_rows // 6, 1)), ["value"],
-                            ["msg_id", "is_interpolated"], window=window, horizon=horizon,
-                            block_rows=block_rows)
+                            ["msg_id", "is_interpolated"], window=window, horizon=horizon)
     return out.select("property", "msg_id", "is_interpolated", "step", "forecast")
 
 

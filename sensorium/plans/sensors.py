@@ -322,7 +322,7 @@ def forecast_from_series(series: DataFrame, keys: list[str], window: int = 10, h
     return sliding_forecasts(
         materialize(series), keys, ["bucket", "is_interpolated", "msg_id"],
         block_of("bucket", max(block_rows // 6, 1)), measures, ["msg_id", "is_interpolated"],
-        window=window, horizon=horizon, block_rows=block_rows)
+        window=window, horizon=horizon)
 
 
 def forecast_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:

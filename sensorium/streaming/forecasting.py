@@ -109,8 +109,7 @@ class BucketForecaster:
         rows = placed.withColumn("_ctx", F.lit(False)).unionByName(context)
         carried = ["msg_id", "is_interpolated"]
         forecasts = positioned_forecasts(rows, self._keys, self.measures, carried,
-                                         window=self.window, horizon=self.horizon,
-                                         block_rows=self.block_rows, context="_ctx")
+                                         window=self.window, horizon=self.horizon, context="_ctx")
         added = placed.groupBy(*self._keys).agg(F.count(F.lit(1)).alias("_added"))
         new_counts = (counts.join(added, self._keys, "full_outer")
                       .select(*self._keys, (F.coalesce(F.col("positions"), F.lit(0))

@@ -130,24 +130,28 @@ def test_run_means_full_runs_only(spark):
     assert got == {("a", 0): (30.5, 60), ("a", 1): (90.5, 120)}
 
 
+@pytest.mark.parametrize("direct_max", [0, 1 << 16])
 @pytest.mark.parametrize("series,expected", [
     ([3, -1, 2, 0, 5], [39, 10, 11, 11, 10]),
     ([1, -81, 2, -15, 8, 2, -9, 0], [6940, -395, 1122, 207, -344, 207, 1122, -395]),
     ([7], [49]),
     ([0, 0, 0], [0, 0, 0]),
 ])
-def test_circular_autocorrelation_examples(spark, series, expected):
+def test_circular_autocorrelation_examples(spark, series, expected, direct_max):
     df = spark.createDataFrame([("s", i, v) for i, v in enumerate(series)], "station string, t bigint, x bigint")
-    got = sorted((r.lag, r.ac) for r in circular_autocorrelation(df, "station", ["t"], "x").collect())
+    got = sorted((r.lag, r.ac) for r in circular_autocorrelation(df, "station", ["t"], "x",
+                                                                 direct_max).collect())
     assert got == list(enumerate(expected))
 
 
-def test_circular_autocorrelation_brute_force(spark):
+@pytest.mark.parametrize("direct_max", [0, 40, 1 << 16])
+def test_circular_autocorrelation_brute_force(spark, direct_max):
     rng = random.Random(3)
     data = {f"s{k}": [rng.randint(-300, 3000) for _ in range(rng.randint(1, 90))] for k in range(6)}
     rows = [(s, i, v) for s, xs in data.items() for i, v in enumerate(xs)]
     df = spark.createDataFrame(rows, "station string, t bigint, x bigint")
-    got = {(r.station, r.lag): r.ac for r in circular_autocorrelation(df, "station", ["t"], "x").collect()}
+    got = {(r.station, r.lag): r.ac
+           for r in circular_autocorrelation(df, "station", ["t"], "x", direct_max).collect()}
     for s, xs in data.items():
         n = len(xs)
         for j in range(n):
