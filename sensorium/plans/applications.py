@@ -18,14 +18,9 @@ from sensorium.sinks.files import write_table
 from sensorium.sources.tables import read_table
 
 
-def _write_all(valid: DataFrame, outputs: dict[str, DataFrame], acks: DataFrame, out: str) -> None:
-    valid.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in outputs.items():
-            write_table(df, f"{out}/{name}")
-        write_table(acks, f"{out}/acks")
-    finally:
-        valid.unpersist()
+def _write_all(outputs: dict[str, DataFrame], out: str) -> None:
+    for name, df in outputs.items():
+        write_table(df, f"{out}/{name}")
 
 
 def run_sensor_application(valid: DataFrame, store: DataFrame, out: str) -> None:
@@ -34,18 +29,22 @@ def run_sensor_application(valid: DataFrame, store: DataFrame, out: str) -> None
     ``valid`` must be the deduplicated, lower-cased, valid readings with their
     ``bucket`` column.
     """
-    inserts = sensors.insert_rows(valid)
-    updates = sensors.update_rows(valid, store)
-    acks = sensors.acknowledgements(inserts, "insert").unionByName(
-        sensors.acknowledgements(updates, "update"))
-    outputs = {
-        "bucket_means": sensors.interpolate_sensor_buckets(valid),
-        "forecasts": sensors.forecast_from_series(sensors.sensor_forecast_series(valid), []).select(
-            "msg_id", "is_interpolated", "metric", "step", "forecast"),
-        "inserts": inserts,
-        "change_log": updates,
-    }
-    _write_all(valid, outputs, acks, out)
+    valid.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inserts = sensors.insert_rows(valid)
+        updates = sensors.update_rows(valid, store)
+        acks = sensors.acknowledgements(inserts, "insert").unionByName(
+            sensors.acknowledgements(updates, "update"))
+        _write_all({
+            "bucket_means": sensors.interpolate_sensor_buckets(valid),
+            "forecasts": sensors.forecast_from_series(sensors.sensor_forecast_series(valid), []).select(
+                "msg_id", "is_interpolated", "metric", "step", "forecast"),
+            "inserts": inserts,
+            "change_log": updates,
+            "acks": acks,
+        }, out)
+    finally:
+        valid.unpersist()
 
 
 def forecast_store_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,17 +57,21 @@ def forecast_store_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_plug_application(valid: DataFrame, store: DataFrame, out: str) -> None:
     """Plug counterpart of :func:`run_sensor_application`, one series per property."""
-    inserts = plugs.plug_insert_rows(valid)
-    updates = plugs.plug_update_rows(valid, store)
-    acks = sensors.acknowledgements(inserts, "insert").unionByName(
-        sensors.acknowledgements(updates, "update"))
-    outputs = {
-        "bucket_means": plugs.interpolate_plug_buckets(valid),
-        "forecasts": plugs.plug_forecasts_from_series(plugs.plug_forecast_series(valid)),
-        "inserts": inserts,
-        "change_log": updates,
-    }
-    _write_all(valid, outputs, acks, out)
+    valid.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inserts = plugs.plug_insert_rows(valid)
+        updates = plugs.plug_update_rows(valid, store)
+        acks = sensors.acknowledgements(inserts, "insert").unionByName(
+            sensors.acknowledgements(updates, "update"))
+        _write_all({
+            "bucket_means": plugs.interpolate_plug_buckets(valid),
+            "forecasts": plugs.plug_forecasts_from_series(plugs.plug_forecast_series(valid)),
+            "inserts": inserts,
+            "change_log": updates,
+            "acks": acks,
+        }, out)
+    finally:
+        valid.unpersist()
 
 
 def forecast_store_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
