@@ -119,8 +119,7 @@ class KindPreset:
     convert_index: int       # field converted by the unit-conversion step
 
 
-# Routing ranges and converted fields of each kind, as the benchmark defines them:
-# route 1 is also the quality-check grep.
+# Routing ranges and converted fields of each kind; route 1 is also the quality-check grep.
 KINDS = {
     "sys": KindPreset("sys", 9, 1, ("a", "l"), ("m", "x"), ("y", "z"), 4),
     "plug": KindPreset("plug", 7, 0, ("0", "3"), ("0", "4"), ("5", "9"), 2),
@@ -128,8 +127,8 @@ KINDS = {
 }
 
 # Physical ranges of a valid city-sensor reading, inclusive. The coordinate bounds
-# are positional: the second column is bounded as a latitude and the third as a
-# longitude, as the benchmark's validation does.
+# are positional: the column named longitude is bounded as a latitude and the one
+# named latitude as a longitude, whatever order a device writes them in.
 SENSOR_BOUNDS_POSITIONAL = {
     "longitude": (-90.0, 90.0),
     "latitude": (-180.0, 180.0),

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as ref
+import rules_in_python as ref
 from sensorium.plans import audit, plugs, raw, sensors
 from sensorium.sources.csv_ingest import classify_lines
 from sensorium.sources.tables import read_table

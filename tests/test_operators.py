@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as ref
+import rules_in_python as ref
 from sensorium.functions import (parse_double, parse_integer, parse_iso8601, parse_taxi_time,
                                  route_coin, with_plain_numbers)
 from sensorium.operators.autocorrelation import circular_autocorrelation
