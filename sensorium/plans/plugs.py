@@ -220,8 +220,9 @@ def store_inserts_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = plug_insert_rows(valid_plug_messages(spark, tables_dir))
     out = workspace_dir(spark, "store_inserts_plugs", tables_dir)
     write_table(rows, f"{out}/inserts")
-    write_table(acknowledgements(rows, "insert"), f"{out}/acks")
-    return rows
+    written = spark.read.parquet(f"{out}/inserts")
+    write_table(acknowledgements(written, "insert"), f"{out}/acks")
+    return written
 
 
 def store_updates_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,8 +231,9 @@ def store_updates_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "plug_store"))
     out = workspace_dir(spark, "store_updates_plugs", tables_dir)
     write_table(rows, f"{out}/change_log")
-    write_table(acknowledgements(rows, "update"), f"{out}/acks")
-    return rows
+    written = spark.read.parquet(f"{out}/change_log")
+    write_table(acknowledgements(written, "update"), f"{out}/acks")
+    return written
 
 
 def merge_plug_store(valid: DataFrame, store: DataFrame) -> DataFrame:

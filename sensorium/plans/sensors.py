@@ -378,8 +378,9 @@ def store_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = insert_rows(valid_sensor_messages(spark, tables_dir))
     out = workspace_dir(spark, "store_inserts", tables_dir)
     write_table(rows, f"{out}/inserts")
-    write_table(acknowledgements(rows, "insert"), f"{out}/acks")
-    return rows
+    written = spark.read.parquet(f"{out}/inserts")
+    write_table(acknowledgements(written, "insert"), f"{out}/acks")
+    return written
 
 
 def store_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,8 +390,9 @@ def store_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = update_rows(valid, store)
     out = workspace_dir(spark, "store_updates", tables_dir)
     write_table(rows, f"{out}/change_log")
-    write_table(acknowledgements(rows, "update"), f"{out}/acks")
-    return rows
+    written = spark.read.parquet(f"{out}/change_log")
+    write_table(acknowledgements(written, "update"), f"{out}/acks")
+    return written
 
 
 def merge_sensor_store(valid: DataFrame, store: DataFrame) -> DataFrame:
@@ -443,7 +445,7 @@ def encode_lines(msgs: DataFrame) -> DataFrame:
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export every message as an ``id@payload`` text line."""
-    lines = encode_lines(sensor_messages(spark, tables_dir))
+    lines = materialize(encode_lines(sensor_messages(spark, tables_dir)))
     write_table(lines.select("line"), f"{workspace_dir(spark, 'encode_messages', tables_dir)}/lines",
                 fmt="text")
     return lines

@@ -172,9 +172,9 @@ def split_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = taxi_messages(spark, tables_dir, ["msg_id"])
     out = ids.select("msg_id", F.when(F.pmod("msg_id", F.lit(2)) == 0, F.lit("even"))
                      .otherwise(F.lit("odd")).alias("output"))
-    write_table(out, f"{workspace_dir(spark, 'split_by_parity', tables_dir)}/outputs",
-                partition_by=["output"])
-    return out
+    path = f"{workspace_dir(spark, 'split_by_parity', tables_dir)}/outputs"
+    write_table(out, path, partition_by=["output"])
+    return spark.read.parquet(path).select("msg_id", "output")
 
 
 TAXI_AVERAGE_PER_SECOND_SQL = """
