@@ -10,8 +10,8 @@ import re
 from datetime import datetime, timezone
 from decimal import Decimal
 
-DECIMAL = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
-INTEGER = re.compile(r"^\s*[+-]?[0-9]+\s*$")
+DECIMAL = re.compile(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
+INTEGER = re.compile(r"^ *[+-]?[0-9]+ *$")
 ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$")
 TAXI = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
 KEY_INDEX = {"sys": 1, "plug": 0, "taxi": 1}
@@ -31,7 +31,7 @@ def plain(v: float) -> str:
 def number(text):
     if text is None or not DECIMAL.match(text):
         return None
-    return float(text.strip())
+    return float(text.strip(" "))
 
 
 def messages(lines):

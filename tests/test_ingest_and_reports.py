@@ -22,16 +22,16 @@ def tables(request):
 
 
 def _good_sys(fs):
-    if len(fs) != 9 or ref.iso_time(fs[0]) is None or fs[1].strip() == "":
+    if len(fs) != 9 or ref.iso_time(fs[0]) is None or fs[1].strip(" ") == "":
         return None
     nums = [ref.number(x) for x in fs[2:]]
-    return None if any(v is None for v in nums) else (ref.iso_time(fs[0]), fs[1].strip(), *nums)
+    return None if any(v is None for v in nums) else (ref.iso_time(fs[0]), fs[1].strip(" "), *nums)
 
 
 def _int(t, lo=-2 ** 63, hi=2 ** 63 - 1):
     if t is None or not ref.INTEGER.match(t):
         return None
-    v = int(t.strip())
+    v = int(t.strip(" "))
     return v if lo <= v <= hi else None
 
 
@@ -47,14 +47,14 @@ def _good_plug(fs):
 
 
 def _good_taxi(fs):
-    if len(fs) != 17 or fs[0].strip() == "" or fs[1].strip() == "":
+    if len(fs) != 17 or fs[0].strip(" ") == "" or fs[1].strip(" ") == "":
         return None
     t2, t3, secs = ref.taxi_time(fs[2]), ref.taxi_time(fs[3]), _int(fs[4], -2 ** 31, 2 ** 31 - 1)
     nums = {i: ref.number(fs[i]) for i in list(range(5, 10)) + list(range(11, 17))}
     if t2 is None or t3 is None or secs is None or any(v is None for v in nums.values()):
         return None
-    return (fs[0].strip(), fs[1].strip(), t2, t3, secs, *[nums[i] for i in range(5, 10)],
-            fs[10].strip(), *[nums[i] for i in range(11, 17)])
+    return (fs[0].strip(" "), fs[1].strip(" "), t2, t3, secs, *[nums[i] for i in range(5, 10)],
+            fs[10].strip(" "), *[nums[i] for i in range(11, 17)])
 
 
 @pytest.mark.parametrize("kind,check", [("sys", _good_sys), ("plug", _good_plug), ("taxi", _good_taxi)])

@@ -89,15 +89,15 @@ def test_parse_event_time(spark, lines, expected_messages):
     want = {}
     for f, kind, _, k, _, fs in expected_messages:
         if kind == "sys":
-            ts = ref.iso_time(fs[0].strip()) if fs else None
+            ts = ref.iso_time(fs[0].strip(" ")) if fs else None
         elif kind == "plug":
-            t = fs[1].strip() if len(fs) > 1 else None
+            t = fs[1].strip(" ") if len(fs) > 1 else None
             ts = None
             if t is not None and ref.INTEGER.match(t) and not t.startswith("+"):
                 from datetime import datetime, timezone
                 ts = datetime.fromtimestamp(int(t), timezone.utc).replace(tzinfo=None)
         else:
-            ts = ref.taxi_time(fs[3].strip()) if len(fs) > 3 else None
+            ts = ref.taxi_time(fs[3].strip(" ")) if len(fs) > 3 else None
         want[(f, k)] = ts
     assert got == want
 
