@@ -111,7 +111,11 @@ def records(lines: DataFrame, kind: str = "sys") -> DataFrame:
     names = raw_lines.read_csv_header(kind_lines).withColumnRenamed("columns", "_names")
     joined = msgs.join(names, "file", "left")
     k = F.least(F.size("_names"), F.size("fields"))
-    attrs = F.map_from_arrays(F.slice("_names", 1, k), F.slice("fields", 1, k))
+    entries = F.transform(F.sequence(F.lit(1), k), lambda i: F.struct(
+        F.element_at("_names", i).alias("key"), F.element_at("fields", i).alias("value")))
+    # A name repeated in a header keeps its first position instead of failing the job.
+    first = F.filter(entries, lambda e, i: F.array_position("_names", e["key"]) == i + 1)
+    attrs = F.map_from_entries(first)
     return joined.select("file", "msg_id", parse_iso8601(F.get(F.col("fields"), 0)).alias("ts"),
                          F.when(F.col("_names").isNotNull(), attrs).alias("attrs"))
 

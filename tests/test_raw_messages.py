@@ -168,3 +168,11 @@ def test_edge_texts(spark):
     kept = {r.msg_id for r in ops.quality_check(msgs).collect()}
     assert kept == {2}
     assert msgs.where(F.col("msg_id") == 3).count() == 1
+
+
+def test_records_with_repeated_header_name(spark):
+    # Made-up file whose header repeats a name; the first position wins.
+    df = spark.createDataFrame([("sys/d.csv", 1, "a,b,a\r"), ("sys/d.csv", 2, "1,2,3\r"), ("sys/d.csv", 3, "9")],
+                               "file string, line_no bigint, line string")
+    got = {r.msg_id: r.attrs for r in raw.records(df).collect()}
+    assert got == {1: {"a": "1", "b": "2"}, 2: {"a": "9"}}
