@@ -26,12 +26,15 @@ def unpivot_measures(df: DataFrame, ids: list[str], measures: list[str],
 
 
 def windowed_average(df: DataFrame, ts: str, seconds: int, keys: list[str],
-                     value: str = "value", id_col: str = "msg_id") -> DataFrame:
+                     value: str = "value", id_col: str = "msg_id", skip_nan: bool = False) -> DataFrame:
     """Per tumbling window and key: ``n``, ``total``, ``mean`` and the largest id.
 
-    Only non-NULL, non-NaN values count; a group without any gives no row.
+    Only non-NULL values count (with ``skip_nan`` also only non-NaN ones); a
+    group without any gives no row.
     """
-    counted = df.where(F.col(value).isNotNull() & ~F.isnan(value))
+    counted = df.where(F.col(value).isNotNull())
+    if skip_nan:
+        counted = counted.where(~F.isnan(value))
     return (counted
             .groupBy(tumbling_start(ts, seconds).alias("window_start"), *keys)
             .agg(F.count(value).alias("n"),

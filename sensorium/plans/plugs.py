@@ -154,7 +154,7 @@ def plug_average_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per second of event time and property: count, sum and mean of plug values."""
     msgs = plug_messages(spark, tables_dir, ["msg_id", "epoch_s", "value", "property"])
     timed = msgs.withColumn("ts", F.timestamp_seconds("epoch_s"))
-    return windowed_average(timed, "ts", 1, ["property"])
+    return windowed_average(timed, "ts", 1, ["property"], skip_nan=True)
 
 
 def convert_plug_values(df: DataFrame) -> DataFrame:
