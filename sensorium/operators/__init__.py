@@ -1,0 +1 @@
+"""DataFrame operators: ordering, aggregation, validation, series and text transforms."""

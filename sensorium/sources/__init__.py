@@ -1,0 +1 @@
+"""Readers: stored tables, raw CSV lines and typed ingestion."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs, their runner and the state they carry between micro-batches."""
