@@ -74,6 +74,23 @@ def stream_ingest_plugs(spark: SparkSession, tables_dir: str, trigger: dict | No
 
 # ----------------------------------------------------------------- raw message streams
 
+RAW_LINES = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
+                          T.StructField("line", T.StringType())])
+
+
+def stream_raw_lines(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+                     max_files: int | None = None, max_lines: int = 5000) -> DataFrame:
+    """Raw lines of each file as they arrive, header included, up to ``max_lines`` per file.
+
+    The stop is a filter on the line number, so it needs no state; the file
+    sink commits each micro-batch exactly once.
+    """
+    ws = workspace_dir(spark, "stream_raw_lines", tables_dir)
+    src = read_table_stream(spark, tables_dir, "csv_lines", max_files)
+    kept = src.where(F.col("line_no") <= max_lines).select("file", "line_no", "line")
+    start(kept.writeStream.format("parquet").option("path", f"{ws}/lines"), f"{ws}/checkpoint", trigger)
+    return spark.read.schema(RAW_LINES).parquet(f"{ws}/lines")
+
 def _raw_stream(spark: SparkSession, tables_dir: str, job: str, transform, schema: T.StructType,
                 trigger: dict | None, extra=None, max_files: int | None = None) -> DataFrame:
     ws = workspace_dir(spark, job, tables_dir)

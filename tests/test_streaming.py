@@ -60,7 +60,8 @@ def stream_results(spark, staged):
             streams.sink_audit, streams.stream_sensor_average, streams.stream_taxi_grid_counts,
             streams.stream_airspeed_means, streams.stream_running_tax, streams.stream_taxi_tolls,
             streams.stream_dedupe_deliveries, streams.stream_ingest_plugs, streams.stream_plug_forecasts,
-            streams.stream_forecast_store_plugs, streams.stream_forecast_store_sensors]
+            streams.stream_forecast_store_plugs, streams.stream_forecast_store_sensors,
+            streams.stream_raw_lines]
     for job in jobs:
         job(spark, tables, max_files=1)
     add_rest()
@@ -79,6 +80,7 @@ CASES = [
     ("stream_plug_forecasts", plugs.forecast_plugs, ["property", "msg_id", "is_interpolated", "step"]),
     ("stream_forecast_store_plugs", applications.forecast_store_plugs, ["msg_id", "action"]),
     ("stream_forecast_store_sensors", applications.forecast_store_sensors, ["msg_id", "action"]),
+    ("stream_raw_lines", raw.read_raw_lines, ["file", "line_no"]),
 ]
 
 
