@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -86,11 +86,13 @@ def read_batch(spark: SparkSession, path: str, batch_id: int | None, schema: Str
     return spark.read.schema(schema).format(fmt).load(batch_path(path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """All committed batches under ``path`` as one table, with a ``batch_id`` column."""
-    ids = committed_batches(spark, path)
+def read_batches(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                 after: int | None = None) -> DataFrame:
+    """All committed batches under ``path`` (only those after ``after`` when given) as
+    one table, with a ``batch_id`` column."""
+    ids = [i for i in committed_batches(spark, path) if after is None or i > after]
     if not ids:
-        return spark.createDataFrame([], StructType(schema.fields).add("batch_id", "bigint"))
+        return spark.createDataFrame([], StructType(schema.fields).add("batch_id", LongType()))
     paths = [batch_path(path, i) for i in ids]
     return (spark.read.schema(schema).format(fmt).option("basePath", path).load(paths)
             .select(*schema.fieldNames(), F.col("batch_id").cast("bigint")))

@@ -26,7 +26,7 @@ from sensorium.operators.validation import plug_is_valid, sensor_is_valid
 from sensorium.plans import airspeed, plugs, sensors, taxi
 from sensorium.schemas import PLUG_READINGS, SENSOR_MEASURES, SENSOR_READINGS
 from sensorium.session import workspace_dir
-from sensorium.sinks.files import append_batch, read_batches
+from sensorium.sinks.files import append_batch, latest_batch, read_batch, read_batches
 from sensorium.sources.tables import read_table, read_table_stream
 from sensorium.streaming.carried import continue_running_sums, frame_batch_messages
 from sensorium.streaming.forecasting import BucketForecaster
@@ -162,17 +162,37 @@ def sink_audit(spark: SparkSession, tables_dir: str, trigger: dict | None = None
 
 # ----------------------------------------------------------------- windowed aggregates
 
+#: Every this many micro-batches a windowed stream also writes the full newest state, so
+#: readers start from that snapshot instead of folding every change since the start.
+SNAPSHOT_EVERY = 100
+
+
+def _newest_state(spark: SparkSession, ws: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Newest row per key: the latest committed snapshot plus the changes after it."""
+    snap_id = latest_batch(spark, f"{ws}/snapshots")
+    changes = read_batches(spark, f"{ws}/updates", schema, after=snap_id)
+    if snap_id is not None:
+        base = read_batch(spark, f"{ws}/snapshots", snap_id, schema).withColumn(
+            "batch_id", F.lit(snap_id).cast("bigint"))
+        changes = base.unionByName(changes)
+    return latest_rows(changes, keys)
+
+
 def _updated_windows(spark: SparkSession, agg: DataFrame, ws: str, keys: list[str],
                      trigger: dict | None, publish=None) -> DataFrame:
     """Run an update-mode aggregation; each batch's changed rows are kept, and the
-    result is the newest version of every key."""
+    result is the newest version of every key. Every :data:`SNAPSHOT_EVERY`
+    batches the newest state is written whole, once, as a snapshot."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, f"{ws}/updates", batch_id)
         if publish is not None:
             publish(batch, batch_id)
+        if SNAPSHOT_EVERY and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            state = _newest_state(spark, ws, agg.schema, keys).select(*agg.columns)
+            append_batch(state, f"{ws}/snapshots", batch_id)
 
     start(each_batch(agg, handle).outputMode("update"), f"{ws}/checkpoint", trigger)
-    return latest_rows(read_batches(spark, f"{ws}/updates", agg.schema), keys)
+    return _newest_state(spark, ws, agg.schema, keys)
 
 
 def stream_sensor_average(spark: SparkSession, tables_dir: str, trigger: dict | None = None,

@@ -56,6 +56,8 @@ def staged(spark, sf0001):
 @pytest.fixture(scope="module")
 def stream_results(spark, staged):
     tables, add_rest = staged
+    # Snapshot the windowed state after every micro-batch so readers use snapshots too.
+    streams.SNAPSHOT_EVERY = 1
     jobs = [streams.stream_quality_check, streams.stream_split_merge, streams.stream_fork_merge,
             streams.sink_audit, streams.stream_sensor_average, streams.stream_taxi_grid_counts,
             streams.stream_airspeed_means, streams.stream_running_tax, streams.stream_taxi_tolls,
