@@ -21,10 +21,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: White space of Unicode.
 BLANKS = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
-_UNITS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+UNITS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 
 #: Units a worker remembers for each purpose; beyond that it starts afresh.
-CACHED_UNITS = 400_000
+CACHEDUNITS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -48,6 +48,9 @@ class Vocabulary:
         made = [spec["model"]["vocab"][a + b] for a, b in pairs]
         if spec["pre_tokenizer"]["type"] != "ByteLevel" or made != sorted(made):
             raise ValueError(f"{path} is not a byte-level BPE vocabulary with ids in order of its merges")
+        #: The two tokens that each merged token is made of.
+        self.parts = {bytes(letters[c] for c in a + b): tuple(bytes(letters[c] for c in x) for x in (a, b))
+                      for a, b in pairs}
         self.longest = max(map(len, self.ranks))
         self.encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
         self._added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")"
@@ -71,7 +74,7 @@ class UnitCache(dict):
         self.work, self.lead = work, lead
 
     def __missing__(self, unit: str) -> bytes:
-        if len(self) >= CACHED_UNITS:
+        if len(self) >= CACHEDUNITS:
             self.clear()
         found = self[unit] = self.work(self.lead + unit)
         return found
@@ -85,7 +88,7 @@ class UnitJoiner:
 
     def __call__(self, text: str) -> bytes:
         if any(blank + " " in text for blank in BLANKS):
-            return b"".join(map(self.plain.__getitem__, _UNITS.findall(text)))
+            return b"".join(map(self.plain.__getitem__, UNITS.findall(text)))
         first, *rest = text.split(" ")
         return (self.plain[first] if first else b"") + b"".join(map(self.spaced.__getitem__, rest))
 
