@@ -1,7 +1,7 @@
 """Scoring texts by context-tree weighting over bytes.
 
 Each byte is eight binary decisions. A decision has a tree of its own over the
-bytes before: the root knows no context, each level one byte more. Every node
+bytes before it: the root knows no context, each level one byte more. Every node
 estimates the next bit from its counts (Krichevsky-Trofimov), and weighs "stop
 here" against "look further back" by how well either explains the training texts.
 A prediction mixes the estimates of all depths with those weights.
@@ -26,8 +26,10 @@ from sensorium.llm import words
 from sensorium.llm.language_id import held_out
 from sensorium.llm.tables import documents, stored
 
-#: Bytes of context.
-DEPTH = 4
+#: What a context consists of, nearest first: bytes so many places back, and at 0 the last
+#: byte outside ASCII, which tells languages and scripts apart.
+CONTEXT = (1, 2, 0, 3, 4)
+DEPTH = len(CONTEXT)
 #: Ends a text; texts begin after a row of these.
 END = b"\n"
 #: Stands for the end of a text among the hashes of words.
@@ -58,13 +60,16 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
 
 def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts and their ends with its context, as one number, and each text's bounds."""
-    data = np.frombuffer(b"".join(END * DEPTH + t + END for t in texts), np.uint8)
-    codes = np.zeros(len(data) - DEPTH, np.uint64)
-    for i in range(DEPTH + 1):
-        codes = codes << np.uint64(8) | data[i:len(data) - DEPTH + i]
+    before = max(CONTEXT)
+    data = np.frombuffer(b"".join(END * before + t + END for t in texts), np.uint8)
     sizes = np.array([len(t) + 1 for t in texts])
     bounds = np.concatenate(([0], np.cumsum(sizes)))
-    return codes[np.arange(bounds[-1]) + np.repeat(np.arange(len(texts)) * DEPTH, sizes)], bounds
+    places = np.arange(bounds[-1]) + np.repeat((np.arange(len(texts)) + 1) * before, sizes)
+    marks = np.maximum.accumulate(np.where((data > 127) | (data == END[0]), np.arange(len(data)), 0))
+    codes = np.zeros(len(places), np.uint64)
+    for back in reversed(CONTEXT):
+        codes = codes << np.uint64(8) | data[places - back if back else marks[places - 1]]
+    return codes << np.uint64(8) | data[places], bounds
 
 
 def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +185,7 @@ def run_scores(runs: DataFrame) -> DataFrame:
     ``runs`` has ``key`` and ``n``, its count in training texts, which may be 0. Runs are dealt
     out by the last two bytes of context, below which trees are complete.
     """
-    runs = stored(runs.repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF)).select("key", "n"))
+    runs = stored(runs.select("key", "n"))
     pair = F.shiftright("key", 8).bitwiseAND(0xFFFF)
     dealt = runs.repartition(pair)
 

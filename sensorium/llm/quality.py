@@ -99,6 +99,29 @@ def text_figures(text: bytes) -> tuple[int, int, int]:
     return len(found), len(lines) - len(set(lines)), repeated_words(numbers)
 
 
+class Judge:
+    """Decides on batches of texts; see :func:`judged` for the figures."""
+
+    def __init__(self, ratios: np.ndarray, threshold: float):
+        self.ratios, self.threshold = ratios, threshold
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        figures = np.array([text_figures(t.as_py()) for t in texts], np.int64).reshape(-1, 3)
+        chars, symbols, score = (np.zeros(len(figures), kind) for kind in (np.int64, np.int64, np.float64))
+        for first, data, offsets in words.slices(texts):
+            own = slice(first, first + len(offsets) - 1)
+            letters = ~words.SPACE[data] & ((data & 0xC0) != 0x80)
+            slots, bounds = run_slots(data, offsets)
+            for out, each, at in ((chars, letters, offsets), (symbols, _SYMBOLS[data], offsets),
+                                  (score, self.ratios[slots], bounds)):
+                sums = np.concatenate(([0], np.cumsum(each, dtype=out.dtype)))
+                out[own] = sums[at[1:]] - sums[at[:-1]]
+            score[own] /= np.maximum(np.diff(bounds), 1)
+        n, lines, repeated = figures.T
+        failed = (n < LEAST_WORDS) | (100 * repeated > MOST_REPEATED * n)
+        return [n, chars, symbols, lines, repeated, failed, score, ~failed & (score >= self.threshold)]
+
+
 def judged(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
     """Statistics, score and verdict of every row of ``docs`` (columns ``doc_id``, ``text``).
 
@@ -106,30 +129,15 @@ def judged(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) ->
     ``base_failed``, ``score`` and ``kept``. A null text has no words and fails. A text shorter
     than one run of bytes scores 0.
     """
+    schema = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+              "n_repeat_words bigint, base_failed boolean, score double, kept boolean")
+    names, judge = [c.split()[0] for c in schema.split(", ")], Judge(ratios, threshold)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            figures = np.array([text_figures(t.as_py()) for t in batch.column(1)], np.int64).reshape(-1, 3)
-            chars, symbols, score = (np.zeros(len(figures), kind) for kind in (np.int64, np.int64, np.float64))
-            for first, data, offsets in words.slices(batch.column(1)):
-                own = slice(first, first + len(offsets) - 1)
-                letters = ~words.SPACE[data] & ((data & 0xC0) != 0x80)
-                slots, bounds = run_slots(data, offsets)
-                for out, each, at in ((chars, letters, offsets), (symbols, _SYMBOLS[data], offsets),
-                                      (score, ratios[slots], bounds)):
-                    sums = np.concatenate(([0], np.cumsum(each, dtype=out.dtype)))
-                    out[own] = sums[at[1:]] - sums[at[:-1]]
-                score[own] /= np.maximum(np.diff(bounds), 1)
-            n, lines, repeated = figures.T
-            failed = (n < LEAST_WORDS) | (100 * repeated > MOST_REPEATED * n)
-            columns = [batch.column(0), *map(pa.array, (n, chars, symbols, lines, repeated, failed, score,
-                                                        ~failed & (score >= threshold)))]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, judge(batch.column(1)))], names)
 
-    schema = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-              "n_repeat_words bigint, base_failed boolean, score double, kept boolean")
-    names = [c.split()[0] for c in schema.split(", ")]
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(judge, schema)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(decide, schema)
 
 
 def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
@@ -143,6 +151,18 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = THRE
     return judged(docs, log_ratios(docs, trusted_documents(labels)), threshold)
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns. Nothing is shuffled or joined for it."""
+    judge = Judge(log_ratios(docs, trusted_documents(labels)), threshold)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).fill_null("").cast(pa.binary())
+            yield batch.filter(pa.array(judge(texts)[-1]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every document and whether it is good enough to train on."""
     return quality_verdicts(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
