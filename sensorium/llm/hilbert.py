@@ -8,7 +8,7 @@ give shards with narrow ranges in all columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,17 +40,29 @@ def curve_index(cells: Sequence[Column], bits: int) -> Column:
                            .when((i == 0) | (i == step["axis"]), F.when(step["axis"] == 0, v)
                                  .otherwise(v.bitwiseXOR(swap))).otherwise(v))
 
-    turned = F.aggregate(steps, axes, turn)
-    gray = F.transform(turned, lambda v, i: F.aggregate(
-        F.slice(turned, 1, i + 1), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
     powers = F.array(*[F.lit(1 << b).cast("bigint") for b in range(bits - 1, 0, -1)])
-    last = F.get(gray, F.lit(n - 1))
-    flip = F.aggregate(powers, F.lit(0).cast("bigint"), lambda a, p: F.when(
-        last.bitwiseAND(p) != 0, a.bitwiseXOR(p - 1)).otherwise(a))
     digits = F.array(*[F.struct(F.lit(1 << b).cast("bigint").alias("bit"), F.lit(i).alias("axis"))
                        for b in range(bits - 1, -1, -1) for i in range(n)])
-    return F.aggregate(digits, F.lit(0).cast("bigint"), lambda a, d: a * 2 + F.when(
-        F.get(gray, d["axis"]).bitwiseXOR(flip).bitwiseAND(d["bit"]) != 0, 1).otherwise(0))
+
+    def gray(turned: Column) -> Column:
+        return F.transform(turned, lambda v, i: F.aggregate(
+            F.slice(turned, 1, i + 1), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
+
+    def flips(code: Column) -> Column:
+        return F.aggregate(powers, F.lit(0).cast("bigint"), lambda a, p: F.when(
+            F.get(code, F.lit(n - 1)).bitwiseAND(p) != 0, a.bitwiseXOR(p - 1)).otherwise(a))
+
+    def index(code: Column, flip: Column) -> Column:
+        return F.aggregate(digits, F.lit(0).cast("bigint"), lambda a, d: a * 2 + F.when(
+            F.get(code, d["axis"]).bitwiseXOR(flip).bitwiseAND(d["bit"]) != 0, 1).otherwise(0))
+
+    return _with(F.aggregate(steps, axes, turn), lambda turned: _with(
+        gray(turned), lambda code: _with(flips(code), lambda flip: index(code, flip))))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def with_cells(rows: DataFrame, columns: Sequence[str], bits: int = CELL_BITS) -> DataFrame:
