@@ -31,8 +31,6 @@ RUN, SIMILAR = 5, 75
 #: Length of a signature, and coordinates in which linked documents agree at least. At the
 #: least similarity, 48 agree on average; fewer than 32 do in about one pair of 300,000.
 COORDINATES, MATCHES = 64, 32
-#: Slots in which the frequency of coordinate-value pairs is counted.
-SLOTS = 1 << 16
 #: Hashes of a family that are compared together.
 BLOCK_HASHES = 200_000
 
@@ -84,34 +82,22 @@ def _coordinate_pairs(column: pa.Array) -> np.ndarray:
 
 
 def postings(signed: DataFrame) -> DataFrame:
-    """The prefix of every signature, rarest pairs first: ``pair``, ``id``.
+    """The prefix of every signature, rarest pairs first: ``pair``, ``id``; pairs that only one document has are left out.
 
-    Frequencies are counted over all signatures in a fixed number of slots. Any
-    order finds the same documents; this one keeps the lists short.
+    Such pairs are the rarest, so each of them still uses up a place of the prefix.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            found += np.bincount((_coordinate_pairs(batch.column(0)) >> np.uint64(48)).ravel(), minlength=SLOTS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS)), pa.array(found)], ["slot", "n"])
-
-    counts = (signed.select("signature").mapInArrow(count, "slot bigint, n bigint")
-              .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    frequency = np.zeros(SLOTS, np.int64)
-    frequency[counts["slot"]] = counts["n"]
-    prefix = COORDINATES - MATCHES + 1
-
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = _coordinate_pairs(batch.column(1))
-            pairs.sort(axis=1)
-            order = np.argsort(frequency[pairs >> np.uint64(48)], axis=1, kind="stable")[:, :prefix]
-            ids = np.repeat(batch.column(0).to_numpy(), prefix)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.take_along_axis(pairs, order, 1).ravel().view(np.int64)), pa.array(ids)], ["pair", "id"])
-
-    return signed.select("id", "signature").mapInArrow(post, "pair bigint, id bigint")
+            pairs = _coordinate_pairs(batch.column(1)).ravel().view(np.int64)
+            ids = np.repeat(batch.column(0).to_numpy(), COORDINATES)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(ids)], ["pair", "id"])
+
+    every = signed.select("id", "signature").mapInArrow(post, "pair bigint, id bigint")
+    shared = every.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("pair"))).where("n > 1")
+    own = Window.partitionBy("id")
+    place = COORDINATES - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "pair"))
+    return shared.withColumn("place", place).where(F.col("place") <= COORDINATES - MATCHES + 1).select("pair", "id")
 
 
 def block_links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
