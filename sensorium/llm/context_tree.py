@@ -35,7 +35,7 @@ END = b"\n"
 #: Stands for the end of a text among the hashes of words.
 END_KEY = 0
 #: Texts of one slice that are worked on together, in bytes.
-SLICE = 1 << 22
+SLICE = 1 << 21
 
 _HALF = np.log(0.5)
 
@@ -93,18 +93,16 @@ def batch_counts(batched: DataFrame) -> DataFrame:
         for batch in batches:
             numbers, trains = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for number in np.unique(numbers):
-                own = np.flatnonzero(numbers == number)
-                learn, texts = trains[own].astype(np.int64), batch.column(2).take(pa.array(own))
-                for first, part in text_slices(texts):
-                    weight = learn[first:first + len(part)]
-                    for word, (keys, bounds) in ((True, word_keys(part)), (False, byte_runs(part))):
-                        distinct, where = np.unique(keys, return_inverse=True)
-                        seen = np.bincount(where, np.repeat(weight, np.diff(bounds)), len(distinct))
-                        found.setdefault((number, word), []).append((distinct, seen))
-                    found[number, True].append((np.array([END_KEY], np.uint64), np.array([weight.sum()])))
-                    for parts in (found[number, True], found[number, False]):
-                        if len(parts) > 16:
-                            parts[:] = [_summed(parts)]
+                for learn in np.unique(trains[numbers == number]):
+                    own = pa.array(np.flatnonzero((numbers == number) & (trains == learn)))
+                    for _, part in text_slices(batch.column(2).take(own)):
+                        for word, (keys, _) in ((True, word_keys(part)), (False, byte_runs(part))):
+                            distinct, seen = np.unique(keys, return_counts=True)
+                            parts = found.setdefault((number, word), [])
+                            parts.append((distinct, seen * learn))
+                            if len(parts) > 16:
+                                parts[:] = [_summed(parts)]
+                    found[number, True].append((np.array([END_KEY], np.uint64), np.array([len(own) * learn])))
         for (number, word), parts in found.items():
             keys, seen = _summed(parts)
             for at in range(0, len(keys), 1 << 16):
@@ -232,7 +230,7 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
     """
     batched = stored(docs.select("doc_id", F.coalesce(train, F.lit(False)).alias("train"),
                                  F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                                 F.spark_partition_id().alias("batch")))
+                                 F.spark_partition_id().alias("batch")), "zstd")
     counts = stored(batch_counts(batched))
     same = Window.partitionBy("key")
     known = stored(counts.where("word").select(
