@@ -9,15 +9,12 @@ pairs is quadratic, so instead:
    the linear autocorrelation ``r[j] = sum_t x[t] * x[t + j]``;
 3. the circular lags fold the linear ones: ``ac[j] = r[j] + r[n - j]``.
 
-A series of at most :data:`DIRECT_MAX_POINTS` points is transformed inside one
-grouped task (a group of bounded size); a longer one is never gathered: each
-DFT of length ``m = n1 * n2`` is computed in four steps: ``n2`` DFTs of
-length ``n1`` (grouped by ``t mod n2``), a twiddle multiplication, then ``n1``
-DFTs of length ``n2`` (grouped by ``k1``). Every group holds about ``sqrt(2n)``
-points, so a series of any length is spread over many tasks; numpy does the
-small transforms inside each group. Results are rounded to the nearest
-integer, which is exact while the accumulated floating-point error stays below
-one half (values and lengths far beyond the test data).
+No series is ever gathered: each DFT of length ``m = n1 * n2`` is computed in four
+steps: ``n2`` DFTs of length ``n1`` (one for each ``t mod n2``), a twiddle
+multiplication, then ``n1`` DFTs of length ``n2`` (one for each ``k1``). A grouped
+task transforms as many of them together, as the rows of a matrix, as fit into
+:data:`GROUP_POINTS` points. Results are integers; if the floating-point error
+comes near one half, the job fails instead of returning a wrong one.
 """
 
 from __future__ import annotations
@@ -27,11 +24,11 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorium.operators.ordering import sequence_number
-from sensorium.session import materialize
+from sensorium.operators.ordering import numbered
+from sensorium.session import stored
 
 # The grouped transforms below run in Python workers; shipping this module's
 # functions by value lets workers run them without the package installed.
@@ -39,8 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _KEY = "_key"
 
-#: Longest series transformed in one grouped task; longer series take the four-step path.
-DIRECT_MAX_POINTS = 1 << 16
+#: Points that one grouped task transforms together, unless one transform is longer.
+GROUP_POINTS = 1 << 12
 
 
 def _plan_sizes(lengths: DataFrame) -> DataFrame:
@@ -57,43 +54,33 @@ def _plan_sizes(lengths: DataFrame) -> DataFrame:
 _STEP_SCHEMA = f"{_KEY} string, a bigint, b bigint, re double, im double, n1 bigint, n2 bigint"
 
 
+def _transforms(pdf: pd.DataFrame, row: str, place: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """DFTs of length ``size``, one for each value of ``row``; missing places are 0."""
+    rows, at = np.unique(pdf[row].to_numpy(), return_inverse=True)
+    points = np.zeros((len(rows), size), dtype=complex)
+    points[at, pdf[place].to_numpy()] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
+    return rows[:, None], np.fft.fft(points)
+
+
+def _step(pdf: pd.DataFrame, a: np.ndarray, b: np.ndarray, y: np.ndarray) -> pd.DataFrame:
+    a, b = np.broadcast_arrays(a, b)
+    return pd.DataFrame({_KEY: pdf[_KEY].iat[0], "a": a.ravel(), "b": b.ravel(), "re": y.real.ravel(),
+                         "im": y.imag.ravel(), "n1": pdf["n1"].iat[0], "n2": pdf["n2"].iat[0]})
+
+
 def _inner_dft(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Group ``(key, t2)``: DFT over ``t1`` of length n1, times the twiddle ``w_m^(t2 k1)``."""
+    """For each ``t2``: DFT over ``t1`` of length n1, times the twiddle ``w_m^(t2 k1)``."""
     n1, n2 = int(pdf["n1"].iat[0]), int(pdf["n2"].iat[0])
-    t2 = int(pdf["t2"].iat[0])
-    buf = np.zeros(n1, dtype=complex)
-    buf[pdf["t1"].to_numpy()] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
+    t2, y = _transforms(pdf, "t2", "t1", n1)
     k1 = np.arange(n1)
-    y = np.fft.fft(buf) * np.exp(-2j * np.pi * t2 * k1 / (n1 * n2))
-    return pd.DataFrame({_KEY: pdf[_KEY].iat[0], "a": k1, "b": t2, "re": y.real, "im": y.imag,
-                         "n1": n1, "n2": n2})
+    return _step(pdf, k1, t2, y * np.exp(-2j * np.pi * (t2 * k1 % (n1 * n2)) / (n1 * n2)))
 
 
 def _outer_dft(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Group ``(key, k1)``: DFT over ``t2`` of length n2; output index ``k1 + n1 * k2``."""
+    """For each ``k1``: DFT over ``t2`` of length n2; output index ``k1 + n1 * k2``."""
     n1, n2 = int(pdf["n1"].iat[0]), int(pdf["n2"].iat[0])
-    k1 = int(pdf["a"].iat[0])
-    buf = np.zeros(n2, dtype=complex)
-    buf[pdf["b"].to_numpy()] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
-    y = np.fft.fft(buf)
-    k2 = np.arange(n2)
-    return pd.DataFrame({_KEY: pdf[_KEY].iat[0], "a": k1 + n1 * k2, "b": 0, "re": y.real,
-                         "im": y.imag, "n1": n1, "n2": n2})
-
-
-_AC_SCHEMA = f"{_KEY} string, lag bigint, ac bigint"
-
-
-def _direct_autocorrelation(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Group ``key``: every circular lag of one bounded series by a padded real FFT."""
-    x = np.zeros(int(pdf["n"].iat[0]))
-    x[pdf["idx"].to_numpy()] = pdf["re"].to_numpy()
-    n = len(x)
-    m = 1 << max(0, (2 * n - 1 - 1).bit_length())
-    spectrum = np.fft.rfft(x, m)
-    r = np.rint(np.fft.irfft(spectrum * np.conj(spectrum), m)[:n]).astype(np.int64)
-    back = np.concatenate([[0], r[1:][::-1]])
-    return pd.DataFrame({_KEY: pdf[_KEY].iat[0], "lag": np.arange(n, dtype=np.int64), "ac": r + back})
+    k1, y = _transforms(pdf, "a", "b", n2)
+    return _step(pdf, k1 + n1 * np.arange(n2), np.int64(0), y)
 
 
 def four_step_dft(points: DataFrame) -> DataFrame:
@@ -101,40 +88,42 @@ def four_step_dft(points: DataFrame) -> DataFrame:
 
     Returns ``_key, idx, re, im, n1, n2`` for every ``idx`` in ``[0, n1 * n2)``.
     """
-    split = points.select(_KEY, (F.col("idx") / F.col("n2")).cast("bigint").alias("t1"),
-                          F.pmod("idx", "n2").alias("t2"), "re", "im", "n1", "n2")
-    inner = split.groupBy(_KEY, "t2").applyInPandas(_inner_dft, _STEP_SCHEMA)
-    outer = inner.groupBy(_KEY, "a").applyInPandas(_outer_dft, _STEP_SCHEMA)
+    together = "greatest({} div {}, 1)"
+    split = points.select(_KEY, F.expr("idx div n2").alias("t1"), F.pmod("idx", "n2").alias("t2"),
+                          "re", "im", "n1", "n2")
+    inner = split.groupBy(_KEY, F.expr(f"t2 div {together.format(GROUP_POINTS, 'n1')}")).applyInPandas(
+        lambda key, pdf: _inner_dft(pdf), _STEP_SCHEMA)
+    outer = inner.groupBy(_KEY, F.expr(f"a div {together.format(GROUP_POINTS, 'n2')}")).applyInPandas(
+        lambda key, pdf: _outer_dft(pdf), _STEP_SCHEMA)
     return outer.select(_KEY, F.col("a").alias("idx"), "re", "im", "n1", "n2")
 
 
-def circular_autocorrelation(series: DataFrame, key: str, order_by: list[str], value: str,
-                             direct_max_points: int = DIRECT_MAX_POINTS) -> DataFrame:
+def _whole(value: Column) -> Column:
+    """The nearest integer; an error if the value is not close to one."""
+    return F.when(F.abs(value - F.round(value)) < 0.25, F.round(value).cast("bigint")).otherwise(
+        F.raise_error(F.lit("values too large for an exact autocorrelation")).cast("bigint"))
+
+
+def circular_autocorrelation(series: DataFrame, key: str, order_by: list[str], value: str) -> DataFrame:
     """``key, lag, ac`` for every lag ``0 .. n-1`` of each series.
 
     ``series`` holds one row per point; points are ordered by ``order_by``
     within each ``key`` (ties must not occur) and ``value`` must be integral.
     """
-    # Positions 0..n-1, in blocks of the leading order column.
-    lead = F.col(order_by[0])
-    numbered = sequence_number(series.withColumn(_KEY, F.col(key).cast("string")), [_KEY], order_by,
-                               F.floor(lead / F.lit(1 << 20)).cast("bigint"), "_pos")
-    points = materialize(numbered.select(_KEY, (F.col("_pos") - 1).alias("idx"),
-                                         F.col(value).cast("double").alias("re"), F.lit(0.0).alias("im")))
-    sizes = _plan_sizes(points.groupBy(_KEY).agg(F.count(F.lit(1)).alias("n")))
-    direct = (points.join(sizes.where(F.col("n") <= direct_max_points).select(_KEY, "n"), _KEY)
-              .groupBy(_KEY).applyInPandas(_direct_autocorrelation, _AC_SCHEMA))
-    long = sizes.where(F.col("n") > direct_max_points)
-    spectrum = four_step_dft(points.join(long.select(_KEY, "n1", "n2"), _KEY))
+    rows = numbered(series.select(F.col(key).cast("string").alias(_KEY), *order_by, F.col(value).cast("double")
+                                  .alias("re")), [_KEY, *order_by], "_rank")
+    sizes = _plan_sizes(rows.groupBy(_KEY).agg(F.count(F.lit(1)).alias("n"), F.min("_rank").alias("_first")))
+    points = rows.join(sizes, _KEY).select(
+        _KEY, (F.col("_rank") - F.col("_first")).alias("idx"), "re", F.lit(0.0).alias("im"), "n1", "n2")
+    spectrum = four_step_dft(points)
     power = spectrum.select(_KEY, "idx", (F.col("re") * F.col("re") + F.col("im") * F.col("im")).alias("re"),
                             F.lit(0.0).alias("im"), "n1", "n2")
-    linear = four_step_dft(power).join(long.select(_KEY, "n"), _KEY)
+    linear = four_step_dft(power).join(sizes.select(_KEY, "n"), _KEY)
     # r[j] = Re(DFT(|X|^2))[j] / m, kept for j < n (r[n] = 0 by the padding).
-    r = materialize(linear.where(F.col("idx") < F.col("n"))
-                    .select(_KEY, "n", F.col("idx").alias("lag"),
-                            F.round(F.col("re") / (F.col("n1") * F.col("n2"))).cast("bigint").alias("r")))
+    r = stored(linear.where(F.col("idx") < F.col("n"))
+               .select(_KEY, "n", F.col("idx").alias("lag"),
+                       _whole(F.col("re") / (F.col("n1") * F.col("n2"))).alias("r")))
     mirrored = r.where(F.col("lag") >= 1).select(_KEY, (F.col("n") - F.col("lag")).alias("lag"),
                                                  F.col("r").alias("r_back"))
-    folded = r.join(mirrored, [_KEY, "lag"], "left").select(
-        _KEY, "lag", (F.col("r") + F.coalesce(F.col("r_back"), F.lit(0))).alias("ac"))
-    return direct.unionByName(folded).withColumnRenamed(_KEY, key)
+    return r.join(mirrored, [_KEY, "lag"], "left").select(
+        F.col(_KEY).alias(key), "lag", (F.col("r") + F.coalesce(F.col("r_back"), F.lit(0))).alias("ac"))

@@ -52,10 +52,9 @@ def mean_text(total: Column, n: Column) -> Column:
     Integer arithmetic on cents keeps the rounding exact for any count.
     """
     scaled = F.abs(total).cast("bigint") * F.lit(200) + n.cast("bigint")
-    d = n.cast("bigint") * F.lit(2)
-    cents = ((scaled - F.pmod(scaled, d)) / d).cast("bigint")
+    cents = F.call_function("div", scaled, n.cast("bigint") * F.lit(2))
     sign = F.when((total < 0) & (cents > 0), F.lit("-")).otherwise(F.lit(""))
-    whole = (cents / F.lit(100)).cast("bigint").cast("string")
+    whole = F.call_function("div", cents, F.lit(100).cast("bigint")).cast("string")
     frac = F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0")
     return F.concat(sign, whole, F.lit("."), frac)
 

@@ -50,9 +50,10 @@ def grid_id(lat: Column | str = "dropoff_latitude", lon: Column | str = "dropoff
 
 
 def in_bounds(lat: str = "dropoff_latitude", lon: str = "dropoff_longitude") -> Column:
-    """True when the point lies in the box the grid is defined for."""
-    return ((F.col(lat) >= BOX_LAT[0]) & (F.col(lat) < BOX_LAT[1])
-            & (F.col(lon) > BOX_LON[0]) & (F.col(lon) <= BOX_LON[1]))
+    """True when the point lies in the box the grid is defined for; NULL when a coordinate is missing."""
+    inside = ((F.col(lat) >= BOX_LAT[0]) & (F.col(lat) < BOX_LAT[1])
+              & (F.col(lon) > BOX_LON[0]) & (F.col(lon) <= BOX_LON[1]))
+    return F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), inside)
 
 
 def tax_rate() -> Column:
@@ -70,8 +71,9 @@ WITH m AS (SELECT DISTINCT * FROM taxi_trips)
 SELECT msg_id,
        CAST(3 * trunc(trunc((dropoff_latitude - 40) * 100 - 70) / 5)
             + trunc(trunc((-dropoff_longitude - 73) * 100 - 92) / 5) AS INTEGER) AS grid_id,
-       dropoff_latitude >= 40.70 AND dropoff_latitude < 40.85
-         AND dropoff_longitude > -74.02 AND dropoff_longitude <= -73.92 AS in_bounds
+       CASE WHEN dropoff_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL
+            THEN dropoff_latitude >= 40.70 AND dropoff_latitude < 40.85
+                 AND dropoff_longitude > -74.02 AND dropoff_longitude <= -73.92 END AS in_bounds
 FROM m
 """
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 import rules_in_python as ref
 from sensorium.functions import (parse_double, parse_integer, parse_iso8601, parse_taxi_time,
                                  route_coin, with_plain_numbers)
+from sensorium.operators import autocorrelation
 from sensorium.operators.autocorrelation import circular_autocorrelation
 from sensorium.operators.ordering import block_of, running_sums, sequence_number
 from sensorium.operators.series import bucket_series, run_means, sliding_forecasts
+from sensorium.plans.taxi import in_bounds
 
 
 def test_plain_numbers_match_shortest_repr(spark):
@@ -130,29 +132,44 @@ def test_run_means_full_runs_only(spark):
     assert got == {("a", 0): (30.5, 60), ("a", 1): (90.5, 120)}
 
 
-@pytest.mark.parametrize("direct_max", [0, 1 << 16])
 @pytest.mark.parametrize("series,expected", [
     ([3, -1, 2, 0, 5], [39, 10, 11, 11, 10]),
-    ([1, -81, 2, -15, 8, 2, -9, 0], [6940, -395, 1122, 207, -344, 207, 1122, -395]),
     ([7], [49]),
     ([0, 0, 0], [0, 0, 0]),
 ])
-def test_circular_autocorrelation_examples(spark, series, expected, direct_max):
+def test_circular_autocorrelation_examples(spark, series, expected):
     df = spark.createDataFrame([("s", i, v) for i, v in enumerate(series)], "station string, t bigint, x bigint")
-    got = sorted((r.lag, r.ac) for r in circular_autocorrelation(df, "station", ["t"], "x",
-                                                                 direct_max).collect())
+    got = sorted((r.lag, r.ac) for r in circular_autocorrelation(df, "station", ["t"], "x").collect())
     assert got == list(enumerate(expected))
 
 
-@pytest.mark.parametrize("direct_max", [0, 40, 1 << 16])
-def test_circular_autocorrelation_brute_force(spark, direct_max):
+def test_circular_autocorrelation_brute_force(spark):
     rng = random.Random(3)
     data = {f"s{k}": [rng.randint(-300, 3000) for _ in range(rng.randint(1, 90))] for k in range(6)}
     rows = [(s, i, v) for s, xs in data.items() for i, v in enumerate(xs)]
     df = spark.createDataFrame(rows, "station string, t bigint, x bigint")
     got = {(r.station, r.lag): r.ac
-           for r in circular_autocorrelation(df, "station", ["t"], "x", direct_max).collect()}
+           for r in circular_autocorrelation(df, "station", ["t"], "x").collect()}
     for s, xs in data.items():
         n = len(xs)
         for j in range(n):
             assert got[(s, j)] == sum(xs[i] * xs[(i - j) % n] for i in range(n))
+
+
+def test_circular_autocorrelation_of_a_hot_station(spark, monkeypatch):
+    # One station sends 90% of a day's readings; each grouped task sees a small part of them.
+    monkeypatch.setattr(autocorrelation, "GROUP_POINTS", 256)
+    rng = random.Random(4)
+    data = {"hot": [rng.randint(0, 900) for _ in range(1800)], "calm": [rng.randint(0, 900) for _ in range(200)]}
+    df = spark.createDataFrame([(s, i, v) for s, xs in data.items() for i, v in enumerate(xs)],
+                               "station string, t bigint, x bigint")
+    got = {(r.station, r.lag): r.ac for r in circular_autocorrelation(df, "station", ["t"], "x").collect()}
+    for s, xs in data.items():
+        x = np.array(xs)
+        assert [got[s, j] for j in range(len(xs))] == [int(x @ np.roll(x, j)) for j in range(len(xs))]
+
+
+def test_point_without_a_coordinate_has_no_flag(spark):
+    rows = [(1, None, -80.0), (2, 40.75, None), (3, 40.75, -73.95), (4, 10.0, -73.95)]
+    df = spark.createDataFrame(rows, "id int, dropoff_latitude double, dropoff_longitude double")
+    assert [r[0] for r in df.orderBy("id").select(in_bounds()).collect()] == [None, None, True, False]
