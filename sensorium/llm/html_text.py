@@ -83,6 +83,10 @@ class Page(HTMLParser):
         self.tables: list[list[list[Column]]] = []
         self.counts: list[int | None] = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A browser takes ``<![...>`` for a comment."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for closed, limit in ([CLOSES[tag]] if tag in CLOSES else []) + [_PARAGRAPH] * (tag in BLOCKS or tag in SPACED):
             self.close_latest(closed, limit)

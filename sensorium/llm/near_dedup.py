@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.llm import words
-from sensorium.llm.tables import connected, documents, small, stored
+from sensorium.llm.tables import connected, documents, small
+from sensorium.session import stored
 
 #: Words of a run, and least similarity of linked documents in percent.
 RUN, SIMILAR = 5, 75

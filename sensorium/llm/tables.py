@@ -1,38 +1,21 @@
-"""Steps that several text jobs share: stored intermediates, global order, connected groups."""
+"""Steps that several text jobs share: broadcasts of checked size, connected groups."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorium.session import checkpoint_root
+from sensorium.session import stored
 from sensorium.sources.tables import read_table
 
 #: Rows of up to two 64-bit columns that may be sent to every executor: about 32 MB.
 BROADCAST_ROWS = 2_000_000
 
-#: Rows of one partition that ``monotonically_increasing_id`` can number.
-_PARTITION_ROWS = 1 << 33
-
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def stored(df: DataFrame, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` once as Parquet to the shared checkpoint folder and read it from there.
-
-    Every later use prunes columns and pushes filters into the files, and a lost
-    executor costs no upstream work. Files stay until the folder is emptied.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/sensorium/steps/{uuid.uuid4().hex}"
-    df.write.option("compression", compression).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``rows`` rows; else Spark picks the join.
 
@@ -41,24 +24,6 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def numbered(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:
-    """Store ``df`` sorted by ``order`` and number its rows 0, 1, 2, ... in the column ``name``.
-
-    Rows are dealt out by ranges of the order, so no task sees them all; the row
-    counts of earlier ranges (one figure per range) shift each range's own numbers.
-    """
-    local = f"_{name}_at"
-    rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .withColumn(local, F.monotonically_increasing_id()))
-    part = F.expr(f"{local} div {_PARTITION_ROWS}")
-    counts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_shift"))
-    return (rows.withColumn("_part", part).join(F.broadcast(shifts), "_part")
-            .withColumn(name, F.col("_shift") + F.col(local) % _PARTITION_ROWS)
-            .drop("_part", "_shift", local))
-
-
 def connected(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every id in ``links`` (columns ``a`` and ``b``, never null).
 
