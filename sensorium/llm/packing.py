@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sensorium.llm.tables import documents
 from sensorium.operators.ordering import numbered
+from sensorium.session import stored
 from sensorium.llm.tokenization import token_ids
 
 CAPACITY = 2048
@@ -131,7 +132,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces of equal length are interchangeable; which of them goes where follows
     their ids, also for repeated rows.
     """
-    pieces = numbered(pieces, ["length", F.xxhash64("doc_id", "piece"), "doc_id", "piece"], "rank")
+    pieces = numbered(stored(pieces), ["length", F.xxhash64("doc_id", "piece"), "doc_id", "piece"], "rank")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     first, rows = {}, 0
     for length in sorted(counts):
