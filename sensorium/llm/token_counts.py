@@ -102,6 +102,9 @@ class PrefixCounter:
     def steps(self, text: str) -> bytes:
         """How the count changes with each character of one or more units."""
         counts: list[int] = []
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):  # the usual unit: one piece of letters
+            counts = self.letter_counts(text)
+            return array("h", map(sub, counts, [0, *counts])).tobytes()
         for unit in UNITS.findall(text):
             before = len(counts)
             start = counts[-1] if counts else 0
