@@ -7,6 +7,7 @@ import os
 import re
 from itertools import pairwise
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ def test_equal_texts(docs, empty):
     assert exact_dedup.copy_groups(empty).count() == exact_dedup.drop_copies(empty).count() == 0
 
 
+def test_equal_texts_match_the_plain_statement(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder}/documents.parquet')")
+    expected = con.execute(exact_dedup.DOCUMENT_COPIES_SQL).fetchall()
+    assert sorted(map(tuple, exact_dedup.document_copies(spark, folder).collect())) == sorted(expected)
+
+
 def test_frequent_texts_give_the_same_groups(spark):
     # One text has half of all rows, so it is settled without a shuffle.
     rows = [(i, "hot" if i % 2 else f"t{i % 50}") for i in range(400)]
