@@ -7,8 +7,9 @@ These operators cut the order into blocks, number or sum inside each
 small per-block table (one row per block, so its size is rows / block size).
 
 The big side is shuffled once, by ``(partition, block)``, and joined back to
-the per-block table on those same keys, so the join reuses that partitioning
-and only the small table moves again. The per-block sizes or totals are a
+the per-block table on that same key, so the join reuses that partitioning
+and only the small table moves again. The key is one struct: it is never null
+itself, so plain equality also matches groups whose key is null. The per-block sizes or totals are a
 map-side partial aggregate of the input; an expensive input should therefore
 be materialized first (see :func:`sensorium.session.materialize`), since it
 is read by both branches.
@@ -16,9 +17,7 @@ is read by both branches.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorium.session import stored
@@ -37,12 +36,14 @@ def block_of(order_value: Column | str, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     return F.floor(order_value / F.lit(block_rows)).cast("bigint")
 
 
-def _join_offsets(ranked: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = offsets.select(*[F.col(k).alias(f"_ord_o_{k}") for k in keys],
-                             *[c for c in offsets.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b,
-                  [ranked[k].eqNullSafe(renamed[f"_ord_o_{k}"]) for k in keys])
-    return ranked.join(renamed, cond, "inner").drop(*[f"_ord_o_{k}" for k in keys])
+def _with_key(df: DataFrame, partition_by: list[str], block: Column) -> DataFrame:
+    return df.withColumn("_ord_key", F.struct(*partition_by, block.alias("_ord_blk")))
+
+
+def _earlier_blocks(partition_by: list[str]) -> WindowSpec:
+    key = F.col("_ord_key")
+    return (Window.partitionBy(*[key.getField(k) for k in partition_by]).orderBy(key.getField("_ord_blk"))
+            .rowsBetween(Window.unboundedPreceding, -1))
 
 
 def sequence_number(df: DataFrame, partition_by: list[str], order_by: list[str],
@@ -53,18 +54,16 @@ def sequence_number(df: DataFrame, partition_by: list[str], order_by: list[str],
     :func:`block_of` the leading order column); the combined order must be
     unique within a group. Numbers are dense and do not depend on partitioning.
     """
-    keys = list(partition_by) + ["_ord_blk"]
-    d = df.withColumn("_ord_blk", block)
-    ranked = d.withColumn("_ord_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
+    d = _with_key(df, partition_by, block)
+    ranked = d.withColumn("_ord_r", F.row_number().over(Window.partitionBy("_ord_key").orderBy(*order_by)))
     # Block sizes come from a map-side partial count, not from the ranked rows,
     # so this branch moves one small row per block and task.
-    sizes = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ord_n"))
-    before = Window.partitionBy(*partition_by).orderBy("_ord_blk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_off"))
-    out = _join_offsets(ranked, offsets, keys)
+    sizes = d.groupBy("_ord_key").agg(F.count(F.lit(1)).alias("_ord_n"))
+    before = _earlier_blocks(partition_by)
+    offsets = sizes.select("_ord_key", F.coalesce(F.sum("_ord_n").over(before), F.lit(0)).alias("_ord_off"))
+    out = ranked.join(offsets, "_ord_key")
     numbered = out.withColumn(name, (F.col("_ord_r") + F.col("_ord_off")).cast("bigint"))
-    return numbered.drop("_ord_blk", "_ord_r", "_ord_off")
+    return numbered.drop("_ord_key", "_ord_r", "_ord_off")
 
 
 def running_sums(df: DataFrame, partition_by: list[str], order_by: list[str],
@@ -75,28 +74,26 @@ def running_sums(df: DataFrame, partition_by: list[str], order_by: list[str],
     ``partition_by`` group; ``block`` is as for :func:`sequence_number`. Sums of
     DECIMAL expressions are exact.
     """
-    keys = list(partition_by) + ["_ord_blk"]
-    d = df.withColumn("_ord_blk", block)
+    d = _with_key(df, partition_by, block)
     for name, expr in sums.items():
         d = d.withColumn(f"_ord_v_{name}", expr)
-    upto = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(
+    upto = Window.partitionBy("_ord_key").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = d
     for name in sums:
         ranked = ranked.withColumn(f"_ord_in_{name}", F.coalesce(F.sum(f"_ord_v_{name}").over(upto),
                                                              F.lit(0).cast(d.schema[f"_ord_v_{name}"].dataType)))
-    totals = d.groupBy(*keys).agg(*[F.sum(f"_ord_v_{n}").alias(f"_ord_t_{n}") for n in sums])
-    before = Window.partitionBy(*partition_by).orderBy("_ord_blk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *[
+    totals = d.groupBy("_ord_key").agg(*[F.sum(f"_ord_v_{n}").alias(f"_ord_t_{n}") for n in sums])
+    before = _earlier_blocks(partition_by)
+    offsets = totals.select("_ord_key", *[
         F.coalesce(F.sum(f"_ord_t_{n}").over(before),
                    F.lit(0).cast(totals.schema[f"_ord_t_{n}"].dataType)).alias(f"_ord_off_{n}")
         for n in sums])
-    out = _join_offsets(ranked, offsets, keys)
+    out = ranked.join(offsets, "_ord_key")
     for name in sums:
         out = out.withColumn(name, (F.col(f"_ord_in_{name}") + F.col(f"_ord_off_{name}"))
                              .cast(d.schema[f"_ord_v_{name}"].dataType))
-    drop = ["_ord_blk"] + [f"_ord_{p}_{n}" for n in sums for p in ("v", "in", "off")]
+    drop = ["_ord_key"] + [f"_ord_{p}_{n}" for n in sums for p in ("v", "in", "off")]
     return out.drop(*drop)
 
 

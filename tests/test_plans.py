@@ -30,9 +30,17 @@ def test_fan_out_patterns_scan_once_without_python(spark, tables, pattern):
 
 
 def test_message_numbers_are_windowed_by_file_and_block(spark, tables):
-    plan = _plan(raw_lines.frame_messages(read_table(spark, tables, "csv_lines")))
-    assert "row_number()" in plan
-    assert "hashpartitioning(file" in plan and "_ord_blk" in plan
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(raw_lines.frame_messages(read_table(spark, tables, "csv_lines")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    rows, sizes = plan.split("row_number()")[1].split("FileScan parquet")[:2]
+    assert "struct(file, file" in rows and "_ord_blk" in rows
+    # The lines themselves move once, by file and block; the join reuses that.
+    assert rows.count("Exchange hashpartitioning(_ord_key") == rows.count("Exchange") == 1
+    assert "Exchange" not in plan.split("row_number()")[0] and "partial_count" in sizes
 
 
 def test_scans_are_pruned_and_filtered(spark, tables):
