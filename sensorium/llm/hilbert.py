@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.llm.tables import documents
-from sensorium.operators.ordering import numbered
+from sensorium.operators.ordering import block_of, numbered, running_sums
 from sensorium.session import stored
 
 #: Cells a column is cut into: two to this power.
@@ -75,7 +75,7 @@ def with_cells(rows: DataFrame, columns: Sequence[str], bits: int = CELL_BITS) -
     before it, counted over the distinct values.
     """
     sides = 1 << bits
-    kinds = dict(rows.dtypes)
+    kinds, total = dict(rows.dtypes), rows.count()
     numbers = [c for c in columns if kinds[c] in ("tinyint", "smallint", "int", "bigint", "float", "double")]
     if numbers:
         shares = F.array(*[F.lit(i / sides) for i in range(1, sides)])
@@ -85,11 +85,10 @@ def with_cells(rows: DataFrame, columns: Sequence[str], bits: int = CELL_BITS) -
             below = F.size(F.filter(F.coalesce(f"{c}_cuts", F.array().cast(f"array<{kinds[c]}>")), lambda cut: cut < F.col(c)))
             rows = rows.withColumn(f"{c}_cell", F.when(F.col(c).isNull(), 0).otherwise(below)).drop(f"{c}_cuts")
     for c in (c for c in columns if c not in numbers):
-        counts = rows.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-        order = Window.orderBy("_value")
-        before = F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        cells = counts.select("_value", F.floor(before * sides / F.sum("_n").over(Window.partitionBy()))
-                              .cast("int").alias(f"{c}_cell"))
+        counts = numbered(rows.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_n")), ["_value"], "_at")
+        upto = running_sums(counts, [], ["_at"], block_of("_at"), {"_upto": F.col("_n")})
+        cells = upto.select("_value", F.floor((F.col("_upto") - F.col("_n")) * sides / max(total, 1))
+                            .cast("int").alias(f"{c}_cell"))
         rows = rows.join(cells, F.col(c).eqNullSafe(F.col("_value"))).drop("_value")
     return rows
 

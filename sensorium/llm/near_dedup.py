@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.llm import words
-from sensorium.llm.tables import connected, documents, small
+from sensorium.llm.tables import connected, documents, small, with_least
 from sensorium.session import stored
 
 #: Words of a run, and least similarity of linked documents in percent.
@@ -95,7 +95,7 @@ def postings(signed: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(ids)], ["pair", "id"])
 
     every = signed.select("id", "signature").mapInArrow(post, "pair bigint, id bigint")
-    shared = every.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("pair"))).where("n > 1")
+    shared = every.join(every.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "pair")
     own = Window.partitionBy("id")
     place = COORDINATES - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "pair"))
     return shared.withColumn("place", place).where(F.col("place") <= COORDINATES - MATCHES + 1).select("pair", "id")
@@ -183,8 +183,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "low", "high"]
     classes = stored(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.min_by("signature", "doc_id").alias("signature")))
-    first = F.first("id").over(Window.partitionBy("pair").orderBy("id"))
-    families = connected(postings(classes).select(F.col("id").alias("a"), first.alias("b")).where("a <> b"))
+    posted = with_least(stored(postings(classes).select(F.col("pair").alias("a"), F.col("id").alias("b"))))
+    families = connected(posted.select(F.col("b").alias("a"), F.col("least").alias("b")))
     members = stored(families.join(classes.select("id", "n_shingles"), "id"))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(small(members), "id")
     groups = connected(family_links(stored(texts)))

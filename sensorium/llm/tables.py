@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.session import stored
@@ -24,6 +24,15 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def with_least(links: DataFrame) -> DataFrame:
+    """Add ``least``, the smallest ``b`` of each ``a``, to the stored table ``links``.
+
+    Minima are taken before anything moves, and a skewed join splits the rows of a
+    frequent ``a``, which a window would put into one task.
+    """
+    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every id in ``links`` (columns ``a`` and ``b``, never null).
 
@@ -35,13 +44,12 @@ def connected(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a <> b").distinct())
-    least = F.min("b").over(Window.partitionBy("a"))
     while True:
         both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moved = (both.withColumn("m", F.least(least, "a")).where("b > a")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b"), (F.col("m") != F.col("a")).alias("moved")))
-        edges = stored(moved.withColumn("m", least).select(
-            F.expr("if(b = m, a, b)").alias("a"), F.col("m").alias("b"), F.expr("moved OR b <> m").alias("moved")))
+        moved = stored(with_least(both).where("b > a").select(
+            F.col("b").alias("a"), F.least("least", "a").alias("b"), F.expr("least < a").alias("moved")))
+        edges = stored(with_least(moved).select(
+            F.expr("if(b = least, a, b)").alias("a"), F.col("least").alias("b"), F.expr("moved OR b <> least").alias("moved")))
         if edges.where("moved").isEmpty():
             break
     stars = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
