@@ -17,7 +17,7 @@ from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of
 from sensorium.operators.series import (bucket_means, bucket_of, bucket_series, run_means,
                                         sliding_forecasts)
 from sensorium.operators.validation import plug_is_valid, split_valid
-from sensorium.plans.sensors import acknowledgements, routed
+from sensorium.plans.sensors import append_acknowledged, routed
 from sensorium.schemas import PLUG_DEVICE_KEY, PLUG_READINGS
 from sensorium.session import materialize, workspace_dir
 from sensorium.sinks.files import write_table
@@ -219,10 +219,7 @@ def store_inserts_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-routed valid records, appended to the insert table and acknowledged."""
     rows = plug_insert_rows(valid_plug_messages(spark, tables_dir))
     out = workspace_dir(spark, "store_inserts_plugs", tables_dir)
-    write_table(rows, f"{out}/inserts")
-    written = spark.read.parquet(f"{out}/inserts")
-    write_table(acknowledgements(written, "insert"), f"{out}/acks")
-    return written
+    return append_acknowledged(rows, f"{out}/inserts", f"{out}/acks", "insert")
 
 
 def store_updates_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,10 +227,7 @@ def store_updates_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = plug_update_rows(valid_plug_messages(spark, tables_dir),
                             read_table(spark, tables_dir, "plug_store"))
     out = workspace_dir(spark, "store_updates_plugs", tables_dir)
-    write_table(rows, f"{out}/change_log")
-    written = spark.read.parquet(f"{out}/change_log")
-    write_table(acknowledgements(written, "update"), f"{out}/acks")
-    return written
+    return append_acknowledged(rows, f"{out}/change_log", f"{out}/acks", "update")
 
 
 def merge_plug_store(valid: DataFrame, store: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from sensorium.operators.series import bucket_means, bucket_of, bucket_series, s
 from sensorium.operators.validation import sensor_is_valid, split_valid, within
 from sensorium.schemas import (SENSOR_BOUNDS_BY_NAME, SENSOR_BOUNDS_POSITIONAL, SENSOR_COLUMNS,
                                SENSOR_MEASURES)
-from sensorium.session import materialize, workspace_dir
-from sensorium.sinks.files import write_table
+from sensorium.session import materialize, stored, workspace_dir
+from sensorium.sinks.files import append_new, write_table
 from sensorium.sources.tables import distinct_messages, read_table
 
 ROUTES = ("update", "insert")
@@ -267,9 +267,8 @@ FROM t GROUP BY 1
 """
 
 
-def windowed_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pearson correlation of temperature and humidity per second of event time."""
-    msgs = sensor_messages(spark, tables_dir, ["msg_id", "timestamp", "temperature", "humidity"])
+def correlations(msgs: DataFrame) -> DataFrame:
+    """Rows and correlation of temperature and humidity per second of event time."""
     rows = (msgs.select(parse_iso8601("timestamp").alias("ts"), "temperature", "humidity")
             .where(F.col("ts").isNotNull() & F.col("temperature").isNotNull()
                    & F.col("humidity").isNotNull()))
@@ -278,8 +277,18 @@ def windowed_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
                  population_correlation("temperature", "humidity").alias("correlation")))
 
 
+def windowed_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of temperature and humidity per second of event time."""
+    return correlations(sensor_messages(spark, tables_dir, ["msg_id", "timestamp", "temperature", "humidity"]))
+
+
+def with_event_time(msgs: DataFrame) -> DataFrame:
+    """Add ``event_time``, which can no longer be parsed once the text is lower-cased."""
+    return msgs.withColumn("event_time", parse_iso8601("timestamp"))
+
+
 def valid_sensor_messages(spark: SparkSession, tables_dir: str, with_bucket: bool = False) -> DataFrame:
-    """Deduplicated, lower-cased, valid readings.
+    """Deduplicated, lower-cased, valid readings with their ``event_time``.
 
     With ``with_bucket`` the rows also carry ``bucket = msg_id div 5`` and are
     hash-partitioned by it before deduplication, so dropping copies and the
@@ -289,7 +298,7 @@ def valid_sensor_messages(spark: SparkSession, tables_dir: str, with_bucket: boo
     if with_bucket:
         raw = raw.withColumn("bucket", bucket_of("msg_id")).repartition("bucket")
     msgs = distinct_messages(raw)
-    return lowercase_text(msgs).where(sensor_is_valid())
+    return lowercase_text(with_event_time(msgs)).where(sensor_is_valid())
 
 
 def interpolate_sensor_buckets(valid: DataFrame) -> DataFrame:
@@ -351,19 +360,19 @@ def route_by_existence_sensors(spark: SparkSession, tables_dir: str) -> DataFram
     return store_existence(valid, store)
 
 
-def insert_rows(valid_lower: DataFrame) -> DataFrame:
-    """Insert-routed valid records, all columns, text lower-cased."""
-    return routed(valid_lower, "insert").select("msg_id", *SENSOR_COLUMNS)
+def insert_rows(valid_lower: DataFrame, *more: str) -> DataFrame:
+    """Insert-routed valid records, all columns and those named in ``more``, text lower-cased."""
+    return routed(valid_lower, "insert").select("msg_id", *SENSOR_COLUMNS, *more)
 
 
 def update_rows(valid: DataFrame, store: DataFrame) -> DataFrame:
     """Change-log rows for update-routed records: the stored row of their source."""
-    stored = store.select(F.col("source").alias("source_key"),
-                          F.col("timestamp").alias("stored_timestamp"),
-                          F.col("updated_at").alias("stored_updated_at"),
-                          F.lit(True).alias("_found"))
+    known = store.select(F.col("source").alias("source_key"),
+                         F.col("timestamp").alias("stored_timestamp"),
+                         F.col("updated_at").alias("stored_updated_at"),
+                         F.lit(True).alias("_found"))
     rows = routed(valid, "update").select("msg_id", source_key().alias("source_key"))
-    joined = rows.join(stored, "source_key", "left")
+    joined = rows.join(known, "source_key", "left")
     return joined.select("msg_id", "source_key",
                          F.coalesce(F.col("_found"), F.lit(False)).alias("found"),
                          "stored_timestamp", "stored_updated_at")
@@ -373,14 +382,24 @@ def acknowledgements(rows: DataFrame, action: str) -> DataFrame:
     return rows.select("msg_id", F.lit(action).alias("action"))
 
 
+def route_acknowledgements(valid: DataFrame) -> DataFrame:
+    """One acknowledgement per valid message and route it takes; the stores are not needed for it."""
+    return route_rows(valid, name="action")
+
+
+def append_acknowledged(rows: DataFrame, table: str, acks: str, action: str) -> DataFrame:
+    """Append ``rows`` to ``table`` and their acknowledgements to ``acks``; returns the rows of this run."""
+    rows = stored(rows)
+    append_new(rows, table, ["msg_id"])
+    append_new(acknowledgements(rows, action), acks, ["msg_id", "action"])
+    return rows
+
+
 def store_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-routed valid records, appended to the insert table and acknowledged."""
     rows = insert_rows(valid_sensor_messages(spark, tables_dir))
     out = workspace_dir(spark, "store_inserts", tables_dir)
-    write_table(rows, f"{out}/inserts")
-    written = spark.read.parquet(f"{out}/inserts")
-    write_table(acknowledgements(written, "insert"), f"{out}/acks")
-    return written
+    return append_acknowledged(rows, f"{out}/inserts", f"{out}/acks", "insert")
 
 
 def store_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,10 +408,7 @@ def store_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = read_table(spark, tables_dir, "sensor_store")
     rows = update_rows(valid, store)
     out = workspace_dir(spark, "store_updates", tables_dir)
-    write_table(rows, f"{out}/change_log")
-    written = spark.read.parquet(f"{out}/change_log")
-    write_table(acknowledgements(written, "update"), f"{out}/acks")
-    return written
+    return append_acknowledged(rows, f"{out}/change_log", f"{out}/acks", "update")
 
 
 def merge_sensor_store(valid: DataFrame, store: DataFrame) -> DataFrame:
@@ -409,8 +425,8 @@ def merge_sensor_store(valid: DataFrame, store: DataFrame) -> DataFrame:
     newest = (timed.groupBy("_key")
               .agg(F.max_by(F.struct("_ts", "msg_id", *cols), F.struct("_ts", "msg_id")).alias("r"))
               .select(F.col("_key").alias("source"), "r.*"))
-    stored = store.select("source", F.struct(parse_iso8601("timestamp").alias("_ts"), *cols).alias("s"))
-    merged = newest.join(stored, "source", "full_outer")
+    held = store.select("source", F.struct(parse_iso8601("timestamp").alias("_ts"), *cols).alias("s"))
+    merged = newest.join(held, "source", "full_outer")
     take = F.col("msg_id").isNotNull() & (F.col("s").isNull() | (F.col("_ts") >= F.col("s._ts")))
     return merged.select(
         *[F.when(take, F.col(c)).otherwise(F.col(f"s.{c}")).alias(c) for c in ["timestamp"]],
@@ -527,7 +543,6 @@ def audit_lines(df: DataFrame, role: str, clock: Column | None = None) -> DataFr
 
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source log of every delivered reading, repeated deliveries included."""
-    lines = audit_lines(read_table(spark, tables_dir, "sensor_readings"), "spout")
-    path = f"{workspace_dir(spark, 'source_audit', tables_dir)}/source_log"
-    write_table(lines, path)
-    return spark.read.parquet(path)
+    lines = stored(audit_lines(read_table(spark, tables_dir, "sensor_readings"), "spout"))
+    append_new(lines, f"{workspace_dir(spark, 'source_audit', tables_dir)}/source_log", ["msg_id"])
+    return lines

@@ -195,13 +195,18 @@ FROM u WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
 
+def measure_values(trips: DataFrame) -> DataFrame:
+    """One row per trip and measure: ``msg_id``, drop-off time ``ts``, ``metric``, ``value``."""
+    timed = (trips.select("msg_id", parse_taxi_time("dropoff_datetime").alias("ts"),
+                          *[F.col(m).cast("double").alias(m) for m in TAXI_MEASURES])
+             .where(F.col("ts").isNotNull()))
+    return unpivot_measures(timed, ["msg_id", "ts"], TAXI_MEASURES)
+
+
 def taxi_average_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per second of drop-off time: count, sum and mean of eight trip measures."""
     msgs = taxi_messages(spark, tables_dir, ["msg_id", "dropoff_datetime", *TAXI_MEASURES])
-    timed = (msgs.select("msg_id", parse_taxi_time("dropoff_datetime").alias("ts"),
-                         *[F.col(m).cast("double").alias(m) for m in TAXI_MEASURES])
-             .where(F.col("ts").isNotNull()))
-    return windowed_average(unpivot_measures(timed, ["msg_id", "ts"], TAXI_MEASURES), "ts", 1, ["metric"])
+    return windowed_average(measure_values(msgs), "ts", 1, ["metric"])
 
 
 TAXI_CELL_HOURLY_SQL = """

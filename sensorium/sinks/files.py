@@ -2,10 +2,9 @@
 
 * :func:`write_table` replaces a job's own output table: running the job again
   over the same input leaves one copy.
+* :func:`append_new` adds to a table that keeps its rows from run to run.
 * :func:`append_batch` writes one micro-batch to its own ``batch_id=N`` folder.
-  A batch that was already committed (its ``_SUCCESS`` marker exists) is
-  skipped, so a batch replayed after a restart adds nothing; a batch whose
-  earlier attempt died before committing is written again over its leftovers.
+  A batch replayed after a restart overwrites what it wrote before.
 """
 
 from __future__ import annotations
@@ -44,32 +43,29 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{batch_path(path, batch_id)}/_SUCCESS")
+def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch's rows, over those of an earlier attempt."""
+    df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
+    df.sparkSession.catalog.refreshByPath(path)
+
 
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose ``keys`` the table at ``path`` does not hold yet.
 
-def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Write one micro-batch's rows once; returns False when it was already committed."""
+    Running a job again over the same input adds nothing; a new input adds its rows.
+    """
     spark = df.sparkSession
-    if batch_committed(spark, path, batch_id):
-        return False
-    df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
+    if path_exists(spark, path):
+        held = spark.read.schema(df.schema).parquet(path).select(*keys)
+        df = df.join(held, keys, "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(path)
     spark.catalog.refreshByPath(path)
-    return True
 
 
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
     """Ids of the committed batches under ``path``, in ascending order."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    fs, hpath = _fs_path(spark, f"{path.rstrip('/')}/batch_id=*/_SUCCESS")
+    return sorted(int(s.getPath().getParent().getName().split("=", 1)[1]) for s in fs.globStatus(hpath) or [])
 
 
 def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:

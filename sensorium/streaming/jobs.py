@@ -2,14 +2,16 @@
 
 Each ``stream_*`` function starts its query over a table folder (new Parquet
 files are picked up as they land), with progress and state in a checkpoint
-under the job's workspace, and returns the job's result table as it stands.
-With the default :data:`~sensorium.streaming.runner.CATCH_UP` trigger it
-first consumes everything available; pass
-:data:`~sensorium.streaming.runner.EVERY_SECOND` for a continuous run.
+under the job's workspace, and returns the job's result table as it stands
+once everything available is consumed. With ``keep_running`` the query then goes
+on until :func:`~sensorium.streaming.runner.stop` ends it; calling the job again
+reads the rows that have come in meanwhile.
 
 Stopping and restarting a query resumes from its checkpoint. Outputs written
-per micro-batch go to ``batch_id=N`` folders that are written once, so a
-replayed batch adds nothing; results read only committed batches.
+per micro-batch go to ``batch_id=N`` folders, which a replayed batch overwrites;
+results read only committed batches. Results that depend on the order of all
+rows (message numbers, running totals, forecasts) are drawn from the stored rows
+when they are read, so rows may arrive in any order.
 """
 
 from __future__ import annotations
@@ -18,23 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorium.functions.text import split_fields
 from sensorium.functions.times import parse_iso8601
 from sensorium.operators import messages as ops
 from sensorium.operators.aggregates import tumbling_start, unpivot_measures
+from sensorium.operators.ordering import block_of, sequence_number
 from sensorium.operators.series import bucket_of
 from sensorium.operators.validation import plug_is_valid, sensor_is_valid
-from sensorium.plans import airspeed, plugs, sensors, taxi
+from sensorium.plans import airspeed, applications, plugs, sensors, taxi
 from sensorium.schemas import PLUG_READINGS, SENSOR_MEASURES, SENSOR_READINGS
 from sensorium.session import workspace_dir
 from sensorium.sinks.files import append_batch, latest_batch, read_batch, read_batches
+from sensorium.sources.raw_lines import message_lines
 from sensorium.sources.tables import read_table, read_table_stream
-from sensorium.streaming.carried import continue_running_sums, frame_batch_messages
-from sensorium.streaming.forecasting import BucketForecaster
 from sensorium.streaming.runner import each_batch, start
 
-MONEY = taxi.MONEY
-
-
 def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """The newest version (largest ``batch_id``) of each key's row."""
     others = [c for c in df.columns if c not in keys and c != "batch_id"]
@@ -44,7 +44,7 @@ def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 # ----------------------------------------------------------------- deduplication
 
-def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                              max_files: int | None = None) -> DataFrame:
     """One row per distinct sensor message, however late a copy arrives.
 
@@ -54,11 +54,11 @@ def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, trigger: dict
     ws = workspace_dir(spark, "stream_dedupe_deliveries", tables_dir)
     src = read_table_stream(spark, tables_dir, "sensor_readings", max_files)
     writer = src.dropDuplicates(["msg_id"]).writeStream.format("parquet").option("path", f"{ws}/table")
-    start(writer, f"{ws}/checkpoint", trigger)
+    start(writer, f"{ws}/checkpoint", keep_running)
     return spark.read.schema(SENSOR_READINGS).parquet(f"{ws}/table")
 
 
-def stream_ingest_plugs(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_ingest_plugs(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                         max_files: int | None = None) -> DataFrame:
     """Ingest plug readings into a table with one row per message, and log every
     received row to the source log."""
@@ -67,8 +67,8 @@ def stream_ingest_plugs(spark: SparkSession, tables_dir: str, trigger: dict | No
     table = src.dropDuplicates(["msg_id"]).writeStream.format("parquet").option("path", f"{ws}/table")
     audit = (sensors.audit_lines(src, "spout").writeStream.format("parquet")
              .option("path", f"{ws}/source_log"))
-    start(audit, f"{ws}/checkpoint_audit", trigger)
-    start(table, f"{ws}/checkpoint", trigger)
+    start(audit, f"{ws}/checkpoint_audit", keep_running)
+    start(table, f"{ws}/checkpoint", keep_running)
     return spark.read.schema(PLUG_READINGS).parquet(f"{ws}/table")
 
 
@@ -78,7 +78,7 @@ RAW_LINES = T.StructType([T.StructField("file", T.StringType()), T.StructField("
                           T.StructField("line", T.StringType())])
 
 
-def stream_raw_lines(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_raw_lines(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                      max_files: int | None = None, max_lines: int = 5000) -> DataFrame:
     """Raw lines of each file as they arrive, header included, up to ``max_lines`` per file.
 
@@ -88,49 +88,88 @@ def stream_raw_lines(spark: SparkSession, tables_dir: str, trigger: dict | None
     ws = workspace_dir(spark, "stream_raw_lines", tables_dir)
     src = read_table_stream(spark, tables_dir, "csv_lines", max_files)
     kept = src.where(F.col("line_no") <= max_lines).select("file", "line_no", "line")
-    start(kept.writeStream.format("parquet").option("path", f"{ws}/lines"), f"{ws}/checkpoint", trigger)
+    start(kept.writeStream.format("parquet").option("path", f"{ws}/lines"), f"{ws}/checkpoint", keep_running)
     return spark.read.schema(RAW_LINES).parquet(f"{ws}/lines")
 
+
+def _numbered(spark: SparkSession, ws: str, name: str, schema: T.StructType) -> DataFrame:
+    """Stored rows of raw messages, with ``msg_id`` drawn from the line numbers of all messages so far."""
+    lines = read_batches(spark, f"{ws}/lines", LINE_KEY).select("file", "line_no").distinct()
+    ids = sequence_number(lines, ["file"], ["line_no"], block_of("line_no"), "msg_id")
+    rows = read_batches(spark, f"{ws}/{name}", schema).withColumnRenamed("msg_id", "line_no")
+    return rows.join(ids, ["file", "line_no"]).drop("line_no")
+
+
 def _raw_stream(spark: SparkSession, tables_dir: str, job: str, transform, schema: T.StructType,
-                trigger: dict | None, extra=None, max_files: int | None = None) -> DataFrame:
+                keep_running: bool, extra=None, max_files: int | None = None) -> DataFrame:
+    """Apply ``transform`` to raw messages as they arrive.
+
+    A message's number is its rank in its file, which an earlier line that arrives
+    later still changes. Rows are therefore stored under their line number.
+    """
     ws = workspace_dir(spark, job, tables_dir)
     src = read_table_stream(spark, tables_dir, "csv_lines", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        msgs = frame_batch_messages(batch, batch_id, f"{ws}/state/file_counts")
-        out = transform(msgs)
+        lines = message_lines(batch)
+        append_batch(lines.select("file", "line_no"), f"{ws}/lines", batch_id)
+        out = transform(lines.withColumn("msg_id", F.col("line_no")).withColumn("fields", split_fields("payload")))
         append_batch(out, f"{ws}/output", batch_id)
         if extra is not None:
             extra(out, batch_id, ws)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", trigger)
-    return read_batches(spark, f"{ws}/output", schema).drop("batch_id")
+    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    return _numbered(spark, ws, "output", schema).select(*schema.fieldNames())
 
 
+LINE_KEY = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType())])
 _MSG = T.StructType([T.StructField("file", T.StringType()), T.StructField("msg_id", T.LongType()),
                      T.StructField("payload", T.StringType())])
 
 
-def stream_quality_check(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_project_field(spark: SparkSession, tables_dir: str, keep_running: bool = False,
+                         max_files: int | None = None) -> DataFrame:
+    """Streaming projection of one field of each raw message."""
+    return _raw_stream(spark, tables_dir, "stream_project_field", ops.project_field, _MSG, keep_running,
+                       max_files=max_files)
+
+
+def stream_sequence_transform(spark: SparkSession, tables_dir: str, keep_running: bool = False,
+                              max_files: int | None = None) -> DataFrame:
+    """Streaming chain over raw messages: reverse, convert the mirrored measure, append the byte size."""
+    return _raw_stream(spark, tables_dir, "stream_sequence_transform", ops.sequence_transform, _MSG, keep_running,
+                       max_files=max_files)
+
+
+def stream_data_gen_fields(spark: SparkSession, tables_dir: str, keep_running: bool = False,
+                           max_files: int | None = None) -> DataFrame:
+    """Streaming explosion of each raw message into one row per field."""
+    schema = T.StructType(_MSG.fields[:2] + [T.StructField("pos", T.IntegerType()),
+                                             T.StructField("field", T.StringType())])
+    return _raw_stream(spark, tables_dir, "stream_data_gen_fields", ops.data_gen_fields, schema, keep_running,
+                       max_files=max_files)
+
+
+def stream_quality_check(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                          max_files: int | None = None) -> DataFrame:
     """Streaming last-character grep over raw message files."""
-    return _raw_stream(spark, tables_dir, "stream_quality_check", ops.quality_check, _MSG, trigger,
+    return _raw_stream(spark, tables_dir, "stream_quality_check", ops.quality_check, _MSG, keep_running,
                        max_files=max_files)
 
 
-def stream_split_merge(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_split_merge(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                        max_files: int | None = None) -> DataFrame:
     """Streaming three-way routing by the key's last character."""
     schema = T.StructType(_MSG.fields + [T.StructField("route", T.IntegerType())])
-    return _raw_stream(spark, tables_dir, "stream_split_merge", ops.split_merge, schema, trigger,
+    return _raw_stream(spark, tables_dir, "stream_split_merge", ops.split_merge, schema, keep_running,
                        max_files=max_files)
 
 
-def stream_fork_merge(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_fork_merge(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                       max_files: int | None = None) -> DataFrame:
     """Streaming fork into reversed, converted and sized branches."""
     schema = T.StructType(_MSG.fields + [T.StructField("branch", T.StringType())])
-    return _raw_stream(spark, tables_dir, "stream_fork_merge", ops.fork_merge, schema, trigger,
+    return _raw_stream(spark, tables_dir, "stream_fork_merge", ops.fork_merge, schema, keep_running,
                        max_files=max_files)
 
 
@@ -139,7 +178,7 @@ SINK_LOG = T.StructType([T.StructField("role", T.StringType()), T.StructField("f
                          T.StructField("epoch_ms", T.LongType())])
 
 
-def sink_audit(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def sink_audit(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                max_files: int | None = None) -> DataFrame:
     """Run the identity micro-pattern as a stream and log each output message as it
     leaves: role, file, id, micro-batch and one wall-clock reading per batch."""
@@ -153,11 +192,10 @@ def sink_audit(spark: SparkSession, tables_dir: str, trigger: dict | None = None
         append_batch(lines.drop("batch_id"), f"{ws}/sink_log", batch_id)
 
     ws = workspace_dir(spark, "sink_audit", tables_dir)
-    _raw_stream(spark, tables_dir, "sink_audit", ops.identity, _MSG, trigger, extra=log,
+    _raw_stream(spark, tables_dir, "sink_audit", ops.identity, _MSG, keep_running, extra=log,
                 max_files=max_files)
     schema = T.StructType([f for f in SINK_LOG.fields if f.name != "batch_id"])
-    logged = read_batches(spark, f"{ws}/sink_log", schema)
-    return logged.select(*SINK_LOG.fieldNames())
+    return _numbered(spark, ws, "sink_log", schema).select(*SINK_LOG.fieldNames())
 
 
 # ----------------------------------------------------------------- windowed aggregates
@@ -179,7 +217,7 @@ def _newest_state(spark: SparkSession, ws: str, schema: T.StructType, keys: list
 
 
 def _updated_windows(spark: SparkSession, agg: DataFrame, ws: str, keys: list[str],
-                     trigger: dict | None, publish=None) -> DataFrame:
+                     keep_running: bool, publish=None) -> DataFrame:
     """Run an update-mode aggregation; each batch's changed rows are kept, and the
     result is the newest version of every key. Every :data:`SNAPSHOT_EVERY`
     batches the newest state is written whole, once, as a snapshot."""
@@ -191,11 +229,11 @@ def _updated_windows(spark: SparkSession, agg: DataFrame, ws: str, keys: list[st
             state = _newest_state(spark, ws, agg.schema, keys).select(*agg.columns)
             append_batch(state, f"{ws}/snapshots", batch_id)
 
-    start(each_batch(agg, handle).outputMode("update"), f"{ws}/checkpoint", trigger)
+    start(each_batch(agg, handle).outputMode("update"), f"{ws}/checkpoint", keep_running)
     return _newest_state(spark, ws, agg.schema, keys)
 
 
-def stream_sensor_average(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_sensor_average(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                           max_files: int | None = None) -> DataFrame:
     """Streaming per-second count, sum and mean of each sensor measure.
 
@@ -206,24 +244,54 @@ def stream_sensor_average(spark: SparkSession, tables_dir: str, trigger: dict |
     timed = (src.select("msg_id", parse_iso8601("timestamp").alias("ts"), *SENSOR_MEASURES)
              .where(F.col("ts").isNotNull()))
     long = unpivot_measures(timed, ["msg_id", "ts"], SENSOR_MEASURES)
-    agg = (long.groupBy(tumbling_start("ts", 1).alias("window_start"), "metric")
+    return _second_averages(spark, long, ws, "metric", keep_running)
+
+
+def _second_averages(spark: SparkSession, values: DataFrame, ws: str, key: str, keep_running: bool) -> DataFrame:
+    """Count, sum and mean of ``value`` per second of ``ts`` and ``key``; null values do not count."""
+    agg = (values.where(F.col("value").isNotNull()).groupBy(tumbling_start("ts", 1).alias("window_start"), key)
            .agg(F.count("value").alias("n"), F.sum("value").alias("total"), F.max("msg_id").alias("msg_id")))
-    result = _updated_windows(spark, agg, ws, ["window_start", "metric"], trigger)
-    return result.select("window_start", "metric", "n", "total",
-                         (F.col("total") / F.col("n")).alias("mean"), "msg_id")
+    result = _updated_windows(spark, agg, ws, ["window_start", key], keep_running)
+    return result.select("window_start", key, "n", "total", (F.col("total") / F.col("n")).alias("mean"), "msg_id")
+
+
+def stream_plug_average(spark: SparkSession, tables_dir: str, keep_running: bool = False,
+                        max_files: int | None = None) -> DataFrame:
+    """Streaming per-second count, sum and mean of plug values per property; NaN does not count."""
+    ws = workspace_dir(spark, "stream_plug_average", tables_dir)
+    src = read_table_stream(spark, tables_dir, "plug_readings", max_files).dropDuplicates(["msg_id"])
+    values = src.where(~F.isnan("value")).withColumn("ts", F.timestamp_seconds("epoch_s"))
+    return _second_averages(spark, values, ws, "property", keep_running)
+
+
+def stream_taxi_average(spark: SparkSession, tables_dir: str, keep_running: bool = False,
+                        max_files: int | None = None) -> DataFrame:
+    """Streaming per-second count, sum and mean of eight trip measures by drop-off time."""
+    ws = workspace_dir(spark, "stream_taxi_average", tables_dir)
+    src = read_table_stream(spark, tables_dir, "taxi_trips", max_files).dropDuplicates(["msg_id"])
+    return _second_averages(spark, taxi.measure_values(src), ws, "metric", keep_running)
 
 
-def stream_taxi_grid_counts(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_windowed_correlation(spark: SparkSession, tables_dir: str, keep_running: bool = False,
+                                max_files: int | None = None) -> DataFrame:
+    """Streaming correlation of temperature and humidity per second of event time."""
+    ws = workspace_dir(spark, "stream_windowed_correlation", tables_dir)
+    src = read_table_stream(spark, tables_dir, "sensor_readings", max_files).dropDuplicates(["msg_id"])
+    return _updated_windows(spark, sensors.correlations(src), ws, ["window_start"], keep_running).select(
+        "window_start", "n", "correlation")
+
+
+def stream_taxi_grid_counts(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                             max_files: int | None = None) -> DataFrame:
     """Streaming trips per grid cell per minute of drop-off time."""
     ws = workspace_dir(spark, "stream_taxi_grid_counts", tables_dir)
     src = read_table_stream(spark, tables_dir, "taxi_trips", max_files).dropDuplicates(["msg_id"])
     agg = taxi.grid_counts(src)
-    result = _updated_windows(spark, agg, ws, ["window_start", "grid_id"], trigger)
+    result = _updated_windows(spark, agg, ws, ["window_start", "grid_id"], keep_running)
     return result.select("window_start", "grid_id", "trips", "msg_id")
 
 
-def stream_airspeed_means(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_airspeed_means(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                           max_files: int | None = None) -> DataFrame:
     """Streaming mean air speed per 7-second window; each batch publishes the means
     of the windows it changed to the outbox (the newest mean per window wins)."""
@@ -239,40 +307,29 @@ def stream_airspeed_means(spark: SparkSession, tables_dir: str, trigger: dict |
                                         airspeed.mean_text(F.col("total"), F.col("n"))).alias("payload"))
         append_batch(rows, f"{ws}/outbox", batch_id)
 
-    result = _updated_windows(spark, agg, ws, ["window_epoch_s"], trigger, publish)
+    result = _updated_windows(spark, agg, ws, ["window_epoch_s"], keep_running, publish)
     return result.select(F.timestamp_seconds("window_epoch_s").alias("window_start"), "n",
                          (F.col("total") / F.col("n")).alias("mean_air_speed"), "msg_id")
 
 
 # ----------------------------------------------------------------- taxi
 
-RUNNING_TAX = T.StructType([
+TAX_INPUTS = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("taxi_id", T.StringType()),
-    T.StructField("tolls_amount", T.DoubleType()), T.StructField("tax_rate", T.DoubleType()),
-    T.StructField("running_mta_tax", T.DecimalType(18, 2)), T.StructField("running_tolls", T.DecimalType(18, 2))])
-
-
-def _tax_rows(trips: DataFrame, batch_id: int, ws: str) -> DataFrame:
-    money = {
-        "running_mta_tax": F.coalesce(F.col("mta_tax").cast(MONEY), F.lit(0).cast(MONEY)),
-        "running_tolls": F.coalesce(F.col("tolls_amount").cast(MONEY), F.lit(0).cast(MONEY)),
-    }
-    rows = continue_running_sums(trips, batch_id, f"{ws}/state/totals", "msg_id", money, MONEY)
-    return rows.select("msg_id", "taxi_id", "tolls_amount", taxi.tax_rate().alias("tax_rate"),
-                       "running_mta_tax", "running_tolls")
+    *[T.StructField(c, T.DoubleType()) for c in ["mta_tax", "tolls_amount", "total_amount"]]])
 
 
-def stream_running_tax(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_running_tax(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                        max_files: int | None = None) -> DataFrame:
-    """Streaming running totals of MTA tax and tolls in id order, carried across batches."""
+    """Streaming running totals of MTA tax and tolls in id order, whatever order trips arrive in."""
     ws = workspace_dir(spark, "stream_running_tax", tables_dir)
     src = read_table_stream(spark, tables_dir, "taxi_trips", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_tax_rows(batch, batch_id, ws), f"{ws}/output", batch_id)
+        append_batch(batch.select(*TAX_INPUTS.fieldNames()), f"{ws}/trips", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", trigger)
-    return read_batches(spark, f"{ws}/output", RUNNING_TAX).drop("batch_id")
+    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    return taxi.running_tax_rows(read_batches(spark, f"{ws}/trips", TAX_INPUTS))
 
 
 CELL_PARTIALS = T.StructType([
@@ -282,7 +339,7 @@ ALERTS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("tax
                        T.StructField("tax_rate", T.DoubleType())])
 
 
-def stream_taxi_tolls(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+def stream_taxi_tolls(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                       max_files: int | None = None) -> DataFrame:
     """The taxi application as one stream: one read feeds alerts, running tax and
     per-batch partial cell counts; the cell branch merges the partials, so a late
@@ -293,12 +350,12 @@ def stream_taxi_tolls(spark: SparkSession, tables_dir: str, trigger: dict | None
     def handle(batch: DataFrame, batch_id: int) -> None:
         trips = taxi.lowercase_trips(batch)
         append_batch(taxi.alerts(trips), f"{ws}/alerts", batch_id)
-        append_batch(_tax_rows(trips, batch_id, ws), f"{ws}/tax", batch_id)
+        append_batch(trips.select(*TAX_INPUTS.fieldNames()), f"{ws}/trips", batch_id)
         append_batch(taxi.grid_counts(trips), f"{ws}/cell_partials", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", trigger)
+    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
     alert = read_batches(spark, f"{ws}/alerts", ALERTS).drop("batch_id")
-    tax = read_batches(spark, f"{ws}/tax", RUNNING_TAX).drop("batch_id", "running_tolls")
+    tax = taxi.running_tax_rows(read_batches(spark, f"{ws}/trips", TAX_INPUTS)).drop("running_tolls")
     cells = (read_batches(spark, f"{ws}/cell_partials", CELL_PARTIALS)
              .groupBy("window_start", "grid_id")
              .agg(F.sum("trips").alias("trips"), F.max("msg_id").alias("msg_id")))
@@ -310,119 +367,67 @@ def stream_taxi_tolls(spark: SparkSession, tables_dir: str, trigger: dict | None
 
 # ----------------------------------------------------------------- forecasting applications
 
-PLUG_MEMBER = T.StructType([
-    T.StructField("msg_id", T.LongType()), T.StructField("bucket", T.LongType()),
-    T.StructField("property", T.IntegerType()), T.StructField("value", T.DoubleType()),
-    T.StructField("id", T.LongType()), T.StructField("epoch_s", T.LongType()),
-    T.StructField("plug_id", T.IntegerType()), T.StructField("household_id", T.IntegerType()),
-    T.StructField("house_id", T.IntegerType())])
-PLUG_BUCKET = T.StructType([
-    T.StructField("property", T.IntegerType()), T.StructField("bucket", T.LongType()),
-    T.StructField("n", T.LongType()), T.StructField("msg_id", T.LongType()),
-    T.StructField("id", T.LongType()), T.StructField("epoch_s", T.LongType()),
-    T.StructField("plug_id", T.IntegerType()), T.StructField("household_id", T.IntegerType()),
-    T.StructField("house_id", T.IntegerType()), T.StructField("value", T.DoubleType())])
-PLUG_FORECAST = T.StructType([
-    T.StructField("property", T.IntegerType()), T.StructField("msg_id", T.LongType()),
-    T.StructField("is_interpolated", T.BooleanType()), T.StructField("step", T.IntegerType()),
-    T.StructField("forecast", T.DoubleType())])
-
-SENSOR_MEMBER = T.StructType([
-    T.StructField("msg_id", T.LongType()), T.StructField("bucket", T.LongType()),
-    T.StructField("timestamp", T.StringType()), T.StructField("source", T.StringType()),
-    *[T.StructField(c, T.DoubleType()) for c in ["longitude", "latitude"] + SENSOR_MEASURES]])
-SENSOR_BUCKET = T.StructType([
-    T.StructField("bucket", T.LongType()), T.StructField("n", T.LongType()),
-    T.StructField("msg_id", T.LongType()), T.StructField("timestamp", T.StringType()),
-    T.StructField("source", T.StringType()),
-    *[T.StructField(c, T.DoubleType()) for c in ["longitude", "latitude"] + SENSOR_MEASURES]])
-SENSOR_FORECAST = T.StructType([
-    T.StructField("msg_id", T.LongType()), T.StructField("is_interpolated", T.BooleanType()),
-    T.StructField("metric", T.StringType()), T.StructField("step", T.IntegerType()),
-    T.StructField("forecast", T.DoubleType())])
-
-
-def plug_forecaster(out: str) -> BucketForecaster:
-    return BucketForecaster(out, ["property"], ["value"], PLUG_MEMBER,
-                            plugs.interpolate_plug_buckets, PLUG_BUCKET,
-                            ["property", "msg_id", "is_interpolated", "step", "forecast"])
-
-
-def sensor_forecaster(out: str) -> BucketForecaster:
-    return BucketForecaster(out, [], SENSOR_MEASURES, SENSOR_MEMBER,
-                            sensors.interpolate_sensor_buckets, SENSOR_BUCKET,
-                            ["msg_id", "is_interpolated", "metric", "step", "forecast"])
-
-
-def _newest_bucket(batch: DataFrame):
-    return batch.agg(F.max(bucket_of("msg_id")).alias("b")).first()["b"]
-
-
-def stream_plug_forecasts(spark: SparkSession, tables_dir: str, trigger: dict | None = None,
+ACKS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("action", T.StringType())])
+
+
+def stream_plug_forecasts(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                           max_files: int | None = None) -> DataFrame:
-    """Streaming ten-step forecasts of plug values per property; buckets and
-    windows continue across batches through the forecaster's snapshots."""
+    """Ten-step forecasts of plug values per property over all valid readings streamed so far.
+
+    A late reading changes the mean of its bucket and all windows that reach it, so
+    forecasts are fitted over the stored readings when the result is read.
+    """
     ws = workspace_dir(spark, "stream_plug_forecasts", tables_dir)
-    forecaster = plug_forecaster(f"{ws}/series")
     src = read_table_stream(spark, tables_dir, "plug_readings", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(plug_is_valid()).withColumn("bucket", bucket_of("msg_id"))
-        forecaster.step(valid, _newest_bucket(batch), batch_id)
+        append_batch(batch.where(plug_is_valid()), f"{ws}/valid", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", trigger)
-    return forecaster.final_forecasts(spark, PLUG_FORECAST)
+    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    valid = read_batches(spark, f"{ws}/valid", PLUG_READINGS).withColumn("bucket", bucket_of("msg_id"))
+    return plugs.plug_forecasts_from_series(plugs.plug_forecast_series(valid))
 
 
-ACKS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("action", T.StringType())])
-
-
-def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str,
-                                trigger: dict | None = None,
+def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                                 max_files: int | None = None) -> DataFrame:
-    """The plug forecast-and-store application as one stream: a single read feeds
-    forecasts, bucket means, the insert table, the change log and the
-    acknowledgements; each is written once per batch."""
+    """The plug forecast-and-store application as one stream.
+
+    A single read feeds the valid readings, the insert table, the change log and the
+    acknowledgements. Bucket means and forecasts are written anew from all valid
+    readings each time the job is called.
+    """
     ws = workspace_dir(spark, "stream_forecast_store_plugs", tables_dir)
-    forecaster = plug_forecaster(f"{ws}/series")
     store = read_table(spark, tables_dir, "plug_store")
     src = read_table_stream(spark, tables_dir, "plug_readings", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(plug_is_valid()).withColumn("bucket", bucket_of("msg_id"))
-        inserts = plugs.plug_insert_rows(valid)
-        updates = plugs.plug_update_rows(valid, store)
-        append_batch(inserts, f"{ws}/inserts", batch_id)
-        append_batch(updates, f"{ws}/change_log", batch_id)
-        acks = sensors.acknowledgements(inserts, "insert").unionByName(
-            sensors.acknowledgements(updates, "update"))
-        append_batch(acks, f"{ws}/acks", batch_id)
-        forecaster.step(valid, _newest_bucket(batch), batch_id)
-
-    start(each_batch(src, handle), f"{ws}/checkpoint", trigger)
+        valid = batch.where(plug_is_valid())
+        append_batch(valid, f"{ws}/valid", batch_id)
+        append_batch(plugs.plug_insert_rows(valid), f"{ws}/inserts", batch_id)
+        append_batch(plugs.plug_update_rows(valid, store), f"{ws}/change_log", batch_id)
+        append_batch(sensors.route_acknowledgements(valid), f"{ws}/acks", batch_id)
+
+    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    valid = read_batches(spark, f"{ws}/valid", PLUG_READINGS).withColumn("bucket", bucket_of("msg_id"))
+    applications.write_plug_forecasts(valid, ws)
     return read_batches(spark, f"{ws}/acks", ACKS).drop("batch_id")
 
 
-def stream_forecast_store_sensors(spark: SparkSession, tables_dir: str,
-                                  trigger: dict | None = None,
-                                max_files: int | None = None) -> DataFrame:
-    """The city-sensor forecast-and-store application as one stream."""
+def stream_forecast_store_sensors(spark: SparkSession, tables_dir: str, keep_running: bool = False,
+                                  max_files: int | None = None) -> DataFrame:
+    """The city-sensor forecast-and-store application as one stream, like the one of plugs."""
     ws = workspace_dir(spark, "stream_forecast_store_sensors", tables_dir)
-    forecaster = sensor_forecaster(f"{ws}/series")
     store = read_table(spark, tables_dir, "sensor_store")
     src = read_table_stream(spark, tables_dir, "sensor_readings", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = (sensors.lowercase_text(batch).where(sensor_is_valid())
-                 .withColumn("bucket", bucket_of("msg_id")))
-        inserts = sensors.insert_rows(valid)
-        updates = sensors.update_rows(valid, store)
-        append_batch(inserts, f"{ws}/inserts", batch_id)
-        append_batch(updates, f"{ws}/change_log", batch_id)
-        acks = sensors.acknowledgements(inserts, "insert").unionByName(
-            sensors.acknowledgements(updates, "update"))
-        append_batch(acks, f"{ws}/acks", batch_id)
-        forecaster.step(valid, _newest_bucket(batch), batch_id)
-
-    start(each_batch(src, handle), f"{ws}/checkpoint", trigger)
+        valid = sensors.lowercase_text(sensors.with_event_time(batch)).where(sensor_is_valid())
+        append_batch(valid, f"{ws}/valid", batch_id)
+        append_batch(sensors.insert_rows(valid, "event_time"), f"{ws}/inserts", batch_id)
+        append_batch(sensors.update_rows(valid, store), f"{ws}/change_log", batch_id)
+        append_batch(sensors.route_acknowledgements(valid), f"{ws}/acks", batch_id)
+
+    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    valid = read_batches(spark, f"{ws}/valid", SENSOR_READINGS).withColumn("bucket", bucket_of("msg_id"))
+    applications.write_sensor_forecasts(valid, ws)
     return read_batches(spark, f"{ws}/acks", ACKS).drop("batch_id")

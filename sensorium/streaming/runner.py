@@ -1,34 +1,47 @@
-"""Starting streaming queries with checkpoints and triggers.
+"""Starting and stopping streaming queries.
 
-A continuous deployment uses :data:`EVERY_SECOND` (one micro-batch per second);
-:data:`CATCH_UP` consumes everything available in as many batches as needed
-and stops, which is how a backfill or a test drives a stream to completion.
-Either way progress and state live in the checkpoint folder, so a stopped
-query resumes where it left off without loss or duplicates.
+Every query runs one micro-batch a second. Progress and state live in its
+checkpoint folder, so a stopped query resumes where it left off without loss or
+duplicates. A query is named after its checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-EVERY_SECOND = {"processingTime": "1 second"}
-CATCH_UP = {"availableNow": True}
+from sensorium.session import workspace_dir
 
+INTERVAL = "1 second"
 
-def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-          name: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint; wait for the end of a catch-up run."""
-    trigger = trigger or CATCH_UP
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    if trigger.get("availableNow") or trigger.get("once"):
-        query.awaitTermination()
+
+def running(spark: SparkSession, prefix: str) -> list[StreamingQuery]:
+    """Active queries whose checkpoint path starts with ``prefix``."""
+    return [q for q in spark.streams.active if (q.name or "").startswith(prefix)]
+
+
+def start(writer: DataStreamWriter, checkpoint: str, keep_running: bool = False) -> StreamingQuery:
+    """Start ``writer``, or find it running, and wait until it has consumed what is available.
+
+    Unless it is to keep running or ran before, the query is stopped then.
+    """
+    spark = SparkSession.active()
+    found = next((q for q in running(spark, checkpoint) if q.name == checkpoint), None)
+    query = found or (writer.option("checkpointLocation", checkpoint).trigger(processingTime=INTERVAL)
+                      .queryName(checkpoint).start())
+    query.processAllAvailable()
+    if found is None and not keep_running:
+        query.stop()
     return query
 
 
+def stop(spark: SparkSession, job: str, tables_dir: str) -> None:
+    """Stop the queries that the stream ``job`` keeps running over ``tables_dir``."""
+    for query in running(spark, workspace_dir(spark, job, tables_dir) + "/"):
+        query.processAllAvailable()
+        query.stop()
+
+
 def each_batch(df: DataFrame, handler) -> DataStreamWriter:
     """A writer that hands every micro-batch and its id to ``handler``.
 

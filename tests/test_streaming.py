@@ -1,8 +1,9 @@
 """Streams equal their batch jobs, also when stopped and restarted midway.
 
-Each table is copied in two parts (earlier and later rows); a stream consumes
-the first part, stops, and resumes from its checkpoint after the second part
-lands. Some messages of the first part are delivered again in the second.
+Each table is copied in two parts with interleaved ids, as a table written by hash
+has them; a stream consumes the first part, stops, and resumes from its checkpoint
+after the second part lands. Some messages of the first part are delivered again
+in the second.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from sensorium.plans import airspeed, applications, plugs, raw, sensors, taxi
-from sensorium.sinks.files import append_batch
+from sensorium.session import workspace_dir
+from sensorium.sinks.files import append_batch, append_new
 from sensorium.sources.tables import read_table
 from sensorium.streaming import jobs as streams
+from sensorium.streaming import runner
 
 READINGS = ["sensor_readings", "plug_readings", "taxi_trips", "airspeed_readings"]
 
@@ -34,15 +37,14 @@ def staged(spark, sf0001):
     later = {}
     for name in READINGS:
         df = read_table(spark, sf0001, name)
-        cut = df.agg(F.percentile_approx("msg_id", 0.5)).first()[0]
-        first, rest = df.where(F.col("msg_id") <= cut), df.where(F.col("msg_id") > cut)
+        first, rest = df.where("msg_id % 3 = 1"), df.where("msg_id % 3 <> 1")
         # A few earlier messages are delivered again with the later part.
         again = first.orderBy(F.col("msg_id").desc()).limit(5)
         _write(first, f"{tables}/{name}.parquet")
         later[name] = rest.unionByName(again)
     lines = read_table(spark, sf0001, "csv_lines")
-    _write(lines.where("line_no <= 150"), f"{tables}/csv_lines.parquet")
-    later["csv_lines"] = lines.where("line_no > 150")
+    _write(lines.where("line_no % 3 = 1"), f"{tables}/csv_lines.parquet")
+    later["csv_lines"] = lines.where("line_no % 3 <> 1")
     for name in ["plug_store", "sensor_store"]:
         _write(read_table(spark, sf0001, name), f"{tables}/{name}.parquet")
 
@@ -63,7 +65,9 @@ def stream_results(spark, staged):
             streams.stream_airspeed_means, streams.stream_running_tax, streams.stream_taxi_tolls,
             streams.stream_dedupe_deliveries, streams.stream_ingest_plugs, streams.stream_plug_forecasts,
             streams.stream_forecast_store_plugs, streams.stream_forecast_store_sensors,
-            streams.stream_raw_lines]
+            streams.stream_raw_lines, streams.stream_project_field, streams.stream_sequence_transform,
+            streams.stream_data_gen_fields, streams.stream_plug_average, streams.stream_taxi_average,
+            streams.stream_windowed_correlation]
     for job in jobs:
         job(spark, tables, max_files=1)
     add_rest()
@@ -83,6 +87,12 @@ CASES = [
     ("stream_forecast_store_plugs", applications.forecast_store_plugs, ["msg_id", "action"]),
     ("stream_forecast_store_sensors", applications.forecast_store_sensors, ["msg_id", "action"]),
     ("stream_raw_lines", raw.read_raw_lines, ["file", "line_no"]),
+    ("stream_project_field", raw.project_field, ["file", "msg_id"]),
+    ("stream_sequence_transform", raw.sequence_transform, ["file", "msg_id"]),
+    ("stream_data_gen_fields", raw.data_gen_fields, ["file", "msg_id", "pos"]),
+    ("stream_plug_average", plugs.plug_average_per_second, ["window_start", "property"]),
+    ("stream_taxi_average", taxi.taxi_average_per_second, ["window_start", "metric"]),
+    ("stream_windowed_correlation", sensors.windowed_correlation, ["window_start"]),
 ]
 
 
@@ -111,9 +121,48 @@ def test_sink_audit_logs_every_output_once(spark, stream_results):
     assert (log.role == "sink").all()
 
 
-def test_replayed_batch_adds_nothing(spark):
-    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
-    df = spark.range(5)
-    assert append_batch(df, out, 3) is True
-    assert append_batch(df, out, 3) is False
+def test_forecast_applications_write_stores_and_forecasts(spark, stream_results):
+    _, tables = stream_results
+    cases = [("stream_forecast_store_plugs", plugs.store_inserts_plugs, plugs.store_updates_plugs,
+              plugs.forecast_plugs),
+             ("stream_forecast_store_sensors", sensors.store_inserts, sensors.store_updates,
+              sensors.forecast_sensors)]
+    for job, inserts, updates, forecasts in cases:
+        out = workspace_dir(spark, job, tables)
+        for table, expected in [("inserts", inserts), ("change_log", updates), ("forecasts", forecasts)]:
+            written, wanted = spark.read.parquet(f"{out}/{table}"), expected(spark, tables)
+            assert written.count() == wanted.count() > 0
+            assert written.select("msg_id").exceptAll(wanted.select("msg_id")).isEmpty()
+    stored = spark.read.parquet(f"{workspace_dir(spark, 'stream_forecast_store_sensors', tables)}/inserts")
+    assert stored.where("event_time IS NOT NULL").count() > 0
+
+
+def test_replayed_batch_overwrites_its_rows(spark, tmp_path):
+    out = str(tmp_path / "t")
+    append_batch(spark.range(5), out, 3)
+    append_batch(spark.range(5), out, 3)
     assert spark.read.parquet(out).count() == 5
+
+
+def test_stream_keeps_running_until_stopped(spark, sf0001, tmp_path):
+    tables = str(tmp_path)
+    trips = read_table(spark, sf0001, "taxi_trips").distinct()
+    total = trips.count()
+    _write(trips.where("msg_id % 2 = 0"), f"{tables}/taxi_trips.parquet")
+    half = streams.stream_running_tax(spark, tables, keep_running=True).count()
+    assert 0 < half < total
+    job = workspace_dir(spark, "stream_running_tax", tables)
+    assert len(runner.running(spark, job)) == 1
+    _write(trips.where("msg_id % 2 = 1"), f"{tables}/taxi_trips.parquet")
+    assert streams.stream_running_tax(spark, tables).count() == total
+    assert len(runner.running(spark, job)) == 1
+    runner.stop(spark, "stream_running_tax", tables)
+    assert not runner.running(spark, job)
+    assert streams.stream_running_tax(spark, tables).count() == total
+
+
+def test_stores_keep_rows_of_earlier_inputs(spark, tmp_path):
+    path = str(tmp_path / "log")
+    for rows in (spark.range(0, 5), spark.range(0, 5), spark.range(3, 8)):
+        append_new(rows.withColumnRenamed("id", "msg_id"), path, ["msg_id"])
+    assert sorted(r.msg_id for r in spark.read.parquet(path).collect()) == list(range(8))
