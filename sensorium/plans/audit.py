@@ -7,7 +7,7 @@ time minus the earliest spout time of the same run and id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.operators.aggregates import tumbling_start
@@ -135,3 +135,54 @@ def run_report(log: DataFrame) -> DataFrame:
 def benchmark_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per benchmark run: inputs, outputs, selectivity, throughput and mean latency."""
     return run_report(message_log(spark, tables_dir))
+
+
+BENCHMARK_PEAK_RATE_SQL = """
+WITH e AS (SELECT run_id, msg_id, min(epoch_ms) AS entry FROM message_log WHERE role = 'spout' GROUP BY 1, 2),
+s AS (SELECT run_id, min(entry) AS a, max(entry) AS b, count(*) AS n FROM e GROUP BY 1),
+l AS (SELECT run_id, avg(o.epoch_ms - entry) FILTER (WHERE entry > (a + b) / 2) AS late,
+             avg(o.epoch_ms - entry) FILTER (WHERE entry <= (a + b) / 2) AS early
+      FROM message_log o JOIN e USING (run_id, msg_id) JOIN s USING (run_id) WHERE role = 'sink' GROUP BY 1),
+r AS (SELECT run_id, split_part(run_id, '-', 1) AS topology, split_part(run_id, '-', 2) AS kind,
+             CASE WHEN b > a THEN n * 1000.0 / (b - a) END AS rate, coalesce(late <= 1.1 * early, false) AS stable
+      FROM (SELECT DISTINCT run_id FROM message_log) LEFT JOIN s USING (run_id) LEFT JOIN l USING (run_id))
+SELECT topology, kind, count(*) AS runs, count(*) FILTER (WHERE stable) AS stable_runs,
+       max(rate) FILTER (WHERE stable) AS peak_rate,
+       first(run_id ORDER BY rate DESC NULLS LAST, run_id) FILTER (WHERE stable) AS peak_run_id
+FROM r GROUP BY 1, 2
+"""
+
+
+def peak_rates(log: DataFrame, growth: float = 1.1) -> DataFrame:
+    """Highest input rate per topology and kind among its stable runs.
+
+    A run is stable when messages of its second half take at most ``growth`` times
+    as long, on average, as those of its first half.
+    """
+    sink = F.col("role") == "sink"
+    messages = (log.groupBy("run_id", "msg_id")
+                .agg(F.min(F.when(F.col("role") == "spout", F.col("epoch_ms"))).alias("entry"),
+                     F.count_if(sink).alias("outputs"), F.sum(F.when(sink, F.col("epoch_ms"))).alias("out_ms")))
+    spans = messages.groupBy("run_id").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
+    late = 2 * F.col("entry") > F.col("first") + F.col("last")
+    latency = F.col("out_ms") - F.col("outputs") * F.col("entry")
+
+    def mean(half: Column) -> Column:
+        return F.try_divide(F.sum(F.when(half, latency)), F.sum(F.when(half, F.col("outputs"))))
+
+    seconds = (F.col("last") - F.col("first")) / 1000
+    runs = (messages.join(spans, "run_id").groupBy("run_id", "first", "last")
+            .agg(F.count("entry").alias("entered"), mean(late).alias("late"), mean(~late).alias("early"))
+            .withColumn("rate", F.try_divide("entered", seconds))
+            .withColumn("stable", F.coalesce(F.col("late") <= growth * F.col("early"), F.lit(False))))
+    parts = F.split("run_id", "-", -1)
+    best = F.min(F.when(F.col("stable"), F.struct((-F.col("rate")).alias("slowness"), "run_id")))
+    return (runs.groupBy(F.get(parts, 0).alias("topology"), F.get(parts, 1).alias("kind"))
+            .agg(F.count(F.lit(1)).alias("runs"), F.count_if("stable").alias("stable_runs"), best.alias("best"))
+            .select("topology", "kind", "runs", "stable_runs", (-F.col("best.slowness")).alias("peak_rate"),
+                    F.col("best.run_id").alias("peak_run_id")))
+
+
+def benchmark_peak_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest input rate that each benchmark topology sustains without growing latency."""
+    return peak_rates(message_log(spark, tables_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.operators.aggregates import windowed_average
@@ -339,3 +339,68 @@ def union_sources(replicas: list[DataFrame]) -> DataFrame:
     for df in tagged[1:]:
         out = out.unionByName(df)
     return out
+
+
+PLUG_DEVICE_GAPS_SQL = """
+WITH g AS (SELECT house_id, household_id, plug_id, property, epoch_s AS next_epoch_s,
+                  lag(epoch_s) OVER (PARTITION BY house_id, household_id, plug_id, property ORDER BY epoch_s) AS last_epoch_s
+           FROM (SELECT DISTINCT * FROM plug_readings))
+SELECT house_id, household_id, plug_id, property, last_epoch_s, next_epoch_s, next_epoch_s - last_epoch_s AS gap_s
+FROM g WHERE next_epoch_s - last_epoch_s > 300
+"""
+
+
+def device_gaps(readings: DataFrame, threshold_s: int = 300) -> DataFrame:
+    """Silences of more than ``threshold_s`` seconds between readings of a device and property.
+
+    Readings in one slot of that length are never further apart, so only the first and
+    last of each slot count. They are found before the shuffle, and a busy device
+    brings no more rows to its window than a quiet one.
+    """
+    slots = (readings.groupBy(*PLUG_DEVICE_KEY, F.floor(F.col("epoch_s") / threshold_s).alias("slot"))
+             .agg(F.min("epoch_s").alias("next_epoch_s"), F.max("epoch_s").alias("end")))
+    before = F.lag("end").over(Window.partitionBy(*PLUG_DEVICE_KEY).orderBy("slot"))
+    return (slots.withColumn("last_epoch_s", before)
+            .withColumn("gap_s", F.col("next_epoch_s") - F.col("last_epoch_s")).where(F.col("gap_s") > threshold_s)
+            .select("house_id", "household_id", "plug_id", "property", "last_epoch_s", "next_epoch_s", "gap_s"))
+
+
+def plug_device_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When smart plugs fell silent for more than five minutes."""
+    return device_gaps(read_table(spark, tables_dir, "plug_readings"))
+
+
+HOUSEHOLD_ENERGY_USE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM plug_readings WHERE property = 0 AND value BETWEEN 0 AND 10000),
+d AS (SELECT house_id, household_id, plug_id, CAST(to_timestamp(epoch_s) AT TIME ZONE 'UTC' AS DATE) AS day,
+             first(value ORDER BY epoch_s, msg_id) AS opening, last(value ORDER BY epoch_s, msg_id) AS closing
+      FROM r GROUP BY 1, 2, 3, 4),
+u AS (SELECT *, closing - coalesce(lag(closing) OVER (PARTITION BY house_id, household_id, plug_id ORDER BY day),
+                                   opening) AS used FROM d)
+SELECT house_id, household_id, day, count(*) AS plugs, sum(greatest(used, 0)) AS kwh,
+       count(*) FILTER (WHERE used < 0) AS drops
+FROM u GROUP BY 1, 2, 3
+"""
+
+
+def energy_use(readings: DataFrame, most_kwh: float = 10_000.0) -> DataFrame:
+    """Energy per household and UTC day from the work counters of its plugs.
+
+    A plug's day is folded to its first and last counter value before the shuffle.
+    A counter that went back (a fault or a reset) adds nothing and counts in ``drops``.
+    """
+    plug, at = ["house_id", "household_id", "plug_id"], F.struct("epoch_s", "msg_id")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("epoch_s") / 86400).cast("int"))
+    days = (readings.where((F.col("property") == 0) & F.col("value").between(0, most_kwh))
+            .groupBy(*plug, day.alias("day"))
+            .agg(F.min_by("value", at).alias("opening"), F.max_by("value", at).alias("closing")))
+    before = F.lag("closing").over(Window.partitionBy(*plug).orderBy("day"))
+    used = days.withColumn("used", F.col("closing") - F.coalesce(before, "opening"))
+    return (used.groupBy("house_id", "household_id", "day")
+            .agg(F.count(F.lit(1)).alias("plugs"), F.sum(F.greatest("used", F.lit(0.0))).alias("kwh"),
+                 F.count_if(F.col("used") < 0).alias("drops")))
+
+
+def household_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily energy use of every household in kWh."""
+    return energy_use(read_table(spark, tables_dir, "plug_readings"))

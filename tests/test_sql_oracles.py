@@ -77,6 +77,11 @@ CASES = {
     "read_raw_lines": (raw.read_raw_lines, raw.READ_RAW_LINES_SQL, ["file", "line_no"]),
     "sensor_quality_report": (sensors.sensor_quality_report, sensors.SENSOR_QUALITY_REPORT_SQL,
                               ["source", "hour_start"]),
+    "benchmark_peak_rate": (audit.benchmark_peak_rate, audit.BENCHMARK_PEAK_RATE_SQL, ["topology", "kind"]),
+    "plug_device_gaps": (plugs.plug_device_gaps, plugs.PLUG_DEVICE_GAPS_SQL,
+                         ["house_id", "household_id", "plug_id", "property", "last_epoch_s"]),
+    "household_energy_use": (plugs.household_energy_use, plugs.HOUSEHOLD_ENERGY_USE_SQL,
+                             ["house_id", "household_id", "day"]),
     "taxi_cell_hourly": (taxi.taxi_cell_hourly, taxi.TAXI_CELL_HOURLY_SQL, ["hour_start", "grid_id"]),
 }
 
@@ -90,5 +95,9 @@ def test_matches_duckdb(spark, name, scale):
     job, sql, key = CASES[name]
     tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     expected = duck(tables).execute(sql).df()
-    actual = job(spark, tables).toPandas()
+    result = job(spark, tables)
+    for column, kind in result.dtypes:
+        if kind == "date":  # DuckDB hands dates over as timestamps
+            expected[column] = expected[column].dt.date
+    actual = result.toPandas()
     assert_same_rows(actual, expected, key, tol=TOLERANCE.get(name, 1e-9), columns=list(expected.columns))
