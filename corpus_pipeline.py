@@ -38,9 +38,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of training sequences of at most 2,048 tokens."""
+    """Pieces of training sequences of at most 2,048 tokens, with their token ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.packed(packing.token_pieces(docs, tokenizer))
+    return packing.packed(packing.token_pieces(docs, tokenizer, with_ids=True))
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

@@ -116,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0
-                    part = ids[start:end]
+                    part = ids[start:end].view("<i4")
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(part.tobytes()), part)[:5 + with_ids])
             columns = list(zip(*rows)) if rows else [()] * (5 + with_ids)
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]

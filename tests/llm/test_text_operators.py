@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sensorium.llm import (context_tree, exact_dedup, hilbert, html_text, language_id, mixing, near_dedup, packing,
                            quality, token_counts)
 from sensorium.llm.tables import connected
@@ -125,6 +126,16 @@ def test_packing(docs, empty, tokenizer):
     assert packing.packed(packing.token_pieces(empty, tokenizer)).count() == 0
 
 
+def test_pipeline_sequences_hold_their_tokens(spark, docs, tokenizer):
+    encode = Tokenizer.from_file(tokenizer).encode
+    texts = {r[0]: r[1] or "" for r in ROWS}
+    pieces = corpus_pipeline.sequences(spark, docs, "").collect()
+    assert {r.doc_id for r in pieces} == set(texts)
+    for r in pieces:
+        ids = encode(texts[r.doc_id], add_special_tokens=False).ids + [0]
+        assert r.ids == ids[r.start:r.start + r.length] and len(r.ids) == r.length
+
+
 def test_packing_plan_places_every_piece_once():
     rng = np.random.default_rng(1)
     counts = {int(n): int(rng.integers(1, 50)) for n in rng.integers(1, 101, 60)}
