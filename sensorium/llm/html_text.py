@@ -20,6 +20,8 @@ from sensorium.sources.tables import read_table
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that may stand in a head; the start of any other ends it.
+IN_HEAD = frozenset("base link meta title style script noscript noframes template".split())
 #: Elements whose content is never shown.
 UNSEEN = frozenset("head title script style template noscript datalist object audio video canvas iframe select".split())
 #: Elements that stand on lines of their own, and those with an empty line around them.
@@ -87,7 +89,14 @@ class Page(HTMLParser):
         """A browser takes ``<![...>`` for a comment."""
         return self.parse_bogus_comment(i)
 
+    def end_head(self) -> None:
+        """Close a head that has no end tag, once something comes that belongs to the body."""
+        while self.open and self.open[-1] == "head":
+            self.leave(self.open.pop())
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         for closed, limit in ([CLOSES[tag]] if tag in CLOSES else []) + [_PARAGRAPH] * (tag in BLOCKS or tag in SPACED):
             self.close_latest(closed, limit)
         given = dict(attrs)
@@ -163,6 +172,8 @@ class Page(HTMLParser):
             self.columns[-1].gap = True
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self.end_head()
         if self.unseen:
             return
         if "pre" in self.open or "textarea" in self.open:

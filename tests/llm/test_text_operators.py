@@ -210,6 +210,8 @@ def test_curve_and_shards(spark, docs, empty):
     ("<ul><li>x<li>y<ol><li>z</ol></ul>after", "- x\n- y\n  1. z\n\nafter"),
     ("<table><tr><th>Name<th>N<tr><td>longer<td>1</table>", "Name    N\nlonger  1"),
     ("<div hidden>no<p>no</div>yes<script>'<p>no'</script><!-- no -->", "yes"),
+    ("<html><head><title>T</title>\n<p>Hello", "Hello"), ("<head><meta charset=utf-8><style>p {}</style> Hi <b>you", "Hi you"),
+    ("<head><noscript><p>no</p></noscript><template><p>no</template><link><h1>yes</h1></head>on", "yes\n\non"),
     ("<pre> a\n  b</pre>", " a\n  b"), (None, ""), ("", ""), ("</p></td><![x<!-", None), ("<div>" * 3000 + "deep", "deep")])
 def test_visible_text(html, text):
     found = html_text.visible_text(html)
