@@ -29,7 +29,7 @@ from sensorium.session import stored
 
 #: What a context consists of, nearest first: bytes so many places back, and at 0 the last
 #: byte outside ASCII, which tells languages and scripts apart.
-CONTEXT = (1, 2, 0, 3, 4)
+CONTEXT = (1, 2, 0, 3, 4, 5, 6)
 DEPTH = len(CONTEXT)
 #: Ends a text; texts begin after a row of these.
 END = b"\n"
@@ -37,6 +37,8 @@ END = b"\n"
 END_KEY = 0
 #: Texts of one slice that are worked on together, in bytes.
 SLICE = 1 << 21
+#: Byte runs whose trees are weighed together, if no two bytes of context have more.
+TREE_RUNS = 1 << 16
 
 _HALF = np.log(0.5)
 
@@ -173,9 +175,20 @@ def grown(codes: np.ndarray, counts: np.ndarray, top: int) -> list[tuple[Level,
     return levels
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs and their counts in parts of about :data:`TREE_RUNS`, each with all runs of its last two bytes of context."""
     found = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    if not found:
+        return
+    codes, counts = (np.concatenate(x) for x in zip(*found))
+    pairs = contexts(codes, 2).ravel()
+    order = np.argsort(pairs, kind="stable")
+    codes, counts, pairs = codes[order], counts[order], pairs[order]
+    start = 0
+    for end in [*np.flatnonzero(np.diff(pairs)) + 1, len(pairs)]:
+        if end - start >= TREE_RUNS or end == len(pairs) > start:
+            yield codes[start:end], counts[start:end]
+            start = end
 
 
 def run_scores(runs: DataFrame) -> DataFrame:
@@ -189,8 +202,7 @@ def run_scores(runs: DataFrame) -> DataFrame:
     dealt = runs.repartition(pair)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = _gathered(batches)
-        if len(codes):
+        for codes, counts in _gathered(batches):
             level, _ = grown(codes, counts, 2)[-1]
             parent = (level.nodes >> 8 & 255) << 8 | level.nodes & 255
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
@@ -203,20 +215,18 @@ def run_scores(runs: DataFrame) -> DataFrame:
     root = Level(nodes, *(np.bincount(at, x, len(nodes)) for x in (first.zeros, first.ones, first.weighted)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = _gathered(batches)
-        if not len(codes):
-            return
-        tree, bits = decisions(codes)
-        bits = bits.ravel()
-        levels = grown(codes, counts, 2)
-        for level, depth in ((first, 1), (root, 0)):
-            levels.append((level, np.searchsorted(level.nodes, (contexts(codes, depth) << 8 | tree).ravel())))
-        mixed = seen = None
-        for level, own in levels:
-            mixed = level.mix(own, bits, mixed, seen)
-            seen = level.zeros[own] + level.ones[own] > 0
-        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(
-            np.log10(mixed).reshape(-1, 8).sum(1))], ["key", "value"])
+        for codes, counts in _gathered(batches):
+            tree, bits = decisions(codes)
+            bits = bits.ravel()
+            levels = grown(codes, counts, 2)
+            for level, depth in ((first, 1), (root, 0)):
+                levels.append((level, np.searchsorted(level.nodes, (contexts(codes, depth) << 8 | tree).ravel())))
+            mixed = seen = None
+            for level, own in levels:
+                mixed = level.mix(own, bits, mixed, seen)
+                seen = level.zeros[own] + level.ones[own] > 0
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(
+                np.log10(mixed).reshape(-1, 8).sum(1))], ["key", "value"])
 
     return dealt.mapInArrow(score, "key bigint, value double")
 

@@ -193,6 +193,14 @@ def test_scores_are_probabilities(spark, docs, empty):
     assert context_tree.scored(empty, F.lit(True)).count() == 0
 
 
+def test_scores_learn_from_six_bytes_before(spark):
+    # Only the first letter, six places back, tells which letter comes last.
+    rows = [(i, ("p-----a", "q-----b")[i % 2]) for i in range(40)] + [(100, "p-----a"), (101, "p-----b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in context_tree.scored(docs, F.col("doc_id") < 100).collect()}
+    assert got[100] > got[101] + 0.5
+
+
 def test_curve_and_shards(spark, docs, empty):
     cells = spark.range(512).select(*[F.expr(f"(id div {8 ** i}) % 8").alias(f"c{i}") for i in range(3)])
     walk = sorted(cells.select(hilbert.curve_index(list(map(F.col, cells.columns)), 3).alias("at"), "*").collect())
