@@ -22,7 +22,7 @@ from sensorium.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that may stand in a head; the start of any other ends it.
 IN_HEAD = frozenset("base link meta title style script noscript noframes template".split())
-#: Elements whose content is never shown.
+#: Elements whose content is never shown, or not as it stands: of a select, only options are.
 UNSEEN = frozenset("head title script style template noscript datalist object audio video canvas iframe select".split())
 #: Elements that stand on lines of their own, and those with an empty line around them.
 BLOCKS = frozenset("address article aside body center dd details div dl dt fieldset figcaption figure footer form "
@@ -33,9 +33,12 @@ CELLS = frozenset(("td", "th"))
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": ({"tr"}, {"table"}),
           "thead": ({"thead", "tbody", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "caption"}, {"table"}),
-          "tfoot": ({"thead", "tbody", "caption"}, {"table"}), "body": ({"head"}, set())}
-_PARAGRAPH = ({"p"}, {"table", "td", "th", "caption", "button"})
+          "tfoot": ({"thead", "tbody", "caption"}, {"table"}), "body": ({"head"}, set()),
+          "option": ({"option"}, {"select", "datalist"}), "select": ({"select"}, set()), "input": ({"select"}, set()),
+          "textarea": ({"select"}, set())}
+_PARAGRAPH = ({"p"}, {"table", "td", "th", "caption", "button", "select"})
 _SPACES = re.compile(r"[ \t\n\r\f]+")
+_SEVERAL = re.compile(r"[ \t\n\r\f]*\+?0*([2-9]|1[0-9])")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -74,6 +77,41 @@ class Column:
         self.lines.append((lead + line).rstrip())
 
 
+class Choice:
+    """The options of a select: a list box shows all of them, any other the chosen one."""
+
+    def __init__(self, given: dict[str, str | None], depth: int) -> None:
+        self.boxed = "multiple" in given or bool(_SEVERAL.match(given.get("size") or ""))
+        self.depth = depth
+        self.texts: list[str] = []
+        self.labels: list[str] = []
+        self.chosen: int | None = None
+        self.first: int | None = None
+        self.barred = self.within = False
+
+    def start(self, tag: str, given: dict[str, str | None], hidden: bool) -> None:
+        if tag == "optgroup":
+            self.barred, self.within = "disabled" in given, False
+        elif tag == "option":
+            self.within = not (self.boxed and hidden)
+            if "selected" in given:
+                self.chosen = len(self.texts)
+            elif self.first is None and not self.barred and "disabled" not in given:
+                self.first = len(self.texts)
+            self.texts.append("")
+            self.labels.append(given.get("label") or "" if self.within else "")
+
+    def end(self, tag: str) -> None:
+        if tag in ("option", "optgroup"):
+            self.within = False
+            self.barred &= tag == "option"
+
+    def shown(self) -> list[str]:
+        texts = [label or text for label, text in zip(self.labels, self.texts)]
+        at = self.first if self.chosen is None else self.chosen
+        return texts if self.boxed else [] if at is None else [texts[at]]
+
+
 class Page(HTMLParser):
     """Builds the tree of open elements and writes text as it comes."""
 
@@ -81,6 +119,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
         self.unseen = 0
+        self.choice: Choice | None = None
         self.columns = [Column()]
         self.tables: list[list[list[Column]]] = []
         self.counts: list[int | None] = []
@@ -100,12 +139,17 @@ class Page(HTMLParser):
         for closed, limit in ([CLOSES[tag]] if tag in CLOSES else []) + [_PARAGRAPH] * (tag in BLOCKS or tag in SPACED):
             self.close_latest(closed, limit)
         given = dict(attrs)
-        hidden = tag in UNSEEN or "hidden" in given or bool(_HIDDEN.search(given.get("style") or ""))
+        concealed = "hidden" in given or bool(_HIDDEN.search(given.get("style") or ""))
+        hidden = tag in UNSEEN or concealed
         if tag in VOID:
             if not self.unseen and not hidden:
                 self.void(tag)
             return
         self.open.append(tag)
+        if self.choice:
+            self.choice.start(tag, given, hidden)
+        elif tag == "select" and not self.unseen and not concealed:
+            self.choice = Choice(given, len(self.open))
         if self.unseen or hidden:
             self.unseen += 1
             return
@@ -139,6 +183,8 @@ class Page(HTMLParser):
             self.columns[-1].end_line(gap=True)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.choice:
+            self.choice.end(tag)
         if tag in self.open:
             self.close_latest({tag}, {"td", "th", "table"} - {tag} if tag not in ("table", "tr", "tbody") else set())
 
@@ -155,6 +201,9 @@ class Page(HTMLParser):
     def leave(self, tag: str) -> None:
         if self.unseen:
             self.unseen -= 1
+            if self.choice and not self.unseen:
+                self.choose(self.choice)
+                self.choice = None
             return
         column = self.columns[-1]
         if tag in BLOCKS or tag in SPACED or tag in CELLS:
@@ -171,10 +220,22 @@ class Page(HTMLParser):
                 self.columns[-1].put(line)
             self.columns[-1].gap = True
 
+    def choose(self, choice: Choice) -> None:
+        """Write what a select shows: a list box in lines of its own, a chosen option within the text."""
+        column = self.columns[-1]
+        if choice.boxed:
+            column.end_line()
+        for text in choice.shown():
+            column.write(f" {text} ")
+            if choice.boxed:
+                column.end_line()
+
     def handle_data(self, data: str) -> None:
         if data.strip(" \t\n\r\f"):
             self.end_head()
         if self.unseen:
+            if self.choice and self.choice.within and UNSEEN.isdisjoint(self.open[self.choice.depth:]):
+                self.choice.texts[-1] += data
             return
         if "pre" in self.open or "textarea" in self.open:
             first, *rest = data.split("\n")

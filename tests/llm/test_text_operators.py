@@ -220,6 +220,10 @@ def test_curve_and_shards(spark, docs, empty):
     ("<div hidden>no<p>no</div>yes<script>'<p>no'</script><!-- no -->", "yes"),
     ("<html><head><title>T</title>\n<p>Hello", "Hello"), ("<head><meta charset=utf-8><style>p {}</style> Hi <b>you", "Hi you"),
     ("<head><noscript><p>no</p></noscript><template><p>no</template><link><h1>yes</h1></head>on", "yes\n\non"),
+    ("<p>Size <select><option>S<option selected>M</select> cm", "Size M cm"),
+    ("<select><option disabled>no<option>A</option>\n<option>B</select><p>on", "A\n\non"),
+    ("<select multiple><option>A<option hidden>no<option label=C>c</select>on", "A\nC\non"),
+    ("<select hidden><option>no</select><div hidden><select><option>no</select></div>yes", "yes"),
     ("<pre> a\n  b</pre>", " a\n  b"), (None, ""), ("", ""), ("</p></td><![x<!-", None), ("<div>" * 3000 + "deep", "deep")])
 def test_visible_text(html, text):
     found = html_text.visible_text(html)
