@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +55,17 @@ def connected(links: DataFrame) -> DataFrame:
             break
     stars = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
     return stored(stars.unionByName(stars.select(F.col("root").alias("id"), "root")).distinct())
+
+
+def in_order(turns: DataFrame) -> DataFrame:
+    """Turns of conversations by number, role and text, nulls first, each conversation in one partition.
+
+    Null roles and texts become empty. Sorting spills to disk, and readers take the rows as a stream.
+    """
+    filled = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    return filled.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+
+
+def record_batch(rows: list[tuple], kinds: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
