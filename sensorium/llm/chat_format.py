@@ -42,19 +42,18 @@ class Template:
     ends: frozenset[str] = field(default=frozenset({"assistant"}))
 
     @cached_property
-    def _mark_pattern(self) -> str:
-        every = sorted({m for pair in self.marks.values() for m in pair} | set(self.other_marks))
-        return "|".join(re.escape(mark) for mark in every)
+    def _every_mark(self) -> list[str]:
+        return sorted({mark for pair in self.marks.values() for mark in pair} | set(self.other_marks))
 
     @cached_property
     def _mark(self) -> re.Pattern[str]:
-        return re.compile(f"({self._mark_pattern})")
+        return re.compile(f"({'|'.join(map(re.escape, self._every_mark))})")
 
     @cached_property
     def _likeness(self) -> re.Pattern[str]:
-        """A mark with any number of backslashes after its first character."""
-        every = {m for pair in self.marks.values() for m in pair} | set(self.other_marks)
-        return re.compile("|".join(rf"(?<={re.escape(m[0])})\\*(?={re.escape(m[1:])})" for m in sorted(every)))
+        """The start of a mark, with any number of backslashes after its first character."""
+        first = "".join(re.escape(c) for c in sorted({mark[0] for mark in self._every_mark}))
+        return re.compile(rf"[{first}]\\*(?={'|'.join(re.escape(mark[1:]) for mark in self._every_mark)})")
 
     @cached_property
     def _roles(self) -> dict[str, str]:
@@ -64,7 +63,7 @@ class Template:
         return self._likeness.sub(lambda found: found[0] + "\\", text)
 
     def unescaped(self, text: str) -> str:
-        return self._likeness.sub(lambda found: found[0][1:], text)
+        return self._likeness.sub(lambda found: found[0][:-1], text)
 
     def segments(self, role: str, text: str) -> list[tuple[str, bool]]:
         """A turn's stretches of formatted text, each with its loss flag."""

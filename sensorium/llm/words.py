@@ -25,7 +25,7 @@ LOWER[65:91] += 32
 #: Bytes hashed in one pass.
 WINDOW = 1 << 18
 #: Bytes of text that :func:`slices` hands out together, unless one text is longer.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
