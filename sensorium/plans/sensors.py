@@ -14,6 +14,7 @@ from sensorium.functions.numbers import with_plain_numbers
 from sensorium.functions.times import parse_iso8601
 from sensorium.operators.aggregates import (population_correlation, tumbling_start,
                                             unpivot_measures, windowed_average)
+from sensorium.operators.gaps import BLOCK_LENGTH, fill_between
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, sequence_number
 from sensorium.operators.series import bucket_means, bucket_of, bucket_series, sliding_forecasts
 from sensorium.operators.validation import sensor_is_valid, split_valid, within
@@ -535,6 +536,47 @@ def sensor_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(ts.isNull()).alias("bad_timestamp"), *rules))
 
 
+_GOOD_SQL = {"temperature": "-40 AND 50", "humidity": "0 AND 100", "light": "0 AND 3000", "dust": "0 AND 2000",
+             "airquality_raw": "0 AND 300"}
+
+FILL_SENSOR_GAPS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT msg_id, CAST(timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts, lower(trim(source, ' ')) AS source,
+         {", ".join(f"CASE WHEN {m} BETWEEN {bounds} THEN {m} END AS {m}" for m, bounds in _GOOD_SQL.items())}
+  FROM sensor_readings
+  WHERE source IS NOT NULL AND TRY_CAST(timestamp AS TIMESTAMPTZ) IS NOT NULL AND regexp_matches(timestamp,
+        '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')),
+{", ".join(f"""{m}_points AS (SELECT source, ts, avg({m}) AS value FROM r WHERE {m} IS NOT NULL GROUP BY 1, 2),
+{m}_lines AS (SELECT r.msg_id, b.value + CASE WHEN a.ts > b.ts THEN
+                       (a.value - b.value) * epoch_us(r.ts - b.ts) / epoch_us(a.ts - b.ts) ELSE 0 END AS value
+              FROM r ASOF JOIN {m}_points b ON r.source = b.source AND r.ts >= b.ts
+                     ASOF JOIN {m}_points a ON r.source = a.source AND r.ts <= a.ts)""" for m in _GOOD_SQL)}
+SELECT r.msg_id, r.ts, r.source, {", ".join(f"coalesce(r.{m}, {m}_lines.value) AS {m}" for m in _GOOD_SQL)},
+       {" + ".join(f"CAST(r.{m} IS NULL AND {m}_lines.value IS NOT NULL AS INTEGER)" for m in _GOOD_SQL)} AS filled
+FROM r {" ".join(f"LEFT JOIN {m}_lines ON r.msg_id = {m}_lines.msg_id" for m in _GOOD_SQL)}
+"""
+
+
+def filled_readings(messages: DataFrame, block_length: int = BLOCK_LENGTH) -> DataFrame:
+    """Readings whose missing and impossible measures follow the same sensor's good values over time.
+
+    A sensor is its source, lower-cased and trimmed. Readings without a readable time or a
+    source are dropped. ``filled`` counts the measures that were replaced.
+    """
+    timed = (messages.select("msg_id", parse_iso8601("timestamp").alias("ts"), source_key().alias("source"),
+                             *[F.when(within(m, *SENSOR_BOUNDS_POSITIONAL[m]), F.col(m)).alias(m) for m in SENSOR_MEASURES])
+             .where(F.col("ts").isNotNull() & F.col("source").isNotNull()))
+    bad = sum(F.col(m).isNull().cast("int") for m in SENSOR_MEASURES)
+    whole = fill_between(timed.withColumn("_us", F.unix_micros("ts")).withColumn("_bad", bad),
+                         ["source"], "_us", SENSOR_MEASURES, block_length)
+    return whole.select("msg_id", "ts", "source", *SENSOR_MEASURES, (F.col("_bad") - bad).alias("filled"))
+
+
+def fill_sensor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and impossible sensor measures, interpolated over time between the same sensor's good values."""
+    return filled_readings(sensor_messages(spark, tables_dir, ["msg_id", "timestamp", "source", *SENSOR_MEASURES]))
+
+
 def audit_lines(df: DataFrame, role: str, clock: Column | None = None) -> DataFrame:
     """One audit line per row: role, wall-clock epoch millis and message id."""
     clock = F.current_timestamp() if clock is None else clock

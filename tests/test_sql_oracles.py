@@ -8,7 +8,7 @@ import pytest
 
 from conftest import duck
 from helpers import assert_same_rows
-from sensorium.plans import airspeed, applications, audit, plugs, raw, sensors, taxi
+from sensorium.plans import airspeed, applications, audit, loads, plugs, raw, sensors, taxi, taxi_drivers
 
 CASES = {
     "sensor_average_per_second": (sensors.sensor_average_per_second, sensors.SENSOR_AVERAGE_PER_SECOND_SQL,
@@ -82,6 +82,10 @@ CASES = {
                          ["house_id", "household_id", "plug_id", "property", "last_epoch_s"]),
     "household_energy_use": (plugs.household_energy_use, plugs.HOUSEHOLD_ENERGY_USE_SQL,
                              ["house_id", "household_id", "day"]),
+    "fill_sensor_gaps": (sensors.fill_sensor_gaps, sensors.FILL_SENSOR_GAPS_SQL, ["msg_id"]),
+    "predict_fares": (taxi_drivers.predict_fares, taxi_drivers.PREDICT_FARES_SQL, ["msg_id"]),
+    "taxi_driver_shifts": (taxi_drivers.taxi_driver_shifts, taxi_drivers.TAXI_DRIVER_SHIFTS_SQL, ["driver", "shift_start"]),
+    "forecast_house_load": (loads.forecast_house_load, loads.FORECAST_HOUSE_LOAD_SQL, ["house_id", "slice_start"]),
     "taxi_cell_hourly": (taxi.taxi_cell_hourly, taxi.TAXI_CELL_HOURLY_SQL, ["hour_start", "grid_id"]),
 }
 
