@@ -10,8 +10,9 @@ reads the rows that have come in meanwhile.
 Stopping and restarting a query resumes from its checkpoint. Outputs written
 per micro-batch go to ``batch_id=N`` folders, which a replayed batch overwrites;
 results read only committed batches. Results that depend on the order of all
-rows (message numbers, running totals, forecasts) are drawn from the stored rows
-when they are read, so rows may arrive in any order.
+rows (message numbers, running totals) are drawn from the stored rows when they
+are read, so rows may arrive in any order; forecasts are kept up to date in every
+micro-batch (:mod:`sensorium.streaming.forecasts`).
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ from sensorium.functions.times import parse_iso8601
 from sensorium.operators import messages as ops
 from sensorium.operators.aggregates import tumbling_start, unpivot_measures
 from sensorium.operators.ordering import block_of, sequence_number
-from sensorium.operators.series import bucket_of
 from sensorium.operators.validation import plug_is_valid, sensor_is_valid
-from sensorium.plans import airspeed, applications, plugs, sensors, taxi
+from sensorium.plans import airspeed, plugs, sensors, taxi
 from sensorium.schemas import PLUG_READINGS, SENSOR_MEASURES, SENSOR_READINGS
 from sensorium.session import workspace_dir
+from sensorium.sinks.blocks import read_merged
 from sensorium.sinks.files import append_batch, latest_batch, read_batch, read_batches
 from sensorium.sources.raw_lines import message_lines
 from sensorium.sources.tables import read_table, read_table_stream
+from sensorium.streaming.forecasts import forecast_schema, update_forecasts
 from sensorium.streaming.runner import each_batch, start
 
 def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -372,29 +374,23 @@ ACKS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("actio
 
 def stream_plug_forecasts(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                           max_files: int | None = None) -> DataFrame:
-    """Ten-step forecasts of plug values per property over all valid readings streamed so far.
-
-    A late reading changes the mean of its bucket and all windows that reach it, so
-    forecasts are fitted over the stored readings when the result is read.
-    """
+    """Ten-step forecasts of plug values per property over all valid readings streamed so far."""
     ws = workspace_dir(spark, "stream_plug_forecasts", tables_dir)
     src = read_table_stream(spark, tables_dir, "plug_readings", max_files).dropDuplicates(["msg_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where(plug_is_valid()), f"{ws}/valid", batch_id)
+        update_forecasts(batch.where(plug_is_valid()), batch_id, ws, ["property"], ["value"])
 
     start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
-    valid = read_batches(spark, f"{ws}/valid", PLUG_READINGS).withColumn("bucket", bucket_of("msg_id"))
-    return plugs.plug_forecasts_from_series(plugs.plug_forecast_series(valid))
+    return read_merged(spark, f"{ws}/forecasts", forecast_schema(["property"], False))
 
 
 def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                                 max_files: int | None = None) -> DataFrame:
     """The plug forecast-and-store application as one stream.
 
-    A single read feeds the valid readings, the insert table, the change log and the
-    acknowledgements. Bucket means and forecasts are written anew from all valid
-    readings each time the job is called.
+    A single read feeds the forecasts, the insert table, the change log and the
+    acknowledgements, all of them in every micro-batch.
     """
     ws = workspace_dir(spark, "stream_forecast_store_plugs", tables_dir)
     store = read_table(spark, tables_dir, "plug_store")
@@ -402,14 +398,12 @@ def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str, keep_runni
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(plug_is_valid())
-        append_batch(valid, f"{ws}/valid", batch_id)
+        update_forecasts(valid, batch_id, ws, ["property"], ["value"])
         append_batch(plugs.plug_insert_rows(valid), f"{ws}/inserts", batch_id)
         append_batch(plugs.plug_update_rows(valid, store), f"{ws}/change_log", batch_id)
         append_batch(sensors.route_acknowledgements(valid), f"{ws}/acks", batch_id)
 
     start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
-    valid = read_batches(spark, f"{ws}/valid", PLUG_READINGS).withColumn("bucket", bucket_of("msg_id"))
-    applications.write_plug_forecasts(valid, ws)
     return read_batches(spark, f"{ws}/acks", ACKS).drop("batch_id")
 
 
@@ -422,12 +416,10 @@ def stream_forecast_store_sensors(spark: SparkSession, tables_dir: str, keep_run
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = sensors.lowercase_text(sensors.with_event_time(batch)).where(sensor_is_valid())
-        append_batch(valid, f"{ws}/valid", batch_id)
+        update_forecasts(valid, batch_id, ws, [], SENSOR_MEASURES)
         append_batch(sensors.insert_rows(valid, "event_time"), f"{ws}/inserts", batch_id)
         append_batch(sensors.update_rows(valid, store), f"{ws}/change_log", batch_id)
         append_batch(sensors.route_acknowledgements(valid), f"{ws}/acks", batch_id)
 
     start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
-    valid = read_batches(spark, f"{ws}/valid", SENSOR_READINGS).withColumn("bucket", bucket_of("msg_id"))
-    applications.write_sensor_forecasts(valid, ws)
     return read_batches(spark, f"{ws}/acks", ACKS).drop("batch_id")

@@ -9,18 +9,22 @@ in the second.
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from sensorium.operators.series import bucket_of
 from sensorium.plans import airspeed, applications, plugs, raw, sensors, taxi
 from sensorium.session import workspace_dir
+from sensorium.sinks.blocks import read_merged
 from sensorium.sinks.files import append_batch, append_new
 from sensorium.sources.tables import read_table
 from sensorium.streaming import jobs as streams
 from sensorium.streaming import runner
+from sensorium.streaming.forecasts import forecast_schema, update_forecasts
 
 READINGS = ["sensor_readings", "plug_readings", "taxi_trips", "airspeed_readings"]
 
@@ -124,15 +128,19 @@ def test_sink_audit_logs_every_output_once(spark, stream_results):
 def test_forecast_applications_write_stores_and_forecasts(spark, stream_results):
     _, tables = stream_results
     cases = [("stream_forecast_store_plugs", plugs.store_inserts_plugs, plugs.store_updates_plugs,
-              plugs.forecast_plugs),
+              plugs.forecast_plugs, ["property"]),
              ("stream_forecast_store_sensors", sensors.store_inserts, sensors.store_updates,
-              sensors.forecast_sensors)]
-    for job, inserts, updates, forecasts in cases:
+              sensors.forecast_sensors, [])]
+    for job, inserts, updates, forecasts, keys in cases:
         out = workspace_dir(spark, job, tables)
-        for table, expected in [("inserts", inserts), ("change_log", updates), ("forecasts", forecasts)]:
+        for table, expected in [("inserts", inserts), ("change_log", updates)]:
             written, wanted = spark.read.parquet(f"{out}/{table}"), expected(spark, tables)
             assert written.count() == wanted.count() > 0
             assert written.select("msg_id").exceptAll(wanted.select("msg_id")).isEmpty()
+        schema = forecast_schema(keys, not keys)
+        names = [f.name for f in schema.fields if f.name != "forecast"]
+        assert_same_rows(read_merged(spark, f"{out}/forecasts", schema).toPandas(),
+                         forecasts(spark, tables).toPandas(), names, tol=1e-7)
     stored = spark.read.parquet(f"{workspace_dir(spark, 'stream_forecast_store_sensors', tables)}/inserts")
     assert stored.where("event_time IS NOT NULL").count() > 0
 
@@ -166,3 +174,20 @@ def test_stores_keep_rows_of_earlier_inputs(spark, tmp_path):
     for rows in (spark.range(0, 5), spark.range(0, 5), spark.range(3, 8)):
         append_new(rows.withColumnRenamed("id", "msg_id"), path, ["msg_id"])
     assert sorted(r.msg_id for r in spark.read.parquet(path).collect()) == list(range(8))
+
+
+def test_forecasts_follow_late_readings(spark, tmp_path):
+    """Small blocks, ids far apart and batches in random order; values made up for the test."""
+    pick = random.Random(4)
+    rows = [(k % 2, i, float(pick.randint(0, 50))) for k, i in enumerate(pick.sample(range(900), 150))]
+    schema = "property int, msg_id bigint, value double"
+    for batch_id in range(3):
+        update_forecasts(spark.createDataFrame(rows[batch_id * 50:batch_id * 50 + 50], schema), batch_id, str(tmp_path),
+                         ["property"], ["value"], block_ids=40)
+        if batch_id == 2:  # a batch that runs again after a restart changes nothing
+            update_forecasts(spark.createDataFrame(rows[batch_id * 50:batch_id * 50 + 50], schema), batch_id,
+                             str(tmp_path), ["property"], ["value"], block_ids=40)
+            so_far = spark.createDataFrame(rows[:batch_id * 50 + 50], schema).withColumn("bucket", bucket_of("msg_id"))
+            assert_same_rows(read_merged(spark, f"{tmp_path}/forecasts", forecast_schema(["property"], False)).toPandas(),
+                             plugs.plug_forecasts_from_series(plugs.plug_forecast_series(so_far)).toPandas(),
+                             ["property", "msg_id", "is_interpolated", "step"], tol=1e-7)
