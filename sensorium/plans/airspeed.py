@@ -59,18 +59,22 @@ def mean_text(total: Column, n: Column) -> Column:
     return F.concat(sign, whole, F.lit("."), frac)
 
 
-def outbox_rows(readings: DataFrame, seconds: int = WINDOW_SECONDS, topic: str = TOPIC) -> DataFrame:
-    """Kind 1: every reading as ``epoch_s,1,air_speed``; kind 2: every window as
-    ``start,2,mean``. All rows carry the outbox topic."""
-    raw = readings.select(F.lit(topic).alias("topic"), F.lit(1).alias("kind"), "msg_id", "epoch_s",
-                          F.concat_ws(",", F.col("epoch_s").cast("string"), F.lit("1"),
-                                      F.col("air_speed").cast("string")).alias("payload"))
-    means = window_means(readings, seconds)
-    agg = means.select(F.lit(topic).alias("topic"), F.lit(2).alias("kind"), "msg_id",
-                       F.col("window_epoch_s").alias("epoch_s"),
-                       F.concat_ws(",", F.col("window_epoch_s").cast("string"), F.lit("2"),
-                                   mean_text(F.col("total"), F.col("n"))).alias("payload"))
-    return raw.unionByName(agg)
+def single_rows(readings: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """Outbox rows of kind 1: every reading as ``epoch_s,1,air_speed``."""
+    return readings.select(F.lit(topic).alias("topic"), F.lit(1).alias("kind"), "msg_id", "epoch_s",
+                           F.concat_ws(",", F.col("epoch_s").cast("string"), F.lit("1"),
+                                       F.col("air_speed").cast("string")).alias("payload"))
+
+
+def mean_payload() -> Column:
+    """A window's outbox text ``start,2,mean``, from its start, sum and count."""
+    return F.concat_ws(",", F.col("window_epoch_s").cast("string"), F.lit("2"), mean_text(F.col("total"), F.col("n")))
+
+
+def mean_rows(means: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """Outbox rows of kind 2: every window's mean."""
+    return means.select(F.lit(topic).alias("topic"), F.lit(2).alias("kind"), "msg_id",
+                        F.col("window_epoch_s").alias("epoch_s"), mean_payload().alias("payload"))
 
 
 AIRSPEED_MONITOR_SQL = """
@@ -91,7 +95,8 @@ FROM c
 
 def airspeed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every reading and every 7-second mean to the outbox topic folder."""
-    rows = outbox_rows(airspeed_messages(spark, tables_dir))
+    readings = airspeed_messages(spark, tables_dir)
+    rows = single_rows(readings).unionByName(mean_rows(window_means(readings)))
     path = f"{workspace_dir(spark, 'airspeed_monitor', tables_dir)}/outbox"
     write_table(rows, path, partition_by=["topic"])
     return spark.read.parquet(path).select("topic", "kind", "msg_id", "epoch_s", "payload")

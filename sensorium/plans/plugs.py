@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.operators.aggregates import windowed_average
@@ -21,6 +21,7 @@ from sensorium.plans.sensors import append_acknowledged, routed
 from sensorium.schemas import PLUG_DEVICE_KEY, PLUG_READINGS
 from sensorium.session import materialize, workspace_dir
 from sensorium.sinks.files import write_table
+from sensorium.sinks.stores import upsert_newest
 from sensorium.sources.tables import distinct_messages, read_table
 
 PLUG_COLUMNS = PLUG_READINGS.fieldNames()
@@ -230,31 +231,25 @@ def store_updates_plugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_acknowledged(rows, f"{out}/change_log", f"{out}/acks", "update")
 
 
-def merge_plug_store(valid: DataFrame, store: DataFrame) -> DataFrame:
-    """The store after merging the newest valid reading per device key.
+def upsert_plugs(valid: DataFrame, store: DataFrame, path: str) -> DataFrame:
+    """Merge the newest valid reading per device key into the store at ``path``, which starts as ``store``.
 
-    The newest reading has the largest ``(epoch_s, msg_id)``. A stored key takes
-    it only when its time is not older than the stored one.
+    The newest reading has the largest ``(epoch_s, msg_id)``. A stored key takes it only
+    when its time is not older than the stored one.
     """
     newest = (valid.groupBy(*PLUG_DEVICE_KEY)
-              .agg(F.max_by(F.struct("epoch_s", "value", "msg_id"),
-                            F.struct("epoch_s", "msg_id")).alias("r")))
-    stored = store.select(*PLUG_DEVICE_KEY, F.struct("epoch_s", "value").alias("s"))
-    merged = newest.join(stored, PLUG_DEVICE_KEY, "full_outer")
-    take = F.col("r").isNotNull() & (F.col("s").isNull() | (F.col("r.epoch_s") >= F.col("s.epoch_s")))
-    return merged.select(*PLUG_DEVICE_KEY,
-                         F.when(take, F.col("r.epoch_s")).otherwise(F.col("s.epoch_s")).alias("epoch_s"),
-                         F.when(take, F.col("r.value")).otherwise(F.col("s.value")).alias("value"),
-                         F.when(take, F.col("r.msg_id")).alias("source_msg_id"))
+              .agg(F.max_by(F.struct("epoch_s", "value", "msg_id"), F.struct("epoch_s", "msg_id")).alias("r"))
+              .select(*PLUG_DEVICE_KEY, "r.*"))
+    merged = upsert_newest(newest.withColumn("at", F.col("epoch_s")), store.withColumn("at", F.col("epoch_s")), path,
+                           PLUG_DEVICE_KEY, ["epoch_s", "value"])
+    return merged.drop("at")
 
 
 def upsert_plug_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the newest valid reading per plug and property into the plug store."""
     valid = plug_messages(spark, tables_dir).where(plug_is_valid())
-    merged = merge_plug_store(valid, read_table(spark, tables_dir, "plug_store"))
     path = f"{workspace_dir(spark, 'upsert_plug_store', tables_dir)}/plug_store"
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    return upsert_plugs(valid, read_table(spark, tables_dir, "plug_store"), path)
 
 
 def interpolate_plug_buckets(valid: DataFrame) -> DataFrame:
@@ -297,34 +292,36 @@ def count_window_average(spark: SparkSession, tables_dir: str, run_length: int =
     return run_means(materialize(values), PLUG_DEVICE_KEY, "msg_id", "value", run_length)
 
 
-def _first_epoch(msgs: DataFrame):
-    """Smallest ``epoch_s`` of the input, as a scalar subquery."""
-    return msgs.select(F.min("epoch_s")).scalar()
+def first_epoch(readings: DataFrame) -> Column:
+    """Smallest ``epoch_s``, as a scalar subquery. Repeated deliveries don't change it."""
+    return readings.select(F.min("epoch_s")).scalar()
 
 
-def rescale_offsets(msgs: DataFrame, factor: float = 0.01) -> DataFrame:
+def rescale_offsets(msgs: DataFrame, first: Column, factor: float = 0.01) -> DataFrame:
     """``offset_ms = trunc(factor * (epoch_s - first) * 1000)`` in exact decimal arithmetic."""
     f = F.lit(Decimal(str(factor)))
-    delta = (F.col("epoch_s") - _first_epoch(msgs)).cast("decimal(20,0)")
+    delta = (F.col("epoch_s") - first).cast("decimal(20,0)")
     return msgs.select("msg_id", "epoch_s",
                        (delta * f * F.lit(Decimal(1000))).cast("bigint").alias("offset_ms"))
 
 
 def rescale_time(spark: SparkSession, tables_dir: str, factor: float = 0.01) -> DataFrame:
     """Each reading's replay offset: time since the first reading, scaled by ``factor``."""
-    return rescale_offsets(plug_messages(spark, tables_dir, ["msg_id", "epoch_s"]), factor)
+    first = first_epoch(read_table(spark, tables_dir, "plug_readings"))
+    return rescale_offsets(plug_messages(spark, tables_dir, ["msg_id", "epoch_s"]), first, factor)
 
 
-def within_horizon(msgs: DataFrame, factor: float = 0.01, horizon_s: int = 720) -> DataFrame:
+def within_horizon(msgs: DataFrame, first: Column, factor: float = 0.01, horizon_s: int = 720) -> DataFrame:
     """Rows within ``horizon_s`` of scaled time from the first reading (inclusive)."""
     bound = Decimal(horizon_s) / Decimal(str(factor))
-    limit = _first_epoch(msgs).cast("decimal(38,6)") + F.lit(bound)
+    limit = first.cast("decimal(38,6)") + F.lit(bound)
     return msgs.where(F.col("epoch_s").cast("decimal(38,6)") <= limit)
 
 
 def time_horizon(spark: SparkSession, tables_dir: str, factor: float = 0.01) -> DataFrame:
     """Readings within the replay horizon of 12 minutes of scaled time."""
-    return within_horizon(plug_messages(spark, tables_dir, ["msg_id", "epoch_s"]), factor)
+    first = first_epoch(read_table(spark, tables_dir, "plug_readings"))
+    return within_horizon(plug_messages(spark, tables_dir, ["msg_id", "epoch_s"]), first, factor)
 
 
 def union_sources(replicas: list[DataFrame]) -> DataFrame:

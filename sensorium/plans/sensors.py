@@ -22,6 +22,7 @@ from sensorium.schemas import (SENSOR_BOUNDS_BY_NAME, SENSOR_BOUNDS_POSITIONAL,
                                SENSOR_MEASURES)
 from sensorium.session import materialize, stored, workspace_dir
 from sensorium.sinks.files import append_new, write_table
+from sensorium.sinks.stores import upsert_newest
 from sensorium.sources.tables import distinct_messages, read_table
 
 ROUTES = ("update", "insert")
@@ -412,39 +413,28 @@ def store_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_acknowledged(rows, f"{out}/change_log", f"{out}/acks", "update")
 
 
-def merge_sensor_store(valid: DataFrame, store: DataFrame) -> DataFrame:
-    """The store after merging the newest valid reading per source key.
+def upsert_sensors(valid: DataFrame, store: DataFrame, path: str) -> DataFrame:
+    """Merge the newest valid reading per source key into the store at ``path``, which starts as ``store``.
 
     A new key takes its newest reading; a stored key takes it only when the
     reading is not older than the stored row. ``source_msg_id`` names the
     reading that wrote the row, NULL for untouched rows.
     """
-    timed = (valid.withColumn("_ts", parse_iso8601("timestamp"))
-             .where(F.col("_ts").isNotNull() & F.col("source").isNotNull())
-             .withColumn("_key", source_key()))
-    cols = ["timestamp", "longitude", "latitude"] + SENSOR_MEASURES
-    newest = (timed.groupBy("_key")
-              .agg(F.max_by(F.struct("_ts", "msg_id", *cols), F.struct("_ts", "msg_id")).alias("r"))
-              .select(F.col("_key").alias("source"), "r.*"))
-    held = store.select("source", F.struct(parse_iso8601("timestamp").alias("_ts"), *cols).alias("s"))
-    merged = newest.join(held, "source", "full_outer")
-    take = F.col("msg_id").isNotNull() & (F.col("s").isNull() | (F.col("_ts") >= F.col("s._ts")))
-    return merged.select(
-        *[F.when(take, F.col(c)).otherwise(F.col(f"s.{c}")).alias(c) for c in ["timestamp"]],
-        "source",
-        *[F.when(take, F.col(c)).otherwise(F.col(f"s.{c}")).alias(c)
-          for c in ["longitude", "latitude"] + SENSOR_MEASURES],
-        F.when(take, F.col("msg_id")).alias("source_msg_id"))
+    values = ["timestamp", "longitude", "latitude", *SENSOR_MEASURES]
+    timed = (valid.select("msg_id", parse_iso8601("timestamp").alias("at"), source_key().alias("source"), *values)
+             .where(F.col("at").isNotNull() & F.col("source").isNotNull()))
+    newest = (timed.groupBy("source")
+              .agg(F.max_by(F.struct("at", "msg_id", *values), F.struct("at", "msg_id")).alias("r"))
+              .select("source", "r.*"))
+    merged = upsert_newest(newest, store.withColumn("at", parse_iso8601("timestamp")), path, ["source"], values)
+    return merged.select("timestamp", "source", *values[1:], "source_msg_id")
 
 
 def upsert_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the newest valid reading per source into the sensor store."""
     valid = sensor_messages(spark, tables_dir).where(sensor_is_valid())
-    store = read_table(spark, tables_dir, "sensor_store")
-    merged = merge_sensor_store(valid, store)
     path = f"{workspace_dir(spark, 'upsert_sensor_store', tables_dir)}/sensor_store"
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    return upsert_sensors(valid, read_table(spark, tables_dir, "sensor_store"), path)
 
 
 def encode_lines(msgs: DataFrame) -> DataFrame:
@@ -577,14 +567,19 @@ def fill_sensor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled_readings(sensor_messages(spark, tables_dir, ["msg_id", "timestamp", "source", *SENSOR_MEASURES]))
 
 
-def audit_lines(df: DataFrame, role: str, clock: Column | None = None) -> DataFrame:
-    """One audit line per row: role, wall-clock epoch millis and message id."""
+def audit_lines(df: DataFrame, role: str, clock: Column | None = None, more: list[str] = ()) -> DataFrame:
+    """One audit line per row: role, message id, wall-clock epoch millis and the columns in ``more``."""
     clock = F.current_timestamp() if clock is None else clock
-    return df.select(F.lit(role).alias("role"), "msg_id", F.unix_millis(clock).alias("epoch_ms"))
+    return df.select(F.lit(role).alias("role"), "msg_id", F.unix_millis(clock).alias("epoch_ms"), *more)
 
 
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source log of every delivered reading, repeated deliveries included."""
-    lines = stored(audit_lines(read_table(spark, tables_dir, "sensor_readings"), "spout"))
-    append_new(lines, f"{workspace_dir(spark, 'source_audit', tables_dir)}/source_log", ["msg_id"])
-    return lines
+    """Source log of every delivered reading, repeated deliveries included.
+
+    The log names the file that each line came in, so a rerun adds only lines of new files.
+    """
+    source = F.concat_ws(" ", "_metadata.file_path", F.unix_micros("_metadata.file_modification_time"))
+    readings = read_table(spark, tables_dir, "sensor_readings").select("msg_id", source.alias("source_file"))
+    lines = stored(audit_lines(readings, "spout", more=["source_file"]))
+    append_new(lines, f"{workspace_dir(spark, 'source_audit', tables_dir)}/source_log", ["source_file"])
+    return lines.drop("source_file")

@@ -56,7 +56,7 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
     """
     spark = df.sparkSession
     if path_exists(spark, path):
-        held = spark.read.schema(df.schema).parquet(path).select(*keys)
+        held = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
         df = df.join(held, keys, "left_anti").select(*df.columns)
     df.write.mode("append").parquet(path)
     spark.catalog.refreshByPath(path)

@@ -17,6 +17,8 @@ micro-batch (:mod:`sensorium.streaming.forecasts`).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,12 +30,13 @@ from sensorium.operators.aggregates import tumbling_start, unpivot_measures
 from sensorium.operators.ordering import block_of, sequence_number
 from sensorium.operators.validation import plug_is_valid, sensor_is_valid
 from sensorium.plans import airspeed, plugs, sensors, taxi
-from sensorium.schemas import PLUG_READINGS, SENSOR_MEASURES, SENSOR_READINGS
+from sensorium.schemas import CSV_LINES, PLUG_READINGS, SENSOR_MEASURES, SENSOR_READINGS
 from sensorium.session import workspace_dir
-from sensorium.sinks.blocks import read_merged
+from sensorium.sinks.blocks import contents, read_blocks, read_merged, replace_blocks, touched_blocks
 from sensorium.sinks.files import append_batch, latest_batch, read_batch, read_batches
 from sensorium.sources.raw_lines import message_lines
 from sensorium.sources.tables import read_table, read_table_stream
+from sensorium.streaming.copies import new_messages, remember
 from sensorium.streaming.forecasts import forecast_schema, update_forecasts
 from sensorium.streaming.runner import each_batch, start
 
@@ -48,16 +51,15 @@ def latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                              max_files: int | None = None) -> DataFrame:
-    """One row per distinct sensor message, however late a copy arrives.
-
-    The deduplication state keeps every id seen (no watermark), so a copy is
-    dropped whenever it comes; the file sink commits each batch exactly once.
-    """
+    """One row per distinct sensor message, however late a copy arrives."""
     ws = workspace_dir(spark, "stream_dedupe_deliveries", tables_dir)
     src = read_table_stream(spark, tables_dir, "sensor_readings", max_files)
-    writer = src.dropDuplicates(["msg_id"]).writeStream.format("parquet").option("path", f"{ws}/table")
-    start(writer, f"{ws}/checkpoint", keep_running)
-    return spark.read.schema(SENSOR_READINGS).parquet(f"{ws}/table")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, f"{ws}/table", batch_id)
+
+    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    return read_batches(spark, f"{ws}/table", SENSOR_READINGS).drop("batch_id")
 
 
 def stream_ingest_plugs(spark: SparkSession, tables_dir: str, keep_running: bool = False,
@@ -66,40 +68,46 @@ def stream_ingest_plugs(spark: SparkSession, tables_dir: str, keep_running: bool
     received row to the source log."""
     ws = workspace_dir(spark, "stream_ingest_plugs", tables_dir)
     src = read_table_stream(spark, tables_dir, "plug_readings", max_files)
-    table = src.dropDuplicates(["msg_id"]).writeStream.format("parquet").option("path", f"{ws}/table")
-    audit = (sensors.audit_lines(src, "spout").writeStream.format("parquet")
-             .option("path", f"{ws}/source_log"))
-    start(audit, f"{ws}/checkpoint_audit", keep_running)
-    start(table, f"{ws}/checkpoint", keep_running)
-    return spark.read.schema(PLUG_READINGS).parquet(f"{ws}/table")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(sensors.audit_lines(batch, "spout"), f"{ws}/source_log", batch_id)
+        append_batch(new_messages(batch, f"{ws}/seen", batch_id), f"{ws}/table", batch_id)
+        remember(read_batch(spark, f"{ws}/table", batch_id, PLUG_READINGS), f"{ws}/seen", batch_id)
 
-# ----------------------------------------------------------------- raw message streams
+    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    return read_batches(spark, f"{ws}/table", PLUG_READINGS).drop("batch_id")
 
-RAW_LINES = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
-                          T.StructField("line", T.StringType())])
 
+# ----------------------------------------------------------------- raw message streams
 
 def stream_raw_lines(spark: SparkSession, tables_dir: str, keep_running: bool = False,
-                     max_files: int | None = None, max_lines: int = 5000) -> DataFrame:
-    """Raw lines of each file as they arrive, header included, up to ``max_lines`` per file.
+                     max_files: int | None = None) -> DataFrame:
+    """Every raw line of the incoming files, header included and nothing parsed, in a raw table.
 
-    The stop is a filter on the line number, so it needs no state; the file
-    sink commits each micro-batch exactly once.
+    Each batch also logs its lines: role, file, line number and one clock reading.
     """
     ws = workspace_dir(spark, "stream_raw_lines", tables_dir)
     src = read_table_stream(spark, tables_dir, "csv_lines", max_files)
-    kept = src.where(F.col("line_no") <= max_lines).select("file", "line_no", "line")
-    start(kept.writeStream.format("parquet").option("path", f"{ws}/lines"), f"{ws}/checkpoint", keep_running)
-    return spark.read.schema(RAW_LINES).parquet(f"{ws}/lines")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, f"{ws}/lines", batch_id)
+        append_batch(_logged(batch, "spout"), f"{ws}/source_log", batch_id)
+
+    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    return read_batches(spark, f"{ws}/lines", CSV_LINES).drop("batch_id")
+
+
+def _logged(lines: DataFrame, role: str) -> DataFrame:
+    """One log line per row, all with the same wall-clock time."""
+    return lines.select(F.lit(role).alias("role"), "file", "line_no", F.lit(time.time_ns() // 1_000_000).alias("epoch_ms"))
 
 
 def _numbered(spark: SparkSession, ws: str, name: str, schema: T.StructType) -> DataFrame:
     """Stored rows of raw messages, with ``msg_id`` drawn from the line numbers of all messages so far."""
     lines = read_batches(spark, f"{ws}/lines", LINE_KEY).select("file", "line_no").distinct()
     ids = sequence_number(lines, ["file"], ["line_no"], block_of("line_no"), "msg_id")
-    rows = read_batches(spark, f"{ws}/{name}", schema).withColumnRenamed("msg_id", "line_no")
-    return rows.join(ids, ["file", "line_no"]).drop("line_no")
+    held = T.StructType([T.StructField("line_no" if f.name == "msg_id" else f.name, f.dataType) for f in schema.fields])
+    return read_batches(spark, f"{ws}/{name}", held).join(ids, ["file", "line_no"]).drop("line_no")
 
 
 def _raw_stream(spark: SparkSession, tables_dir: str, job: str, transform, schema: T.StructType,
@@ -116,6 +124,7 @@ def _raw_stream(spark: SparkSession, tables_dir: str, job: str, transform, schem
         lines = message_lines(batch)
         append_batch(lines.select("file", "line_no"), f"{ws}/lines", batch_id)
         out = transform(lines.withColumn("msg_id", F.col("line_no")).withColumn("fields", split_fields("payload")))
+        out = out.withColumnRenamed("msg_id", "line_no")
         append_batch(out, f"{ws}/output", batch_id)
         if extra is not None:
             extra(out, batch_id, ws)
@@ -183,15 +192,11 @@ SINK_LOG = T.StructType([T.StructField("role", T.StringType()), T.StructField("f
 def sink_audit(spark: SparkSession, tables_dir: str, keep_running: bool = False,
                max_files: int | None = None) -> DataFrame:
     """Run the identity micro-pattern as a stream and log each output message as it
-    leaves: role, file, id, micro-batch and one wall-clock reading per batch."""
-    import time
+    leaves: role, file, id, micro-batch and one wall-clock reading per batch.
 
+    The stored log names lines by their number in the file, which never changes."""
     def log(out: DataFrame, batch_id: int, ws: str) -> None:
-        clock_ms = int(time.time() * 1000)
-        lines = out.select(F.lit("sink").alias("role"), "file", "msg_id",
-                           F.lit(batch_id).cast("bigint").alias("batch_id"),
-                           F.lit(clock_ms).cast("bigint").alias("epoch_ms"))
-        append_batch(lines.drop("batch_id"), f"{ws}/sink_log", batch_id)
+        append_batch(_logged(out, "sink"), f"{ws}/sink_log", batch_id)
 
     ws = workspace_dir(spark, "sink_audit", tables_dir)
     _raw_stream(spark, tables_dir, "sink_audit", ops.identity, _MSG, keep_running, extra=log,
@@ -303,17 +308,66 @@ def stream_airspeed_means(spark: SparkSession, tables_dir: str, keep_running: bo
     agg = airspeed.window_means(src).drop("mean_air_speed")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.lit(airspeed.TOPIC).alias("topic"), F.lit(2).alias("kind"), "msg_id",
-                            F.col("window_epoch_s").alias("epoch_s"),
-                            F.concat_ws(",", F.col("window_epoch_s").cast("string"), F.lit("2"),
-                                        airspeed.mean_text(F.col("total"), F.col("n"))).alias("payload"))
-        append_batch(rows, f"{ws}/outbox", batch_id)
+        append_batch(airspeed.mean_rows(batch), f"{ws}/outbox", batch_id)
 
     result = _updated_windows(spark, agg, ws, ["window_epoch_s"], keep_running, publish)
     return result.select(F.timestamp_seconds("window_epoch_s").alias("window_start"), "n",
                          (F.col("total") / F.col("n")).alias("mean_air_speed"), "msg_id")
 
 
+WINDOWS = T.StructType([*[T.StructField(c, T.LongType()) for c in ("window_epoch_s", "n", "total", "msg_id")],
+                        T.StructField("payload", T.StringType()), T.StructField("changed", T.BooleanType())])
+OUTBOX = T.StructType([T.StructField("topic", T.StringType()), T.StructField("kind", T.IntegerType()),
+                       T.StructField("msg_id", T.LongType()), T.StructField("epoch_s", T.LongType()),
+                       T.StructField("payload", T.StringType())])
+
+
+def update_windows(readings: DataFrame, path: str, batch_id: int, block_s: int = 25_200) -> DataFrame:
+    """Add a batch's readings to the stored windows; returns those whose published row changes.
+
+    Windows lie in blocks of time, and only blocks with new readings are written again.
+    """
+    spark = readings.sparkSession
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("series", F.lit(0)).withColumn("block", F.expr(f"floor(window_epoch_s / {block_s})"))
+
+    new = placed(airspeed.window_means(readings).drop("mean_air_speed"))
+    held, touched = contents(spark, path, before=batch_id), touched_blocks(new)
+    if not touched:
+        return spark.createDataFrame([], WINDOWS)
+    before = read_blocks(spark, path, WINDOWS, held, touched).drop("changed").withColumnRenamed("payload", "published")
+    sums = (placed(before).unionByName(new.withColumn("published", F.lit(None).cast("string")))
+            .groupBy("series", "block", "window_epoch_s")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "total")], F.max("published").alias("published"),
+                 F.max("msg_id").alias("msg_id"),
+                 F.max(F.when(F.col("published").isNotNull(), F.col("msg_id"))).alias("published_id")))
+    payload = airspeed.mean_payload()
+    changed = ~(payload.eqNullSafe(F.col("published")) & F.col("msg_id").eqNullSafe(F.col("published_id")))
+    state = sums.withColumn("payload", payload).withColumn("changed", changed)
+    held = replace_blocks(state.select(*WINDOWS.fieldNames(), "series", "block"), path, batch_id, held)
+    return read_blocks(spark, path, WINDOWS, held, touched).where("changed")
+
+
+def stream_airspeed_monitor(spark: SparkSession, tables_dir: str, keep_running: bool = False,
+                            max_files: int | None = None) -> DataFrame:
+    """The air-speed monitor as one stream: one read feeds single readings and window means.
+
+    Every reading goes to the outbox once; a window's row goes there when it first has one and
+    again whenever a later reading changes it. The result holds each window's newest row.
+    """
+    ws = workspace_dir(spark, "stream_airspeed_monitor", tables_dir)
+    src = read_table_stream(spark, tables_dir, "airspeed_readings", max_files).where(F.col("air_speed").isNotNull())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        means = airspeed.mean_rows(update_windows(batch, f"{ws}/windows", batch_id))
+        append_batch(airspeed.single_rows(batch).unionByName(means), f"{ws}/outbox", batch_id)
+
+    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    single = read_batches(spark, f"{ws}/outbox", OUTBOX).where("kind = 1").drop("batch_id")
+    return single.unionByName(airspeed.mean_rows(read_merged(spark, f"{ws}/windows", WINDOWS)))
+
+
 # ----------------------------------------------------------------- taxi
 
 TAX_INPUTS = T.StructType([
@@ -325,12 +379,12 @@ def stream_running_tax(spark: SparkSession, tables_dir: str, keep_running: bool
                        max_files: int | None = None) -> DataFrame:
     """Streaming running totals of MTA tax and tolls in id order, whatever order trips arrive in."""
     ws = workspace_dir(spark, "stream_running_tax", tables_dir)
-    src = read_table_stream(spark, tables_dir, "taxi_trips", max_files).dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "taxi_trips", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.select(*TAX_INPUTS.fieldNames()), f"{ws}/trips", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return taxi.running_tax_rows(read_batches(spark, f"{ws}/trips", TAX_INPUTS))
 
 
@@ -347,7 +401,7 @@ def stream_taxi_tolls(spark: SparkSession, tables_dir: str, keep_running: bool =
     per-batch partial cell counts; the cell branch merges the partials, so a late
     trip still counts in its minute."""
     ws = workspace_dir(spark, "stream_taxi_tolls", tables_dir)
-    src = read_table_stream(spark, tables_dir, "taxi_trips", max_files).dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "taxi_trips", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         trips = taxi.lowercase_trips(batch)
@@ -355,7 +409,7 @@ def stream_taxi_tolls(spark: SparkSession, tables_dir: str, keep_running: bool =
         append_batch(trips.select(*TAX_INPUTS.fieldNames()), f"{ws}/trips", batch_id)
         append_batch(taxi.grid_counts(trips), f"{ws}/cell_partials", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     alert = read_batches(spark, f"{ws}/alerts", ALERTS).drop("batch_id")
     tax = taxi.running_tax_rows(read_batches(spark, f"{ws}/trips", TAX_INPUTS)).drop("running_tolls")
     cells = (read_batches(spark, f"{ws}/cell_partials", CELL_PARTIALS)
@@ -376,12 +430,12 @@ def stream_plug_forecasts(spark: SparkSession, tables_dir: str, keep_running: bo
                           max_files: int | None = None) -> DataFrame:
     """Ten-step forecasts of plug values per property over all valid readings streamed so far."""
     ws = workspace_dir(spark, "stream_plug_forecasts", tables_dir)
-    src = read_table_stream(spark, tables_dir, "plug_readings", max_files).dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "plug_readings", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         update_forecasts(batch.where(plug_is_valid()), batch_id, ws, ["property"], ["value"])
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return read_merged(spark, f"{ws}/forecasts", forecast_schema(["property"], False))
 
 
@@ -394,7 +448,7 @@ def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str, keep_runni
     """
     ws = workspace_dir(spark, "stream_forecast_store_plugs", tables_dir)
     store = read_table(spark, tables_dir, "plug_store")
-    src = read_table_stream(spark, tables_dir, "plug_readings", max_files).dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "plug_readings", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(plug_is_valid())
@@ -403,7 +457,7 @@ def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str, keep_runni
         append_batch(plugs.plug_update_rows(valid, store), f"{ws}/change_log", batch_id)
         append_batch(sensors.route_acknowledgements(valid), f"{ws}/acks", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return read_batches(spark, f"{ws}/acks", ACKS).drop("batch_id")
 
 
@@ -412,7 +466,7 @@ def stream_forecast_store_sensors(spark: SparkSession, tables_dir: str, keep_run
     """The city-sensor forecast-and-store application as one stream, like the one of plugs."""
     ws = workspace_dir(spark, "stream_forecast_store_sensors", tables_dir)
     store = read_table(spark, tables_dir, "sensor_store")
-    src = read_table_stream(spark, tables_dir, "sensor_readings", max_files).dropDuplicates(["msg_id"])
+    src = read_table_stream(spark, tables_dir, "sensor_readings", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = sensors.lowercase_text(sensors.with_event_time(batch)).where(sensor_is_valid())
@@ -421,5 +475,5 @@ def stream_forecast_store_sensors(spark: SparkSession, tables_dir: str, keep_run
         append_batch(sensors.update_rows(valid, store), f"{ws}/change_log", batch_id)
         append_batch(sensors.route_acknowledgements(valid), f"{ws}/acks", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return read_batches(spark, f"{ws}/acks", ACKS).drop("batch_id")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorium.session import workspace_dir
+from sensorium.streaming.copies import new_messages, remember
 
 INTERVAL = "1 second"
 
@@ -42,17 +43,21 @@ def stop(spark: SparkSession, job: str, tables_dir: str) -> None:
         query.stop()
 
 
-def each_batch(df: DataFrame, handler) -> DataStreamWriter:
+def each_batch(df: DataFrame, handler, seen: str | None = None) -> DataStreamWriter:
     """A writer that hands every micro-batch and its id to ``handler``.
 
-    The batch is persisted while the handler runs, so a handler that feeds
-    several outputs reads the batch's input once.
+    With ``seen``, a folder for the ids of earlier batches, only new messages are handed
+    on. They are persisted while the handler runs, so a handler that feeds several
+    outputs reads the batch's input once.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = new_messages(batch, seen, batch_id) if seen else batch
+        rows.persist()
         try:
-            handler(batch, batch_id)
+            if seen:
+                remember(rows, seen, batch_id)
+            handler(rows, batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return df.writeStream.foreachBatch(run)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import rules_in_python as ref
 from sensorium.plans import audit, plugs, raw, sensors
 from sensorium.sources.csv_ingest import classify_lines
+from sensorium.session import workspace_dir
 from sensorium.sources.tables import read_table
 
 
@@ -111,15 +112,11 @@ def test_latency_percentiles_rank_bounds(spark, tables):
 
 
 def test_upserts_are_idempotent(spark, tables):
-    valid = plugs.valid_plug_messages(spark, tables)
-    first = plugs.merge_plug_store(valid, read_table(spark, tables, "plug_store"))
-    second = plugs.merge_plug_store(valid, first.select("house_id", "household_id", "plug_id", "property",
-                                                        "epoch_s", "value"))
     key = ["house_id", "household_id", "plug_id", "property"]
-    a = first.select(*key, "epoch_s", "value").toPandas().sort_values(key).reset_index(drop=True)
-    b = second.select(*key, "epoch_s", "value").toPandas().sort_values(key).reset_index(drop=True)
-    pd.testing.assert_frame_equal(a, b)
-    assert first.groupBy(*key).count().where("count > 1").count() == 0
+    first, second = (plugs.upsert_plug_store(spark, tables).toPandas().sort_values(key).reset_index(drop=True)
+                     for _ in range(2))
+    pd.testing.assert_frame_equal(first, second)
+    assert not first.duplicated(key).any()
 
 
 def test_shards_are_balanced_and_written(spark, tables):
@@ -139,7 +136,12 @@ def test_encode_decode_round_trip(spark, tables):
     assert expected.exceptAll(back.select(*cols)).count() == 0
 
 
-def test_source_audit_counts_every_delivery(spark, tables):
-    log = sensors.source_audit(spark, tables)
-    assert log.count() == read_table(spark, tables, "sensor_readings").count()
+def test_source_audit_counts_every_delivery(spark, sf0001, tmp_path):
+    readings = read_table(spark, sf0001, "sensor_readings").limit(50)
+    path = f"{workspace_dir(spark, 'source_audit', str(tmp_path))}/source_log"
+    for inputs in (1, 2):  # the same deliveries arrive once more in a file of their own
+        readings.coalesce(1).write.mode("append").parquet(f"{tmp_path}/sensor_readings.parquet")
+        for _ in range(2):  # a rerun over the same files logs nothing new
+            log = sensors.source_audit(spark, str(tmp_path))
+            assert log.count() == spark.read.parquet(path).count() == 50 * inputs
     assert log.where("role <> 'spout' OR epoch_ms IS NULL").count() == 0

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from sensorium.operators.series import bucket_of
 from sensorium.plans import airspeed, applications, plugs, raw, sensors, taxi
+from sensorium.schemas import AIRSPEED_READINGS
 from sensorium.session import workspace_dir
 from sensorium.sinks.blocks import read_merged
 from sensorium.sinks.files import append_batch, append_new
 from sensorium.sources.tables import read_table
 from sensorium.streaming import jobs as streams
 from sensorium.streaming import runner
+from sensorium.streaming.copies import new_messages, remember
 from sensorium.streaming.forecasts import forecast_schema, update_forecasts
 
 READINGS = ["sensor_readings", "plug_readings", "taxi_trips", "airspeed_readings"]
@@ -71,7 +73,7 @@ def stream_results(spark, staged):
             streams.stream_forecast_store_plugs, streams.stream_forecast_store_sensors,
             streams.stream_raw_lines, streams.stream_project_field, streams.stream_sequence_transform,
             streams.stream_data_gen_fields, streams.stream_plug_average, streams.stream_taxi_average,
-            streams.stream_windowed_correlation]
+            streams.stream_windowed_correlation, streams.stream_airspeed_monitor]
     for job in jobs:
         job(spark, tables, max_files=1)
     add_rest()
@@ -90,7 +92,8 @@ CASES = [
     ("stream_plug_forecasts", plugs.forecast_plugs, ["property", "msg_id", "is_interpolated", "step"]),
     ("stream_forecast_store_plugs", applications.forecast_store_plugs, ["msg_id", "action"]),
     ("stream_forecast_store_sensors", applications.forecast_store_sensors, ["msg_id", "action"]),
-    ("stream_raw_lines", raw.read_raw_lines, ["file", "line_no"]),
+    ("stream_raw_lines", lambda spark, tables: read_table(spark, tables, "csv_lines"), ["file", "line_no"]),
+    ("stream_airspeed_monitor", airspeed.airspeed_monitor, ["kind", "msg_id"]),
     ("stream_project_field", raw.project_field, ["file", "msg_id"]),
     ("stream_sequence_transform", raw.sequence_transform, ["file", "msg_id"]),
     ("stream_data_gen_fields", raw.data_gen_fields, ["file", "msg_id", "pos"]),
@@ -125,6 +128,51 @@ def test_sink_audit_logs_every_output_once(spark, stream_results):
     assert (log.role == "sink").all()
 
 
+def test_logs_hold_every_line_once(spark, stream_results):
+    results, tables = stream_results
+    lines = read_table(spark, tables, "csv_lines").select("file", "line_no")
+    for job, log in (("stream_raw_lines", "source_log"), ("sink_audit", "sink_log")):
+        logged = spark.read.parquet(f"{workspace_dir(spark, job, tables)}/{log}")
+        assert logged.count() == len(results[job]) == logged.select("file", "line_no").distinct().count()
+        assert logged.select("file", "line_no").exceptAll(lines).isEmpty()
+
+
+def test_monitor_publishes_readings_once_and_windows_when_they_change(spark, stream_results):
+    results, tables = stream_results
+    outbox = spark.read.parquet(f"{workspace_dir(spark, 'stream_airspeed_monitor', tables)}/outbox")
+    readings, means = (outbox.where(F.col("kind") == kind).toPandas() for kind in (1, 2))
+    assert readings.msg_id.is_unique and len(readings) == (results["stream_airspeed_monitor"].kind == 1).sum()
+    assert not means.duplicated(["epoch_s", "msg_id", "payload"]).any()
+    newest = means.sort_values("batch_id").groupby("epoch_s").payload.last()
+    shown = results["stream_airspeed_monitor"].query("kind == 2").set_index("epoch_s").payload
+    assert newest.sort_index().equals(shown.sort_index())
+
+
+def test_window_rows_are_published_when_they_change(spark, tmp_path):
+    """Readings of two windows in four batches, made up for the test."""
+    batches = [[(1, "a", 10, 3), (2, "a", 20, 10)], [(3, "b", 16, 6)], [(5, "b", 13, 0)], [(4, "a", 13, 1)]]
+    published = [{(r.window_epoch_s, r.msg_id, r.payload) for r in streams.update_windows(
+        spark.createDataFrame(rows, AIRSPEED_READINGS), str(tmp_path), i).collect()} for i, rows in enumerate(batches)]
+    assert published == [{(0, 1, "0,2,10.00"), (7, 2, "7,2,20.00")}, {(0, 3, "0,2,13.00")}, {(0, 5, "0,2,13.00")}, set()]
+
+
+def test_copies_are_dropped_for_ever(spark, tmp_path):
+    """Ids in random order, a third of them delivered again later; one bit remains of each."""
+    pick = random.Random(2)
+    ids = pick.sample(range(70_000), 3000)
+    ids += pick.sample(ids, 1000)
+    kept, seen = [], str(tmp_path)
+    for batch_id in range(4):
+        batch = spark.createDataFrame([(i,) for i in ids[batch_id * 1000:][:1000]], "msg_id bigint")
+        for _ in range(1 + batch_id % 2):  # every other batch runs again after a restart
+            fresh = new_messages(batch, seen, batch_id)
+            rows = [r.msg_id for r in fresh.collect()]
+            remember(fresh, seen, batch_id)
+        kept += rows
+    assert sorted(kept) == sorted(set(ids))
+    assert new_messages(spark.range(70_000).toDF("msg_id"), seen, 4).count() == 70_000 - 3000
+
+
 def test_forecast_applications_write_stores_and_forecasts(spark, stream_results):
     _, tables = stream_results
     cases = [("stream_forecast_store_plugs", plugs.store_inserts_plugs, plugs.store_updates_plugs,
