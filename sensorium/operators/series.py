@@ -60,12 +60,32 @@ def bucket_series(rows: DataFrame, keys: list[str], measures: list[str], bucket:
     return grouped.select(*keys, bucket, F.inline(F.concat(real, mean)))
 
 
-def _halo_blocks(x: Column, block_rows: int, reach: int) -> Column:
-    """Blocks that need the row at position ``x``: its own, and the next one when the
-    row is among the last ``reach`` of its block."""
+def _halo_blocks(x: Column, block_rows: int, before: int, after: int = 0) -> Column:
+    """Blocks that need the row at position ``x``: its own, and those next to it when the row is
+    among the ``before`` rows that come before a block or the ``after`` rows that follow one."""
     own = F.floor((x - 1) / F.lit(block_rows)).cast("bigint")
-    tail = F.pmod(x - 1, F.lit(block_rows)) >= F.lit(block_rows - reach)
-    return F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))
+    place = F.pmod(x - 1, F.lit(block_rows))
+    tail = F.when(place >= F.lit(block_rows - before), own + 1)
+    head = F.when((place < F.lit(after)) & (own > 0), own - 1)
+    return F.array_compact(F.array(own, tail, head))
+
+
+def around(rows: DataFrame, keys: list[str], x: str, value: str, reach: int, name: str,
+           block_rows: int = FIT_BLOCK_ROWS) -> DataFrame:
+    """Add ``name``, the values from ``reach`` positions before to ``reach`` after each row, fewer at the ends.
+
+    ``x`` numbers each series 1, 2, 3, ...; blocks of positions keep a long series in many tasks.
+    """
+    own = F.floor((F.col(x) - 1) / F.lit(block_rows))
+    spread = rows.withColumn("_xb", F.explode(_halo_blocks(F.col(x), block_rows, reach, reach)))
+    near = Window.partitionBy(*keys, "_xb").orderBy(x).rowsBetween(-reach, reach)
+    return spread.withColumn(name, F.collect_list(value).over(near)).where(F.col("_xb") == own).drop("_xb")
+
+
+def median_of(values: Column) -> Column:
+    """Median of an array of numbers; of an even count, the mean of the middle two."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
 
 
 def sliding_forecasts(series: DataFrame, series_keys: list[str], order_by: list[str],
@@ -104,29 +124,78 @@ def positioned_forecasts(rows: DataFrame, series_keys: list[str], metrics: list[
     """
     ctx = F.col(context) if context else F.lit(False)
     base = rows.select(*series_keys, *carried, "_x", ctx.alias("_ctx"), *metrics)
-    long = base.unpivot([*series_keys, *carried, "_x", "_ctx"], metrics, "metric", "_y")
-    reach = window - 1
+    lines = _fitted_lines(base, series_keys, metrics, window, window - 1, block_rows)
+    fitted = (_one_per_metric(lines.where(~F.col("_halo") & ~F.col("_ctx")), [*series_keys, *carried], metrics)
+              .where(F.col("_line.n") >= 2))
+    return (fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+            .select(*series_keys, *carried, "metric", "step",
+                    (F.col("_line.a") + F.col("_line.b") * F.col("step")).alias("forecast")))
+
+
+def _fitted_lines(rows: DataFrame, series_keys: list[str], metrics: list[str], window: int, reach: int,
+                  block_rows: int) -> DataFrame:
+    """Add ``_line_<metric>``: the points ``n`` of each row's frame, the fitted value ``a`` at the row and the slope ``b``.
+
+    All measures of a row stay together, so the window sorts each row once. Rows marked
+    ``_halo`` are copies that precede a block.
+    """
     own_block = F.floor((F.col("_x") - 1) / F.lit(block_rows))
-    spread = (long.withColumn("_xb", F.explode(_halo_blocks(F.col("_x"), block_rows, reach)))
-              .withColumn("_halo", (F.col("_xb") != own_block) | F.col("_ctx")))
-    w = Window.partitionBy(*series_keys, "metric", "_xb").orderBy("_x")
-    lags = [F.col("_y")] + [F.lag("_y", k).over(w) for k in range(1, window)]
+    spread = (rows.withColumn("_xb", F.explode(_halo_blocks(F.col("_x"), block_rows, reach)))
+              .withColumn("_halo", F.col("_xb") != own_block).withColumn("_ys", F.struct(*metrics)))
+    w = Window.partitionBy(*series_keys, "_xb").orderBy("_x")
+    lagged = spread.select("*", *[F.lag("_ys", k).over(w).alias(f"_lag{k}") for k in range(1, window)])
     # Frame positions relative to the current row: u = 0, -1, ..., -(window - 1).
-    n = sum(F.when(v.isNotNull(), 1).otherwise(0) for v in lags)
-    sy = sum(F.coalesce(v, F.lit(0.0)) for v in lags)
-    suy = sum(F.coalesce(v, F.lit(0.0)) * F.lit(-float(k)) for k, v in enumerate(lags) if k)
-    fitted = (spread.select(*series_keys, *carried, "metric", "_halo",
-                            n.alias("_n"), sy.alias("_sy"), suy.alias("_suy"))
-              .where(~F.col("_halo") & (F.col("_n") >= 2)))
-    nn = F.col("_n").cast("double")
-    su = -nn * (nn - 1) / 2
-    suu = (nn - 1) * nn * (2 * nn - 1) / 6
-    slope = (nn * F.col("_suy") - su * F.col("_sy")) / (nn * suu - su * su)
-    intercept = (F.col("_sy") - slope * su) / nn
-    line = fitted.select(*series_keys, *carried, "metric", slope.alias("_b"), intercept.alias("_a"))
-    return (line.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-            .select(*series_keys, *carried, "metric", "step",
-                    (F.col("_a") + F.col("_b") * F.col("step")).alias("forecast")))
+    sums = []
+    for m in metrics:
+        values = [F.col(m), *[F.col(f"_lag{k}")[m] for k in range(1, window)]]
+        sums.append(F.struct(
+            sum(F.when(v.isNotNull(), 1).otherwise(0) for v in values).cast("double").alias("n"),
+            sum(F.coalesce(v, F.lit(0.0)) for v in values).alias("y"),
+            sum(F.coalesce(v, F.lit(0.0)) * F.lit(-float(k)) for k, v in enumerate(values) if k).alias("uy"))
+            .alias(f"_sum_{m}"))
+    summed = lagged.select(*spread.columns, *sums)
+
+    def line(m: str) -> Column:
+        n, y, uy = (F.col(f"_sum_{m}.{part}") for part in ("n", "y", "uy"))
+        u, uu = -n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+        slope = F.when(n >= 2, (n * uy - u * y) / (n * uu - u * u))
+        return F.struct(n.alias("n"), ((y - slope * u) / n).alias("a"), slope.alias("b")).alias(f"_line_{m}")
+
+    return summed.select(*spread.columns, *[line(m) for m in metrics]).drop("_ys")
+
+
+def _one_per_metric(lines: DataFrame, columns: list[str], metrics: list[str]) -> DataFrame:
+    each = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"_line_{m}").alias("_line")) for m in metrics])
+    return lines.select(*columns, F.inline(each))
+
+
+def forecast_errors(rows: DataFrame, series_keys: list[str], metrics: list[str], actual: str, window: int = 10,
+                    horizon: int = 10, block_rows: int = FIT_BLOCK_ROWS) -> DataFrame:
+    """How far forecasts miss, per series, ``metric`` and ``step``, beside repeating the last value.
+
+    ``rows`` carry their position ``_x``. A row is compared with the forecasts made 1 to ``horizon``
+    positions before it if its boolean column ``actual`` holds. Returns ``n``, ``mae``, ``rmse`` and
+    ``naive_mae``. Errors are added up where they arise; no forecast is stored or joined.
+    """
+    base = rows.select(*series_keys, "_x", actual, *metrics)
+    lines = _fitted_lines(base, series_keys, metrics, window, window - 1 + horizon, block_rows)
+    known = F.struct(*[F.struct(F.col(m).alias("y"), F.col(f"_line_{m}").alias("line")).alias(m) for m in metrics])
+    w = Window.partitionBy(*series_keys, "_xb").orderBy("_x")
+    lagged = (lines.withColumn("_known", known)
+              .select(*series_keys, "_halo", actual, *metrics, *[F.lag("_known", h).over(w).alias(f"_ago{h}")
+                                                                for h in range(1, horizon + 1)])
+              .where(~F.col("_halo") & F.col(actual)))
+    pairs = []
+    for m in metrics:
+        for h in range(1, horizon + 1):
+            ago = F.col(f"_ago{h}")[m]
+            pairs.append(F.struct(F.lit(m).alias("metric"), F.lit(h).alias("step"), F.col(m).alias("value"),
+                                  ago["y"].alias("last"), ago["line"]["a"].alias("a"), ago["line"]["b"].alias("b")))
+    each = lagged.select(*series_keys, F.inline(F.array(*pairs)))
+    error = F.col("a") + F.col("b") * F.col("step") - F.col("value")
+    return (each.where(F.col("b").isNotNull()).groupBy(*series_keys, "metric", "step")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                 F.avg(F.abs(F.col("last") - F.col("value"))).alias("naive_mae")))
 
 
 def run_means(rows: DataFrame, keys: list[str], order_col: str, value: str, run_length: int = 60,

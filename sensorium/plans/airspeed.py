@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.operators.autocorrelation import circular_autocorrelation as _autocorrelation
+from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, sequence_number
+from sensorium.operators.series import around, median_of
 from sensorium.session import materialize, workspace_dir
 from sensorium.sinks.files import write_table
 from sensorium.sources.tables import distinct_messages, read_table
@@ -138,3 +140,35 @@ def normalized_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFram
     return ac.join(zero, "station").select(
         "station", "lag", F.try_divide(F.col("ac").cast("double"), F.col("ac0").cast("double"))
         .alias("r"))
+
+
+CLEAN_AIRSPEED_SQL = """
+WITH r AS (SELECT DISTINCT * FROM airspeed_readings WHERE air_speed IS NOT NULL),
+l AS (SELECT *, list(air_speed) OVER (PARTITION BY station ORDER BY epoch_s, msg_id ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS near
+      FROM r),
+m AS (SELECT *, list_median(near) AS m FROM l),
+d AS (SELECT *, list_median(list_transform(near, lambda v: abs(v - m))) AS d FROM m)
+SELECT msg_id, station, epoch_s, air_speed, abs(air_speed - m) > 3 * 1.4826 * d AS is_spike,
+       CASE WHEN abs(air_speed - m) > 3 * 1.4826 * d THEN m ELSE air_speed END AS clean_speed
+FROM d
+"""
+
+
+def despiked(readings: DataFrame, reach: int = 5, limit: float = 3.0, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Readings with ``is_spike`` and ``clean_speed``, by each station's order of event time.
+
+    A reading is a spike if it lies more than ``limit`` standard deviations, estimated from the
+    median deviation, from the median of its neighbourhood: ``reach`` readings on either side.
+    """
+    numbered = sequence_number(readings, ["station"], ["epoch_s", "msg_id"], block_of("epoch_s", block_rows), "_x")
+    near = around(numbered, ["station"], "_x", "air_speed", reach, "_near").withColumn("_m", median_of(F.col("_near")))
+    spread = median_of(F.transform("_near", lambda v: F.abs(v - F.col("_m"))))
+    spike = F.abs(F.col("air_speed") - F.col("_m")) > F.lit(limit * 1.4826) * F.col("_d")
+    return near.withColumn("_d", spread).withColumn("is_spike", spike).select(
+        "msg_id", "station", "epoch_s", "air_speed", "is_spike",
+        F.when(F.col("is_spike"), F.col("_m")).otherwise(F.col("air_speed").cast("double")).alias("clean_speed"))
+
+
+def clean_airspeed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spikes in every station's series, each with the median of the readings around it."""
+    return despiked(materialize(airspeed_messages(spark, tables_dir)))

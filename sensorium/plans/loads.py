@@ -67,3 +67,40 @@ def load_forecasts(loads: DataFrame, ahead_s: int = 1800, day_s: int = 86400) ->
 def forecast_house_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every house's load half an hour ahead, from its present load and earlier days at that time."""
     return load_forecasts(house_loads(load_readings(spark, tables_dir)))
+
+
+PLUG_LOAD_OUTLIERS_SQL = f"""
+WITH r AS (SELECT house_id, household_id, plug_id, value, (epoch_s // 900 - k) * 900 AS w FROM ({_LOADS_SQL}), range(4) t(k)),
+o AS (SELECT w, median(value) AS overall_median FROM r GROUP BY 1),
+p AS (SELECT w, house_id, household_id, plug_id, median(value) AS own FROM r GROUP BY 1, 2, 3, 4)
+SELECT to_timestamp(w) AT TIME ZONE 'UTC' AS window_start, house_id, any_value(overall_median) AS overall_median,
+       count(*) AS plugs, count(*) FILTER (WHERE own > overall_median) AS above,
+       count(*) FILTER (WHERE own > overall_median) / count(*) AS share
+FROM p JOIN o USING (w) GROUP BY 1, 2
+"""
+
+
+def load_outliers(readings: DataFrame, window_s: int = 3600, slide_s: int = 900) -> DataFrame:
+    """Per sliding window and house: the share of its plugs whose median load exceeds that of all readings.
+
+    Equal readings of a slide are counted before they are copied to the windows that hold it,
+    and medians work on these counts.
+    """
+    first = F.floor(F.col("epoch_s") / slide_s)
+    windows = F.transform(F.sequence(first - (window_s // slide_s - 1), first), lambda slide: slide * slide_s)
+    seen = readings.groupBy(*PLUG, "value", windows.alias("windows")).agg(F.count(F.lit(1)).alias("n"))
+    spread = seen.select(*PLUG, "value", "n", F.explode("windows").alias("start"))
+    middle = F.percentile("value", F.lit(0.5), F.col("n"))
+    overall = (spread.groupBy("start", "value").agg(F.sum("n").alias("n"))
+               .groupBy("start").agg(middle.alias("overall_median")))
+    plugs = spread.groupBy("start", *PLUG).agg(middle.alias("own_median"))
+    above = F.count_if(F.col("own_median") > F.col("overall_median"))
+    return (plugs.join(overall, "start").groupBy("start", "house_id", "overall_median")
+            .agg(F.count(F.lit(1)).alias("plugs"), above.alias("above"))
+            .select(F.timestamp_seconds("start").alias("window_start"), "house_id", "overall_median", "plugs", "above",
+                    (F.col("above") / F.col("plugs")).alias("share")))
+
+
+def plug_load_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Houses that draw unusually much, over a sliding hour."""
+    return load_outliers(load_readings(spark, tables_dir))

@@ -122,3 +122,73 @@ def taxi_driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return driver_shifts(trips.select(F.upper("hack_license").alias("driver"), "pickup", "dropoff",
                                       (cents("fare_amount") + cents("tip_amount")).alias("takings")))
+
+
+_AREA_SQL = """CASE WHEN {0}_latitude >= 40.70 AND {0}_latitude < 40.85 AND {0}_longitude > -74.02 AND {0}_longitude <= -73.92
+                    THEN CAST(3 * trunc(trunc(({0}_latitude - 40) * 100 - 70) / 5)
+                              + trunc(trunc((-{0}_longitude - 73) * 100 - 92) / 5) AS INTEGER) END"""
+
+TAXI_PROFITABLE_AREAS_SQL = f"""
+WITH t AS (SELECT msg_id, upper(taxi_id) AS taxi, epoch({_TIME_SQL.format("pickup_datetime")}) AS a,
+                  epoch({_TIME_SQL.format("dropoff_datetime")}) AS b, {_AREA_SQL.format("pickup")} AS a_area,
+                  {_AREA_SQL.format("dropoff")} AS b_area,
+                  CASE WHEN isfinite(fare_amount) AND isfinite(tip_amount) AND fare_amount >= 0 AND tip_amount >= 0
+                       THEN fare_amount + tip_amount END AS takings
+           FROM (SELECT DISTINCT * FROM taxi_trips)),
+u AS (SELECT * FROM t WHERE b >= a),
+q AS (SELECT CAST(ceil(b / 900) * 900 AS BIGINT) AS slot, a_area AS area, count(*) AS trips, median(takings) AS median_takings
+      FROM u WHERE a_area IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT taxi, CAST((ceil(b / 900) + k) * 900 AS BIGINT) AS slot, arg_max(coalesce(b_area, -1), (b, msg_id)) AS area FROM u, range(2) r(k) GROUP BY 1, 2),
+f AS (SELECT slot, area, count(*) AS free_taxis FROM l
+      WHERE area >= 0 AND NOT EXISTS (SELECT 1 FROM u WHERE u.taxi = l.taxi AND u.a <= l.slot AND l.slot < u.b) GROUP BY 1, 2)
+SELECT to_timestamp(slot) AT TIME ZONE 'UTC' AS slot_end, area, coalesce(trips, 0) AS trips, median_takings,
+       coalesce(free_taxis, 0) AS free_taxis, median_takings / free_taxis AS profit
+FROM q FULL JOIN f USING (slot, area)
+"""
+
+
+def area_profits(trips: DataFrame, slot_s: int = 900) -> DataFrame:
+    """What a trip from each area earns at the end of each slot, against the taxis that stand free there.
+
+    ``trips`` has ``taxi``, ``msg_id``, the seconds ``start`` and ``end``, ``start_area``, ``end_area`` (NULL outside)
+    and ``takings``. A taxi is free where it dropped someone off in the last two slots, unless one
+    of its trips is under way. That shows in the latest end of all trips begun so far, kept in one
+    row per taxi and slot, however many trips the taxi makes.
+    """
+    def slot(second: str) -> Column:
+        return F.ceil(F.col(second) / slot_s)
+
+    asked = (trips.where("start_area IS NOT NULL").groupBy(slot("end").alias("slot"), F.col("start_area").alias("area"))
+             .agg(F.count(F.lit(1)).alias("trips"), F.percentile("takings", F.lit(0.5)).alias("median_takings")))
+    none = F.lit(None)
+    begun = trips.select("taxi", slot("start").alias("slot"), F.col("end").alias("until"),
+                         none.cast("struct<end:bigint,msg_id:bigint,end_area:int>").alias("last"))
+    left = trips.select("taxi", F.explode(F.array(slot("end"), slot("end") + 1)).alias("slot"),
+                        none.cast("bigint").alias("until"), F.struct("end", "msg_id", "end_area").alias("last"))
+    places = begun.unionByName(left).groupBy("taxi", "slot").agg(F.max("until").alias("until"), F.max("last").alias("last"))
+    so_far = Window.partitionBy("taxi").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    free = (places.withColumn("until", F.max("until").over(so_far))
+            .where(F.col("last.end_area").isNotNull() & (F.col("until") <= F.col("slot") * slot_s))
+            .groupBy("slot", F.col("last.end_area").alias("area")).agg(F.count(F.lit(1)).alias("free_taxis")))
+    return asked.join(free, ["slot", "area"], "full_outer").select(
+        F.timestamp_seconds(F.col("slot") * slot_s).alias("slot_end"), "area", F.coalesce("trips", F.lit(0)).alias("trips"),
+        "median_takings", F.coalesce("free_taxis", F.lit(0)).alias("free_taxis"),
+        (F.col("median_takings") / F.col("free_taxis")).alias("profit"))
+
+
+def taxi_profitable_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where free taxis should go: earnings of a trip per free taxi, by area and quarter hour."""
+    places = [f"{end}_{axis}" for end in ("pickup", "dropoff") for axis in ("latitude", "longitude")]
+    trips = timed_trips(taxi_messages(spark, tables_dir, ["msg_id", "taxi_id", "pickup_datetime", "dropoff_datetime", *places,
+                                                          "fare_amount", "tip_amount"]))
+
+    def area(end: str) -> Column:
+        lat, lon = F.col(f"{end}_latitude"), F.col(f"{end}_longitude")
+        inside = (lat >= BOX_LAT[0]) & (lat < BOX_LAT[1]) & (lon > BOX_LON[0]) & (lon <= BOX_LON[1])
+        return F.when(inside, grid_id(lat, lon))
+
+    paid = [(F.col(c) >= 0) & (F.col(c) < float("inf")) for c in ("fare_amount", "tip_amount")]
+    return area_profits(trips.select(
+        "msg_id", F.upper("taxi_id").alias("taxi"), F.unix_seconds("pickup").alias("start"),
+        F.unix_seconds("dropoff").alias("end"), area("pickup").alias("start_area"), area("dropoff").alias("end_area"),
+        F.when(paid[0] & paid[1], F.col("fare_amount") + F.col("tip_amount")).alias("takings")))

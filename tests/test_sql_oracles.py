@@ -8,7 +8,7 @@ import pytest
 
 from conftest import duck
 from helpers import assert_same_rows
-from sensorium.plans import airspeed, applications, audit, loads, plugs, raw, sensors, taxi, taxi_drivers
+from sensorium.plans import accuracy, airspeed, applications, audit, loads, plugs, raw, sensors, taxi, taxi_drivers
 
 CASES = {
     "sensor_average_per_second": (sensors.sensor_average_per_second, sensors.SENSOR_AVERAGE_PER_SECOND_SQL,
@@ -86,11 +86,16 @@ CASES = {
     "predict_fares": (taxi_drivers.predict_fares, taxi_drivers.PREDICT_FARES_SQL, ["msg_id"]),
     "taxi_driver_shifts": (taxi_drivers.taxi_driver_shifts, taxi_drivers.TAXI_DRIVER_SHIFTS_SQL, ["driver", "shift_start"]),
     "forecast_house_load": (loads.forecast_house_load, loads.FORECAST_HOUSE_LOAD_SQL, ["house_id", "slice_start"]),
+    "clean_airspeed": (airspeed.clean_airspeed, airspeed.CLEAN_AIRSPEED_SQL, ["msg_id"]),
+    "plug_load_outliers": (loads.plug_load_outliers, loads.PLUG_LOAD_OUTLIERS_SQL, ["window_start", "house_id"]),
+    "taxi_profitable_areas": (taxi_drivers.taxi_profitable_areas, taxi_drivers.TAXI_PROFITABLE_AREAS_SQL,
+                              ["slot_end", "area"]),
+    "forecast_accuracy": (accuracy.forecast_accuracy, accuracy.FORECAST_ACCURACY_SQL, ["series", "step"]),
     "taxi_cell_hourly": (taxi.taxi_cell_hourly, taxi.TAXI_CELL_HOURLY_SQL, ["hour_start", "grid_id"]),
 }
 
 # Forecasts come from different but equivalent least-squares formulas.
-TOLERANCE = {"forecast_sensors": 1e-7, "forecast_plugs": 1e-7, "count_window_average": 1e-12}
+TOLERANCE = {"forecast_accuracy": 1e-7, "forecast_sensors": 1e-7, "forecast_plugs": 1e-7, "count_window_average": 1e-12}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
