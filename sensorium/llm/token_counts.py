@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from functools import cache
 from operator import sub
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -38,7 +39,12 @@ class PrefixCounter:
     """Token counts at every character of a word, by the last token of each prefix."""
 
     def __init__(self, vocab: Vocabulary):
-        self.ranks, self.longest, self.parts = vocab.ranks, vocab.longest, vocab.parts
+        self.ranks, self.parts = vocab.ranks, vocab.parts
+        #: Finds all tokens that end at each place of a piece.
+        self.endings = ahocorasick.Automaton()
+        for token in vocab.ranks:
+            self.endings.add_word(token.decode("latin-1"), (len(token), token))
+        self.endings.make_automaton()
         self.follows: dict[tuple[bytes, bytes], bool] = {}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int, float]]] = {}
 
@@ -77,18 +83,16 @@ class PrefixCounter:
 
     def counts(self, piece: bytes) -> list[int]:
         """Token count of each prefix of a piece that the split pattern leaves whole."""
-        ranks, follows, last, counts = self.ranks, self.follows, [b""], [0]
-        for end in range(1, len(piece) + 1):
-            for start in range(end - self.longest if end > self.longest else 0, end):
-                token = piece[start:end]
-                if token in ranks:
-                    if start:
-                        apart = follows.get((last[start], token))
-                        if not (self.may_follow(last[start], token) if apart is None else apart):
-                            continue
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+        follows, last, counts = self.follows, [b""], [0]
+        for end, (size, token) in self.endings.iter(piece.decode("latin-1")):  # the longest token first at each end
+            if end + 1 == len(last):
+                start = end + 1 - size
+                if start:
+                    apart = follows.get((last[start], token))
+                    if not (self.may_follow(last[start], token) if apart is None else apart):
+                        continue
+                last.append(token)
+                counts.append(counts[start] + 1)
         del counts[0]
         return counts
 

@@ -51,7 +51,6 @@ class Vocabulary:
         #: The two tokens that each merged token is made of.
         self.parts = {bytes(letters[c] for c in a + b): tuple(bytes(letters[c] for c in x) for x in (a, b))
                       for a, b in pairs}
-        self.longest = max(map(len, self.ranks))
         self.encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
         self._added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")"
                                  if self.added else "(?!)()")
