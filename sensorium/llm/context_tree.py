@@ -6,11 +6,12 @@ estimates the next bit from its counts (Krichevsky-Trofimov), and weighs "stop
 here" against "look further back" by how well either explains the training texts.
 A prediction mixes the estimates of all depths with those weights.
 
-Counting is distributed: tasks count the byte runs and words of their own batch of
-texts, and only distinct ones travel. Trees with the same last two bytes of context are
-weighed together, the two levels above them from their sums. The probability of
-each run goes back to the batches that hold it, where texts add them up. The
-model has as many nodes as the corpus has contexts; no task holds all of it.
+Texts are cut into batches of bounded size. Tasks count the distinct byte runs of a
+batch and send them on in packed arrays, dealt out by four symbols of context, so that
+no common pair of letters is one task's work. Trees are complete below that; the levels
+above are weighed from their sums, whose number is bounded by the symbols there are.
+The probability of each run goes back to the batches that hold it, where texts add
+them up. The model has as many nodes as the corpus has contexts; no task holds all.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorium.llm import words
@@ -31,38 +33,43 @@ from sensorium.session import stored
 #: byte outside ASCII, which tells languages and scripts apart.
 CONTEXT = (1, 2, 0, 3, 4, 5, 6)
 DEPTH = len(CONTEXT)
+#: Symbols of context that runs are dealt out by, and slots for them.
+DEALT, SLOTS = 4, 2048
 #: Ends a text; texts begin after a row of these.
 END = b"\n"
-#: Stands for the end of a text among the hashes of words.
-END_KEY = 0
-#: Texts of one slice that are worked on together, in bytes.
-SLICE = 1 << 21
-#: Byte runs whose trees are weighed together, if no two bytes of context have more.
-TREE_RUNS = 1 << 16
+#: Bytes of text in a batch, and in a slice that is worked on together, unless one text is longer.
+BATCH, SLICE = 1 << 24, 1 << 20
+#: Runs whose trees are weighed together, at least.
+TREE_RUNS = 1 << 17
 
 _HALF = np.log(0.5)
 
+Fragment = tuple[int, np.ndarray, np.ndarray]
+
 
 def plain(text: bytes) -> bytes:
     """The words of a text, A-Z in lower case, with one space between them."""
     return b" ".join(text.lower().split())
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of whole plain texts of about :data:`SLICE` bytes, with the index of the first."""
-    first, size, found = 0, 0, []
+def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Runs of whole texts of about :data:`SLICE` bytes."""
+    size, found = 0, []
     for text in texts:
-        found.append(plain(text.as_py()))
+        found.append(text.as_py())
         size += len(found[-1])
         if size >= SLICE:
-            yield first, found
-            first, size, found = first + len(found), 0, []
+            yield found
+            size, found = 0, []
     if found:
-        yield first, found
+        yield found
 
 
 def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts and their ends with its context, as one number, and each text's bounds."""
+    """Every byte of the texts and their ends after its context, as one number, and each text's bounds.
+
+    The nearest symbol comes first, so numbers in order have equal contexts side by side at every depth.
+    """
     before = max(CONTEXT)
     data = np.frombuffer(b"".join(END * before + t + END for t in texts), np.uint8)
     sizes = np.array([len(t) + 1 for t in texts])
@@ -70,7 +77,7 @@ def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     places = np.arange(bounds[-1]) + np.repeat((np.arange(len(texts)) + 1) * before, sizes)
     marks = np.maximum.accumulate(np.where((data > 127) | (data == END[0]), np.arange(len(data)), 0))
     codes = np.zeros(len(places), np.uint64)
-    for back in reversed(CONTEXT):
+    for back in CONTEXT:
         codes = codes << np.uint64(8) | data[places - back if back else marks[places - 1]]
     return codes << np.uint64(8) | data[places], bounds
 
@@ -83,39 +90,124 @@ def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of several counts, and their sums."""
-    keys, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return keys, np.bincount(where, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
+    """Distinct keys of several counts in order, and their sums."""
+    keys = np.concatenate([p[0] for p in parts])
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], np.concatenate([p[1] for p in parts])[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes; those of the same place stand together, as most of them are alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    if not size:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def fragment(batch: int, keys: np.ndarray, values: np.ndarray) -> tuple:
+    """Keys in order with their values, as a row."""
+    return batch, len(keys), packed(np.diff(keys, prepend=np.uint64(0))), packed(values)
+
+
+def _opened(row: dict, kind: type) -> Fragment:
+    size = row["size"]
+    return row["batch"], np.cumsum(unpacked(row["keys"], size, np.uint64), dtype=np.uint64), unpacked(row["values"], size, kind)
+
+
+FRAGMENT = "batch bigint, size int, keys binary, values binary"
+_KINDS = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+_NAMES = ["batch", "size", "keys", "values"]
 
 
-def batch_counts(batched: DataFrame) -> DataFrame:
-    """Distinct words and byte runs of each batch: ``batch``, ``word``, ``key`` and ``n``, how often training texts have it."""
+def batches_of(docs: DataFrame, train: Column) -> DataFrame:
+    """Plain texts in batches of about :data:`BATCH` bytes: ``batch``, ``doc_id``, ``train``, ``text``."""
+    rows = docs.select("doc_id", F.coalesce(train, F.lit(False)).alias("train"),
+                       F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for batch in batches:
+            texts = [plain(text.as_py()) for text in batch.column(2)]
+            ends = done + np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+            numbers = (TaskContext.get().partitionId() << 32) + ends // BATCH
+            done = int(ends[-1]) if len(ends) else done
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), batch.column(0), batch.column(1),
+                                              pa.array(texts, pa.binary())], ["batch", "doc_id", "train", "text"])
+
+    return stored(rows.mapInArrow(cut, "batch bigint, doc_id bigint, train boolean, text binary"), "zstd")
+
+
+def counted(batched: DataFrame, keys_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], slot_bits: int) -> DataFrame:
+    """Distinct keys of each batch with how often training texts have them, in fragments by ``slot``.
+
+    The slot follows from the upper ``slot_bits`` bits of a key.
+    """
+
+    def rows_of(number: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+        keys, seen = _summed(parts)
+        slots = (words.mixed(keys >> np.uint64(64 - slot_bits)) % np.uint64(SLOTS)).astype(np.int16)
+        order = np.argsort(slots, kind="stable")
+        edges = np.searchsorted(slots[order], np.arange(SLOTS + 1, dtype=np.int16))
+        for slot in np.flatnonzero(np.diff(edges)):
+            own = order[edges[slot]:edges[slot + 1]]
+            yield int(slot), *fragment(number, keys[own], seen[own])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[int, bool], list[tuple[np.ndarray, np.ndarray]]] = {}
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             numbers, trains = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for number in np.unique(numbers):
+            for number in np.unique(numbers).tolist():
+                for done in [n for n in found if n < number]:  # a task reads its batches in order
+                    yield _rows(rows_of(done, found.pop(done)), [pa.int32(), *_KINDS], ["slot", *_NAMES])
                 for learn in np.unique(trains[numbers == number]):
                     own = pa.array(np.flatnonzero((numbers == number) & (trains == learn)))
-                    for _, part in text_slices(batch.column(2).take(own)):
-                        for word, (keys, _) in ((True, word_keys(part)), (False, byte_runs(part))):
-                            distinct, seen = np.unique(keys, return_counts=True)
-                            parts = found.setdefault((number, word), [])
-                            parts.append((distinct, seen * learn))
-                            if len(parts) > 16:
-                                parts[:] = [_summed(parts)]
-                    found[number, True].append((np.array([END_KEY], np.uint64), np.array([len(own) * learn])))
-        for (number, word), parts in found.items():
-            keys, seen = _summed(parts)
-            for at in range(0, len(keys), 1 << 16):
-                own = keys[at:at + (1 << 16)].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(own), number, np.int32)), pa.array(np.full(len(own), word)), pa.array(own),
-                     pa.array(seen[at:at + (1 << 16)])], ["batch", "word", "key", "n"])
-
-    return batched.select("batch", "train", "text").mapInArrow(
-        count, "batch int, word boolean, key bigint, n bigint")
+                    for part in text_slices(batch.column(2).take(own)):
+                        distinct, seen = np.unique(keys_of(part)[0], return_counts=True)
+                        parts = found.setdefault(number, [])
+                        parts.append((distinct, seen * int(learn)))
+                        if len(parts) > 8:
+                            parts[:] = [_summed(parts)]
+        for number, parts in found.items():
+            yield _rows(rows_of(number, parts), [pa.int32(), *_KINDS], ["slot", *_NAMES])
+
+    return stored(batched.select("batch", "train", "text").mapInArrow(count, "slot int, " + FRAGMENT), "uncompressed")
+
+
+def _rows(rows: Iterator[tuple], kinds: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+
+def _by_slot(fragments: DataFrame) -> DataFrame:
+    return fragments.repartition("slot").sortWithinPartitions("slot")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], least: int = TREE_RUNS) -> Iterator[tuple[list[Fragment], np.ndarray, np.ndarray]]:
+    """Fragments of whole slots, ``least`` keys at a time or more, with their distinct keys and summed counts."""
+    found: list[Fragment] = []
+    size, slot = 0, None
+
+    def joined() -> tuple[list[Fragment], np.ndarray, np.ndarray]:
+        return found, *_summed([part[1:] for part in found])
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["slot"] != slot and size >= least:
+                yield joined()
+                found, size = [], 0
+            slot = row["slot"]
+            found.append(_opened(row, np.int64))
+            size += row["size"]
+    if found:
+        yield joined()
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -125,110 +217,175 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-class Level:
-    """The nodes of all decision trees at one depth: counts, estimates and weights."""
+#: Logarithms of the gamma function at small counts, which most nodes have, plus a half and plus one.
+_GAMMAS = {plus: log_gamma(np.arange(1 << 12) + plus) for plus in (0.5, 1.0)}
+
+
+def _gamma_at(counts: np.ndarray, plus: float) -> np.ndarray:
+    table = _GAMMAS[plus]
+    out = table[np.minimum(counts, len(table) - 1)]
+    large = np.flatnonzero(counts >= len(table))
+    out[large] = log_gamma(counts[large] + plus)
+    return out
 
-    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None):
-        self.nodes, self.zeros, self.ones = nodes, zeros, ones
-        own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+
+def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability of so many zeros and ones in any one order, by Krichevsky and Trofimov."""
+    return _gamma_at(zeros, 0.5) + _gamma_at(ones, 0.5) - _gamma_at(zeros + ones, 1.0) - np.log(np.pi)
+
+
+class Nodes:
+    """Decision nodes of one depth: counts, weights, and the mixture of all depths down to here."""
+
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None):
+        self.zeros, self.ones = zeros, ones
+        own = estimate(zeros, ones)
         self.weighted = own if deeper is None else np.logaddexp(_HALF + own, _HALF + deeper)
-        self.stop = np.ones(len(nodes)) if deeper is None else np.exp(_HALF + own - self.weighted)
-
-    def mix(self, at: np.ndarray, bits: np.ndarray, deeper: np.ndarray | None, seen: np.ndarray | None) -> np.ndarray:
-        """Probability of ``bits`` at the nodes ``at``, given the next level's; where that saw nothing, it has no say."""
-        total = self.zeros[at] + self.ones[at]
-        own = (np.where(bits, self.ones[at], self.zeros[at]) + 0.5) / (total + 1)
-        if deeper is None:
-            return own
-        return np.where(seen, self.stop[at] * own + (1 - self.stop[at]) * deeper, own)
-
-
-def decisions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each run, the eight decisions that lead to its last byte, and the bit taken at each."""
-    last = (codes & np.uint64(255)).astype(np.int64)[:, None]
-    place = np.arange(8)
-    return (1 << place) | last >> (8 - place), last >> (7 - place) & 1
-
-
-def contexts(codes: np.ndarray, depth: int) -> np.ndarray:
-    """The last ``depth`` bytes of each run's context."""
-    return (codes >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)).astype(np.int64)[:, None]
-
-
-def grown(codes: np.ndarray, counts: np.ndarray, top: int) -> list[tuple[Level, np.ndarray]]:
-    """Levels from :data:`DEPTH` up to ``top``, each with the node of every run and decision."""
-    tree, bits = decisions(codes)
-    weights = np.repeat(counts, 8).astype(np.float64)
-    levels: list[tuple[Level, np.ndarray]] = []
-    for depth in range(DEPTH, top - 1, -1):
-        nodes, at = np.unique(contexts(codes, depth) << 8 | tree, return_inverse=True)
-        at = at.ravel()
-        ones = np.bincount(at, weights * bits.ravel(), len(nodes))
-        zeros = np.bincount(at, weights, len(nodes)) - ones
-        deeper = None
-        if levels:
-            below, at_below = levels[-1]
-            parent = np.zeros(len(below.nodes), np.int64)
-            parent[at_below] = at
-            deeper = np.bincount(parent, below.weighted, len(nodes))
-        levels.append((Level(nodes, zeros, ones, deeper), at))
-    return levels
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs and their counts in parts of about :data:`TREE_RUNS`, each with all runs of its last two bytes of context."""
-    found = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
-    if not found:
-        return
-    codes, counts = (np.concatenate(x) for x in zip(*found))
-    pairs = contexts(codes, 2).ravel()
-    order = np.argsort(pairs, kind="stable")
-    codes, counts, pairs = codes[order], counts[order], pairs[order]
-    start = 0
-    for end in [*np.flatnonzero(np.diff(pairs)) + 1, len(pairs)]:
-        if end - start >= TREE_RUNS or end == len(pairs) > start:
-            yield codes[start:end], counts[start:end]
-            start = end
-
-
-def run_scores(runs: DataFrame) -> DataFrame:
-    """Log10 probability of the last byte of every run, given the others: ``key``, ``value``.
-
-    ``runs`` has ``key`` and ``n``, its count in training texts, which may be 0. Runs are dealt
-    out by the last two bytes of context, below which trees are complete.
+        self.stop = np.ones(len(own)) if deeper is None else np.exp(_HALF + own - self.weighted)
+
+    def mix(self, above: Nodes | None, at: np.ndarray | None) -> None:
+        """Add this depth to the mixtures of the nodes ``above``, of which ``at`` are the parents.
+
+        ``ends`` is the probability of a one if nothing is known further back, ``part`` what depths so far
+        contribute otherwise, and ``rest`` the weight left for deeper ones. Nodes without training
+        texts have no say.
+        """
+        total = self.zeros + self.ones
+        one = (self.ones + 0.5) / (total + 1.0)
+        part, rest = (0.0, 1.0) if above is None else (above.part[at], above.rest[at])
+        self.ends, self.part, self.rest = part + rest * one, part + rest * self.stop * one, rest * (1 - self.stop)
+        if above is not None:
+            unseen = total == 0
+            self.ends = np.where(unseen, above.ends[at], self.ends)
+            self.part = np.where(unseen, self.ends, self.part)
+            self.rest = np.where(unseen, 0.0, self.rest)
+
+
+class Trees:
+    """The decision trees of whole contexts of :data:`DEALT` symbols, from runs in order.
+
+    Each depth has its distinct runs, cut to that much context. The nodes of a decision
+    are stretches of them, as the runs are in order of context and next byte.
     """
-    runs = stored(runs.select("key", "n"))
-    pair = F.shiftright("key", 8).bitwiseAND(0xFFFF)
-    dealt = runs.repartition(pair)
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        self.depths = []
+        up = None
+        for depth in range(DEPTH, DEALT - 2, -1):
+            if depth < DEPTH:
+                short = codes >> np.uint64(16) << np.uint64(8) | codes & np.uint64(255)
+                order = np.argsort(short, kind="stable")
+                new = np.concatenate(([True], np.diff(short[order]) > 0))
+                up = np.empty(len(codes), np.int64)
+                up[order] = np.cumsum(new) - 1
+                codes, counts = short[order][new], np.bincount(up, counts, new.sum()).astype(np.int64)
+                self.depths[-1][1] = up
+            self.depths.append([codes, None, [], []])
+            for place in range(8):
+                starts = np.concatenate(([True], np.diff(codes >> np.uint64(8 - place)) > 0))
+                at, first = np.cumsum(starts) - 1, np.flatnonzero(starts)
+                ones = np.add.reduceat(counts * (codes >> np.uint64(7 - place) & np.uint64(1)).astype(np.int64), first)
+                zeros = np.add.reduceat(counts, first) - ones
+                deeper = None
+                if depth < DEPTH:
+                    below = self.depths[-2]
+                    nodes, children = below[3][place], below[2][place]
+                    parents = at[up[children[1]]]
+                    deeper = np.bincount(parents, nodes.weighted, len(first))
+                self.depths[-1][2].append((at, first))
+                # The shallowest depth is only summed up here: other tasks hold parts of its nodes.
+                self.depths[-1][3].append(Nodes(zeros, ones, deeper) if depth >= DEALT else (zeros, ones, deeper))
+
+    def sums(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Nodes one depth above complete trees, with this part of their counts and of the weights below."""
+        codes, _, places, nodes = self.depths[-1]
+        for place in range(8):
+            yield tree_nodes(codes[places[place][1]], place), *nodes[place]
+
+    def scores(self, top: np.ndarray, above: Nodes) -> np.ndarray:
+        """Log10 probability of each run's last byte. ``top`` names the nodes ``above``, in order."""
+        total = 0.0
+        for place in range(8):
+            codes, _, places, _ = self.depths[-1]
+            upper, at_upper = above, np.searchsorted(top, tree_nodes(codes, place))
+            for _, up, own, nodes in self.depths[-2::-1]:
+                at, first = own[place]
+                nodes[place].mix(upper, at_upper[up[first]])
+                upper, at_upper = nodes[place], at
+            one = upper.ends[at_upper]
+            bit = self.depths[0][0] >> np.uint64(7 - place) & np.uint64(1)
+            total = total + np.log10(np.where(bit == 1, one, 1 - one))
+        return total
+
+
+def tree_nodes(codes: np.ndarray, place: int) -> np.ndarray:
+    """The decision at one place of each run's last byte, with its context, as one number."""
+    bits = codes & np.uint64(255)
+    return (codes >> np.uint64(8) << np.uint64(8) | np.uint64(1 << place) | bits >> np.uint64(8 - place)).view(np.int64)
+
+
+def upper_levels(fragments: DataFrame) -> tuple[np.ndarray, Nodes]:
+    """The nodes above complete trees, with the mixtures of all depths down to them."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, counts in _gathered(batches):
-            level, _ = grown(codes, counts, 2)[-1]
-            parent = (level.nodes >> 8 & 255) << 8 | level.nodes & 255
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                parent, level.zeros, level.ones, level.weighted)], ["node", "zeros", "ones", "weighted"])
-
-    rows = (dealt.mapInArrow(sums, "node bigint, zeros double, ones double, weighted double").groupBy("node")
-            .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]).orderBy("node").toPandas())
-    first = Level(*(rows[c].to_numpy() for c in ("node", "zeros", "ones", "weighted")))
-    nodes, at = np.unique(first.nodes & 255, return_inverse=True)
-    root = Level(nodes, *(np.bincount(at, x, len(nodes)) for x in (first.zeros, first.ones, first.weighted)))
+        for _, codes, counts in _gathered(batches):
+            for part in Trees(codes, counts).sums():
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in part], ["node", "zeros", "ones", "deeper"])
+
+    rows = (_by_slot(fragments).mapInArrow(sums, "node bigint, zeros bigint, ones bigint, deeper double").groupBy("node")
+            .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "deeper")]).toPandas().sort_values("node"))
+    names = rows["node"].to_numpy(np.int64)
+    levels = [(names, None, Nodes(*(rows[c].to_numpy(kind) for c, kind in (("zeros", np.int64), ("ones", np.int64), ("deeper", np.float64)))))]
+    for _ in range(DEALT - 1):
+        below, _, nodes = levels[-1]
+        names, up = np.unique(below >> 16 << 8 | below & 255, return_inverse=True)
+        zeros, ones, deeper = (np.bincount(up, x, len(names)) for x in (nodes.zeros, nodes.ones, nodes.weighted))
+        levels[-1] = below, up, nodes
+        levels.append((names, None, Nodes(zeros.astype(np.int64), ones.astype(np.int64), deeper)))
+    above = None
+    for _, up, nodes in reversed(levels):
+        nodes.mix(above, up)
+        above = nodes
+    return levels[0][0], levels[0][2]
+
+
+def run_scores(fragments: DataFrame) -> DataFrame:
+    """Log10 probability of the last byte of every run, given the others, in fragments like those of the counts."""
+    top, above = upper_levels(fragments)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, counts in _gathered(batches):
-            tree, bits = decisions(codes)
-            bits = bits.ravel()
-            levels = grown(codes, counts, 2)
-            for level, depth in ((first, 1), (root, 0)):
-                levels.append((level, np.searchsorted(level.nodes, (contexts(codes, depth) << 8 | tree).ravel())))
-            mixed = seen = None
-            for level, own in levels:
-                mixed = level.mix(own, bits, mixed, seen)
-                seen = level.zeros[own] + level.ones[own] > 0
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(
-                np.log10(mixed).reshape(-1, 8).sum(1))], ["key", "value"])
-
-    return dealt.mapInArrow(score, "key bigint, value double")
+        for parts, codes, counts in _gathered(batches):
+            values = Trees(codes, counts).scores(top, above).astype(np.float32)
+            yield _rows((fragment(batch, own, values[np.searchsorted(codes, own)]) for batch, own, _ in parts), _KINDS, _NAMES)
+
+    return _by_slot(fragments).mapInArrow(score, FRAGMENT)
+
+
+def word_counts(fragments: DataFrame) -> DataFrame:
+    """How often training texts have each word of each batch; ``known`` counts every word once that they have."""
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts, keys, counts in _gathered(batches):
+            known = [int((counts > 0).sum()), *[0] * (len(parts) - 1)]
+            yield _rows(((*fragment(batch, own, counts[np.searchsorted(keys, own)]), int(seen.sum()), new)
+                         for (batch, own, seen), new in zip(parts, known)), [*_KINDS, pa.int64(), pa.int64()],
+                        [*_NAMES, "seen", "known"])
+
+    return stored(_by_slot(fragments).mapInArrow(total, FRAGMENT + ", seen bigint, known bigint"), "uncompressed")
+
+
+def _looked_up(rows: list[dict], kind: type) -> Callable[[np.ndarray], np.ndarray]:
+    """The value of each key in the fragments, 0 for others."""
+    parts = [_opened(row, kind)[1:] for row in rows]
+    keys = np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)])
+    order = np.argsort(keys)
+    keys, values = np.append(keys[order], np.uint64(0)), np.append(np.concatenate([np.zeros(0, kind), *(p[1] for p in parts)])[order], kind(0))
+
+    def look(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys[:-1], wanted)
+        return np.where(keys[at] == wanted, values[at], kind(0))
+
+    return look
 
 
 def scored(docs: DataFrame, train: Column) -> DataFrame:
@@ -239,46 +396,26 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
     ``score`` (by context trees) and ``bits_per_byte``, its code length per byte of the plain text
     and its end. A null text counts as empty: it has an end only.
     """
-    batched = stored(docs.select("doc_id", F.coalesce(train, F.lit(False)).alias("train"),
-                                 F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                                 F.spark_partition_id().alias("batch")), "zstd")
-    counts = stored(batch_counts(batched))
-    same = Window.partitionBy("key")
-    known = stored(counts.where("word").select(
-        "batch", "key", F.sum("n").over(same).alias("value"), "n",
-        F.row_number().over(same.orderBy("batch")).alias("turn")))
-    total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)),
-                                F.count_if((F.col("turn") == 1) & (F.col("value") > 0))).first()
-    runs = counts.where("NOT word")
-    values = run_scores(runs.groupBy("key").agg(F.sum("n").alias("n")))
-    found = (known.where("value > 0").select("batch", F.lit(True).alias("word"), "key", F.col("value").cast("double"))
-             .unionByName(runs.select("batch", "word", "key").join(values, "key").select("batch", "word", "key", "value")))
+    batched = batches_of(docs, train)
+    known = word_counts(counted(batched, word_keys, 64))
+    ends = batched.where("train").count()
+    total, distinct = known.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
+    total, distinct = total + ends, distinct + (ends > 0)
+    values = run_scores(counted(batched, byte_runs, 8 * DEALT))
+    found = (known.select(F.lit(True).alias("word"), *_NAMES).unionByName(values.select(F.lit(False).alias("word"), *_NAMES)))
 
     def add(texts: pa.Table, table: pa.Table) -> pa.Table:
-        is_word = table["word"].to_numpy()
-        keys, value = table["key"].to_numpy().view(np.uint64), table["value"].to_numpy()
-
-        def looked_up(word: bool) -> Callable[[np.ndarray], np.ndarray]:
-            order = np.flatnonzero(is_word == word)
-            order = order[np.argsort(keys[order])]
-            own, values = np.append(keys[order], np.uint64(0)), np.append(value[order], 0.0)
-
-            def look(wanted: np.ndarray) -> np.ndarray:
-                at = np.searchsorted(own[:-1], wanted)
-                return np.where(own[at] == wanted, values[at], 0.0)
-
-            return look
-
-        word_count, run_score = looked_up(True), looked_up(False)
-        end = word_count(np.array([END_KEY], np.uint64))[0]
+        rows = table.to_pylist()
+        word_count, run_score = (_looked_up([r for r in rows if r["word"] == word], kind)
+                                 for word, kind in ((True, np.int64), (False, np.float32)))
         columns: list[list[np.ndarray]] = [[] for _ in range(5)]
         for batch in texts.select(["text"]).to_batches():
-            for _, part in text_slices(batch.column(0)):
+            for part in text_slices(batch.column(0)):
                 own, bounds = word_keys(part)
                 seen = word_count(own)
                 codes, places = byte_runs(part)
-                each = [np.diff(bounds) + 1, _sums(seen > 0, bounds) + (end > 0),
-                        _sums(np.log10(seen + 1), bounds) + np.log10(end + 1), _sums(run_score(codes), places),
+                each = [np.diff(bounds) + 1, _sums(seen > 0, bounds) + (ends > 0),
+                        _sums(np.log10(seen + 1), bounds) + np.log10(ends + 1), _sums(run_score(codes), places),
                         np.diff(places)]
                 for column, x in zip(columns, each):
                     column.append(x)
