@@ -10,6 +10,7 @@ stand in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,9 +37,14 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           "tfoot": ({"thead", "tbody", "caption"}, {"table"}), "body": ({"head"}, set()),
           "option": ({"option"}, {"select", "datalist"}), "select": ({"select"}, set()), "input": ({"select"}, set()),
           "textarea": ({"select"}, set())}
+#: Elements whose white space is kept.
+KEPT = frozenset(("pre", "textarea"))
+#: Columns and rows that a cell may span, and the longest line that still aligns with other cells.
+MOST_COLUMNS, MOST_ROWS, WIDE = 50, 1000, 60
 _PARAGRAPH = ({"p"}, {"table", "td", "th", "caption", "button", "select"})
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _SEVERAL = re.compile(r"[ \t\n\r\f]*\+?0*([2-9]|1[0-9])")
+_NUMBER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,9})")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -77,6 +83,16 @@ class Column:
         self.lines.append((lead + line).rstrip())
 
 
+#: A table cell with the columns and rows it spans.
+Cell = tuple[Column, int, int]
+
+
+def number_in(given: dict[str, str | None], name: str, default: int) -> int:
+    """The whole number that an attribute starts with."""
+    found = _NUMBER.match(given.get(name) or "")
+    return int(found[1]) if found else default
+
+
 class Choice:
     """The options of a select: a list box shows all of them, any other the chosen one."""
 
@@ -118,10 +134,11 @@ class Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.held: Counter[str] = Counter()  # how often each element is open
         self.unseen = 0
         self.choice: Choice | None = None
         self.columns = [Column()]
-        self.tables: list[list[list[Column]]] = []
+        self.tables: list[list[list[Cell]]] = []
         self.counts: list[int | None] = []
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -131,7 +148,7 @@ class Page(HTMLParser):
     def end_head(self) -> None:
         """Close a head that has no end tag, once something comes that belongs to the body."""
         while self.open and self.open[-1] == "head":
-            self.leave(self.open.pop())
+            self.leave()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -143,9 +160,10 @@ class Page(HTMLParser):
         hidden = tag in UNSEEN or concealed
         if tag in VOID:
             if not self.unseen and not hidden:
-                self.void(tag)
+                self.void(tag, given)
             return
         self.open.append(tag)
+        self.held[tag] += 1
         if self.choice:
             self.choice.start(tag, given, hidden)
         elif tag == "select" and not self.unseen and not concealed:
@@ -155,14 +173,15 @@ class Page(HTMLParser):
             return
         column = self.columns[-1]
         if tag in BLOCKS or tag in SPACED:
-            column.end_line(tag in SPACED and not (tag in ("ul", "ol") and "li" in self.open))
+            column.end_line(tag in SPACED and not (tag in ("ul", "ol") and self.held["li"] > 0))
         if tag in ("ul", "ol", "menu"):
-            self.counts.append(0 if tag == "ol" else None)
+            self.counts.append(number_in(given, "start", 1) if tag == "ol" else None)
         elif tag == "li":
             number = self.counts[-1] if self.counts else None
             if number is not None:
+                number = number_in(given, "value", number)
                 self.counts[-1] = number + 1
-            column.mark = "- " if number is None else f"{number + 1}. "
+            column.mark = "- " if number is None else f"{number}. "
             column.indent.append(" " * len(column.mark))
         elif tag in ("blockquote", "dd"):
             column.indent.append("    ")
@@ -174,31 +193,40 @@ class Page(HTMLParser):
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.columns.append(Column())
-            self.tables[-1][-1].append(self.columns[-1])
+            across = min(max(number_in(given, "colspan", 1), 1), MOST_COLUMNS)
+            down = number_in(given, "rowspan", 1)
+            self.tables[-1][-1].append((self.columns[-1], across, min(max(down, 1), MOST_ROWS) if down else MOST_ROWS))
 
-    def void(self, tag: str) -> None:
+    def void(self, tag: str, given: dict[str, str | None]) -> None:
         if tag == "br":
             self.columns[-1].end_line(always=True)
         elif tag == "hr":
             self.columns[-1].end_line(gap=True)
+        elif tag == "input" and (given.get("type") or "").lower() in ("submit", "reset", "button"):
+            self.columns[-1].write(f" {given.get('value') or ''} ")
 
     def handle_endtag(self, tag: str) -> None:
         if self.choice:
             self.choice.end(tag)
-        if tag in self.open:
+        if self.held[tag]:
             self.close_latest({tag}, {"td", "th", "table"} - {tag} if tag not in ("table", "tr", "tbody") else set())
 
     def close_latest(self, tags: set[str] | frozenset[str], limit: set[str] | frozenset[str]) -> None:
         """Close the innermost open element of ``tags`` and all within it, unless one of ``limit`` is in between."""
+        if not any(self.held[tag] for tag in tags):
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at] in tags:
                 while len(self.open) > at:
-                    self.leave(self.open.pop())
+                    self.leave()
                 return
             if self.open[at] in limit:
                 return
 
-    def leave(self, tag: str) -> None:
+    def leave(self) -> None:
+        """Close the innermost open element."""
+        tag = self.open.pop()
+        self.held[tag] -= 1
         if self.unseen:
             self.unseen -= 1
             if self.choice and not self.unseen:
@@ -207,7 +235,7 @@ class Page(HTMLParser):
             return
         column = self.columns[-1]
         if tag in BLOCKS or tag in SPACED or tag in CELLS:
-            column.end_line(tag in SPACED and not (tag in ("ul", "ol") and "li" in self.open))
+            column.end_line(tag in SPACED and not (tag in ("ul", "ol") and self.held["li"] > 0))
         if tag in ("ul", "ol", "menu"):
             self.counts.pop()
         elif tag in ("li", "blockquote", "dd"):
@@ -237,7 +265,7 @@ class Page(HTMLParser):
             if self.choice and self.choice.within and UNSEEN.isdisjoint(self.open[self.choice.depth:]):
                 self.choice.texts[-1] += data
             return
-        if "pre" in self.open or "textarea" in self.open:
+        if any(self.held[tag] for tag in KEPT):
             first, *rest = data.split("\n")
             self.columns[-1].line.append(first)
             for line in rest:
@@ -249,21 +277,52 @@ class Page(HTMLParser):
     def text(self) -> str:
         self.close()
         while self.open:
-            self.leave(self.open.pop())
+            self.leave()
         self.columns[0].end_line()
         return "\n".join(self.columns[0].lines).strip("\n")
 
 
-def table_lines(rows: list[list[Column]]) -> Iterator[str]:
-    """The rows of a table, each cell padded to the width of its column."""
+def placed_cells(rows: list[list[Cell]]) -> Iterator[list[tuple[int, Column]]]:
+    """The cells of each row with the number of the column they start in, spans of earlier cells respected."""
+    taken: dict[int, int] = {}  # last row of a cell above that reaches down in each column
+    for r, row in enumerate(rows):
+        at, found = 0, []
+        for cell, across, down in row:
+            while taken.get(at, -1) >= r:
+                at += 1
+            found.append((at, cell))
+            if down > 1:
+                taken.update((at + i, r + down - 1) for i in range(across))
+            at += across
+        yield found
+
+
+def table_lines(rows: list[list[Cell]]) -> Iterator[str]:
+    """The rows of a table with cells aligned in columns.
+
+    The cells of a row with a very long line stand one below the other instead, and
+    don't widen any column, so a page laid out by tables does not turn into padding.
+    """
+    placed = [(row, any(len(line) > WIDE for _, cell in row for line in cell.lines)) for row in placed_cells(rows)]
     widths: dict[int, int] = {}
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), *map(len, cell.lines or [""]))
-    for row in rows:
-        for k in range(max((len(cell.lines) for cell in row), default=0)):
-            yield "  ".join((cell.lines[k] if k < len(cell.lines) else "").ljust(widths[i])
-                            for i, cell in enumerate(row)).rstrip()
+    for (row, wide), own in zip(placed, rows):
+        for (at, cell), (_, across, _) in zip(row, own):
+            if not wide and cell.lines and across == 1:
+                widths[at] = max(widths.get(at, 0), *map(len, cell.lines))
+    starts, start = {}, 0
+    for at in sorted(widths):
+        starts[at], start = start, start + widths[at] + 2
+    for row, wide in placed:
+        if wide:
+            for _, cell in row:
+                yield from cell.lines
+            continue
+        for k in range(max((len(cell.lines) for _, cell in row), default=0)):
+            line = ""
+            for at, cell in row:
+                if k < len(cell.lines):
+                    line = (line + "  " * bool(line)).ljust(starts.get(at, 0)) + cell.lines[k]
+            yield line.rstrip()
 
 
 def visible_text(html: str | None) -> str:

@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words. A source below its target repeats:
-every document is taken as many whole times as the target holds the source, and
-the fraction that is left is a probability of inclusion. Documents are ranked by
+Each source gets a target number of words, and each document a rate: how often it
+should be taken so that its source meets the target. Documents worth more have higher
+rates. The whole part of a rate is certain copies; the fraction that is left is a
+probability of inclusion. Documents are ranked by
 the odds of a random number over the odds of their inclusion; the lowest ranks
 are taken until their words fill the rest of the target. This fixes the size of
 the sample in words, where independent draws would let it vary.
@@ -22,6 +23,10 @@ from sensorium.session import stored
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No source is used more often than this.
 MOST_COPIES = 3
+#: How far rates differ within a source, as a share of what its rate and :data:`MOST_COPIES` allow.
+TILT = 0.5
+#: Words at which a document has half the worth of a very long one.
+HALF_WORTH = 300
 #: Rows of a source that are ranked together.
 BLOCK_ROWS = 20_000
 
@@ -63,29 +68,48 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
             .select("key", "source_size", "docs", "target"))
 
 
+def document_rates(sizes: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """Rows of ``sizes`` with their source's target and their own ``rate`` of 0 to ``most`` copies.
+
+    Rates differ by ``worth`` (0 to 1) and are centred, so that each source's words times
+    their rates add up to its target.
+    """
+    means = sizes.groupBy("key").agg(F.try_divide(F.sum(F.col("size") * F.col("worth")), F.sum("size")).alias("mean_worth"))
+    common = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    tilt = F.lit(TILT) * F.least("common", F.lit(float(most)) - F.col("common"))
+    return (sizes.join(stored(targets.join(means, "key")), "key").withColumn("common", common)
+            .withColumn("rate", F.col("common") + tilt * (F.col("worth") - F.coalesce("mean_worth", "worth"))))
+
+
 def take_counts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_COPIES,
                 share: float = 1.0, seed: int = 7) -> DataFrame:
     """How often a mix takes each row of ``docs`` (columns ``doc_id``, ``source``, ``text``).
 
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
-    ``copies`` and ``taken`` (words, repeats counted). Rows without a source form
+    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``rate``
+    (copies to expect), ``copies`` and ``taken`` (words, repeats counted). Longer documents have higher rates. Rows without a source form
     one of their own, the last. Ranks depend on doc_id and ``seed`` alone, so a
     rerun takes the same rows. Where the next rank would overshoot the target, later
     ranks of the same block that still fit fill the gap, and one more if that comes closer.
     """
     key = F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name"))
     sizes = stored(docs.select("doc_id", "source", key.alias("key"), word_count(F.col("text")).alias("size"))
-                   .withColumn("row", F.monotonically_increasing_id()))
+                   .withColumn("row", F.monotonically_increasing_id())
+                   .withColumn("worth", F.col("size") / (F.col("size") + F.lit(HALF_WORTH))))
     targets = stored(source_targets(sizes, weights, most, share))
-    rows = (sizes.join(targets, "key")
-            .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-            .withColumn("whole", F.floor("rate"))
-            .withColumn("chance", F.col("rate") - F.col("whole"))
-            .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
+    rated = document_rates(sizes, targets, most).withColumn("whole", F.floor("rate"))
+    certain = stored(rated.groupBy("key").agg(F.sum(F.col("whole") * F.col("size")).alias("certain")))
+
+    def odds(chance: Column) -> Column:
+        chance = F.greatest(F.least(chance, F.lit(1 - 1e-9)), F.lit(1e-9))
+        return chance / (1 - chance)
+
+    # Blocks are cut by rank. Against the odds of the whole source, ranks spread about evenly.
+    expected = F.coalesce(F.try_divide("wanted", "source_size"), F.lit(0.0))
+    level = F.col("odds") * odds(expected)
+    rows = (rated.join(certain, "key").withColumn("wanted", F.col("target") - F.col("certain"))
             .withColumn("draw", uniform(seed, "doc_id"))
-            .withColumn("odds", F.col("draw") / (1 - F.col("draw")) * (1 - F.col("chance"))
-                        / F.greatest("chance", F.lit(1e-300)))
-            .withColumn("block", F.floor(F.col("draw") * F.ceil(F.col("docs") / BLOCK_ROWS))))
+            .withColumn("odds", odds(F.col("draw")) / odds(F.col("rate") - F.col("whole")))
+            .withColumn("block", F.floor(level / (1 + level) * F.ceil(F.col("docs") / BLOCK_ROWS))))
     blocks = rows.groupBy("key", "block").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("key", "block", "words", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("ahead"))
@@ -111,7 +135,7 @@ def take_counts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float
     cut = (cut.join(gaps, ["key", "block"], "left")
            .withColumn("picked", F.col("inside") | F.coalesce(F.array_contains("fillers", F.col("row")), F.lit(False))))
     clear = rows.where("NOT split").withColumn("picked", F.expr("wanted > 0 AND ahead + words <= wanted"))
-    out = ["doc_id", "source", "size", "source_size", "target",
+    out = ["doc_id", "source", "size", "source_size", "target", "rate",
            (F.col("whole") + F.col("picked").cast("int")).cast("int").alias("copies")]
     return (cut.select(*out).unionByName(clear.select(*out))
             .withColumn("taken", F.col("copies") * F.col("size")))

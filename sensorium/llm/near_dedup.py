@@ -8,10 +8,11 @@ Documents are posted under the pairs of coordinate and value. Only the rarest
 ``COORDINATES - MATCHES + 1`` pairs of each are needed (the prefix): documents that
 agree in ``MATCHES`` coordinates share one of them whatever the order. Frequent
 pairs, which come from passages that many documents quote, are thereby skipped.
-Documents that share lists form small families. Within a family, coordinates that
-agree are counted, and pairs above the match threshold are compared on their full
-sets, skipping those that are already connected. No list is ever expanded into
-its pairs, and equal sets are treated once.
+Documents that share lists form small families. Within a family, the collisions of a
+document are counted by merging its posting lists; the longest ones are skipped and
+only asked about documents that the others hold. Pairs above the match threshold are
+compared on their full sets, unless they are connected already. No list is ever expanded
+into its pairs, and equal sets are treated once.
 """
 
 from __future__ import annotations
@@ -101,13 +102,47 @@ def postings(signed: DataFrame) -> DataFrame:
     return shared.withColumn("place", place).where(F.col("place") <= COORDINATES - MATCHES + 1).select("pair", "id")
 
 
+class PostingLists:
+    """The members of a block under each coordinate and value of their signatures, in order."""
+
+    def __init__(self, signs: np.ndarray):
+        self.signs, self.order = signs, np.argsort(signs, axis=0, kind="stable")
+        ranked = np.take_along_axis(signs, self.order, 0)
+        rows = np.arange(len(signs))[:, None]
+        new = np.ones(signs.shape, bool)
+        new[1:] = ranked[1:] != ranked[:-1]
+        last = np.ones(signs.shape, bool)
+        last[:-1] = new[1:]
+        self.start, self.end = np.empty(signs.shape, np.int64), np.empty(signs.shape, np.int64)
+        np.put_along_axis(self.start, self.order, np.maximum.accumulate(np.where(new, rows, 0)), 0)
+        ends = np.minimum.accumulate(np.where(last, rows, len(signs))[::-1])[::-1] + 1
+        np.put_along_axis(self.end, self.order, ends, 0)
+
+    def matches(self, one: int) -> np.ndarray:
+        """Members after ``one`` that collide with it in :data:`MATCHES` coordinates or more.
+
+        Such a member is missing from at most ``COORDINATES - MATCHES`` lists, so it also stands
+        in one of those left when the ``MATCHES - 1`` longest are skipped.
+        """
+        start, end = self.start[one], self.end[one]
+        by_length = np.argsort(end - start, kind="stable")
+        merged, skipped = by_length[:COORDINATES - MATCHES + 1], by_length[COORDINATES - MATCHES + 1:]
+        lists = [self.order[start[c]:end[c], c] for c in merged if end[c] - start[c] > 1]
+        if not lists:
+            return np.zeros(0, np.int64)
+        found = np.concatenate(lists)
+        others, collisions = np.unique(found[found > one], return_counts=True)
+        collisions = collisions + (self.signs[np.ix_(others, skipped)] == self.signs[one, skipped]).sum(1)
+        return others[collisions >= MATCHES]
+
+
 def block_links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all similar members of one or two blocks of a family.
 
     With two blocks, only pairs across them are compared. A link between members
     that are connected already is left out.
     """
-    signs = np.array([signature(s) for s in sets])
+    lists = PostingLists(np.array([signature(s) for s in sets]))
     sizes = np.array([len(s) for s in sets])
     group = np.arange(len(ids))
     across = blocks.min() != blocks.max()
@@ -124,10 +159,8 @@ def block_links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray]) ->
                 group[group == group[other]] = group[one]
 
     for one in range(len(ids) - 1):
-        able = (group[one + 1:] != group[one]) & ((signs[one + 1:] == signs[one]).sum(1) >= MATCHES)
-        if across:
-            able &= blocks[one + 1:] != blocks[one]
-        others = np.flatnonzero(able) + one + 1
+        others = lists.matches(one)
+        others = others[(group[others] != group[one]) & ((blocks[others] != blocks[one]) | (not across))]
         if len(others):
             compare(one, others[np.unique(group[others], return_index=True)[1]])
             others = others[group[others] != group[one]]

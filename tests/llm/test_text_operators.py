@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
+import random
 import re
+import time
 from itertools import pairwise
 
 import duckdb
@@ -111,6 +114,19 @@ def test_mix(spark, docs, empty):
     assert mixed.columns == table.columns and mixed.count() == sum(r.copies for r in got)
 
 
+def test_mix_takes_documents_by_their_rates(spark, monkeypatch):
+    """Taken copies follow the rates of long and short documents, also when ranks are cut into blocks."""
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 500)
+    table = spark.range(6000).selectExpr("id AS doc_id", "repeat('w ', if(id % 3 = 0, 900, 30)) AS text", "'a' AS source")
+    for share in (0.4, 1.7):
+        got = mixing.take_counts(table, share=share).toPandas()
+        assert got.taken.sum() == pytest.approx(share * got["size"].sum(), rel=1e-3)
+        assert (got.rate * got["size"]).sum() == pytest.approx(got.target[0])
+        means = got.groupby("size")[["rate", "copies"]].mean()
+        assert means.rate[900] > means.rate[30] + 0.1
+        assert (means.copies - means.rate).abs().max() < 0.04
+
+
 def test_packing(docs, empty, tokenizer):
     pieces = packing.packed(packing.token_pieces(docs, tokenizer, 64, with_ids=True), 64).collect()
     encode = Tokenizer.from_file(tokenizer).encode
@@ -181,12 +197,65 @@ def test_languages(docs, empty):
     assert {r.lang_pred for r in language_id.identified(docs, {}).collect()} == {"und"}
 
 
+def scored_runs(spark, codes, counts):
+    """Scores of byte runs by their number, from two batches that share them."""
+    codes, counts = np.array(codes, np.uint64), np.array(counts, np.int64)
+    slots = codes >> np.uint64(64 - 8 * context_tree.DEALT)
+    rows = []
+    for slot in np.unique(slots):
+        own = np.flatnonzero(slots == slot)
+        own = own[np.argsort(codes[own])]
+        rows += [(int(slot) & 0xFFFFFF, *context_tree.fragment(batch, codes[own], counts[own] // 2 + counts[own] % 2 * batch))
+                 for batch in (0, 1)]
+    found = context_tree.run_scores(spark.createDataFrame(rows, "slot int, " + context_tree.FRAGMENT)).collect()
+    opened = [context_tree._opened(r.asDict(), np.float32) for r in found]
+    return {int(k): float(v) for _, keys, values in opened for k, v in zip(keys, values)}
+
+
+def weighed_directly(runs, code):
+    """Log10 probability of a run's last byte by the definition of context-tree weighting."""
+    context, last = code.to_bytes(8, "big")[:7], code & 255
+    known = [(c.to_bytes(8, "big")[:7], c & 255, n) for c, n in runs.items()]
+    total = 0.0
+    for place in range(8):
+        own = [(c, b >> (7 - place) & 1, n) for c, b, n in known if b >> (8 - place) == last >> (8 - place)]
+
+        def estimates(start):
+            zeros, ones = (sum(n for c, bit, n in own if bit == x and c.startswith(start)) for x in (0, 1))
+            kt = math.lgamma(zeros + .5) + math.lgamma(ones + .5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+            if len(start) == 7:
+                return zeros, ones, kt, kt
+            deeper = sum(estimates(start + bytes([x]))[3] for x in {c[len(start)] for c, _, _ in own if c.startswith(start)})
+            return zeros, ones, kt, np.logaddexp(kt, deeper) - math.log(2)
+
+        mixed = None
+        for depth in range(7, -1, -1):
+            zeros, ones, kt, weighted = estimates(context[:depth])
+            one = (ones + .5) / (zeros + ones + 1)
+            stop = math.exp(kt - weighted) / 2
+            if zeros + ones:
+                mixed = one if mixed is None else stop * one + (1 - stop) * mixed
+            elif not depth:
+                mixed = one
+        total += math.log10(mixed if last >> (7 - place) & 1 else 1 - mixed)
+    return total
+
+
+def test_run_scores_equal_a_direct_context_tree(spark):
+    pick = random.Random(8)
+    runs = {int.from_bytes(bytes(pick.choices(b"ab\xc3", k=7)) + bytes([pick.choice(b"abz")]), "big"):
+            pick.choice([0, 1, 1, 2, 9, 5000]) for _ in range(120)}
+    got = scored_runs(spark, list(runs), list(runs.values()))
+    assert got.keys() == runs.keys()
+    for code in list(runs)[:40]:
+        assert got[code] == pytest.approx(weighed_directly(runs, code), rel=1e-5, abs=1e-6)
+
+
 def test_scores_are_probabilities(spark, docs, empty):
     # All one-letter continuations of a context, so their probabilities must sum to one.
-    letters = [bytes([b]) for b in range(256)]
-    codes = np.array([int.from_bytes(b"\0\0\0ba" + x, "big") for x in letters], np.uint64).view(np.int64)
-    runs = spark.createDataFrame([(int(c), 5 if i in (97, 98) else 0) for i, c in enumerate(codes)], "key bigint, n bigint")
-    assert sum(10 ** r.value for r in context_tree.run_scores(runs).collect()) == pytest.approx(1)
+    codes = [int.from_bytes(b"ab\0\0\0\0\0" + bytes([b]), "big") for b in range(256)]
+    got = scored_runs(spark, codes, [5 if i in (97, 98) else 0 for i in range(256)])
+    assert sum(10 ** v for v in got.values()) == pytest.approx(1, rel=1e-5)
     got = {r.doc_id: r for r in context_tree.scored(docs, F.col("doc_id") != 2).collect()}
     assert got[1].score == pytest.approx(got[2].score) and got[4].n_tokens == 1 and got[7].n_tokens == 2
     assert got[2].n_known == 121 and got[1].score > -len(PROSE) * np.log10(256)
@@ -217,6 +286,10 @@ def test_curve_and_shards(spark, docs, empty):
     ("<title>t</title><p>a <b>b</b>&amp;c<p>d<br>e", "a b&c\n\nd\ne"),
     ("<ul><li>x<li>y<ol><li>z</ol></ul>after", "- x\n- y\n  1. z\n\nafter"),
     ("<table><tr><th>Name<th>N<tr><td>longer<td>1</table>", "Name    N\nlonger  1"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab    c\n1  2  3"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    (f"<table><tr><td>a<td>{'long ' * 30}<tr><td>bcd<td>e</table>", f"a\n{('long ' * 30).strip()}\nbcd  e"),
+    ("<ol start=5><li>a<li value=9>b<li>c</ol>", "5. a\n9. b\n10. c"), ("Go <input type=submit value=Send> now", "Go Send now"),
     ("<div hidden>no<p>no</div>yes<script>'<p>no'</script><!-- no -->", "yes"),
     ("<html><head><title>T</title>\n<p>Hello", "Hello"), ("<head><meta charset=utf-8><style>p {}</style> Hi <b>you", "Hi you"),
     ("<head><noscript><p>no</p></noscript><template><p>no</template><link><h1>yes</h1></head>on", "yes\n\non"),
@@ -228,3 +301,23 @@ def test_curve_and_shards(spark, docs, empty):
 def test_visible_text(html, text):
     found = html_text.visible_text(html)
     assert text is None or found == text
+
+
+def test_long_pages_render_in_time():
+    """Many open elements, and a layout table with one wide cell; time and size stay in proportion."""
+    begun = time.process_time()
+    assert html_text.visible_text("<b>x" * 200_000) == "x" * 200_000
+    page = f"<table><tr><td>{'wide ' * 4000}<td>b" + "<tr><td>a<td>b" * 70_000 + "</table>"
+    found = html_text.visible_text(page)
+    assert len(found) < len(page) and found.count("a  b") == 70_000
+    assert time.process_time() - begun < 60
+
+
+def test_collisions_equal_those_of_all_pairs():
+    pick = np.random.default_rng(3)
+    signs = pick.integers(0, 3, (60, near_dedup.COORDINATES), dtype=np.uint32)
+    signs[20:40] = np.where(pick.random((20, 64)) < 0.5, signs[:20], signs[20:40])
+    lists = near_dedup.PostingLists(signs)
+    for one in range(60):
+        expected = [i for i in range(one + 1, 60) if (signs[i] == signs[one]).sum() >= near_dedup.MATCHES]
+        assert lists.matches(one).tolist() == expected
