@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.llm.tables import documents
+from sensorium.llm.tables import documents, record_batch
 from sensorium.operators.ordering import numbered
 from sensorium.session import stored
 from sensorium.llm.tokenization import token_ids
 
 CAPACITY = 2048
+#: Documents whose pieces leave a worker together.
+HANDED_ON = 512
 #: Follows each document's tokens.
 END_ID = 0
 
@@ -108,8 +110,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     """
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
 
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][:5 + with_ids]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, HANDED_ON) for b in batches for at in range(0, len(b), HANDED_ON)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(token_ids(tokenizer, text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
@@ -118,10 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
                     start = max(0, end - capacity) if piece else 0
                     part = ids[start:end].view("<i4")
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(part.tobytes()), part)[:5 + with_ids])
-            columns = list(zip(*rows)) if rows else [()] * (5 + with_ids)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids])
+            yield record_batch(rows, kinds, names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
