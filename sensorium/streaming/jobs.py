@@ -58,7 +58,7 @@ def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, keep_running:
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, f"{ws}/table", batch_id)
 
-    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return read_batches(spark, f"{ws}/table", SENSOR_READINGS).drop("batch_id")
 
 
@@ -74,7 +74,7 @@ def stream_ingest_plugs(spark: SparkSession, tables_dir: str, keep_running: bool
         append_batch(new_messages(batch, f"{ws}/seen", batch_id), f"{ws}/table", batch_id)
         remember(read_batch(spark, f"{ws}/table", batch_id, PLUG_READINGS), f"{ws}/seen", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle), f"{ws}/checkpoint", keep_running)
     return read_batches(spark, f"{ws}/table", PLUG_READINGS).drop("batch_id")
 
 
@@ -93,7 +93,7 @@ def stream_raw_lines(spark: SparkSession, tables_dir: str, keep_running: bool =
         append_batch(batch, f"{ws}/lines", batch_id)
         append_batch(_logged(batch, "spout"), f"{ws}/source_log", batch_id)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle), f"{ws}/checkpoint", keep_running)
     return read_batches(spark, f"{ws}/lines", CSV_LINES).drop("batch_id")
 
 
@@ -129,7 +129,7 @@ def _raw_stream(spark: SparkSession, tables_dir: str, job: str, transform, schem
         if extra is not None:
             extra(out, batch_id, ws)
 
-    start(each_batch(src, handle), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle), f"{ws}/checkpoint", keep_running)
     return _numbered(spark, ws, "output", schema).select(*schema.fieldNames())
 
 
@@ -236,7 +236,7 @@ def _updated_windows(spark: SparkSession, agg: DataFrame, ws: str, keys: list[st
             state = _newest_state(spark, ws, agg.schema, keys).select(*agg.columns)
             append_batch(state, f"{ws}/snapshots", batch_id)
 
-    start(each_batch(agg, handle).outputMode("update"), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(agg, handle).outputMode("update"), f"{ws}/checkpoint", keep_running)
     return _newest_state(spark, ws, agg.schema, keys)
 
 
@@ -363,7 +363,7 @@ def stream_airspeed_monitor(spark: SparkSession, tables_dir: str, keep_running:
         means = airspeed.mean_rows(update_windows(batch, f"{ws}/windows", batch_id))
         append_batch(airspeed.single_rows(batch).unionByName(means), f"{ws}/outbox", batch_id)
 
-    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     single = read_batches(spark, f"{ws}/outbox", OUTBOX).where("kind = 1").drop("batch_id")
     return single.unionByName(airspeed.mean_rows(read_merged(spark, f"{ws}/windows", WINDOWS)))
 
@@ -384,7 +384,7 @@ def stream_running_tax(spark: SparkSession, tables_dir: str, keep_running: bool
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.select(*TAX_INPUTS.fieldNames()), f"{ws}/trips", batch_id)
 
-    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return taxi.running_tax_rows(read_batches(spark, f"{ws}/trips", TAX_INPUTS))
 
 
@@ -409,7 +409,7 @@ def stream_taxi_tolls(spark: SparkSession, tables_dir: str, keep_running: bool =
         append_batch(trips.select(*TAX_INPUTS.fieldNames()), f"{ws}/trips", batch_id)
         append_batch(taxi.grid_counts(trips), f"{ws}/cell_partials", batch_id)
 
-    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     alert = read_batches(spark, f"{ws}/alerts", ALERTS).drop("batch_id")
     tax = taxi.running_tax_rows(read_batches(spark, f"{ws}/trips", TAX_INPUTS)).drop("running_tolls")
     cells = (read_batches(spark, f"{ws}/cell_partials", CELL_PARTIALS)
@@ -435,7 +435,7 @@ def stream_plug_forecasts(spark: SparkSession, tables_dir: str, keep_running: bo
     def handle(batch: DataFrame, batch_id: int) -> None:
         update_forecasts(batch.where(plug_is_valid()), batch_id, ws, ["property"], ["value"])
 
-    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return read_merged(spark, f"{ws}/forecasts", forecast_schema(["property"], False))
 
 
@@ -457,7 +457,7 @@ def stream_forecast_store_plugs(spark: SparkSession, tables_dir: str, keep_runni
         append_batch(plugs.plug_update_rows(valid, store), f"{ws}/change_log", batch_id)
         append_batch(sensors.route_acknowledgements(valid), f"{ws}/acks", batch_id)
 
-    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return read_batches(spark, f"{ws}/acks", ACKS).drop("batch_id")
 
 
@@ -475,5 +475,5 @@ def stream_forecast_store_sensors(spark: SparkSession, tables_dir: str, keep_run
         append_batch(sensors.update_rows(valid, store), f"{ws}/change_log", batch_id)
         append_batch(sensors.route_acknowledgements(valid), f"{ws}/acks", batch_id)
 
-    start(each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
+    start(spark, each_batch(src, handle, seen=f"{ws}/seen"), f"{ws}/checkpoint", keep_running)
     return read_batches(spark, f"{ws}/acks", ACKS).drop("batch_id")

@@ -21,12 +21,11 @@ def running(spark: SparkSession, prefix: str) -> list[StreamingQuery]:
     return [q for q in spark.streams.active if (q.name or "").startswith(prefix)]
 
 
-def start(writer: DataStreamWriter, checkpoint: str, keep_running: bool = False) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, keep_running: bool = False) -> StreamingQuery:
     """Start ``writer``, or find it running, and wait until it has consumed what is available.
 
     Unless it is to keep running or ran before, the query is stopped then.
     """
-    spark = SparkSession.active()
     found = next((q for q in running(spark, checkpoint) if q.name == checkpoint), None)
     query = found or (writer.option("checkpointLocation", checkpoint).trigger(processingTime=INTERVAL)
                       .queryName(checkpoint).start())
