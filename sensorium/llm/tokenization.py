@@ -1,9 +1,10 @@
-"""Byte-level BPE over whole texts, one distinct word at a time.
+"""Byte-level BPE over whole texts.
 
 The split pattern of byte-level BPE never joins a character with white space
 after it. A text is therefore a chain of units, each some white space and the
 word after it, that are encoded independently. Most units of a corpus are
-repeats, so a worker keeps what it worked out for each unit and joins the parts.
+repeats, so work that is slow for each unit can be kept and joined
+(:class:`UnitJoiner`). Plain encoding is fast enough to need no such memory.
 """
 
 from __future__ import annotations
@@ -92,17 +93,10 @@ class UnitJoiner:
         return (self.plain[first] if first else b"") + b"".join(map(self.spaced.__getitem__, rest))
 
 
-@cache
-def _id_joiner(path: str) -> UnitJoiner:
-    encode = vocabulary(path).encoding.encode_ordinary
-    return UnitJoiner(lambda unit: np.array(encode(unit), "<u4").tobytes())
-
-
 def token_ids(path: str, text: str) -> np.ndarray:
     """Token ids of a whole text. Added tokens that it spells out get their own id."""
-    vocab, join = vocabulary(path), _id_joiner(path)
-    parts = vocab.stretches(text)
-    if len(parts) == 1:
-        return np.frombuffer(join(text), "<u4")
-    return np.frombuffer(b"".join(np.array([vocab.added[p]], "<u4").tobytes() if i % 2 else join(p)
-                                  for i, p in enumerate(parts)), "<u4")
+    vocab = vocabulary(path)
+    parts = [np.array([vocab.added[part]], np.uint32) if i % 2 else
+             vocab.encoding.encode_to_numpy(part, disallowed_special=())
+             for i, part in enumerate(vocab.stretches(text))]
+    return np.concatenate(parts).astype("<u4", copy=False)
