@@ -10,8 +10,8 @@ Texts are cut into batches of bounded size. Tasks count the distinct byte runs o
 batch and send them on in packed arrays, dealt out by four symbols of context, so that
 no common pair of letters is one task's work. Trees are complete below that; the levels
 above are weighed from their sums, whose number is bounded by the symbols there are.
-The probability of each run goes back to the batches that hold it, where texts add
-them up. The model has as many nodes as the corpus has contexts; no task holds all.
+The probability of each run goes back to the batches that hold it, in order and without
+the run itself, which the batch knows; there texts add them up. The model has as many nodes as the corpus has contexts; no task holds all.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sensorium.llm import words
 from sensorium.llm.language_id import held_out
 from sensorium.llm.tables import documents
-from sensorium.session import stored
+from sensorium.session import materialize, stored
 
 #: What a context consists of, nearest first: bytes so many places back, and at 0 the last
 #: byte outside ASCII, which tells languages and scripts apart.
@@ -98,6 +98,17 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def union(parts: list[np.ndarray]) -> np.ndarray:
+    """Distinct keys of several ordered arrays, in order."""
+    keys = np.sort(np.concatenate(parts), kind="stable")  # merges what is in order already
+    return keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+
+
+def slots_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Where keys are dealt to, by their upper ``bits`` bits."""
+    return (words.mixed(keys >> np.uint64(64 - bits)) % np.uint64(SLOTS)).astype(np.int16)
+
+
 def packed(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes; those of the same place stand together, as most of them are alike."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
@@ -153,7 +164,7 @@ def counted(batched: DataFrame, keys_of: Callable[[list[bytes]], tuple[np.ndarra
 
     def rows_of(number: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
         keys, seen = _summed(parts)
-        slots = (words.mixed(keys >> np.uint64(64 - slot_bits)) % np.uint64(SLOTS)).astype(np.int16)
+        slots = slots_of(keys, slot_bits)
         order = np.argsort(slots, kind="stable")
         edges = np.searchsorted(slots[order], np.arange(SLOTS + 1, dtype=np.int16))
         for slot in np.flatnonzero(np.diff(edges)):
@@ -178,7 +189,8 @@ def counted(batched: DataFrame, keys_of: Callable[[list[bytes]], tuple[np.ndarra
         for number, parts in found.items():
             yield _rows(rows_of(number, parts), [pa.int32(), *_KINDS], ["slot", *_NAMES])
 
-    return stored(batched.select("batch", "train", "text").mapInArrow(count, "slot int, " + FRAGMENT), "uncompressed")
+    dealt = batched.select("batch", "train", "text").mapInArrow(count, "slot int, " + FRAGMENT).repartition("slot")
+    return dealt.sortWithinPartitions("slot")
 
 
 def _rows(rows: Iterator[tuple], kinds: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
@@ -186,10 +198,6 @@ def _rows(rows: Iterator[tuple], kinds: list[pa.DataType], names: list[str]) ->
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def _by_slot(fragments: DataFrame) -> DataFrame:
-    return fragments.repartition("slot").sortWithinPartitions("slot")
-
-
 def _gathered(batches: Iterator[pa.RecordBatch], least: int = TREE_RUNS) -> Iterator[tuple[list[Fragment], np.ndarray, np.ndarray]]:
     """Fragments of whole slots, ``least`` keys at a time or more, with their distinct keys and summed counts."""
     found: list[Fragment] = []
@@ -332,7 +340,7 @@ def upper_levels(fragments: DataFrame) -> tuple[np.ndarray, Nodes]:
             for part in Trees(codes, counts).sums():
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in part], ["node", "zeros", "ones", "deeper"])
 
-    rows = (_by_slot(fragments).mapInArrow(sums, "node bigint, zeros bigint, ones bigint, deeper double").groupBy("node")
+    rows = (fragments.mapInArrow(sums, "node bigint, zeros bigint, ones bigint, deeper double").groupBy("node")
             .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "deeper")]).toPandas().sort_values("node"))
     names = rows["node"].to_numpy(np.int64)
     levels = [(names, None, Nodes(*(rows[c].to_numpy(kind) for c, kind in (("zeros", np.int64), ("ones", np.int64), ("deeper", np.float64)))))]
@@ -350,15 +358,25 @@ def upper_levels(fragments: DataFrame) -> tuple[np.ndarray, Nodes]:
 
 
 def run_scores(fragments: DataFrame) -> DataFrame:
-    """Log10 probability of the last byte of every run, given the others, in fragments like those of the counts."""
+    """Log10 probability of the last byte of every run, given the others.
+
+    ``fragments`` lie in order of their slots, each slot in one partition. Returns one row per
+    ``batch`` and ``slot``, with the ``values`` of the batch's distinct runs there in order of the runs.
+    """
     top, above = upper_levels(fragments)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts, codes, counts in _gathered(batches):
             values = Trees(codes, counts).scores(top, above).astype(np.float32)
-            yield _rows((fragment(batch, own, values[np.searchsorted(codes, own)]) for batch, own, _ in parts), _KINDS, _NAMES)
+            found: dict[tuple[int, int], np.ndarray] = {}
+            for batch, own, _ in parts:  # two tasks may have counted parts of one batch
+                at = int(slots_of(own[:1], 8 * DEALT)[0]), batch
+                found[at] = union([found[at], own]) if at in found else own
+            yield _rows(((batch, slot, len(own), packed(values[np.searchsorted(codes, own)]))
+                         for (slot, batch), own in found.items()),
+                        [pa.int64(), pa.int32(), pa.int32(), pa.binary()], ["batch", "slot", "size", "values"])
 
-    return _by_slot(fragments).mapInArrow(score, FRAGMENT)
+    return fragments.mapInArrow(score, "batch bigint, slot int, size int, values binary")
 
 
 def word_counts(fragments: DataFrame) -> DataFrame:
@@ -371,21 +389,28 @@ def word_counts(fragments: DataFrame) -> DataFrame:
                          for (batch, own, seen), new in zip(parts, known)), [*_KINDS, pa.int64(), pa.int64()],
                         [*_NAMES, "seen", "known"])
 
-    return stored(_by_slot(fragments).mapInArrow(total, FRAGMENT + ", seen bigint, known bigint"), "uncompressed")
+    return stored(fragments.mapInArrow(total, FRAGMENT + ", seen bigint, known bigint"), "uncompressed")
+
+
+Lookup = Callable[[np.ndarray], np.ndarray]
 
 
-def _looked_up(rows: list[dict], kind: type) -> Callable[[np.ndarray], np.ndarray]:
-    """The value of each key in the fragments, 0 for others."""
-    parts = [_opened(row, kind)[1:] for row in rows]
-    keys = np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)])
+def _word_lookup(rows: list[dict]) -> Lookup:
+    """The count of each word in the fragments."""
+    parts = [_opened(row, np.int64)[1:] for row in rows]
+    keys, counts = (np.concatenate([np.zeros(0, kind), *(p[i] for p in parts)]) for i, kind in enumerate((np.uint64, np.int64)))
     order = np.argsort(keys)
-    keys, values = np.append(keys[order], np.uint64(0)), np.append(np.concatenate([np.zeros(0, kind), *(p[1] for p in parts)])[order], kind(0))
+    keys, counts = keys[order], counts[order]
+    return lambda wanted: counts[np.searchsorted(keys, wanted)]
 
-    def look(wanted: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(keys[:-1], wanted)
-        return np.where(keys[at] == wanted, values[at], kind(0))
 
-    return look
+def _run_values(rows: list[dict], runs: np.ndarray) -> np.ndarray:
+    """The value of each of a batch's distinct ``runs``, which rows of :func:`run_scores` hold by slot."""
+    values = np.empty(len(runs), np.float32)
+    rows = sorted(rows, key=lambda row: row["slot"])
+    values[np.argsort(slots_of(runs, 8 * DEALT), kind="stable")] = np.concatenate(
+        [unpacked(row["values"], row["size"], np.float32) for row in rows])
+    return values
 
 
 def scored(docs: DataFrame, train: Column) -> DataFrame:
@@ -401,24 +426,28 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
     ends = batched.where("train").count()
     total, distinct = known.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    values = run_scores(counted(batched, byte_runs, 8 * DEALT))
-    found = (known.select(F.lit(True).alias("word"), *_NAMES).unionByName(values.select(F.lit(False).alias("word"), *_NAMES)))
+    values = run_scores(materialize(counted(batched, byte_runs, 8 * DEALT)))
+    found = known.select(*_NAMES).unionByName(values, allowMissingColumns=True)
 
     def add(texts: pa.Table, table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        word_count, run_score = (_looked_up([r for r in rows if r["word"] == word], kind)
-                                 for word, kind in ((True, np.int64), (False, np.float32)))
+        word_count = _word_lookup([row for row in rows if row["slot"] is None])
+        parts = []
+        for part in (part for batch in texts.select(["text"]).to_batches() for part in text_slices(batch.column(0))):
+            codes, places = byte_runs(part)
+            own, at = np.unique(codes, return_inverse=True)  # looking up keys in order is many times faster
+            parts.append((part, places, own, at.astype(np.int32)))
+        runs = union([own for _, _, own, _ in parts])
+        values = _run_values([row for row in rows if row["slot"] is not None], runs)
         columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-        for batch in texts.select(["text"]).to_batches():
-            for part in text_slices(batch.column(0)):
-                own, bounds = word_keys(part)
-                seen = word_count(own)
-                codes, places = byte_runs(part)
-                each = [np.diff(bounds) + 1, _sums(seen > 0, bounds) + (ends > 0),
-                        _sums(np.log10(seen + 1), bounds) + np.log10(ends + 1), _sums(run_score(codes), places),
-                        np.diff(places)]
-                for column, x in zip(columns, each):
-                    column.append(x)
+        for part, places, runs_here, at in parts:
+            own, bounds = word_keys(part)
+            seen = word_count(own)
+            each = [np.diff(bounds) + 1, _sums(seen > 0, bounds) + (ends > 0),
+                    _sums(np.log10(seen + 1), bounds) + np.log10(ends + 1),
+                    _sums(values[np.searchsorted(runs, runs_here)][at], places), np.diff(places)]
+            for column, x in zip(columns, each):
+                column.append(x)
         n, hits, base, score, size = (np.concatenate(c) for c in columns)
         base = base - n * np.log10(total + distinct + 1)
         return pa.table({"doc_id": texts["doc_id"], "n_tokens": n.astype(np.int64), "n_known": hits.astype(np.int64),

@@ -200,16 +200,19 @@ def test_languages(docs, empty):
 def scored_runs(spark, codes, counts):
     """Scores of byte runs by their number, from two batches that share them."""
     codes, counts = np.array(codes, np.uint64), np.array(counts, np.int64)
-    slots = codes >> np.uint64(64 - 8 * context_tree.DEALT)
-    rows = []
-    for slot in np.unique(slots):
+    slots = context_tree.slots_of(codes, 8 * context_tree.DEALT)
+    rows, held = [], {}
+    for slot in np.unique(slots).tolist():
         own = np.flatnonzero(slots == slot)
         own = own[np.argsort(codes[own])]
-        rows += [(int(slot) & 0xFFFFFF, *context_tree.fragment(batch, codes[own], counts[own] // 2 + counts[own] % 2 * batch))
+        held[slot] = codes[own].tolist()
+        rows += [(slot, *context_tree.fragment(batch, codes[own], counts[own] // 2 + counts[own] % 2 * batch))
                  for batch in (0, 1)]
-    found = context_tree.run_scores(spark.createDataFrame(rows, "slot int, " + context_tree.FRAGMENT)).collect()
-    opened = [context_tree._opened(r.asDict(), np.float32) for r in found]
-    return {int(k): float(v) for _, keys, values in opened for k, v in zip(keys, values)}
+    fragments = spark.createDataFrame(rows, "slot int, " + context_tree.FRAGMENT).repartition("slot").sortWithinPartitions("slot")
+    found = context_tree.run_scores(fragments).collect()
+    assert sorted((r.slot, r.batch) for r in found) == [(slot, batch) for slot in sorted(held) for batch in (0, 1)]
+    return {k: float(v) for r in found
+            for k, v in zip(held[r.slot], context_tree.unpacked(r["values"], r["size"], np.float32), strict=True)}
 
 
 def weighed_directly(runs, code):
