@@ -7,7 +7,7 @@ so no series, however long or hot, is numbered or fitted inside a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorium.operators.ordering import DEFAULT_BLOCK_ROWS, block_of, sequence_number
@@ -125,24 +125,45 @@ def positioned_forecasts(rows: DataFrame, series_keys: list[str], metrics: list[
     ctx = F.col(context) if context else F.lit(False)
     base = rows.select(*series_keys, *carried, "_x", ctx.alias("_ctx"), *metrics)
     lines = _fitted_lines(base, series_keys, metrics, window, window - 1, block_rows)
-    fitted = (_one_per_metric(lines.where(~F.col("_halo") & ~F.col("_ctx")), [*series_keys, *carried], metrics)
-              .where(F.col("_line.n") >= 2))
-    return (fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-            .select(*series_keys, *carried, "metric", "step",
-                    (F.col("_line.a") + F.col("_line.b") * F.col("step")).alias("forecast")))
+    return _each_step(lines.where(~F.col("_halo") & ~F.col("_ctx")), [*series_keys, *carried], metrics, horizon)
+
+
+def forecasts_in_blocks(rows: DataFrame, block: list[str], order_by: list[str], metrics: list[str], carried: list[str],
+                        context: str, window: int = 10, horizon: int = 10) -> DataFrame:
+    """Forecasts like those of :func:`positioned_forecasts`, for rows that need no position.
+
+    Each ``block`` already holds copies of the ``window - 1`` rows before it or more, flagged by the boolean column
+    ``context``. Rows that lie in one task per block stay there, and so do their forecasts.
+    """
+    w = Window.partitionBy(*block).orderBy(*order_by)
+    return _each_step(_with_lines(rows, w, metrics, window).where(~F.col(context)), [*block, *carried], metrics, horizon)
+
+
+def _each_step(lines: DataFrame, columns: list[str], metrics: list[str], horizon: int) -> DataFrame:
+    """Evaluate fitted lines of two points or more at the next ``horizon`` positions."""
+    return (_one_per_metric(lines, columns, metrics).where(F.col("_line.n") >= 2)
+            .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+            .select(*columns, "metric", "step", (F.col("_line.a") + F.col("_line.b") * F.col("step")).alias("forecast")))
 
 
 def _fitted_lines(rows: DataFrame, series_keys: list[str], metrics: list[str], window: int, reach: int,
                   block_rows: int) -> DataFrame:
-    """Add ``_line_<metric>``: the points ``n`` of each row's frame, the fitted value ``a`` at the row and the slope ``b``.
+    """Add the lines of :func:`_with_lines` to rows with a position ``_x``, in blocks of positions.
 
-    All measures of a row stay together, so the window sorts each row once. Rows marked
-    ``_halo`` are copies that precede a block.
+    Rows marked ``_halo`` are copies that precede a block.
     """
     own_block = F.floor((F.col("_x") - 1) / F.lit(block_rows))
     spread = (rows.withColumn("_xb", F.explode(_halo_blocks(F.col("_x"), block_rows, reach)))
-              .withColumn("_halo", F.col("_xb") != own_block).withColumn("_ys", F.struct(*metrics)))
-    w = Window.partitionBy(*series_keys, "_xb").orderBy("_x")
+              .withColumn("_halo", F.col("_xb") != own_block))
+    return _with_lines(spread, Window.partitionBy(*series_keys, "_xb").orderBy("_x"), metrics, window)
+
+
+def _with_lines(rows: DataFrame, w: WindowSpec, metrics: list[str], window: int) -> DataFrame:
+    """Add ``_line_<metric>``: the points ``n`` of each row's frame, the fitted value ``a`` at the row and the slope ``b``.
+
+    All measures of a row stay together, so the window sorts each row once.
+    """
+    spread = rows.withColumn("_ys", F.struct(*metrics))
     lagged = spread.select("*", *[F.lag("_ys", k).over(w).alias(f"_lag{k}") for k in range(1, window)])
     # Frame positions relative to the current row: u = 0, -1, ..., -(window - 1).
     sums = []

@@ -13,6 +13,7 @@ are left for readers that still use them.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,6 +24,9 @@ Key = tuple[int, int]
 #: Version that holds each block, and its number of rows.
 Contents = dict[Key, tuple[int, int]]
 
+#: Blocks that one task writes, about.
+TASK_BLOCKS = 4
+
 _KEY = T.StructType([T.StructField("series", T.IntegerType()), T.StructField("block", T.LongType())])
 _CONTENTS = T.StructType([*_KEY.fields, T.StructField("version", T.LongType()), T.StructField("rows", T.LongType())])
 
@@ -56,14 +60,20 @@ def touched_blocks(rows: DataFrame) -> set[Key]:
     return {(r.series, r.block) for r in rows.select("series", "block").distinct().collect()}
 
 
-def replace_blocks(rows: DataFrame, path: str, version: int, held: Contents) -> Contents:
+def by_block(rows: DataFrame, blocks: int) -> DataFrame:
+    """Deal out ``rows`` of so many ``blocks``: each block in one task, and a few blocks in each."""
+    return rows.repartition(max(ceil(blocks / TASK_BLOCKS), 1), "series", "block")
+
+
+def replace_blocks(rows: DataFrame, path: str, version: int, held: Contents, dealt: bool = False) -> Contents:
     """Make ``rows`` (with ``series`` and ``block``) the new rows of their blocks, in one step.
 
-    ``held`` is the table so far; its other blocks stay. Returns the new contents.
+    ``held`` is the table so far; its other blocks stay. Rows that are ``dealt`` out by block
+    already are written where they are. Returns the new contents.
     """
     spark = rows.sparkSession
     out = f"{path}/rows/version={version}"
-    rows.repartition("series", "block").write.mode("overwrite").partitionBy("series", "block").parquet(out)
+    (rows if dealt else rows.repartition("series", "block")).write.mode("overwrite").partitionBy("series", "block").parquet(out)
     spark.catalog.refreshByPath(out)
     written = spark.read.schema(_KEY).parquet(out).groupBy("series", "block").count().collect()
     held = held | {(r.series, r.block): (version, r["count"]) for r in written}
@@ -72,17 +82,17 @@ def replace_blocks(rows: DataFrame, path: str, version: int, held: Contents) ->
     return held
 
 
-def neighbours(held: Contents, keys: Iterable[Key], rows: int, step: int) -> set[Key]:
-    """Blocks after (``step`` 1) or before (-1) each of ``keys`` in its series, as many as hold ``rows`` rows."""
+def neighbours(held: Contents, keys: Iterable[Key], rows: int, step: int) -> dict[Key, list[Key]]:
+    """For each of ``keys`` the blocks after (``step`` 1) or before it (-1) in its series, as many as hold ``rows`` rows."""
     series: dict[int, list[int]] = {}
     for number, block in sorted(held):
         series.setdefault(number, []).append(block)
     at = {(number, block): i for number, blocks in series.items() for i, block in enumerate(blocks)}
-    found: set[Key] = set()
+    found: dict[Key, list[Key]] = {}
     for number, block in keys:
+        near = found[number, block] = []
         i, seen = at[number, block] + step, 0
         while seen < rows and 0 <= i < len(series[number]):
-            key = number, series[number][i]
-            found.add(key)
-            seen, i = seen + held[key][1], i + step
+            near.append((number, series[number][i]))
+            seen, i = seen + held[near[-1]][1], i + step
     return found

@@ -16,15 +16,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
-from sensorium.operators.series import bucket_of
+from sensorium.operators.series import bucket_of, bucket_series, sliding_forecasts
 from sensorium.plans import airspeed, applications, plugs, raw, sensors, taxi
 from sensorium.schemas import AIRSPEED_READINGS
 from sensorium.session import workspace_dir
-from sensorium.sinks.blocks import read_merged
+from sensorium.sinks.blocks import read_merged, replace_blocks
 from sensorium.sinks.files import append_batch, append_new
 from sensorium.sources.tables import read_table
+from sensorium.streaming import forecasts, runner
 from sensorium.streaming import jobs as streams
-from sensorium.streaming import runner
 from sensorium.streaming.copies import new_messages, remember
 from sensorium.streaming.forecasts import forecast_schema, update_forecasts
 
@@ -239,3 +239,35 @@ def test_forecasts_follow_late_readings(spark, tmp_path):
             assert_same_rows(read_merged(spark, f"{tmp_path}/forecasts", forecast_schema(["property"], False)).toPandas(),
                              plugs.plug_forecasts_from_series(plugs.plug_forecast_series(so_far)).toPandas(),
                              ["property", "msg_id", "is_interpolated", "step"], tol=1e-7)
+
+
+def test_forecasts_are_written_where_they_are_made(spark, tmp_path, monkeypatch):
+    """Readings move to their blocks once; the ten forecasts of each do not move again. Values made up for the test."""
+    written = {}
+
+    def replace(rows, path, *args, **options):
+        before = rows._jdf.queryExecution().executedPlan().toString()
+        written[path.rsplit("/", 1)[1]] = before, options
+        return replace_blocks(rows, path, *args, **options)
+
+    monkeypatch.setattr(forecasts, "replace_blocks", replace)
+    rows = spark.createDataFrame([(i, float(i % 7)) for i in range(100)], "msg_id bigint, value double")
+    update_forecasts(rows, 0, str(tmp_path), [], ["value"], block_ids=40)
+    plan, options = written["forecasts"]
+    assert options == {"dealt": True}
+    assert plan.count("- Exchange ") == 1
+    assert plan.index("explode(") < plan.index("- Exchange ")
+
+
+def test_several_measures_follow_late_readings(spark, tmp_path):
+    """One series of two measures, sparse blocks between full ones; values made up for the test."""
+    ids = [*range(80), 95, 130, 170, 171, *range(200, 290)]
+    rows = [(i, float(i * i % 31), float(i % 5)) for i in ids]
+    schema = "msg_id bigint, dust double, light double"
+    for batch_id, part in enumerate((rows[::2], rows[1::2])):
+        update_forecasts(spark.createDataFrame(part, schema), batch_id, str(tmp_path), [], ["dust", "light"], block_ids=40)
+    series = bucket_series(spark.createDataFrame(rows, schema).withColumn("bucket", bucket_of("msg_id")), [], ["dust", "light"])
+    wanted = sliding_forecasts(series, [], ["bucket", "is_interpolated", "msg_id"], F.lit(0), ["dust", "light"],
+                               ["msg_id", "is_interpolated"])
+    assert_same_rows(read_merged(spark, f"{tmp_path}/forecasts", forecast_schema([], True)).toPandas(), wanted.toPandas(),
+                     ["msg_id", "is_interpolated", "metric", "step"], tol=1e-7)
