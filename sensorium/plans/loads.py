@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.operators.validation import within
-from sensorium.plans.plugs import plug_messages
 from sensorium.schemas import PLUG_BOUNDS
+from sensorium.sources.tables import distinct_messages, read_table
 
 #: Property of load readings, in watts.
 LOAD = 1
 PLUG = ["house_id", "household_id", "plug_id"]
+#: Readings of a table for each task that takes loads from it, about.
+TASK_READINGS = 250_000
 _LOADS_SQL = "SELECT DISTINCT * FROM plug_readings WHERE property = 1 AND value BETWEEN 0 AND 1000"
 
 FORECAST_HOUSE_LOAD_SQL = f"""
@@ -28,10 +32,19 @@ FROM f
 """
 
 
-def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per message that gives a possible load."""
-    readings = plug_messages(spark, tables_dir, ["msg_id", "epoch_s", "value", "property", *PLUG])
-    return readings.where((F.col("property") == LOAD) & within("value", *PLUG_BOUNDS[LOAD]))
+def load_readings(spark: SparkSession, tables_dir: str, slice_s: int = 900) -> DataFrame:
+    """One row per message that gives a possible load.
+
+    Readings of a plug in a ``slice`` of time lie in one task, so sums over plugs and
+    times have few groups in each task, and a busy plug is spread over many. The number of
+    tasks follows the size of the table, so none grows with it.
+    """
+    table = read_table(spark, tables_dir, "plug_readings")
+    tasks = ceil(table.count() / TASK_READINGS) or 1
+    columns = ["msg_id", "epoch_s", "value", "property", *PLUG]
+    readings = table.select(*columns).where((F.col("property") == LOAD) & within("value", *PLUG_BOUNDS[LOAD]))
+    sliced = readings.withColumn("slice", F.floor(F.col("epoch_s") / slice_s))
+    return distinct_messages(sliced.repartition(tasks, *PLUG, "slice"))
 
 
 def house_loads(readings: DataFrame, slice_s: int = 900) -> DataFrame:
@@ -80,25 +93,52 @@ FROM p JOIN o USING (w) GROUP BY 1, 2
 """
 
 
+def _holds_middle(before: Column, upto: Column, total: Column) -> Column:
+    """Whether the values numbered ``before + 1`` to ``upto`` include the middle of ``total``, or one of its two."""
+    return (2 * upto >= total) & (2 * before <= total)
+
+
+def window_medians(readings: DataFrame, slides: int) -> DataFrame:
+    """Median ``value`` of each window of so many slides (``start``, ``overall_median``).
+
+    Readings are counted by whole numbers first. The counts tell where the middle of a
+    window lies, and only values around it are put in order.
+    """
+    whole = readings.withColumn("whole", F.floor("value"))
+    counts = (whole.groupBy("slide", "whole").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("start", F.explode(F.sequence(F.col("slide") - (slides - 1), F.col("slide"))))
+              .groupBy("start", "whole").agg(F.sum("n").alias("n")))
+    window = Window.partitionBy("start")
+    middle = (counts.withColumn("total", F.sum("n").over(window))
+              .withColumn("before", F.sum("n").over(window.orderBy("whole")) - F.col("n"))
+              .where(_holds_middle(F.col("before"), F.col("before") + F.col("n"), F.col("total"))).drop("n")
+              .withColumn("slide", F.explode(F.sequence(F.col("start"), F.col("start") + (slides - 1)))))
+    values = (whole.join(F.broadcast(middle), ["slide", "whole"])
+              .groupBy("start", "whole", "before", "total", "value").agg(F.count(F.lit(1)).alias("n")))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("start", "whole").orderBy("value"))
+    return (values.withColumn("upto", upto).where(_holds_middle(F.col("upto") - F.col("n"), F.col("upto"), F.col("total")))
+            .groupBy("start").agg(((F.min("value") + F.max("value")) / 2).alias("overall_median")))
+
+
 def load_outliers(readings: DataFrame, window_s: int = 3600, slide_s: int = 900) -> DataFrame:
     """Per sliding window and house: the share of its plugs whose median load exceeds that of all readings.
 
-    Equal readings of a slide are counted before they are copied to the windows that hold it,
-    and medians work on these counts.
+    No task keeps the values of a plug or window. A plug's median is higher if more than half
+    of its readings are; if just half are, the mean of the two readings in the middle decides.
     """
-    first = F.floor(F.col("epoch_s") / slide_s)
-    windows = F.transform(F.sequence(first - (window_s // slide_s - 1), first), lambda slide: slide * slide_s)
-    seen = readings.groupBy(*PLUG, "value", windows.alias("windows")).agg(F.count(F.lit(1)).alias("n"))
-    spread = seen.select(*PLUG, "value", "n", F.explode("windows").alias("start"))
-    middle = F.percentile("value", F.lit(0.5), F.col("n"))
-    overall = (spread.groupBy("start", "value").agg(F.sum("n").alias("n"))
-               .groupBy("start").agg(middle.alias("overall_median")))
-    plugs = spread.groupBy("start", *PLUG).agg(middle.alias("own_median"))
-    above = F.count_if(F.col("own_median") > F.col("overall_median"))
-    return (plugs.join(overall, "start").groupBy("start", "house_id", "overall_median")
-            .agg(F.count(F.lit(1)).alias("plugs"), above.alias("above"))
-            .select(F.timestamp_seconds("start").alias("window_start"), "house_id", "overall_median", "plugs", "above",
-                    (F.col("above") / F.col("plugs")).alias("share")))
+    slides = window_s // slide_s
+    rows = readings.select(*PLUG, "value", F.floor(F.col("epoch_s") / slide_s).alias("slide"))
+    spread = (rows.withColumn("start", F.explode(F.sequence(F.col("slide") - (slides - 1), F.col("slide"))))
+              .join(F.broadcast(window_medians(rows, slides)), "start"))
+    higher = F.col("value") > F.col("overall_median")
+    plugs = spread.groupBy("start", "overall_median", *PLUG).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(higher).alias("over"),
+        ((F.max(F.when(~higher, F.col("value"))) + F.min(F.when(higher, F.col("value")))) / 2).alias("between"))
+    balance = 2 * F.col("over") - F.col("n")
+    above = F.count_if((balance > 0) | ((balance == 0) & (F.col("between") > F.col("overall_median"))))
+    return (plugs.groupBy("start", "house_id", "overall_median").agg(F.count(F.lit(1)).alias("plugs"), above.alias("above"))
+            .select(F.timestamp_seconds(F.col("start") * slide_s).alias("window_start"), "house_id", "overall_median",
+                    "plugs", "above", (F.col("above") / F.col("plugs")).alias("share")))
 
 
 def plug_load_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import defaultdict
 from datetime import datetime
+from statistics import median
 
 import numpy as np
 import pytest
@@ -17,6 +19,7 @@ from sensorium.operators import autocorrelation
 from sensorium.operators.autocorrelation import circular_autocorrelation
 from sensorium.operators.ordering import block_of, running_sums, sequence_number
 from sensorium.operators.series import bucket_series, run_means, sliding_forecasts
+from sensorium.plans.loads import load_outliers
 from sensorium.plans.taxi import in_bounds
 
 
@@ -173,3 +176,24 @@ def test_point_without_a_coordinate_has_no_flag(spark):
     rows = [(1, None, -80.0), (2, 40.75, None), (3, 40.75, -73.95), (4, 10.0, -73.95)]
     df = spark.createDataFrame(rows, "id int, dropoff_latitude double, dropoff_longitude double")
     assert [r[0] for r in df.orderBy("id").select(in_bounds()).collect()] == [None, None, True, False]
+
+
+def test_load_outliers_need_no_lists_of_values(spark):
+    """Ties, even counts and middles between whole numbers; readings made up for the test."""
+    pick = random.Random(5)
+    rows = [(pick.randrange(3), 0, pick.randrange(4), pick.randrange(9000), pick.choice([0.0, 2.0, 2.25, 2.5, 3.0, 7.5, 900.0]))
+            for _ in range(400)]
+    found = load_outliers(spark.createDataFrame(rows, "house_id int, household_id int, plug_id int, epoch_s bigint, value double"))
+    assert "percentile" not in found._jdf.queryExecution().optimizedPlan().toString()
+    every, own = defaultdict(list), defaultdict(list)
+    for house, _, plug, at, value in rows:
+        for start in range(at // 900 * 900 - 2700, at + 1, 900):
+            every[start].append(value)
+            own[start, house, plug].append(value)
+    wanted = defaultdict(lambda: [0, 0])
+    for (start, house, _), values in own.items():
+        wanted[start, house][0] += 1
+        wanted[start, house][1] += median(values) > median(every[start])
+    got = {(r.at, r.house_id): (r.overall_median, r.plugs, r.above)
+           for r in found.withColumn("at", F.unix_timestamp("window_start")).collect()}
+    assert got == {key: (median(every[key[0]]), *counts) for key, counts in wanted.items()}
