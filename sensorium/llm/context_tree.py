@@ -413,6 +413,31 @@ def _run_values(rows: list[dict], runs: np.ndarray) -> np.ndarray:
     return values
 
 
+def bundled(batched: DataFrame) -> DataFrame:
+    """The texts of each batch, about :data:`SLICE` bytes of them compressed together in a row."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            numbers = rows.column(0).to_numpy(zero_copy_only=False)
+            for number in np.unique(numbers).tolist():
+                own, done = rows.take(pa.array(np.flatnonzero(numbers == number))), 0
+                for part in text_slices(own.column(2)):
+                    ids = own.column(1).slice(done, len(part)).to_pylist()
+                    done += len(part)
+                    yield _rows(iter([(number, ids, [len(t) for t in part], pa.compress(b"".join(part), "zstd", asbytes=True))]),
+                                [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()],
+                                ["batch", "doc_ids", "sizes", "texts"])
+
+    return batched.select("batch", "doc_id", "text").mapInArrow(
+        bundle, "batch bigint, doc_ids array<bigint>, sizes array<int>, texts binary")
+
+
+def _unbundled(row: dict) -> list[bytes]:
+    ends = np.cumsum(row["sizes"]).tolist()
+    data = pa.decompress(row["texts"], ends[-1], "zstd", asbytes=True)
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+
 def scored(docs: DataFrame, train: Column) -> DataFrame:
     """Scores of every row of ``docs`` (columns ``doc_id``, ``text``), learned from the rows where ``train`` holds.
 
@@ -432,8 +457,10 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
     def add(texts: pa.Table, table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         word_count = _word_lookup([row for row in rows if row["slot"] is None])
-        parts = []
-        for part in (part for batch in texts.select(["text"]).to_batches() for part in text_slices(batch.column(0))):
+        parts, ids = [], []
+        for bundle in texts.to_pylist():
+            part = _unbundled(bundle)
+            ids += bundle["doc_ids"]
             codes, places = byte_runs(part)
             own, at = np.unique(codes, return_inverse=True)  # looking up keys in order is many times faster
             parts.append((part, places, own, at.astype(np.int32)))
@@ -450,11 +477,11 @@ def scored(docs: DataFrame, train: Column) -> DataFrame:
                 column.append(x)
         n, hits, base, score, size = (np.concatenate(c) for c in columns)
         base = base - n * np.log10(total + distinct + 1)
-        return pa.table({"doc_id": texts["doc_id"], "n_tokens": n.astype(np.int64), "n_known": hits.astype(np.int64),
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": n.astype(np.int64), "n_known": hits.astype(np.int64),
                          "train_tokens": np.full(len(n), total, np.int64), "base_score": base, "score": score,
                          "bits_per_byte": -score / np.log10(2) / size})
 
-    return batched.select("batch", "doc_id", "text").groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(
+    return bundled(batched).groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(
         add, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
              "score double, bits_per_byte double")
 
