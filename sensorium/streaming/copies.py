@@ -7,7 +7,7 @@ bitmaps around its own ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,15 +28,20 @@ def _bitmap(msg_id: str = "msg_id") -> Column:
 
 
 def new_messages(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """One row of each message in ``batch`` that no earlier batch had; ``path`` holds the ids seen so far."""
+    """One row of each message in ``batch`` that no earlier batch had; ``path`` holds the ids seen so far.
+
+    Rows are dealt out by bitmap before copies are dropped: gathering the distinct rows of a large
+    file in the task that reads it would take memory for all of them.
+    """
     held = contents(batch.sparkSession, path, before=batch_id)
     around = touched_blocks(_placed(batch.select(_bitmap().alias("bitmap")))) if held else ()
     seen = read_blocks(batch.sparkSession, path, _SEEN, held, around)
     at = F.pmod("msg_id", F.lit(BITS)).cast("int")
     byte = F.conv(F.hex(F.substring("seen", F.floor(at / 8).cast("int") + 1, 1)), 16, 10).cast("int")
     bit = F.call_function("getbit", byte, F.pmod(at, F.lit(8)))
-    return (batch.dropDuplicates(["msg_id"]).withColumn("bitmap", _bitmap()).join(seen, "bitmap", "left")
-            .where(F.coalesce(bit, F.lit(0)) == 0).select(*batch.columns))
+    copy = F.row_number().over(Window.partitionBy("bitmap", "msg_id").orderBy("msg_id"))
+    return (batch.withColumn("bitmap", _bitmap()).repartition("bitmap").withColumn("copy", copy).where("copy = 1")
+            .join(seen, "bitmap", "left").where(F.coalesce(bit, F.lit(0)) == 0).select(*batch.columns))
 
 
 def remember(messages: DataFrame, path: str, batch_id: int) -> None:

@@ -173,6 +173,16 @@ def test_copies_are_dropped_for_ever(spark, tmp_path):
     assert new_messages(spark.range(70_000).toDF("msg_id"), seen, 4).count() == 70_000 - 3000
 
 
+def test_copies_are_dropped_after_rows_are_dealt_out(spark, tmp_path):
+    """A task that reads a large file keeps no table of its rows; rows made up for the test."""
+    batch = spark.createDataFrame([(i % 50, i % 50 / 2) for i in range(120)], "msg_id bigint, value double")
+    fresh = new_messages(batch, str(tmp_path), 0)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert plan.rindex("WindowGroupLimit") < plan.index("Exchange hashpartitioning(bitmap")
+    assert sorted(map(tuple, fresh.collect())) == [(i, i / 2) for i in range(50)]
+
+
 def test_forecast_applications_write_stores_and_forecasts(spark, stream_results):
     _, tables = stream_results
     cases = [("stream_forecast_store_plugs", plugs.store_inserts_plugs, plugs.store_updates_plugs,
